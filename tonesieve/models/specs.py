@@ -1,0 +1,58 @@
+"""The six models, two families for each of three labels, and the settings they are tuned over."""
+
+from dataclasses import dataclass
+
+from tonesieve.operators.features import WIDTHS
+from tonesieve.schema import LABEL_KINDS, LabelKind
+
+REGRESSION, FOREST = "lr", "rf"
+
+# Logistic regression: L2 penalties to try, and the limit on solver iterations.
+PENALTIES = (0.1, 0.01)
+MAX_ITERATIONS = 10
+
+# Random forest: its size and shape.
+TREES = 10
+MAX_DEPTH = 5
+
+
+@dataclass(frozen=True)
+class Setting:
+    """One point of a grid: the number of hash buckets and, for a regression, its penalty."""
+
+    num_features: int
+    reg_param: float | None = None
+
+
+@dataclass(frozen=True)
+class ModelSpec:
+    """A family of classifier paired with the label that it predicts."""
+
+    family: str
+    kind: LabelKind
+
+    @property
+    def name(self) -> str:
+        """The name used in tables and logs, such as 'lr_target'."""
+        return f"{self.family}_{self.kind.name}"
+
+    @property
+    def title(self) -> str:
+        """The name used in the text report, such as 'LR Model 1'."""
+        return f"{self.family.upper()} Model {LABEL_KINDS.index(self.kind) + 1}"
+
+    @property
+    def grid(self) -> tuple[Setting, ...]:
+        """The settings to search. Among equally good ones, the first wins."""
+        penalties = PENALTIES if self.family == REGRESSION else (None,)
+        return tuple(Setting(width, penalty) for width in WIDTHS for penalty in penalties)
+
+    @property
+    def default_setting(self) -> Setting:
+        """The setting to use without a search: the most buckets and the lightest penalty."""
+        return self.grid[-1]
+
+
+REGRESSIONS = LR_TARGET, LR_TYPE, LR_TOPIC = tuple(ModelSpec(REGRESSION, kind) for kind in LABEL_KINDS)
+FORESTS = RF_TARGET, RF_TYPE, RF_TOPIC = tuple(ModelSpec(FOREST, kind) for kind in LABEL_KINDS)
+MODELS = REGRESSIONS + FORESTS

@@ -1,0 +1,122 @@
+"""Applying stored models to new comments.
+
+Scoring is done row by row with the model inside every task. It needs no shuffle and no row identity, so
+it works alike on tables and on streams, and repeats and edits are each scored by their own text.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from tonesieve.functions.numbers import sigmoid
+from tonesieve.models.stored import StoredForest, StoredModel, StoredRegression
+from tonesieve.operators.features import with_vectors
+from tonesieve.operators.grouping import top_rows
+from tonesieve.operators.vocabulary import TOP_TERMS, commonest_terms_per_bucket
+from tonesieve.schema import TOPIC, TYPE
+from tonesieve.sources.tables import small_table
+
+TOXIC_CLASS_INDEX = 1
+QUEUE_LENGTH = 10
+
+
+def with_text(comments: DataFrame) -> DataFrame:
+    """The comments that can be scored: those whose text is not null."""
+    return comments.where(F.col("comment_text").isNotNull())
+
+
+def vectorise_for(comments: DataFrame, stop_words: Sequence[str], models: Sequence[StoredModel]) -> DataFrame:
+    """Replace each non-null text by the vectors that the models read, hashing once per distinct width."""
+    return with_vectors(with_text(comments), stop_words, (model.num_features for model in models))
+
+
+def with_toxicity(vectorised: DataFrame, model: StoredRegression) -> DataFrame:
+    """Add the log odds of being toxic as ``margin``, their ``probability`` and the 0/1 ``prediction``."""
+    margin = F.col("margin")
+    return vectorised.withColumn("margin", model.margin(TOXIC_CLASS_INDEX)).withColumns(
+        {"probability": sigmoid(margin), "prediction": (margin > 0).cast("int")}
+    )
+
+
+def score_toxicity(comments: DataFrame, stop_words: Sequence[str], model: StoredRegression) -> DataFrame:
+    """``with_toxicity`` for comments that still have their text."""
+    return with_toxicity(vectorise_for(comments, stop_words, [model]), model)
+
+
+def predict_labels(
+    comments: DataFrame, stop_words: Sequence[str], regressions: Sequence[StoredRegression]
+) -> DataFrame:
+    """Add ``target``, its ``probability``, and type and topic, from the three regressions in that order."""
+    target_model, type_model, topic_model = regressions
+    scored = with_toxicity(vectorise_for(comments, stop_words, regressions), target_model)
+    return scored.withColumnRenamed("prediction", "target").withColumns(
+        {TYPE.column: type_model.predict()["prediction"], TOPIC.column: topic_model.predict()["prediction"]}
+    )
+
+
+def predict_with_each(comments: DataFrame, stop_words: Sequence[str], models: Sequence[StoredModel]) -> DataFrame:
+    """One row per comment and ``model``, with its ``prediction`` and that class's ``probability``."""
+    by_model = F.create_map(*(part for model in models for part in (F.lit(model.name), model.predict())))
+    typed = by_model.cast("map<string, struct<prediction: string, probability: double>>")
+    predicted = vectorise_for(comments, stop_words, models).select("*", F.explode(typed).alias("model", "best"))
+    return predicted.select("*", "best.*").drop("best")
+
+
+def count_agreement(
+    comments: DataFrame,
+    stop_words: Sequence[str],
+    regressions: Sequence[StoredRegression],
+    forests: Sequence[StoredForest],
+) -> DataFrame:
+    """Count comments by what each regression, and the forest at the same place, predict for them."""
+    verdicts = [
+        F.struct(
+            F.lit(regression.label_kind).alias("label_kind"),
+            regression.predict()["prediction"].alias("lr_prediction"),
+            forest.predict()["prediction"].alias("rf_prediction"),
+        )
+        for regression, forest in zip(regressions, forests, strict=True)
+    ]
+    counts = (
+        vectorise_for(comments, stop_words, [*regressions, *forests])
+        .select(F.inline(F.array(*verdicts)))
+        .groupBy("label_kind", "lr_prediction", "rf_prediction")
+        .agg(F.count("*").alias("n_rows"))
+    )
+    return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("label_kind")))
+
+
+def strongest_terms(comments: DataFrame, entries: Sequence[Row], weights: DataFrame, n: int = TOP_TERMS) -> DataFrame:
+    """For each class of the regressions, the ``n`` terms with the greatest occurrences times weight.
+
+    ``comments`` needs a ``terms`` column; ``entries`` are rows of ``stored_models``. All terms of a bucket
+    share its weight, so only a bucket's ``n`` commonest can make any list. That leaves a join whose size
+    does not depend on the vocabulary.
+    """
+    class_rows = [(e.model, e.num_features, index, name) for e in entries for index, name in enumerate(e.classes)]
+    class_schema = "model string, num_features int, class_index int, label string"
+    classes = small_table(comments.sparkSession, class_rows, class_schema)
+    pushing = weights.where(F.col("weight") > 0).join(classes, ["model", "class_index"])
+    candidates = commonest_terms_per_bucket(comments, sorted({entry.num_features for entry in entries}), n)
+    contributions = candidates.join(pushing, ["num_features", "bucket"]).withColumn(
+        "contribution", F.col("n_occurrences") * F.col("weight")
+    )
+    ranked = top_rows(contributions, ["model", "class_index"], [F.desc("contribution"), F.col("term")], n, "term_rank")
+    return ranked.select("model", "label", "term_rank", "term", "n_occurrences", "contribution")
+
+
+def review_queues(scored: DataFrame, n: int = QUEUE_LENGTH) -> DataFrame:
+    """Each article's ``n`` flagged comments with the greatest margin, judged by their latest version."""
+    current = (
+        scored.where(F.col("article_id").isNotNull())
+        .groupBy("article_id", "id")
+        .agg(F.max(F.struct("received_at", "margin"))["margin"].alias("margin"))
+    )
+    flagged = current.where(F.col("margin") > 0)
+    queues = top_rows(flagged, ["article_id"], [F.desc("margin"), F.col("id")], n, "queue_rank")
+    # Counted apart from the ranking, because a count over the window would send whole articles to one task.
+    sizes = flagged.groupBy("article_id").agg(F.count("*").alias("n_flagged"))
+    return queues.join(sizes, "article_id").select(
+        "article_id", "queue_rank", "id", sigmoid(F.col("margin")).alias("probability"), "n_flagged"
+    )

@@ -1,0 +1,94 @@
+"""A Parquet table that can be updated batch by batch."""
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tonesieve.sources import storage
+from tonesieve.sources.tables import small_table
+
+SHARDS = 4096
+
+# Comment ids rise over time, so the comments of one batch mostly fall in the same few blocks of ids.
+IDS_PER_BLOCK = 1_000_000
+
+
+def id_block(comment_id: Column) -> Column:
+    """The block of neighbouring ids that a comment belongs to. Ids that are no number share block 0."""
+    return F.floor(F.coalesce(comment_id.try_cast("bigint"), F.lit(0)) / IDS_PER_BLOCK)
+
+
+class ShardedTable:
+    """A table that is merged into by rewriting only the shards a batch touches.
+
+    ``block`` is a non-null whole number computed from a row's key; blocks are dealt to ``SHARDS`` shards
+    in turn. A shard is a folder, not a task: a large one is written and read by many tasks.
+
+    New shard folders are written beside the old ones and come into force together, when a numbered
+    manifest that lists them is published. A merge that is stopped therefore changes nothing. The table
+    supports one writer at a time and never deletes; ``superseded`` tells what may be removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, block: Column):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._shard = F.pmod(block, F.lit(SHARDS)).alias("shard")
+
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+        return self._manifest()["version"] > 0
+
+    def read(self) -> DataFrame:
+        """The table's current rows."""
+        return self._scan(self._manifest()["shards"].values())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self._commit(self._manifest()["version"] + 1, rows, untouched={})
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the shards that hold the batch's keys by ``combine(their rows, batch)``."""
+        manifest = self._manifest()
+        batch.persist()
+        try:
+            touched = {f"shard={row.shard}" for row in batch.select(self._shard).distinct().collect()}
+            if touched:
+                shards = manifest["shards"]
+                stored = self._scan(shards[shard] for shard in shards.keys() & touched)
+                untouched = {shard: shards[shard] for shard in shards.keys() - touched}
+                self._commit(manifest["version"] + 1, combine(stored, batch), untouched)
+        finally:
+            batch.unpersist()
+
+    def superseded(self) -> list[str]:
+        """The shard folders that are no longer part of the table. Ask while no merge is running."""
+        written = {
+            f"data/{attempt}/{shard}"
+            for attempt in storage.list_names(self._spark, f"{self._path}/data")
+            for shard in storage.list_names(self._spark, f"{self._path}/data/{attempt}")
+        }
+        in_use = set(self._manifest()["shards"].values())
+        return [f"{self._path}/{folder}" for folder in sorted(written - in_use)]
+
+    def _manifest(self) -> dict:
+        names = storage.list_names(self._spark, f"{self._path}/manifests")
+        if not names:
+            return {"version": 0, "shards": {}}
+        return storage.read_json(self._spark, f"{self._path}/manifests/{names[-1]}")
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self._path}/{folder}" for folder in folders]
+        if not paths:
+            return small_table(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _commit(self, version: int, rows: DataFrame, untouched: dict[str, str]) -> None:
+        attempt = f"data/{storage.unique_name(f'{version:010d}')}"
+        sharded = rows.select("*", self._shard).hint("rebalance", "shard")
+        sharded.write.partitionBy("shard").parquet(f"{self._path}/{attempt}")
+        written = storage.list_names(self._spark, f"{self._path}/{attempt}")
+        shards = untouched | {shard: f"{attempt}/{shard}" for shard in written}
+        manifest = {"version": version, "shards": shards}
+        storage.publish_json(self._spark, f"{self._path}/manifests/{version:010d}.json", manifest)
