@@ -14,10 +14,11 @@ from tonesieve.models.stored import StoredRegression
 from tonesieve.operators.labels import label_comments
 from tonesieve.operators.metrics import HEADLINE_METRICS, RUN_AND_MODEL, summarise, valid_pairs
 from tonesieve.operators.scoring import predict_labels, score_toxicity
-from tonesieve.schema import LABELLED_COLUMNS, TOPIC, TYPE
+from tonesieve.schema import LABELLED_COLUMNS, LABELLED_SCHEMA, TOPIC, TYPE
 from tonesieve.sources.deliveries import parse_files
 from tonesieve.sources.sharded_table import ShardedTable, id_block
-from tonesieve.sources.tables import SCHEMAS
+from tonesieve.sources.storage import exists
+from tonesieve.sources.tables import SCHEMAS, small_table
 
 # A micro-batch takes at most this much input for each core, so a backlog is worked off in steps.
 BATCH_BYTES_PER_CORE = 128 * 2**20
@@ -65,20 +66,29 @@ class StreamJob(ABC):
         """The job's query on the arriving rows, with its sink."""
 
 
-class LabelFiles(StreamJob):
-    """Parses, cleans and labels delivered CSV files, appending each file's rows exactly once."""
+class AppendingJob(StreamJob):
+    """A job that only adds rows. Spark's file sink logs every batch, so each is appended exactly once."""
 
-    feed = "comment_files"
+    schema: str
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path)
+        if not exists(self.spark, self.table_path):
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.table_path)
+
+
+class LabelFiles(AppendingJob):
+    """Parses, cleans and labels delivered CSV files, appending each file's rows exactly once."""
+
+    feed = "comment_files"
+    schema = f"file_id bigint, {LABELLED_SCHEMA}"
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         labelled = label_comments(parse_files(arrivals), "file_id").select("file_id", *LABELLED_COLUMNS)
         return labelled.writeStream.format("parquet").option("path", self.table_path)
 
 
-class ScoreComments(StreamJob):
+class ScoreComments(AppendingJob):
     """Appends the three predicted labels of each version of a comment once, however often it is delivered.
 
     The state holds a digest per version and not its text. Comments are scored before the shuffle, so a
@@ -86,6 +96,10 @@ class ScoreComments(StreamJob):
     """
 
     feed = "incoming_comments"
+    schema = (
+        "id bigint, received_at timestamp, target int, probability double, "
+        "toxicity_type string, toxicity_topic string"
+    )
 
     def __init__(
         self, spark: SparkSession, output: str, stop_words: Sequence[str], regressions: Sequence[StoredRegression]
@@ -94,9 +108,6 @@ class ScoreComments(StreamJob):
         self._stop_words = stop_words
         self._regressions = regressions
 
-    def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.table_path)
-
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         version = ["id", "received_at", "digest"]
         digested = arrivals.withColumn("digest", F.unhex(F.sha2("comment_text", 256)))
