@@ -4,8 +4,8 @@ import math
 import random
 
 from tests.support import HEADER, at, comment, csv_content, delivery
-from tonesieve.models.specs import MODELS
 from tonesieve.schema import IDENTITY_SCORES, TYPE_SCORES
+from tonesieve.specs import MODELS
 
 IDS = [None, "", " 7", "-7", "x7", "٣", "id", "2. and so", "007", "7", "7 ", "9" * 30, "5000000", "12000000"]
 
@@ -18,8 +18,8 @@ SCORES = [
 TEXTS = [
     *[None, "", " ", " \t\r\n", "the", "The THE the,", " A b, ", "a  b\tc\vd\fe\r\nf", "don’t don't"],
     *["no\u00a0break em\u2003space", "CAFÉ café cafe\u0301", "ЮМФШ 搨戜 😡 ～", 'say "vlor, zam"', '"', '""'],
-    *["back\\slash\\", "\ufeffmarked", "non\uffffcharacter", "nul\0byte", "line\n5,0.9,fake record", "x" * 300],
-    *["zolre " * 1500, "quardi sedurtar donu", "donu quardi sedurtar", "#hash", "trailing\r"],
+    *["back\\slash\\", "\ufeffmarked", "non\uffffcharacter", "nul\0byte", "line\n5,0.9,fake record"],
+    *["zolre " * 1500, "quardi sedurtar donu", "donu quardi sedurtar", "#hash", "trailing\r", "x" * 300],
 ]
 
 
@@ -62,9 +62,10 @@ def incoming_comments() -> list[dict]:
     rows = []
     for _ in range(300):
         created = draw.choice([0, 59.999, 60, 61, 10_000, 20_000])
+        flood = f"w{draw.randrange(60)} " * draw.choice([3, 200])
         row = {
             "id": draw.choice([1, draw.randrange(-3, 90), draw.randrange(4) * 3_000_000]),
-            "comment_text": draw.choice([draw.choice(TEXTS), f"w{draw.randrange(60)} " * draw.choice([3, 200])]),
+            "comment_text": draw.choice([draw.choice(TEXTS), flood]),
             "publication_id": draw.choice([None, 1, 1, 2]),
             "article_id": draw.choice([None, 1, 1, 1, 2]),
             "created_date": draw.choice([None, *[at(created)] * 9]),
@@ -75,7 +76,7 @@ def incoming_comments() -> list[dict]:
 
 
 def holdout_pairs() -> list[dict]:
-    """A log with gaps, NaN, tied probabilities, an unknown model, and models with a single class or no pair."""
+    """A log with gaps, NaN, tied probabilities, an unknown model, and models with one class or none."""
     draw = random.Random(6)
 
     def logged(run_id: int, model: str, label: float | None, prediction: float | None) -> dict:

@@ -19,6 +19,11 @@ def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def sum_where(amount: str, condition: Column) -> Column:
+    """Aggregate a column over the rows that meet a condition. The sum is 0 if none does."""
+    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
+
+
 def sigmoid(margin: Column) -> Column:
     """Log odds as a probability. Extreme margins give exactly 0 or 1."""
     return 1 / (1 + F.exp(-margin))

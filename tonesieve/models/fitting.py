@@ -1,44 +1,26 @@
-"""Fitting single classifiers with MLlib on a shared table of examples.
+"""Fitting one classifier with MLlib."""
 
-*Examples* are labelled comments whose text has been replaced by term vectors.
-"""
-
-import math
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import TypeVar
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (
     LogisticRegression,
+    LogisticRegressionModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonesieve.functions.draws import DEFAULT_SEED
-from tonesieve.models.specs import MAX_DEPTH, MAX_ITERATIONS, REGRESSION, TREES, ModelSpec, Setting
-from tonesieve.models.stored import StoredRegression
-from tonesieve.operators.classes import class_number, commonest_first
-from tonesieve.operators.features import vector_column, with_vectors
-from tonesieve.operators.labels import label_of
-from tonesieve.schema import TARGET, LabelKind
-from tonesieve.sources.storage import scratch_folder
-from tonesieve.sources.tables import write_table
-
-# A solver makes a dozen passes or more, so tasks smaller than this cost more to start than to run.
-MIN_ROWS_PER_TASK = 8_000
-
-# A fit leaves the cluster idle between its passes; several at once fill those gaps.
-MAX_FITS_AT_ONCE = 8
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+from tonesieve.models.examples import solver_input
+from tonesieve.models.stored import PREDICTION_TYPE, StoredRegression
+from tonesieve.operators.classes import commonest_first
+from tonesieve.operators.features import vector_column
+from tonesieve.schema import TARGET
+from tonesieve.specs import MAX_DEPTH, MAX_ITERATIONS, REGRESSION, TREES, ModelSpec, Setting
 
 
 @dataclass(frozen=True)
@@ -58,8 +40,7 @@ class Classifier:
     def predict(self, examples: DataFrame, column: str = "predicted") -> DataFrame:
         """Add a struct column with the likeliest class as ``prediction`` and its ``probability``."""
         name, chance = (self.classes[0], 1.0) if self.classes else (None, None)
-        constant = F.struct(F.lit(name), F.lit(chance)).cast("struct<prediction: string, probability: double>")
-        return examples.withColumn(column, constant)
+        return examples.withColumn(column, F.struct(F.lit(name), F.lit(chance)).cast(PREDICTION_TYPE))
 
 
 @dataclass(frozen=True)
@@ -80,21 +61,12 @@ class Forest(Classifier):
     model: RandomForestClassificationModel
 
     def predict(self, examples: DataFrame, column: str = "predicted") -> DataFrame:
-        name = F.lit(list(self.classes))[F.col("class_number").cast("int")]
-        chance = F.array_max(vector_to_array("class_chances"))
-        predicted = F.struct(name.alias("prediction"), chance.alias("probability"))
-        return self.model.transform(examples).withColumn(column, predicted).drop("class_number", "class_chances")
-
-
-@contextmanager
-def stored_examples(labelled: DataFrame, stop_words: Sequence[str], widths: Iterable[int]) -> Iterator[DataFrame]:
-    """Vectorise labelled comments once, into a table in the shared folder that lasts for the block.
-
-    Every fit then reads just one label and one vector column, and a lost executor costs no parsing,
-    labelling or hashing.
-    """
-    with scratch_folder(labelled.sparkSession, "examples") as scratch:
-        yield write_table(with_vectors(labelled, stop_words, widths), f"{scratch}/examples")
+        number, chances = self.model.getPredictionCol(), self.model.getProbabilityCol()
+        predicted = F.struct(
+            F.lit(list(self.classes))[F.col(number).cast("int")].alias("prediction"),
+            F.array_max(vector_to_array(chances)).alias("probability"),
+        )
+        return self.model.transform(examples).withColumn(column, predicted).drop(number, chances)
 
 
 def fit(
@@ -105,7 +77,11 @@ def fit(
     seed: int = DEFAULT_SEED,
     **solver_options,
 ) -> Classifier:
-    """Fit one model on all the examples. ``class_sizes`` counts them by the model's label."""
+    """Fit one model on all the examples.
+
+    ``class_sizes`` counts the examples by the model's label. ``solver_options`` override parameters of the
+    MLlib estimator.
+    """
     classes = commonest_first(class_sizes)
     if len(classes) < 2:
         return Classifier(spec, setting, class_sizes, classes)
@@ -114,39 +90,35 @@ def fit(
         classes = TARGET.classes
     rows = solver_input(examples, spec.kind, classes, setting.num_features, sum(class_sizes.values()))
     if spec.family == REGRESSION:
-        family = "binomial" if spec.kind is TARGET else "multinomial"
-        options = {"maxIter": MAX_ITERATIONS, "regParam": setting.reg_param, "family": family}
-        model = LogisticRegression(**options | solver_options).fit(rows)
-        # A binomial model has one margin, that of class 1 over class 0.
-        intercepts, weights = np.zeros(len(classes)), np.zeros((len(classes), setting.num_features))
-        fitted = slice(1 if family == "binomial" else 0, None)
-        intercepts[fitted], weights[fitted] = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
-        stored = StoredRegression(spec.name, spec.kind.name, setting.num_features, classes, intercepts, weights)
-        return Regression(spec, setting, class_sizes, classes, stored, model.summary.objectiveHistory)
-    options = {"numTrees": TREES, "maxDepth": MAX_DEPTH, "impurity": "gini", "seed": seed}
-    outputs = {"predictionCol": "class_number", "probabilityCol": "class_chances", "rawPredictionCol": ""}
-    model = RandomForestClassifier(**options | outputs | solver_options).fit(rows)
+        regression = _regression(spec, setting).setParams(**solver_options).fit(rows)
+        stored = _weights_of(regression, spec, classes)
+        return Regression(spec, setting, class_sizes, classes, stored, regression.summary.objectiveHistory)
+    forest = _forest(seed).setParams(**solver_options).fit(rows)
     # The copy has no training summary, which holds the session and cannot always be sent to executors.
-    model = model.copy().setFeaturesCol(vector_column(setting.num_features))
-    return Forest(spec, setting, class_sizes, classes, model)
-
-
-def solver_input(examples: DataFrame, kind: LabelKind, classes: Sequence[str], width: int, n_rows: int) -> DataFrame:
-    """The numeric ``label`` and the ``features`` that an MLlib solver reads."""
-    # Declaring the classes spares MLlib a pass to find out how many there are.
-    declared = {"ml_attr": {"type": "nominal", "vals": list(classes)}}
-    label = class_number(label_of(kind), classes).alias("label", metadata=declared)
-    rows = examples.select(label, F.col(vector_column(width)).alias("features"))
-    return rows.coalesce(math.ceil(n_rows / MIN_ROWS_PER_TASK))
-
-
-def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], limit: int = MAX_FITS_AT_ONCE
-) -> list[Result]:
-    """Apply ``work`` to every item, submitting the Spark jobs of up to ``limit`` items side by side."""
-    with ThreadPoolExecutor(limit) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        try:
-            return [future.result() for future in futures]
-        finally:
-            pool.shutdown(cancel_futures=True)
+    forest = forest.copy().setFeaturesCol(vector_column(setting.num_features))
+    return Forest(spec, setting, class_sizes, classes, forest)
+
+
+def _regression(spec: ModelSpec, setting: Setting) -> LogisticRegression:
+    family = "binomial" if spec.kind is TARGET else "multinomial"
+    return LogisticRegression(maxIter=MAX_ITERATIONS, regParam=setting.reg_param, family=family)
+
+
+def _forest(seed: int) -> RandomForestClassifier:
+    return RandomForestClassifier(
+        numTrees=TREES,
+        maxDepth=MAX_DEPTH,
+        impurity="gini",
+        seed=seed,
+        predictionCol="class_number",
+        probabilityCol="class_chances",
+        rawPredictionCol="",
+    )
+
+
+def _weights_of(model: LogisticRegressionModel, spec: ModelSpec, classes: Sequence[str]) -> StoredRegression:
+    intercepts, weights = model.interceptVector.toArray(), model.coefficientMatrix.toArray()
+    if spec.kind is TARGET:
+        # A binomial model has one margin, that of class 1 over class 0.
+        intercepts, weights = np.append(0.0, intercepts), np.vstack([np.zeros_like(weights), weights])
+    return StoredRegression(spec.name, spec.kind.name, weights.shape[1], tuple(classes), intercepts, weights)

@@ -1,33 +1,32 @@
-"""Training runs that cover several models: the full evaluation, its restartable form, and comparisons."""
+"""Training runs from labelled comments to tested models."""
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tonesieve.functions.draws import DEFAULT_SEED
-from tonesieve.models.fitting import Classifier, concurrently, fit, stored_examples
-from tonesieve.models.specs import LR_TARGET, MODELS, ModelSpec
-from tonesieve.models.store import save_models
-from tonesieve.models.tuning import MODELS_AT_ONCE, holdout_cells, train_rows, tune
-from tonesieve.operators.classes import commonest_first, count_classes
-from tonesieve.operators.features import WIDTHS, with_vectors
-from tonesieve.operators.labels import label_comments
+from tonesieve.models.concurrency import SEARCHES_AT_ONCE, concurrently, fits_at_once
+from tonesieve.models.examples import stored_examples
+from tonesieve.models.fitting import Classifier, fit
+from tonesieve.models.tuning import holdout_cells, tune
+from tonesieve.operators import sampling
+from tonesieve.operators.classes import commonest_first, count_all_classes, count_classes
+from tonesieve.operators.features import with_vectors
+from tonesieve.operators.labels import label_comments, label_of
 from tonesieve.operators.metrics import HEADLINE_METRICS, summarise
 from tonesieve.operators.report import report_lines, write_reports
-from tonesieve.operators.sampling import TRAIN, balance, in_stable_holdout, shuffle, with_stable_split
+from tonesieve.operators.sampling import TEST, TRAIN, UNUSED
 from tonesieve.schema import TARGET
-from tonesieve.sources import storage
+from tonesieve.sources.storage import output_folder
 from tonesieve.sources.tables import small_table
+from tonesieve.specs import DEFAULT_WIDTH, LR_TARGET, MODELS, WIDTHS, ModelSpec
 
 _OUTCOME_SCHEMA = (
     "model string, title string, train_rows bigint, test_rows bigint, "
     "classes array<string>, confusion array<array<bigint>>"
 )
-_RESULT_SCHEMA = (
-    "model string, attempt int, train_rows bigint, test_rows bigint, "
-    "accuracy double, weighted_f1 double, majority_share double"
-)
 _VARIANT_SCHEMA = (
     "variant string, train_rows bigint, test_rows bigint, test_toxic bigint, "
     "true_positives bigint, false_positives bigint"
@@ -43,14 +42,16 @@ def evaluate_all(
     result has one row per model, with its confusion matrix and metrics.
     """
     spark = comments.sparkSession
-    output = storage.output_folder(spark, output, "report")
-    with stored_examples(shuffle(balance(label_comments(comments), seed), seed), stop_words, WIDTHS) as examples:
+    output = output_folder(spark, output, "report")
+    training_set = sampling.shuffle(sampling.balance(label_comments(comments), seed), seed)
+    with stored_examples(training_set, stop_words, WIDTHS) as examples:
 
         def tune_and_test(spec: ModelSpec) -> tuple:
             classifier = tune(spec, examples, seed)
             return _outcome(classifier, holdout_cells(classifier, examples, seed).collect())
 
-        outcomes = small_table(spark, concurrently(spark, tune_and_test, MODELS, MODELS_AT_ONCE), _OUTCOME_SCHEMA)
+        rows = concurrently(spark, tune_and_test, MODELS, SEARCHES_AT_ONCE)
+    outcomes = small_table(spark, rows, _OUTCOME_SCHEMA)
     cells = (
         outcomes.select("model", F.posexplode("confusion").alias("label", "row"))
         .select("model", "label", F.posexplode("row").alias("prediction", "n_pairs"))
@@ -60,104 +61,69 @@ def evaluate_all(
     return outcomes.join(summarise(cells, ["model"]).select("model", *HEADLINE_METRICS), "model", "left")
 
 
-def _outcome(classifier: Classifier, cells: Sequence[Row]) -> tuple:
-    """A tested model as a row. Classes follow their training size, with the unseen ones last."""
-    n_pairs = {(cell.label, cell.prediction): cell.n_pairs for cell in cells}
-    involved = {name for pair in n_pairs for name in pair if name is not None}
-    classes = commonest_first({name: classifier.class_sizes.get(name, 0) for name in involved})
-    confusion = [[n_pairs.get((actual, predicted), 0) for predicted in classes] for actual in classes]
-    spec = classifier.spec
-    return spec.name, spec.title, classifier.n_rows, sum(n_pairs.values()), list(classes), confusion
+def tune_and_predict(
+    spec: ModelSpec, labelled: DataFrame, stop_words: Sequence[str], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Balance labelled comments, tune one model on its share of them and predict its own hold-out.
+
+    Every comment is listed with its ``label``, its ``subset`` ('train', 'test' or 'unused') and the winning
+    setting. Only test rows have a ``prediction`` and its ``probability``.
+    """
+    subset = F.when(sampling.is_kept(seed), sampling.random_subset(spec.name, seed)).otherwise(UNUSED)
+    split = labelled.withColumn("subset", subset)
+    with stored_examples(split.where(F.col("subset") == TRAIN), stop_words, WIDTHS) as examples:
+        classifier = tune(spec, examples, seed)
+    is_test, setting = F.col("subset") == TEST, classifier.setting
+    # Blanking the other texts lets a single scan list all rows while only test rows are tokenised.
+    blanked = split.withColumn("comment_text", F.when(is_test, F.col("comment_text")).otherwise(""))
+    return classifier.predict(with_vectors(blanked, stop_words, [setting.num_features])).select(
+        "id",
+        label_of(spec.kind).alias("label"),
+        "subset",
+        *(F.when(is_test, F.col("predicted")[part]).alias(part) for part in ("prediction", "probability")),
+        *(F.lit(value).alias(name) for name, value in asdict(setting).items() if value is not None),
+    )
 
 
-def fit_defaults(specs: Sequence[ModelSpec], labelled: DataFrame, stop_words: Sequence[str]) -> list[Classifier]:
+def fit_defaults(
+    specs: Sequence[ModelSpec], labelled: DataFrame, stop_words: Sequence[str]
+) -> list[Classifier]:
     """Fit models for service: on all labelled rows, each with its default setting."""
-    with stored_examples(labelled, stop_words, _default_widths(specs)) as examples:
-        sizes = count_classes(examples)
-        return concurrently(
-            labelled.sparkSession, lambda spec: fit(spec, spec.default_setting, examples, sizes[spec.kind]), specs
-        )
+    spark = labelled.sparkSession
+    with stored_examples(labelled, stop_words, [DEFAULT_WIDTH]) as examples:
+        sizes = count_all_classes(examples)
+
+        def fit_default(spec: ModelSpec) -> Classifier:
+            return fit(spec, spec.default_setting, examples, sizes[spec.kind])
+
+        return concurrently(spark, fit_default, specs, fits_at_once(spark, sizes[TARGET].total()))
 
 
 def compare_balancing(labelled: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Train the toxic-or-not regression with and without balancing; test both on one unbalanced hold-out."""
     spark = labelled.sparkSession
-    split = with_stable_split(labelled).drop("fold").withColumn("held_out", in_stable_holdout())
+    split = sampling.with_stable_split(labelled).withColumn("held_out", sampling.in_stable_holdout())
     variants = {"all": ~F.col("held_out"), "balanced": F.col("subset") == TRAIN}
     toxic, flagged = F.col("target") == 1, F.col("predicted.prediction") == "1"
-    with stored_examples(split, stop_words, _default_widths([LR_TARGET])) as examples:
+    with stored_examples(split.drop("id", "fold"), stop_words, [DEFAULT_WIDTH]) as examples:
 
         def train_and_test(variant: str) -> tuple:
             training = examples.where(variants[variant])
-            classifier = fit(LR_TARGET, LR_TARGET.default_setting, training, count_classes(training)[TARGET])
+            classifier = fit(LR_TARGET, LR_TARGET.default_setting, training, count_classes(training, TARGET))
             tallies = classifier.predict(examples.where("held_out")).agg(
                 F.count("*"), F.count_if(toxic), F.count_if(flagged & toxic), F.count_if(flagged & ~toxic)
             )
             return variant, classifier.n_rows, *tallies.first()
 
-        return small_table(spark, concurrently(spark, train_and_test, variants), _VARIANT_SCHEMA)
+        rows = concurrently(spark, train_and_test, variants, fits_at_once(spark, examples.count()))
+    return small_table(spark, rows, _VARIANT_SCHEMA)
 
 
-class RestartableRun:
-    """Trains the six models with their default settings, in as many attempts as it takes.
-
-    The balanced examples and each model are written to a folder of their own, and count as finished only
-    once a small record that names that folder has been published. Whatever a stopped attempt left half
-    written has no record, so it is never read.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-
-    def attempt(self, labelled: DataFrame, stop_words: Sequence[str], max_models: int | None = None) -> list[str]:
-        """Fit the unfinished models, stopping after ``max_models`` of them, and return their names."""
-        pending = [spec for spec in MODELS if not storage.exists(self._spark, self._result_path(spec.name))]
-        if due := pending[:max_models]:
-            number = len(storage.list_names(self._spark, f"{self._folder}/attempts")) + 1
-            storage.make_folder(self._spark, self._attempt_folder(number))
-            examples = self._examples(labelled, stop_words, number)
-            concurrently(self._spark, lambda spec: self._finish(spec, examples, number), due)
-        return [spec.name for spec in due]
-
-    def results(self) -> DataFrame:
-        """One row per finished model: the attempt that fitted it, its row counts and its test metrics."""
-        folder = f"{self._folder}/results"
-        paths = [f"{folder}/{name}" for name in storage.list_names(self._spark, folder)]
-        return self._spark.read.schema(_RESULT_SCHEMA).json(paths)
-
-    def store_of(self, model: str) -> str:
-        """The model store that holds a finished model."""
-        attempt = storage.read_json(self._spark, self._result_path(model))["attempt"]
-        return f"{self._attempt_folder(attempt)}/{model}"
-
-    def _examples(self, labelled: DataFrame, stop_words: Sequence[str], attempt: int) -> DataFrame:
-        record = f"{self._folder}/examples.json"
-        if not storage.exists(self._spark, record):
-            examples = with_vectors(balance(labelled), stop_words, _default_widths(MODELS))
-            examples.write.parquet(f"{self._attempt_folder(attempt)}/examples")
-            storage.publish_json(self._spark, record, {"attempt": attempt})
-        written_by = storage.read_json(self._spark, record)["attempt"]
-        return self._spark.read.parquet(f"{self._attempt_folder(written_by)}/examples")
-
-    def _finish(self, spec: ModelSpec, examples: DataFrame, attempt: int) -> None:
-        training = train_rows(spec, examples)
-        classifier = fit(spec, spec.default_setting, training, count_classes(training)[spec.kind])
-        if classifier.classes:
-            save_models(self._spark, [classifier], f"{self._attempt_folder(attempt)}/{spec.name}")
-        metrics = summarise(holdout_cells(classifier, examples), ["model"]).select(
-            F.col("n_pairs").alias("test_rows"), "accuracy", "weighted_f1", "majority_share"
-        )
-        result = {"model": spec.name, "attempt": attempt, "train_rows": classifier.n_rows}
-        tested = metrics.first() or Row(test_rows=0)
-        storage.publish_json(self._spark, self._result_path(spec.name), result | tested.asDict())
-
-    def _attempt_folder(self, attempt: int) -> str:
-        return f"{self._folder}/attempts/{attempt}"
-
-    def _result_path(self, model: str) -> str:
-        return f"{self._folder}/results/{model}.json"
-
-
-def _default_widths(specs: Sequence[ModelSpec]) -> set[int]:
-    return {spec.default_setting.num_features for spec in specs}
+def _outcome(classifier: Classifier, cells: Sequence[Row]) -> tuple:
+    """A tested model as a row. Classes follow their training size, with the unseen ones last."""
+    n_pairs = {(cell.label, cell.prediction): cell.n_pairs for cell in cells}
+    involved = {name for pair in n_pairs for name in pair if name is not None}
+    classes = commonest_first({name: classifier.class_sizes.get(name, 0) for name in involved})
+    confusion = [[n_pairs.get((actual, predicted), 0) for predicted in classes] for actual in classes]
+    spec = classifier.spec
+    return spec.name, spec.title, classifier.n_rows, sum(n_pairs.values()), list(classes), confusion

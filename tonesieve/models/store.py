@@ -5,43 +5,48 @@ classes and trees but not on the data, and it is checked before the model is sen
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tonesieve.models.fitting import Classifier, Forest, Regression
-from tonesieve.models.specs import FOREST, REGRESSION
-from tonesieve.models.stored import LEAF, StoredForest, StoredRegression
+from tonesieve.models.stored import LEAF, Node, StoredForest, StoredRegression
 from tonesieve.schema import TARGET
 from tonesieve.sources.storage import scratch_folder
 from tonesieve.sources.tables import SCHEMAS, collect_bounded, read_table, small_table, table_path
+from tonesieve.specs import FOREST, REGRESSION, ModelSpec
 
 MAX_MODELS = 1_000
 
-# Limits on all the regressions, or all the forests, that one job loads: about 128 MB each.
-MAX_WEIGHTS = 16_000_000
-MAX_NODES = 1_000_000
+# Limits on all the regressions, or all the forests, that one job loads: about 16 MB each, and some fifty
+# times what the widest settings need.
+MAX_WEIGHTS = 2_000_000
+MAX_NODES = 100_000
 
 # The log odds given to the only class that a toxic-or-not regression has ever seen.
 CERTAIN_MARGIN = 40.0
 
 
-def list_models(spark: SparkSession, folder: str, family: str, names: Sequence[str] | None = None) -> list[Row]:
-    """The ``stored_models`` rows of one family: all of them, or the named ones in the order asked for."""
+def list_models(
+    spark: SparkSession, folder: str, family: str, wanted: Sequence[ModelSpec] | None = None
+) -> list[Row]:
+    """The ``stored_models`` rows of one family: the wanted ones in the order asked for, or else all."""
     catalogue = collect_bounded(read_table(spark, folder, "stored_models"), MAX_MODELS, "stored models")
     entries = {entry.model: entry for entry in catalogue if entry.family == family}
-    if missing := sorted(set(names or ()) - entries.keys()):
+    names = sorted(entries) if wanted is None else [spec.name for spec in wanted]
+    if missing := [name for name in names if name not in entries]:
         raise LookupError(f"{folder} has no '{family}' model named {', '.join(missing)}.")
-    return [entries[name] for name in names or sorted(entries)]
+    return [entries[name] for name in names]
 
 
-def load_regressions(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> list[StoredRegression]:
-    """Load the named regressions, or all. A weight that is not stored is 0."""
-    entries = list_models(spark, folder, REGRESSION, names)
+def load_regressions(
+    spark: SparkSession, folder: str, wanted: Sequence[ModelSpec] | None = None
+) -> list[StoredRegression]:
+    """Load the wanted regressions, or all. A weight that is not stored is 0."""
+    entries = list_models(spark, folder, REGRESSION, wanted)
     if sum(len(entry.classes) * entry.num_features for entry in entries) > MAX_WEIGHTS:
         raise ValueError(f"The regressions in {folder} have more than {MAX_WEIGHTS:,} weights.")
     weights = {entry.model: np.zeros((len(entry.classes), entry.num_features)) for entry in entries}
@@ -54,54 +59,34 @@ def load_regressions(spark: SparkSession, folder: str, names: Sequence[str] | No
     ]
 
 
-def load_forests(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> list[StoredForest]:
-    """Load the named forests, or all."""
-    entries = list_models(spark, folder, FOREST, names)
-    stored = read_table(spark, folder, "forest_nodes").where(F.col("model").isin([e.model for e in entries]))
-    nodes = collect_bounded(stored, MAX_NODES, "forest nodes")
-    return [
-        StoredForest(*_declaration(entry), **link_nodes([n for n in nodes if n.model == entry.model]))
-        for entry in entries
-    ]
-
-
-def link_nodes(nodes: Sequence[Row]) -> dict[str, np.ndarray]:
-    """The arrays of a ``StoredForest``, from one forest's node rows, in the order given."""
-    position = {(node.tree, node.node): index for index, node in enumerate(nodes)}
-    roots = [position[tree, 0] for tree in sorted({node.tree for node in nodes})]
-    left = [LEAF if node.left_node == LEAF else position[node.tree, node.left_node] for node in nodes]
-    right = [LEAF if node.left_node == LEAF else position[node.tree, node.right_node] for node in nodes]
-    reached = [index for index in roots + left + right if index != LEAF]
-    if len(set(reached)) < len(reached):
-        raise ValueError("A forest node can be reached in two ways, so the nodes do not form trees.")
-    return {
-        "roots": np.array(roots),
-        "left": np.array(left),
-        "right": np.array(right),
-        **{name: np.array([node[name] for node in nodes]) for name in ("bucket", "threshold", "class_shares")},
-    }
+def load_forests(
+    spark: SparkSession, folder: str, wanted: Sequence[ModelSpec] | None = None
+) -> list[StoredForest]:
+    """Load the wanted forests, or all."""
+    entries = list_models(spark, folder, FOREST, wanted)
+    nodes = {entry.model: [] for entry in entries}
+    stored = read_table(spark, folder, "forest_nodes").where(F.col("model").isin(list(nodes)))
+    for model, *node in collect_bounded(stored.select("model", *Node._fields), MAX_NODES, "forest nodes"):
+        nodes[model].append(Node(*node))
+    return [StoredForest(*_declaration(entry), nodes[entry.model]) for entry in entries]
 
 
 def save_models(spark: SparkSession, classifiers: Sequence[Classifier], folder: str) -> None:
     """Write fitted models as a new store. ``stored_models`` comes last, so it lists only whole models."""
-    entries, weights, forests = [], [], []
-    with scratch_folder(spark, "trees") as scratch:
-        for classifier in classifiers:
-            spec, classes, intercepts = classifier.spec, classifier.classes, []
-            if not classes:
-                raise ValueError(f"{spec.name} cannot be saved, because it had no rows to learn from.")
-            if spec.family == REGRESSION:
-                model = as_stored_regression(classifier)
-                classes, intercepts = model.classes, model.intercepts.tolist()
-                weights += [(spec.name, *cell, model.weights[cell]) for cell in zip(*model.weights.nonzero())]
-            else:
-                nodes = _forest_nodes(spark, classifier, f"{scratch}/{spec.name}")
-                forests.append(nodes.select(F.lit(spec.name).alias("model"), "*"))
-            width = classifier.setting.num_features
-            entries.append((spec.name, spec.family, spec.kind.name, width, list(classes), intercepts))
-        no_nodes = small_table(spark, [], SCHEMAS["forest_nodes"])
-        reduce(DataFrame.unionByName, forests, no_nodes).write.parquet(table_path(folder, "forest_nodes"))
-    for name, rows in (("linear_weights", weights), ("stored_models", entries)):
+    entries, weights, nodes = [], [], []
+    for classifier in classifiers:
+        spec, classes, intercepts = classifier.spec, classifier.classes, []
+        if not classes:
+            raise ValueError(f"{spec.name} cannot be saved, because it had no rows to learn from.")
+        if spec.family == REGRESSION:
+            model = as_stored_regression(classifier)
+            classes, intercepts = model.classes, model.intercepts.tolist()
+            weights += [(spec.name, *cell, model.weights[cell]) for cell in zip(*model.weights.nonzero())]
+        else:
+            nodes += [(spec.name, *node) for node in _nodes_of(spark, classifier)]
+        width = classifier.setting.num_features
+        entries.append((spec.name, spec.family, spec.kind.name, width, list(classes), intercepts))
+    for name, rows in {"forest_nodes": nodes, "linear_weights": weights, "stored_models": entries}.items():
         small_table(spark, rows, SCHEMAS[name]).coalesce(1).write.parquet(table_path(folder, name))
 
 
@@ -118,30 +103,28 @@ def as_stored_regression(classifier: Classifier) -> StoredRegression:
 
 
 def export_trees(
-    spark: SparkSession, forest: RandomForestClassificationModel | RandomForestRegressionModel, path: str
-) -> DataFrame:
-    """Have MLlib write a forest to ``path``, and read its splits back as node rows with their ``stats``."""
-    forest.save(path)
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    threshold = F.get("split.leftCategoriesOrThreshold", 0)
-    return saved.select(
-        F.col("treeID").alias("tree"),
-        F.col("id").alias("node"),
-        F.col("split.featureIndex").alias("bucket"),
-        F.coalesce(threshold, F.lit(0.0)).alias("threshold"),
-        F.col("leftChild").alias("left_node"),
-        F.col("rightChild").alias("right_node"),
-        F.col("impurityStats").alias("stats"),
-    )
-
-
-def _forest_nodes(spark: SparkSession, classifier: Classifier, path: str) -> DataFrame:
+    spark: SparkSession,
+    forest: RandomForestClassificationModel | RandomForestRegressionModel,
+    class_shares: Column,
+) -> list[Node]:
+    """The nodes of an MLlib forest, which shows them only in the files that it saves.
+
+    ``class_shares`` says how a node's shares follow from its ``impurityStats``.
+    """
+    with scratch_folder(spark, "trees") as scratch:
+        forest.save(f"{scratch}/forest")
+        saved = spark.read.parquet(f"{scratch}/forest/data").select("treeID", "nodeData.*")
+        threshold = F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0))
+        split = ("split.featureIndex", threshold, "leftChild", "rightChild")
+        nodes = saved.select("treeID", "id", *split, class_shares)
+        return [Node(*node) for node in collect_bounded(nodes, MAX_NODES, "forest nodes")]
+
+
+def _nodes_of(spark: SparkSession, classifier: Classifier) -> list[Node]:
     if not isinstance(classifier, Forest):
-        only_leaf = (classifier.spec.name, 0, 0, LEAF, 0.0, LEAF, LEAF, [1.0])
-        return small_table(spark, [only_leaf], SCHEMAS["forest_nodes"]).drop("model")
-    total = F.aggregate("stats", F.lit(0.0), lambda so_far, size: so_far + size)
-    class_shares = F.transform("stats", lambda size: size / total)
-    return export_trees(spark, classifier.model, path).withColumn("class_shares", class_shares).drop("stats")
+        return [Node(0, 0, LEAF, 0.0, LEAF, LEAF, class_shares=[1.0])]
+    total = F.aggregate("impurityStats", F.lit(0.0), lambda so_far, size: so_far + size)
+    return export_trees(spark, classifier.model, F.transform("impurityStats", lambda size: size / total))
 
 
 def _declaration(entry: Row) -> tuple[str, str, int, tuple[str, ...]]:

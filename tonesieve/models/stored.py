@@ -1,12 +1,17 @@
-"""Models in service: plain arrays that score term vectors, independent of what fitted them.
+"""Models in service: plain numbers that score term vectors, independent of what fitted them.
 
 The toxic-or-not margin is a built-in expression. Predicting among many classes, or with a forest, is done
 with numpy on Arrow batches, because Spark interprets array lambdas and would need one pass over a vector
-per class or split. The batch functions are closures over arrays, so executors need not import this package.
+per class or split.
+
+A *batch function* takes the number of vectors in a batch and three arrays with the row, bucket and count of
+their non-zero entries. Each is a closure over arrays, so executors need not import this package.
 """
 
-from collections.abc import Callable, Iterator
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +21,26 @@ from pyspark.sql import functions as F
 from tonesieve.functions import vectors
 from tonesieve.operators.features import vector_column
 
+PREDICTION_TYPE = "struct<prediction: string, probability: double>"
+
+# What a leaf has in place of a bucket and of children.
 LEAF = -1
 
 
+class Node(NamedTuple):
+    """A node of a tree. A comment goes left if its count in ``bucket`` is at most ``threshold``."""
+
+    tree: int
+    node: int
+    bucket: int
+    threshold: float
+    left_node: int
+    right_node: int
+    class_shares: Sequence[float]
+
+
 @dataclass(frozen=True, eq=False)
-class StoredModel:
+class StoredModel(ABC):
     """What every stored model declares: its label, the vectors it reads and its class names."""
 
     name: str
@@ -32,19 +52,19 @@ class StoredModel:
         """A struct of the likeliest class, ``prediction``, and its ``probability``. Ties go to the first."""
         chances_of, classes = self._chances(), pa.array(self.classes, pa.string())
 
-        def likeliest(n_rows: int, row: np.ndarray, bucket: np.ndarray, count: np.ndarray) -> pa.Array:
-            chances = chances_of(n_rows, row, bucket, count)
+        def likeliest(*batch) -> pa.Array:
+            chances = chances_of(*batch)
             best = [classes.take(chances.argmax(axis=1)), pa.array(chances.max(axis=1))]
             return pa.StructArray.from_arrays(best, ["prediction", "probability"])
 
-        return self._on_batches(likeliest, "prediction string, probability double")
+        return self._on_batches(likeliest, PREDICTION_TYPE)
 
+    @abstractmethod
     def _chances(self) -> Callable[..., np.ndarray]:
         """A batch function that gives one row of class probabilities per vector."""
-        raise NotImplementedError
 
     def _on_batches(self, function: Callable[..., pa.Array], return_type: str) -> Column:
-        """Apply a function of a batch's size and of the row, bucket and count of its non-zero entries."""
+        """A batch function as a column over the vectors that this model reads."""
 
         def score_batch(buckets: pa.Array, counts: pa.Array) -> pa.Array:
             row = np.repeat(np.arange(len(buckets)), buckets.value_lengths().to_numpy())
@@ -69,7 +89,7 @@ class StoredRegression(StoredModel):
     def _chances(self) -> Callable[..., np.ndarray]:
         intercepts, weights = self.intercepts, self.weights
 
-        def softmax(n_rows: int, row: np.ndarray, bucket: np.ndarray, count: np.ndarray) -> np.ndarray:
+        def softmax(n_rows, row, bucket, count) -> np.ndarray:
             sums = [np.bincount(row, count * class_weights[bucket], n_rows) for class_weights in weights]
             margins = np.column_stack(sums) + intercepts
             # Measured from the greatest margin, no power can overflow, however long the text.
@@ -81,21 +101,16 @@ class StoredRegression(StoredModel):
 
 @dataclass(frozen=True, eq=False)
 class StoredForest(StoredModel):
-    """A random forest. The arrays hold one entry per node; roots and children are positions in them."""
+    """A random forest. A class's chance is the mean of its shares in the leaves that a comment reaches."""
 
-    roots: np.ndarray
-    bucket: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    class_shares: np.ndarray
+    nodes: Sequence[Node]
 
     def nodes_visited(self) -> Column:
-        """The positions of all nodes that a comment passes through, in all trees."""
+        """The positions in ``nodes`` of all those that a comment passes through, in all trees."""
         descend = self._descent()
 
-        def visited(n_rows: int, row: np.ndarray, bucket: np.ndarray, count: np.ndarray) -> pa.Array:
-            path = np.stack(list(descend(n_rows, row, bucket, count)), axis=2)
+        def visited(*batch) -> pa.Array:
+            path = np.stack(list(descend(*batch)), axis=2)
             moved = np.diff(path, axis=2, prepend=LEAF) != 0
             ends = np.cumsum(moved.sum(axis=(1, 2)))
             return pa.ListArray.from_arrays(np.append(0, ends), pa.array(path[moved], pa.int32()))
@@ -103,20 +118,22 @@ class StoredForest(StoredModel):
         return self._on_batches(visited, "array<int>")
 
     def _chances(self) -> Callable[..., np.ndarray]:
-        descend, class_shares = self._descent(), self.class_shares
+        descend, class_shares = self._descent(), np.array([node.class_shares for node in self.nodes])
 
-        def vote(n_rows: int, row: np.ndarray, bucket: np.ndarray, count: np.ndarray) -> np.ndarray:
-            *_, leaves = descend(n_rows, row, bucket, count)
+        def vote(*batch) -> np.ndarray:
+            *_, leaves = descend(*batch)
             return sum(class_shares[leaf] for leaf in leaves.T) / leaves.shape[1]
 
         return vote
 
     def _descent(self) -> Callable[..., Iterator[np.ndarray]]:
-        """A batch function that yields, level by level, the node of every vector in every tree."""
-        roots, left, right, threshold = self.roots, self.left, self.right, self.threshold
-        split_bucket, width = self.bucket, self.num_features
+        """A batch function that yields, level by level, the position of every vector in every tree."""
+        roots, left, right = self._links()
+        split_bucket = np.array([node.bucket for node in self.nodes])
+        threshold = np.array([node.threshold for node in self.nodes])
+        width = self.num_features
 
-        def descend(n_rows: int, row: np.ndarray, bucket: np.ndarray, count: np.ndarray) -> Iterator[np.ndarray]:
+        def descend(n_rows, row, bucket, count) -> Iterator[np.ndarray]:
             # Entries are sorted by row and bucket, so a count is found by bisection. The entry appended
             # here stops the searches that would run past the end.
             entries, values = np.append(row * width + bucket, n_rows * width), np.append(count, 0)
@@ -131,3 +148,16 @@ class StoredForest(StoredModel):
                 yield node
 
         return descend
+
+    def _links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The positions in ``nodes`` of the roots, and of each node's left and right child."""
+        position = {(node.tree, node.node): index for index, node in enumerate(self.nodes)}
+        trees = sorted({node.tree for node in self.nodes})
+        position |= {(tree, LEAF): LEAF for tree in trees}
+        roots = [position[tree, 0] for tree in trees]
+        left = [position[node.tree, node.left_node] for node in self.nodes]
+        right = [position[node.tree, node.right_node] for node in self.nodes]
+        reached = [index for index in roots + left + right if index != LEAF]
+        if len(set(reached)) < len(reached):
+            raise ValueError(f"A node of {self.name} is reached in two ways, so its nodes do not form trees.")
+        return np.array(roots), np.array(left), np.array(right)

@@ -8,11 +8,12 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tonesieve.functions.numbers import sum_where
 from tonesieve.operators.grouping import complete
-from tonesieve.operators.labels import label_of
+from tonesieve.operators.labels import label_of, labels_by_kind
 from tonesieve.operators.sampling import TEST, TRAIN, UNUSED
 from tonesieve.schema import LABEL_COLUMNS, LABEL_KINDS, TOPIC, TYPE, LabelKind
 from tonesieve.sources.tables import small_table
@@ -27,11 +28,10 @@ def per_label(labelled: DataFrame, overall: str | None = None) -> DataFrame:
 
     ``overall`` adds a fourth row with that name for both, which groups all rows together.
     """
-    entries = [part for kind in LABEL_KINDS for part in (F.lit(kind.name), label_of(kind))]
+    labels = labels_by_kind()
     if overall:
-        entries += [F.lit(overall), F.lit(overall)]
-    labels = F.explode(F.create_map(*entries)).alias("label_kind", "label")
-    return labelled.select(labels, "*").drop(*LABEL_COLUMNS)
+        labels = F.map_concat(labels, F.create_map(F.lit(overall), F.lit(overall)))
+    return labelled.select(F.explode(labels).alias("label_kind", "label"), "*").drop(*LABEL_COLUMNS)
 
 
 def commonest_first(class_sizes: Mapping[str, int]) -> tuple[str, ...]:
@@ -39,8 +39,13 @@ def commonest_first(class_sizes: Mapping[str, int]) -> tuple[str, ...]:
     return tuple(sorted(class_sizes, key=lambda name: (-class_sizes[name], name)))
 
 
-def count_classes(labelled: DataFrame) -> dict[LabelKind, Counter[str]]:
-    """The number of rows in each class that occurs, for all three labels in one pass."""
+def count_classes(labelled: DataFrame, kind: LabelKind) -> Counter[str]:
+    """The number of rows in each class of one label that occurs."""
+    return Counter(dict(labelled.groupBy(label_of(kind)).count().collect()))
+
+
+def count_all_classes(labelled: DataFrame) -> dict[LabelKind, Counter[str]]:
+    """``count_classes`` for all three labels, in one pass."""
     sizes = {kind: Counter() for kind in LABEL_KINDS}
     for combination in labelled.groupBy(*LABEL_COLUMNS).count().collect():
         for kind in LABEL_KINDS:
@@ -50,7 +55,13 @@ def count_classes(labelled: DataFrame) -> dict[LabelKind, Counter[str]]:
 
 def learn_classes(training: DataFrame) -> ClassNames:
     """Each label's classes among the training rows, commonest first."""
-    return {kind: commonest_first(sizes) for kind, sizes in count_classes(training).items()}
+    return {kind: commonest_first(sizes) for kind, sizes in count_all_classes(training).items()}
+
+
+def class_table(spark: SparkSession, classes: ClassNames) -> DataFrame:
+    """One row per ``label_kind`` and ``label``, with the ``label_index`` that encodes it."""
+    rows = [(kind.name, label, index) for kind in classes for index, label in enumerate(classes[kind])]
+    return small_table(spark, rows, "label_kind string, label string, label_index int")
 
 
 def class_number(label: Column, classes: Sequence[str]) -> Column:
@@ -88,16 +99,13 @@ def class_balance(split: DataFrame) -> DataFrame:
     """Each class's size before and after balancing, and the number of folds it reaches."""
     combinations = split.groupBy(*LABEL_COLUMNS, "subset", "fold").count()
 
-    def rows_in(subset: str) -> Column:
-        return F.sum(F.when(F.col("subset") == subset, F.col("count")).otherwise(0))
-
     def share(size: Column) -> Column:
         return F.try_divide(size, F.sum(size).over(Window.partitionBy("label_kind")))
 
     sizes = per_label(combinations).groupBy("label_kind", "label").agg(
         F.sum("count").alias("n_before"),
-        rows_in(TRAIN).alias("n_train"),
-        rows_in(TEST).alias("n_test"),
+        sum_where("count", F.col("subset") == TRAIN).alias("n_train"),
+        sum_where("count", F.col("subset") == TEST).alias("n_test"),
         F.size(F.collect_set("fold")).alias("n_folds"),
     )
     return sizes.select(

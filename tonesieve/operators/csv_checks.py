@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tonesieve.functions.rules import is_usable
 from tonesieve.operators.grouping import complete
 from tonesieve.schema import COMMENT_COLUMNS
-from tonesieve.sources.deliveries import HEADER_RECORD_NO, name_fields
+from tonesieve.sources.deliveries import HEADER_RECORD_NO, name_fields, with_fields
 from tonesieve.sources.tables import small_table
 
 # One bit for each type that a value can fit, in order of preference. Text fits none of them.
@@ -26,8 +26,8 @@ def check_records(records: DataFrame) -> DataFrame:
     Headers and empty files keep a row without any flag. Only malformed records keep their text.
     """
     is_data = F.col("record_no") > HEADER_RECORD_NO
-    sized = records.withColumn("malformed", is_data & (F.size("fields") != len(COMMENT_COLUMNS)))
-    return name_fields(sized).select(
+    is_malformed = is_data & (F.size("fields") != len(COMMENT_COLUMNS))
+    return name_fields(with_fields(records).withColumn("malformed", is_malformed)).select(
         "file_id",
         "record_no",
         "malformed",
@@ -51,13 +51,18 @@ def infer_types(records: DataFrame) -> DataFrame:
     A column is named as most headers name it, or as declared if there is no header at all.
     """
     is_header = F.col("record_no") == HEADER_RECORD_NO
-    declared_fields = F.slice("fields", 1, len(COMMENT_COLUMNS))
-    values = records.select("record_no", F.posexplode(declared_fields).alias("position", "value"))
-    tallies = values.where(F.col("value").isNotNull()).groupBy(
-        (F.col("position") + 1).alias("ordinal"),
-        F.when(is_header, F.ltrim("value", F.lit(_BYTE_ORDER_MARK))).alias("header"),
-        F.when(~is_header, _types_fitting(F.col("value"))).alias("fits"),
-    ).count()
+    declared_fields = F.posexplode(F.slice("fields", 1, len(COMMENT_COLUMNS))).alias("position", "value")
+    tallies = (
+        with_fields(records)
+        .select("record_no", declared_fields)
+        .where(F.col("value").isNotNull())
+        .groupBy(
+            (F.col("position") + 1).alias("ordinal"),
+            F.when(is_header, F.ltrim("value", F.lit(_BYTE_ORDER_MARK))).alias("header"),
+            F.when(~is_header, _types_fitting(F.col("value"))).alias("fits"),
+        )
+        .count()
+    )
     header_rank = F.when(F.col("header").isNotNull(), F.struct(-F.col("count"), "header"))
     columns = tallies.groupBy("ordinal").agg(
         F.min(header_rank)["header"].alias("header"),
@@ -65,9 +70,10 @@ def infer_types(records: DataFrame) -> DataFrame:
         F.bit_and("fits").alias("fits"),
     )
     ordinals = small_table(records.sparkSession, zip(range(1, len(COMMENT_COLUMNS) + 1)), "ordinal int")
+    declared_name = F.element_at(F.lit(list(COMMENT_COLUMNS)), F.col("ordinal"))
     fitting = (F.when(F.col("fits").bitwiseAND(bit) != 0, name) for bit, name in _TYPE_NAMES.items())
     return complete(columns, ordinals, zero=["n_values"]).select(
-        F.coalesce("header", F.element_at(F.lit(list(COMMENT_COLUMNS)), F.col("ordinal"))).alias("column_name"),
+        F.coalesce("header", declared_name).alias("column_name"),
         "ordinal",
         "n_values",
         F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from tonesieve.functions import text, vectors
 from tonesieve.sources.tables import small_table
 
-# The numbers of hash buckets that models are tuned over.
-WIDTHS = (10, 100, 1000)
-
 
 def vector_column(width: int) -> str:
     """The name of the column that holds the vectors with ``width`` buckets."""

@@ -20,6 +20,11 @@ def complete(figures: DataFrame, grid: DataFrame, zero: Sequence[str]) -> DataFr
     return grid.join(F.broadcast(figures), grid.columns, "left").fillna(0, list(zero))
 
 
+def collect_in_order(item: Column, order: Column) -> Column:
+    """Aggregate the items of a group into an array sorted by ``order``. Only for groups of a fixed size."""
+    return F.sort_array(F.collect_list(F.struct(order.alias("order"), item.alias("item"))))["item"]
+
+
 def top_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column], n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
 

@@ -31,8 +31,16 @@ def label_of(kind: LabelKind) -> Column:
     return F.col(kind.column).cast("string")
 
 
+def labels_by_kind() -> Column:
+    """A map from the name of each kind of label to a labelled row's class, as text."""
+    return F.create_map(*(part for kind in LABEL_KINDS for part in (F.lit(kind.name), label_of(kind))))
+
+
 def label_comments(comments: DataFrame, *keep: str) -> DataFrame:
-    """The usable comments with their labels under the standard rules, followed by the ``keep`` columns."""
+    """The usable comments with their labels under the standard rules, followed by the ``keep`` columns.
+
+    A type or topic score among those comes back as the number that the label was chosen from.
+    """
     return _with_labels(usable(comments)).select(*LABELLED_COLUMNS, *keep)
 
 

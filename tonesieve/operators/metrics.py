@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonesieve.functions.numbers import is_number, ratio_or_zero
-from tonesieve.schema import LABEL_KINDS
+from tonesieve.functions.numbers import is_number, ratio_or_zero, sum_where
+from tonesieve.specs import FOREST, MODELS, REGRESSION
 
 RUN_AND_MODEL = ("run_id", "model")
 HEADLINE_METRICS = ("accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
@@ -43,17 +43,13 @@ def square_matrix(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def class_metrics(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts, precision, recall and F1 of every class that occurs as a label or as a prediction."""
-
-    def pairs_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n_pairs")).otherwise(0))
-
     is_actual = F.col("label") == F.col("class_index")
     is_predicted = F.col("prediction") == F.col("class_index")
     involved = cells.withColumn("class_index", F.explode(F.array_distinct(F.array("label", "prediction"))))
     tallies = involved.groupBy(*keys, "class_index").agg(
-        pairs_where(is_actual).alias("n_actual"),
-        pairs_where(is_predicted).alias("n_predicted"),
-        pairs_where(is_actual & is_predicted).alias("n_right"),
+        sum_where("n_pairs", is_actual).alias("n_actual"),
+        sum_where("n_pairs", is_predicted).alias("n_predicted"),
+        sum_where("n_pairs", is_actual & is_predicted).alias("n_right"),
     )
     return tallies.select(
         "*",
@@ -109,19 +105,19 @@ def head_to_head(pairs: DataFrame) -> DataFrame:
 
     One aggregation by comment stands in for a join of the two logs, so repeated rows never multiply.
     """
-    models = [f"{family}_{kind.name}" for family in ("lr", "rf") for kind in LABEL_KINDS]
     family, label_kind = F.substring_index("model", "_", 1), F.substring_index("model", "_", -1)
     is_right = F.col("label") == F.col("prediction")
     verdicts = (
-        pairs.where(F.col("model").isin(models))
+        pairs.where(F.col("model").isin([spec.name for spec in MODELS]))
         .groupBy("run_id", label_kind.alias("label_kind"), "comment_id")
-        .agg(*(F.bool_and(F.when(family == name, is_right)).alias(name) for name in ("lr", "rf")))
+        .agg(*(F.bool_and(F.when(family == name, is_right)).alias(name) for name in (REGRESSION, FOREST)))
     )
-    lr, rf = F.col("lr"), F.col("rf")
-    return verdicts.where(lr.isNotNull() & rf.isNotNull()).groupBy("run_id", "label_kind").agg(
+    regression_right, forest_right = F.col(REGRESSION), F.col(FOREST)
+    shared = verdicts.dropna(subset=[REGRESSION, FOREST])
+    return shared.groupBy("run_id", "label_kind").agg(
         F.count("*").alias("n_shared"),
-        F.count_if(lr & rf).alias("both_right"),
-        F.count_if(lr & ~rf).alias("only_lr_right"),
-        F.count_if(~lr & rf).alias("only_rf_right"),
-        F.count_if(~lr & ~rf).alias("both_wrong"),
+        F.count_if(regression_right & forest_right).alias("both_right"),
+        F.count_if(regression_right & ~forest_right).alias("only_lr_right"),
+        F.count_if(~regression_right & forest_right).alias("only_rf_right"),
+        F.count_if(~regression_right & ~forest_right).alias("both_wrong"),
     )

@@ -1,45 +1,47 @@
 """Judging a toxic-or-not model by its probabilities rather than by its predictions at 0.5."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonesieve.functions.numbers import is_number, ratio_or_zero
+from tonesieve.functions.numbers import is_number, ratio_or_zero, sum_where
 from tonesieve.operators.grouping import ROWS_PER_BAND, with_totals_from_top
 from tonesieve.sources.tables import materialise
+from tonesieve.specs import LR_TARGET, RF_TARGET
 
 CUTOFF_PERCENTS = tuple(range(5, 100, 5))
+CALIBRATION_EDGE_PERCENTS = tuple(range(10, 100, 10))
 
 
 def rated_pairs(log: DataFrame) -> DataFrame:
     """The logged rows of the toxic-or-not models that have a 0 or 1 ``label`` and a ``probability``."""
     return log.where(
-        F.col("model").isin("lr_target", "rf_target")
+        F.col("model").isin(LR_TARGET.name, RF_TARGET.name)
         & F.col("label").isin(0.0, 1.0)
         & is_number(F.col("probability"))
     )
 
 
-def sweep_cutoffs(rated: DataFrame, keys: Sequence[str], percents: Sequence[int] = CUTOFF_PERCENTS) -> DataFrame:
+def sweep_cutoffs(
+    rated: DataFrame, keys: Sequence[str], percents: Sequence[int] = CUTOFF_PERCENTS
+) -> DataFrame:
     """The four outcome counts, precision and recall when rows above each cut-off are flagged.
 
     Rows are first counted by the highest cut-off they exceed, so the log is read once and never
     multiplied by the number of cut-offs.
     """
-    steps = " ".join(f"WHEN probability > {p / 100}D THEN {p}" for p in sorted(percents, reverse=True))
-    histogram = rated.groupBy(*keys, "label", F.expr(f"CASE {steps} ELSE -1 END").alias("exceeds")).count()
+    histogram = rated.groupBy(*keys, "label", _highest_exceeded(percents, -1).alias("exceeds")).count()
     flagged, toxic = F.col("exceeds") >= F.col("cutoff_percent"), F.col("label") == 1
-    outcomes = {
-        "true_positives": flagged & toxic,
-        "false_positives": flagged & ~toxic,
-        "false_negatives": ~flagged & toxic,
-        "true_negatives": ~flagged & ~toxic,
-    }
     sweep = (
         histogram.withColumn("cutoff_percent", F.explode(F.lit(list(percents))))
         .groupBy(*keys, "cutoff_percent")
-        .agg(*(F.sum(F.when(case, F.col("count")).otherwise(0)).alias(name) for name, case in outcomes.items()))
+        .agg(
+            sum_where("count", flagged & toxic).alias("true_positives"),
+            sum_where("count", flagged & ~toxic).alias("false_positives"),
+            sum_where("count", ~flagged & toxic).alias("false_negatives"),
+            sum_where("count", ~flagged & ~toxic).alias("true_negatives"),
+        )
     )
     hits = F.col("true_positives")
     return sweep.select(
@@ -49,6 +51,19 @@ def sweep_cutoffs(rated: DataFrame, keys: Sequence[str], percents: Sequence[int]
     )
 
 
+def calibration(rated: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each tenth of the probability range, the mean probability beside the share that was toxic.
+
+    A band holds the probabilities above ``above_percent`` and up to the next edge; the lowest also holds 0.
+    """
+    band = _highest_exceeded(CALIBRATION_EDGE_PERCENTS, 0).alias("above_percent")
+    return rated.groupBy(*keys, band).agg(
+        F.count("*").alias("n_rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("toxic_share"),
+    )
+
+
 def ranking_areas(rated: DataFrame, keys: Sequence[str], rows_per_band: int = ROWS_PER_BAND) -> DataFrame:
     """The exact area under the ROC curve and the average precision of each group.
 
@@ -69,3 +84,9 @@ def ranking_areas(rated: DataFrame, keys: Sequence[str], rows_per_band: int = RO
         F.try_divide(ordered_pairs, F.sum(toxic).cast("double") * F.sum(other)).alias("roc_area"),
         F.try_divide(precisions, F.sum(toxic)).alias("average_precision"),
     )
+
+
+def _highest_exceeded(percents: Iterable[int], otherwise: int) -> Column:
+    """The highest of the percentages that ``probability`` is strictly above."""
+    steps = (f"WHEN probability > {step / 100}D THEN {step}" for step in sorted(percents, reverse=True))
+    return F.expr(f"CASE {' '.join(steps)} ELSE {otherwise} END")

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonesieve.models.specs import MODELS
+from tonesieve.operators.grouping import collect_in_order
 from tonesieve.operators.metrics import square_matrix, summarise
+from tonesieve.specs import MODELS
 
 # The headings of a model's section, in the order in which they are printed.
 MATRIX_HEADING = "Confusion Matrix for %s: "
@@ -43,7 +44,7 @@ def report_lines(cells: DataFrame, report_keys: Sequence[str] = ()) -> DataFrame
         F.array(*metric_lines, _text_line(F.lit(""))),
     )
     sections = _matrix_text(known, keys).join(summarise(known, keys), keys)
-    reports = sections.groupBy(*report_keys).agg(F.flatten(_in_order(place, section)).alias("lines"))
+    reports = sections.groupBy(*report_keys).agg(F.flatten(collect_in_order(section, place)).alias("lines"))
     lines = reports.select(*report_keys, F.posexplode("lines").alias("position", "content"))
     return lines.select(*report_keys, (F.col("position") + 1).alias("line_no"), "content.*")
 
@@ -62,14 +63,9 @@ def _matrix_text(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     width = F.max(F.length(count)).over(Window.partitionBy(*keys, "prediction")) + COLUMN_GAP
     padded = square_matrix(cells, keys).withColumn("entry", F.rpad(count, width, " "))
     rows = padded.groupBy(*keys, "label").agg(
-        F.array_join(_in_order(F.col("prediction"), F.col("entry")), "").alias("row")
+        F.array_join(collect_in_order(F.col("entry"), F.col("prediction")), "").alias("row")
     )
-    return rows.groupBy(*keys).agg(_in_order(F.col("label"), F.col("row")).alias("matrix"))
-
-
-def _in_order(order: Column, item: Column) -> Column:
-    """Aggregate the few items of a group into an array, sorted by ``order``."""
-    return F.sort_array(F.collect_list(F.struct(order.alias("order"), item.alias("item"))))["item"]
+    return rows.groupBy(*keys).agg(collect_in_order(F.col("row"), F.col("label")).alias("matrix"))
 
 
 def _text_line(text: Column) -> Column:

@@ -48,8 +48,8 @@ def sort_randomly(labelled: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     Equal keys are told apart by the partition they come from, so that the copies of one comment can be
     divided among neighbouring tasks.
     """
-    keyed = labelled.withColumns({"sort_key": uniform("id", "shuffle", seed), "origin": F.spark_partition_id()})
-    return keyed.orderBy("sort_key", "origin").drop("origin")
+    keyed = labelled.withColumn("sort_key", uniform("id", "shuffle", seed))
+    return keyed.withColumn("origin", F.spark_partition_id()).orderBy("sort_key", "origin").drop("origin")
 
 
 def in_stable_holdout() -> Column:

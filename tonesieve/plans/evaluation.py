@@ -57,12 +57,17 @@ def compare_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Show how precision and recall of the toxic class trade off at cut-offs from 5% to 95%."""
-    return ranking.sweep_cutoffs(ranking.rated_pairs(read_table(spark, tables_dir, "holdout_pairs")), RUN_AND_MODEL)
+    return ranking.sweep_cutoffs(_rated_pairs(spark, tables_dir), RUN_AND_MODEL)
 
 
 def ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure how well each toxic-or-not model ranks toxic comments first, whatever it predicts at 0.5."""
-    return ranking.ranking_areas(ranking.rated_pairs(read_table(spark, tables_dir, "holdout_pairs")), RUN_AND_MODEL)
+    return ranking.ranking_areas(_rated_pairs(spark, tables_dir), RUN_AND_MODEL)
+
+
+def probability_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check whether comments that a toxic-or-not model rates at some probability are toxic that often."""
+    return ranking.calibration(_rated_pairs(spark, tables_dir), RUN_AND_MODEL)
 
 
 def select_best_setting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,5 +84,9 @@ def write_evaluation_report(spark: SparkSession, tables_dir: str, output: str |
     return lines
 
 
+def _rated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranking.rated_pairs(read_table(spark, tables_dir, "holdout_pairs"))
+
+
 def _cells(spark: SparkSession, tables_dir: str, keys: Sequence[str] = RUN_AND_MODEL) -> DataFrame:
     return metrics.count_cells(metrics.valid_pairs(read_table(spark, tables_dir, "holdout_pairs")), keys)

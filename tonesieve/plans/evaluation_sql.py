@@ -1,10 +1,12 @@
 """What the evaluation jobs return, in DuckDB SQL."""
 
+_BOTH_ARE_NUMBERS = "NOT isnan(label) AND NOT isnan(prediction)"
 
-def metrics(keys: str, source: str = "holdout_pairs") -> str:
+
+def metrics(keys: str, source: str = "holdout_pairs", valid: str = _BOTH_ARE_NUMBERS) -> str:
     """``pairs``, ``per_class`` and ``summary``: a log's valid rows and their metrics within ``keys``."""
     return f"""
-pairs AS (SELECT * FROM {source} WHERE NOT isnan(label) AND NOT isnan(prediction)),
+pairs AS (SELECT * FROM {source} WHERE {valid}),
 per_class AS (
     SELECT *, coalesce(2 * class_precision * class_recall / nullif(class_precision + class_recall, 0), 0)
         AS class_f1
@@ -13,7 +15,8 @@ per_class AS (
             coalesce(hits, 0) AS n_right, coalesce(hits / predicted, 0) AS class_precision,
             coalesce(hits / actual, 0) AS class_recall
         FROM (
-            SELECT {keys}, label AS class_index, count(*) AS actual, count(*) FILTER (label = prediction) AS hits
+            SELECT {keys}, label AS class_index, count(*) AS actual,
+                count(*) FILTER (label = prediction) AS hits
             FROM pairs GROUP BY ALL
         )
         FULL JOIN (SELECT {keys}, prediction AS class_index, count(*) AS predicted FROM pairs GROUP BY ALL)
@@ -78,12 +81,15 @@ FROM summary
 FAMILY_COMPARISON = f"""
 WITH {MODEL_METRICS},
 verdicts AS (
-    SELECT run_id, model[:2] AS family, model[4:] AS label_kind, comment_id, bool_and(label = prediction) AS ok
+    SELECT run_id, model[:2] AS family, model[4:] AS label_kind, comment_id,
+        bool_and(label = prediction) AS ok
     FROM pairs WHERE regexp_full_match(model, '(lr|rf)_(target|type|topic)') GROUP BY ALL
 )
 SELECT run_id, label_kind, count(*) AS n_shared,
-    count(*) FILTER (lr.ok AND rf.ok) AS both_right, count(*) FILTER (lr.ok AND NOT rf.ok) AS only_lr_right,
-    count(*) FILTER (rf.ok AND NOT lr.ok) AS only_rf_right, count(*) FILTER (NOT (lr.ok OR rf.ok)) AS both_wrong
+    count(*) FILTER (lr.ok AND rf.ok) AS both_right,
+    count(*) FILTER (lr.ok AND NOT rf.ok) AS only_lr_right,
+    count(*) FILTER (rf.ok AND NOT lr.ok) AS only_rf_right,
+    count(*) FILTER (NOT (lr.ok OR rf.ok)) AS both_wrong
 FROM verdicts lr JOIN verdicts rf USING (run_id, label_kind, comment_id)
 WHERE lr.family = 'lr' AND rf.family = 'rf' GROUP BY run_id, label_kind
 """
@@ -104,6 +110,14 @@ FROM (
 GROUP BY run_id, model, cutoff_percent
 """
 
+CALIBRATION_BANDS = f"""
+WITH {_RATED}
+SELECT run_id, model,
+    (10 * len([edge FOR edge IN range(1, 10) IF probability > edge::DOUBLE / 10]))::INTEGER AS above_percent,
+    count(*) AS n_rows, avg(probability) AS mean_probability, avg(label) AS toxic_share
+FROM rated GROUP BY ALL
+"""
+
 RANKING_AREAS = f"""
 WITH {_RATED},
 ranked AS (
@@ -114,7 +128,7 @@ ranked AS (
     FROM rated
 )
 SELECT run_id, model, count(*) FILTER (label = 1) AS n_toxic, count(*) FILTER (label = 0) AS n_other,
-    avg(others_up_to - others_tied / 2) FILTER (label = 1) / nullif(count(*) FILTER (label = 0), 0) AS roc_area,
+    avg(others_up_to - others_tied / 2) FILTER (label = 1) / nullif(n_other, 0) AS roc_area,
     avg(precision_here) FILTER (label = 1) AS average_precision
 FROM ranked GROUP BY run_id, model
 """
@@ -138,8 +152,8 @@ titles(model, place, title) AS (VALUES
     ('rf_target', 4, 'RF Model 1'), ('rf_type', 5, 'RF Model 2'), ('rf_topic', 6, 'RF Model 3')
 ),
 parts AS (
-    SELECT run_id, model, 1 AS part, label, string_agg(rpad(entry, width, ' '), '' ORDER BY prediction) AS line,
-        NULL::DOUBLE AS value
+    SELECT run_id, model, 1 AS part, label,
+        string_agg(rpad(entry, width, ' '), '' ORDER BY prediction) AS line, NULL::DOUBLE AS value
     FROM (
         SELECT *, n_pairs || '.0' AS entry,
             (max(len(n_pairs || '.0')) OVER (PARTITION BY run_id, model, prediction) + 2)::INTEGER AS width
@@ -151,7 +165,9 @@ parts AS (
             'Confusion Matrix for %: ', 'Accuracy for %: ', NULL, 'Precision for %: ', NULL,
             'Recall for %: ', NULL, 'F1Score for %: ', NULL, ''
         ]),
-        unnest([NULL, NULL, accuracy, NULL, weighted_precision, NULL, weighted_recall, NULL, weighted_f1, NULL])
+        unnest([
+            NULL, NULL, accuracy, NULL, weighted_precision, NULL, weighted_recall, NULL, weighted_f1, NULL
+        ])
     FROM summary
 )
 SELECT run_id, (row_number() OVER (PARTITION BY run_id ORDER BY place, part, label))::INTEGER AS line_no,

@@ -14,8 +14,10 @@ header AS (
 )
 SELECT column_name, ordinal::INTEGER AS ordinal, count(cell) AS n_values, CASE
     WHEN count(cell) = 0 THEN 'string'
-    WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+') AND TRY_CAST(cell AS INTEGER) IS NOT NULL) THEN 'int'
-    WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+') AND TRY_CAST(cell AS BIGINT) IS NOT NULL) THEN 'bigint'
+    WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+') AND TRY_CAST(cell AS INTEGER) IS NOT NULL)
+        THEN 'int'
+    WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+') AND TRY_CAST(cell AS BIGINT) IS NOT NULL)
+        THEN 'bigint'
     WHEN bool_and(regexp_matches(cell, '{NUMBER_PATTERN}')) THEN 'double'
     WHEN bool_and(
         regexp_full_match(cell, '\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?([+-]\d\d(:?\d\d)?)?')

@@ -1,11 +1,14 @@
 """The starting points that most jobs share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tonesieve.operators.cleaning import usable
 from tonesieve.operators.features import with_terms
 from tonesieve.operators.labels import label_comments
-from tonesieve.sources.tables import read_stop_words, read_table
+from tonesieve.sources import deliveries
+from tonesieve.sources.tables import read_stop_words, read_table, to_all_cores
 
 
 def usable_archive(spark: SparkSession, tables_dir: str, *, spread: bool = False) -> DataFrame:
@@ -28,11 +31,26 @@ def labelled_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_terms(labelled_archive(spark, tables_dir, spread=True), read_stop_words(spark, tables_dir))
 
 
-def delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The delivered CSV files, one per row."""
-    return read_table(spark, tables_dir, "comment_files", spread=True)
+def delivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of the delivered CSV files, headers included and not yet parsed."""
+    return _cut_files(spark, tables_dir, deliveries.split_records)
+
+
+def delivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The physical lines of the delivered CSV files."""
+    return _cut_files(spark, tables_dir, deliveries.split_lines)
+
+
+def delivered_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The annotated comments in the delivered CSV files, each with the columns of its file."""
+    return deliveries.parse_records(delivered_records(spark, tables_dir))
 
 
 def new_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version received of the comments that nobody has annotated."""
     return read_table(spark, tables_dir, "incoming_comments", spread=True)
+
+
+def _cut_files(spark: SparkSession, tables_dir: str, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    files = read_table(spark, tables_dir, "comment_files")
+    return to_all_cores(cut(files)) if deliveries.is_lopsided(files) else cut(files)

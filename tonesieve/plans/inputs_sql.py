@@ -93,7 +93,8 @@ term_hashes AS MATERIALIZED (
         ] AS ks FROM bytes
     ),
     mixed AS (
-        SELECT term, n, [{_times(_rotate(_times("k", 0xCC9E2D51), 15), 0x1B873593)} FOR k IN ks] AS ks FROM words
+        SELECT term, n, [{_times(_rotate(_times("k", 0xCC9E2D51), 15), 0x1B873593)} FOR k IN ks] AS ks
+        FROM words
     ),
     body AS (
         SELECT term, xor(xor(list_reduce(
@@ -164,7 +165,7 @@ encoded AS (
     FROM split WHERE subset <> 'unused'
 )"""
 
-_NAMED_FIELDS = ", ".join(f"fields[{place}] AS {name}" for place, name in enumerate(COMMENT_COLUMNS, start=1))
+_NAMED_FIELDS = ", ".join(f"fields[{place + 1}] AS {name}" for place, name in enumerate(COMMENT_COLUMNS))
 
 # ``records``: the data records of the delivered files. A line continues the record before it as long as
 # an odd number of quotes precedes it in its file.
@@ -193,7 +194,8 @@ records AS (
     FROM (
         SELECT file_id, [
             nullif(CASE
-                WHEN f LIKE ',"%' THEN replace(regexp_extract(f, '^,"((?:[^"]|"")*)', 1), '""', '"') ELSE f[2:]
+                WHEN f LIKE ',"%' THEN replace(regexp_extract(f, '^,"((?:[^"]|"")*)', 1), '""', '"')
+                ELSE f[2:]
             END, '')
             FOR f IN regexp_extract_all(',' || record, ',(?:"(?:[^"]|"")*"?|[^,]*)')
         ] AS fields

@@ -1,16 +1,17 @@
-"""Jobs that apply the models in service to new comments."""
+"""Jobs that apply the models in service to comments, and keep watch on them."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonesieve.models import store
-from tonesieve.models.specs import FORESTS, LR_TARGET, LR_TOPIC, LR_TYPE, REGRESSION, REGRESSIONS
+from tonesieve.models import inspection, monitoring, scoring, store
 from tonesieve.models.stored import StoredModel
-from tonesieve.operators import scoring
 from tonesieve.operators.features import with_terms
-from tonesieve.plans.inputs import new_comments
+from tonesieve.operators.labels import label_comments
+from tonesieve.operators.metrics import HEADLINE_METRICS
+from tonesieve.plans.inputs import delivered_comments, new_comments
 from tonesieve.sources.tables import read_stop_words, read_table
+from tonesieve.specs import FORESTS, LR_TARGET, LR_TOPIC, LR_TYPE, REGRESSION, REGRESSIONS
 
 
 def linear_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def linear_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def multinomial_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict each new comment's type and topic with the stored regressions, one row per model."""
-    return _predictions(spark, tables_dir, store.load_regressions(spark, tables_dir, [LR_TYPE.name, LR_TOPIC.name]))
+    return _predictions(spark, tables_dir, store.load_regressions(spark, tables_dir, [LR_TYPE, LR_TOPIC]))
 
 
 def forest_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,17 +31,20 @@ def forest_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def family_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, for each label, where the regression and the forest agree or differ on the new comments."""
-    regressions = store.load_regressions(spark, tables_dir, [spec.name for spec in REGRESSIONS])
-    forests = store.load_forests(spark, tables_dir, [spec.name for spec in FORESTS])
+    regressions = store.load_regressions(spark, tables_dir, REGRESSIONS)
+    forests = store.load_forests(spark, tables_dir, FORESTS)
     stop_words = read_stop_words(spark, tables_dir)
-    return scoring.count_agreement(new_comments(spark, tables_dir), stop_words, regressions, forests)
+    return monitoring.count_agreement(new_comments(spark, tables_dir), stop_words, regressions, forests)
 
 
 def influential_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored regressions in words: the terms of the new comments that push hardest towards each class."""
-    comments = with_terms(scoring.with_text(new_comments(spark, tables_dir)), read_stop_words(spark, tables_dir))
-    entries = store.list_models(spark, tables_dir, REGRESSION)
-    return scoring.strongest_terms(comments, entries, read_table(spark, tables_dir, "linear_weights"))
+    """List the terms of the new comments that push the stored regressions hardest towards each class."""
+    comments = scoring.with_text(new_comments(spark, tables_dir))
+    return inspection.strongest_terms(
+        with_terms(comments, read_stop_words(spark, tables_dir)),
+        store.list_models(spark, tables_dir, REGRESSION),
+        read_table(spark, tables_dir, "linear_weights"),
+    )
 
 
 def article_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,11 +52,33 @@ def article_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.review_queues(_toxicity(spark, tables_dir))
 
 
+def stored_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test every model in service on the newly delivered annotations, to see which need training again.
+
+    A model whose ``accuracy`` has fallen to ``majority_share`` does no better than a constant guess.
+    """
+    models = [*store.load_regressions(spark, tables_dir), *store.load_forests(spark, tables_dir)]
+    labelled = label_comments(delivered_comments(spark, tables_dir))
+    judged = monitoring.judge_models(labelled, read_stop_words(spark, tables_dir), models)
+    return judged.select("model", "n_pairs", *HEADLINE_METRICS, "macro_f1", "majority_share")
+
+
+def identity_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check whether the stored toxic-or-not regression errs more on comments that mention an identity.
+
+    There is one row for each of the 24 identities that the archive mentions, and one for 'all' comments.
+    """
+    [model] = store.load_regressions(spark, tables_dir, [LR_TARGET])
+    comments = read_table(spark, tables_dir, "raw_comments", spread=True)
+    return monitoring.errors_by_identity(comments, read_stop_words(spark, tables_dir), model)
+
+
 def _toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    [model] = store.load_regressions(spark, tables_dir, [LR_TARGET.name])
+    [model] = store.load_regressions(spark, tables_dir, [LR_TARGET])
     return scoring.score_toxicity(new_comments(spark, tables_dir), read_stop_words(spark, tables_dir), model)
 
 
 def _predictions(spark: SparkSession, tables_dir: str, models: Sequence[StoredModel]) -> DataFrame:
-    predicted = scoring.predict_with_each(new_comments(spark, tables_dir), read_stop_words(spark, tables_dir), models)
+    stop_words = read_stop_words(spark, tables_dir)
+    predicted = scoring.predict_with_each(new_comments(spark, tables_dir), stop_words, models)
     return predicted.select("id", "received_at", "model", "prediction", "probability")

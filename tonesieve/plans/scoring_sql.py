@@ -1,11 +1,26 @@
 """What the scoring jobs return, in DuckDB SQL."""
 
-from tonesieve.plans.inputs_sql import bucket, bucket_counts, terms
+from tonesieve.plans.evaluation_sql import metrics
+from tonesieve.plans.inputs_sql import (
+    LABELLED_ARCHIVE,
+    LABELLED_DELIVERIES,
+    bucket,
+    bucket_counts,
+    number,
+    per_label,
+    terms,
+)
+from tonesieve.schema import IDENTITY_SCORES
+
 
-# ``toxicity``: each new comment with its margin, probability and 0/1 prediction.
-# ``likeliest``: each new comment's predicted class and its probability under every stored model.
-SCORED_COMMENTS = f"""RECURSIVE
-{terms("incoming_comments")}, {bucket_counts("SELECT num_features FROM stored_models")},
+def scored(source: str) -> str:
+    """The comments of a source under every stored model. It has to stand in a ``WITH RECURSIVE``.
+
+    ``toxicity`` has each comment with its margin, probability and 0/1 prediction. ``likeliest`` has its
+    predicted class and that class's probability for each model.
+    """
+    return f"""
+{terms(source)}, {bucket_counts("SELECT num_features FROM stored_models")},
 model_classes AS (
     SELECT model, family, label_kind, num_features, generate_subscripts(classes, 1) - 1 AS class_index,
         unnest(classes) AS label, unnest(intercepts) AS intercept
@@ -25,7 +40,8 @@ margins AS (
     WHERE family = 'lr'
 ),
 toxicity AS (
-    SELECT texts.*, margin, 1 / (1 + exp(least(-margin, 700))) AS probability, (margin > 0)::INTEGER AS prediction
+    SELECT texts.*, margin, 1 / (1 + exp(least(-margin, 700))) AS probability,
+        (margin > 0)::INTEGER AS prediction
     FROM texts JOIN margins USING (row_no) WHERE model = 'lr_target' AND class_index = 1
 ),
 walk AS (
@@ -52,7 +68,13 @@ likeliest AS (
     QUALIFY row_number() OVER (PARTITION BY row_no, model ORDER BY strength DESC, class_index) = 1
 )"""
 
-TOXICITY_SCORES = f"WITH {SCORED_COMMENTS} SELECT id, received_at, margin, probability, prediction FROM toxicity"
+
+SCORED_COMMENTS = f"RECURSIVE {scored('incoming_comments')}"
+
+TOXICITY_SCORES = f"""
+WITH {SCORED_COMMENTS}
+SELECT id, received_at, margin, probability, prediction FROM toxicity
+"""
 
 _PREDICTIONS = f"""
 WITH {SCORED_COMMENTS}
@@ -96,8 +118,36 @@ latest AS (
     SELECT * FROM toxicity WHERE article_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY article_id, id ORDER BY received_at DESC, margin DESC) = 1
 )
-SELECT article_id, (row_number() OVER (PARTITION BY article_id ORDER BY margin DESC, id))::INTEGER AS queue_rank,
+SELECT article_id,
+    (row_number() OVER (PARTITION BY article_id ORDER BY margin DESC, id))::INTEGER AS queue_rank,
     id, probability, count(*) OVER (PARTITION BY article_id) AS n_flagged
 FROM latest WHERE margin > 0
 QUALIFY queue_rank <= 10
 """
+
+METRICS_ON_DELIVERIES = f"""
+WITH RECURSIVE {LABELLED_DELIVERIES}, {scored("labelled")},
+judged AS (
+    SELECT model, label, prediction FROM likeliest
+    JOIN {per_label("(SELECT row_no, target, toxicity_type, toxicity_topic FROM texts)")}
+    USING (row_no, label_kind)
+),
+{metrics("model", "judged", "true")}
+SELECT model, n_pairs, accuracy, weighted_precision, weighted_recall, weighted_f1, macro_f1, majority_share
+FROM summary
+"""
+
+IDENTITY_ERRORS = f"""
+WITH RECURSIVE {LABELLED_ARCHIVE}, {scored("labelled")}
+SELECT identity, count(*) FILTER (target = 1) AS n_toxic, count(*) FILTER (target = 0) AS n_other,
+    count(*) FILTER (target > prediction) AS false_negatives,
+    count(*) FILTER (target < prediction) AS false_positives,
+    avg(1 - prediction) FILTER (target = 1) AS false_negative_rate,
+    avg(prediction) FILTER (target = 0) AS false_positive_rate
+FROM (
+    SELECT target, prediction, unnest({["all", *IDENTITY_SCORES]}) AS identity,
+        unnest([1, {", ".join(map(number, IDENTITY_SCORES))}]) AS mention
+    FROM toxicity
+)
+WHERE mention >= 0.5 AND NOT isnan(mention) GROUP BY identity
+"""

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonesieve.models.specs import MODELS
 from tonesieve.operators import classes, sampling
 from tonesieve.plans.inputs import labelled_archive
 from tonesieve.sources.storage import output_folder
 from tonesieve.sources.tables import write_table
+from tonesieve.specs import MODELS
 
 
 def balance_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +33,8 @@ def kfold_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stable_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance, split and fold by MD5 of the id, so that any system agrees and new data moves no comment."""
-    return sampling.with_stable_split(labelled_archive(spark, tables_dir)).select("id", "target", "subset", "fold")
+    split = sampling.with_stable_split(labelled_archive(spark, tables_dir))
+    return split.select("id", "target", "subset", "fold")
 
 
 def split_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

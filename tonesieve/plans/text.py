@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tonesieve.functions import text, vectors
 from tonesieve.operators import classes, features, vocabulary
-from tonesieve.operators.features import WIDTHS
 from tonesieve.operators.sampling import with_stable_split
 from tonesieve.plans.inputs import archive_terms, labelled_archive, labelled_terms, usable_archive
 from tonesieve.sources.storage import output_folder
-from tonesieve.sources.tables import read_stop_words, small_table, write_table
+from tonesieve.sources.tables import read_stop_words, write_table
+from tonesieve.specs import DEFAULT_WIDTH, WIDTHS
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,13 +50,11 @@ def build_feature_table(spark: SparkSession, tables_dir: str, output: str | None
     ``output/classes`` names the class behind each number.
     """
     output = output_folder(spark, output, "feature-table")
-    width = max(WIDTHS)
-    encoded, names = classes.encode_split(with_stable_split(labelled_archive(spark, tables_dir, spread=True)))
-    numbered = [(kind.name, label, index) for kind in names for index, label in enumerate(names[kind])]
-    class_table = small_table(spark, numbered, "label_kind string, label string, label_index int")
-    class_table.coalesce(1).write.parquet(f"{output}/classes")
-    vector = features.vector_column(width)
-    table = features.with_vectors(encoded, read_stop_words(spark, tables_dir), [width]).select(
+    split = with_stable_split(labelled_archive(spark, tables_dir, spread=True))
+    encoded, names = classes.encode_split(split)
+    classes.class_table(spark, names).coalesce(1).write.parquet(f"{output}/classes")
+    vector = features.vector_column(DEFAULT_WIDTH)
+    table = features.with_vectors(encoded, read_stop_words(spark, tables_dir), [DEFAULT_WIDTH]).select(
         "id",
         "subset",
         "fold",
@@ -75,7 +73,7 @@ def vocabulary_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_terms_per_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 terms that most set each class of each label apart from the other classes."""
     labelled = labelled_terms(spark, tables_dir)
-    return vocabulary.distinctive_terms(labelled, classes.count_classes(labelled))
+    return vocabulary.distinctive_terms(labelled, classes.count_all_classes(labelled))
 
 
 def hash_collision_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

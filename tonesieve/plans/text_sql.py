@@ -20,7 +20,8 @@ vectors AS (
     SELECT row_no, num_features, coalesce(buckets, []) AS buckets, coalesce(counts, []) AS counts
     FROM (SELECT row_no, unnest([10, 100, 1000]) AS num_features FROM texts)
     LEFT JOIN (
-        SELECT row_no, num_features, list(bucket ORDER BY bucket) AS buckets, list(n ORDER BY bucket) AS counts
+        SELECT row_no, num_features,
+            list(bucket ORDER BY bucket) AS buckets, list(n ORDER BY bucket) AS counts
         FROM bucket_counts GROUP BY ALL
     ) USING (row_no, num_features)
 )"""
@@ -33,7 +34,10 @@ SELECT *, token IN (SELECT lower(word) FROM stop_words) AS is_stop_word
 FROM (SELECT id, (generate_subscripts(tokens, 1) - 1)::INTEGER AS pos, unnest(tokens) AS token FROM texts)
 """
 
-TERM_LISTS = f"WITH {_ARCHIVE_TERMS} SELECT id, terms, (len(tokens) - len(terms))::INTEGER AS n_removed FROM texts"
+TERM_LISTS = f"""
+WITH {_ARCHIVE_TERMS}
+SELECT id, terms, (len(tokens) - len(terms))::INTEGER AS n_removed FROM texts
+"""
 
 TERM_VECTORS = f"""
 WITH {_ARCHIVE_TERMS}, {_VECTORS}

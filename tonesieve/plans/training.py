@@ -5,115 +5,91 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonesieve.models import inspection, runs, specs, store
-from tonesieve.models.fitting import concurrently, stored_examples
-from tonesieve.models.specs import ModelSpec, Setting
-from tonesieve.models.tuning import MODELS_AT_ONCE, cross_validate, tune
-from tonesieve.operators.features import WIDTHS, with_terms, with_vectors
-from tonesieve.operators.labels import label_of
-from tonesieve.operators.sampling import TEST, TRAIN, UNUSED, balance, is_kept, random_subset
-from tonesieve.operators.scoring import predict_labels
-from tonesieve.plans.inputs import delivered_files, labelled_archive, new_comments
-from tonesieve.schema import LABEL_COLUMNS, TYPE
-from tonesieve.sources.deliveries import parse_files
+from tonesieve import specs
+from tonesieve.models import inspection, runs, store, tuning
+from tonesieve.models.examples import stored_examples
+from tonesieve.models.restartable import RestartableRun
+from tonesieve.models.scoring import predict_labels
+from tonesieve.operators.features import with_terms
+from tonesieve.operators.sampling import balance
+from tonesieve.plans.inputs import delivered_comments, labelled_archive, new_comments
+from tonesieve.schema import LABEL_COLUMNS, TOPIC, TYPE
 from tonesieve.sources.storage import new_folder, output_folder
-from tonesieve.sources.tables import read_stop_words, small_table, write_table
+from tonesieve.sources.tables import read_stop_words, write_table
+from tonesieve.specs import DEFAULT_WIDTH, WIDTHS, ModelSpec, Setting
 
 MODELS_PER_ATTEMPT = 3
 
-_GRID_SCHEMA = (
-    "model string, setting int, num_features int, reg_param double, "
-    "fold_f1 array<double>, mean_f1 double, chosen boolean"
-)
+# Few enough weights per class to read through.
+READABLE_SETTING = Setting(num_features=100, reg_param=0.1)
 
 
 def train_and_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The whole job on the delivered files: label, balance, tune and test six models, write the report.
 
     The result has one row per model, with its row counts, confusion matrix and metrics.
+    ``python -m tonesieve INPUT OUTPUT`` does the same for CSV files in storage.
     """
-    comments = parse_files(delivered_files(spark, tables_dir))
+    comments = delivered_comments(spark, tables_dir)
     return runs.evaluate_all(comments, read_stop_words(spark, tables_dir), output)
 
 
-def tune_and_predict(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> DataFrame:
-    """Tune one model on its share of the balanced archive and predict its own hold-out.
-
-    Every labelled comment is listed with its ``label``, its ``subset`` ('train', 'test' or 'unused') and
-    the winning setting. Only test rows have a ``prediction`` and its ``probability``.
-    """
-    stop_words = read_stop_words(spark, tables_dir)
-    subset = F.when(is_kept(), random_subset(spec.name)).otherwise(UNUSED)
-    split = labelled_archive(spark, tables_dir, spread=True).withColumn("subset", subset)
-    with stored_examples(split.where(F.col("subset") == TRAIN), stop_words, WIDTHS) as examples:
-        classifier = tune(spec, examples)
-    is_test, setting = F.col("subset") == TEST, classifier.setting
-    # Blanking the other texts lets a single scan list all rows while only test rows are tokenised.
-    blanked = split.withColumn("comment_text", F.when(is_test, F.col("comment_text")).otherwise(""))
-    return classifier.predict(with_vectors(blanked, stop_words, [setting.num_features])).select(
-        "id",
-        label_of(spec.kind).alias("label"),
-        "subset",
-        *(F.when(is_test, F.col("predicted")[part]).alias(part) for part in ("prediction", "probability")),
-        *(F.lit(value).alias(name) for name, value in vars(setting).items() if value is not None),
-    )
-
-
 def lr_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune and test the logistic regression that predicts whether a comment is toxic."""
-    return tune_and_predict(spark, tables_dir, specs.LR_TARGET)
+    return _tune_on_archive(spark, tables_dir, specs.LR_TARGET)
 
 
 def lr_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune and test the multinomial regression that predicts a comment's type of toxicity."""
-    return tune_and_predict(spark, tables_dir, specs.LR_TYPE)
+    return _tune_on_archive(spark, tables_dir, specs.LR_TYPE)
 
 
 def lr_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune and test the multinomial regression that predicts a comment's identity topic."""
-    return tune_and_predict(spark, tables_dir, specs.LR_TOPIC)
+    return _tune_on_archive(spark, tables_dir, specs.LR_TOPIC)
 
 
 def rf_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune and test the random forest that predicts whether a comment is toxic."""
-    return tune_and_predict(spark, tables_dir, specs.RF_TARGET)
+    return _tune_on_archive(spark, tables_dir, specs.RF_TARGET)
 
 
 def rf_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune and test the random forest that predicts a comment's type of toxicity."""
-    return tune_and_predict(spark, tables_dir, specs.RF_TYPE)
+    return _tune_on_archive(spark, tables_dir, specs.RF_TYPE)
 
 
 def rf_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune and test the random forest that predicts a comment's identity topic."""
-    return tune_and_predict(spark, tables_dir, specs.RF_TOPIC)
+    return _tune_on_archive(spark, tables_dir, specs.RF_TOPIC)
 
 
 def cv_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validate all 27 settings of the six models on the whole archive, and mark each winner."""
-    with _archive_examples(spark, tables_dir, *WIDTHS) as examples:
-        searches = concurrently(spark, lambda spec: cross_validate(spec, examples), specs.MODELS, MODELS_AT_ONCE)
-    rows = [
-        (spec.name, number, *vars(setting).values(), list(scores), search.mean_f1(setting), setting == search.best)
-        for spec, search in zip(specs.MODELS, searches)
-        for number, (setting, scores) in enumerate(search.fold_f1.items(), start=1)
-    ]
-    return small_table(spark, rows, _GRID_SCHEMA)
+    labelled = labelled_archive(spark, tables_dir, spread=True)
+    with stored_examples(labelled, read_stop_words(spark, tables_dir), WIDTHS) as examples:
+        return tuning.grid_scores(specs.MODELS, examples)
 
 
 def resume_model_training(
-    spark: SparkSession, tables_dir: str, output: str | None = None, models_per_attempt: int = MODELS_PER_ATTEMPT
+    spark: SparkSession,
+    tables_dir: str,
+    output: str | None = None,
+    models_per_attempt: int = MODELS_PER_ATTEMPT,
 ) -> DataFrame:
     """Train the six models in attempts that each start afresh from what is stored in ``output``.
 
-    An attempt stops after ``models_per_attempt`` models, and the last one finds nothing left to fit. A run
-    that is killed continues the same way when the job is started again on the same ``output``.
+    An attempt stops after ``models_per_attempt`` models. A run that is killed continues the same way when
+    the job is started again on the same ``output``, and a finished run fits nothing.
     """
-    folder = output or new_folder(spark, "training-run")
-    labelled, stop_words = labelled_archive(spark, tables_dir, spread=True), read_stop_words(spark, tables_dir)
-    while runs.RestartableRun(spark, folder).attempt(labelled, stop_words, models_per_attempt):
-        continue
-    return runs.RestartableRun(spark, folder).results()
+    if models_per_attempt < 1:
+        raise ValueError("An attempt has to fit at least one model.")
+    run = RestartableRun(spark, output or new_folder(spark, "training-run"))
+    labelled = labelled_archive(spark, tables_dir, spread=True)
+    stop_words = read_stop_words(spark, tables_dir)
+    while run.pending():
+        run.attempt(labelled, stop_words, models_per_attempt)
+    return run.results()
 
 
 def train_save_and_score(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -122,49 +98,48 @@ def train_save_and_score(spark: SparkSession, tables_dir: str, output: str | Non
     ``output/models`` is a model store that every scoring job can read; ``output/predictions`` is the result.
     """
     output = output_folder(spark, output, "scored-comments")
+    labelled = labelled_archive(spark, tables_dir, spread=True)
     stop_words = read_stop_words(spark, tables_dir)
-    fitted = runs.fit_defaults(specs.REGRESSIONS, labelled_archive(spark, tables_dir, spread=True), stop_words)
-    store.save_models(spark, fitted, f"{output}/models")
-    regressions = store.load_regressions(spark, f"{output}/models", [spec.name for spec in specs.REGRESSIONS])
+    store.save_models(spark, runs.fit_defaults(specs.REGRESSIONS, labelled, stop_words), f"{output}/models")
+    regressions = store.load_regressions(spark, f"{output}/models", specs.REGRESSIONS)
     predicted = predict_labels(new_comments(spark, tables_dir), stop_words, regressions)
-    return write_table(predicted.select("id", "received_at", "probability", *LABEL_COLUMNS), f"{output}/predictions")
+    predictions = predicted.select("id", "received_at", "probability", *LABEL_COLUMNS)
+    return write_table(predictions, f"{output}/predictions")
 
 
 def balancing_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure what halving the non-toxic class buys, in toxic comments found and others wrongly flagged."""
-    labelled = labelled_archive(spark, tables_dir, spread=True)
+    labelled = _archive_for(spark, tables_dir, specs.LR_TARGET)
     return runs.compare_balancing(labelled, read_stop_words(spark, tables_dir))
 
 
 def lr_converged_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the toxic-or-not regression to convergence and list its weights; bucket -1 is the intercept."""
-    setting = specs.LR_TARGET.default_setting
-    with _archive_examples(spark, tables_dir, setting.num_features) as examples:
-        weights = inspection.converged_weights(specs.LR_TARGET, setting, examples)
+    spec = specs.LR_TARGET
+    with _examples_for(spark, tables_dir, spec, DEFAULT_WIDTH) as examples:
+        weights = inspection.converged_weights(spec, spec.default_setting, examples)
     return weights.select("bucket", "weight", F.exp("weight").alias("odds_ratio"))
 
 
 def multinomial_converged_weights(
-    spark: SparkSession, tables_dir: str, setting: Setting = Setting(num_features=100, reg_param=0.1)
+    spark: SparkSession, tables_dir: str, setting: Setting = READABLE_SETTING
 ) -> DataFrame:
     """Fit the type regression to convergence and list each class's weights; bucket -1 is its intercept."""
-    with _archive_examples(spark, tables_dir, setting.num_features) as examples:
+    with _examples_for(spark, tables_dir, specs.LR_TYPE, setting.num_features) as examples:
         weights = inspection.converged_weights(specs.LR_TYPE, setting, examples)
-    return weights.select(F.col("label").alias(TYPE.column), "bucket", "weight", F.exp("weight").alias("factor"))
+    return weights.withColumnRenamed("label", TYPE.column).withColumn("factor", F.exp("weight"))
 
 
 def lr_training_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trace the toxic-or-not regression's objective over its ten iterations, to see whether they suffice."""
-    width = specs.LR_TARGET.default_setting.num_features
-    with _archive_examples(spark, tables_dir, width) as examples:
-        return inspection.training_curves(examples, width)
+    with _examples_for(spark, tables_dir, specs.LR_TARGET, DEFAULT_WIDTH) as examples:
+        return inspection.training_curves(examples, DEFAULT_WIDTH)
 
 
 def rf_export_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the toxic-or-not forest and list its nodes with the number of comments that reach each."""
-    width = specs.RF_TARGET.default_setting.num_features
-    with _archive_examples(spark, tables_dir, width) as examples:
-        return inspection.toxicity_trees(examples, width)
+    with _examples_for(spark, tables_dir, specs.RF_TARGET, DEFAULT_WIDTH) as examples:
+        return inspection.toxicity_trees(examples, DEFAULT_WIDTH)
 
 
 def rf_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,10 +147,22 @@ def rf_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     stop_words = read_stop_words(spark, tables_dir)
     balanced = balance(labelled_archive(spark, tables_dir, spread=True))
     with stored_examples(balanced, stop_words, WIDTHS) as examples:
-        forests = concurrently(spark, lambda spec: tune(spec, examples), specs.FORESTS, MODELS_AT_ONCE)
+        forests = tuning.tune_each(specs.FORESTS, examples)
     return inspection.important_buckets(forests, with_terms(balanced, stop_words))
 
 
-def _archive_examples(spark: SparkSession, tables_dir: str, *widths: int) -> AbstractContextManager[DataFrame]:
-    labelled = labelled_archive(spark, tables_dir, spread=True)
-    return stored_examples(labelled, read_stop_words(spark, tables_dir), widths)
+def _archive_for(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> DataFrame:
+    """The labelled archive without the labels that one model has no use for, so their scores stay unread."""
+    other_labels = [kind.column for kind in (TYPE, TOPIC) if kind is not spec.kind]
+    return labelled_archive(spark, tables_dir, spread=True).drop(*other_labels)
+
+
+def _tune_on_archive(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> DataFrame:
+    labelled = _archive_for(spark, tables_dir, spec)
+    return runs.tune_and_predict(spec, labelled, read_stop_words(spark, tables_dir))
+
+
+def _examples_for(
+    spark: SparkSession, tables_dir: str, spec: ModelSpec, width: int
+) -> AbstractContextManager[DataFrame]:
+    return stored_examples(_archive_for(spark, tables_dir, spec), read_stop_words(spark, tables_dir), [width])

@@ -1,4 +1,8 @@
-"""Annotated comments in CSV, from files in storage or from a table that holds one whole file per row."""
+"""Annotated comments in CSV, from files in storage or from a table that holds one whole file per row.
+
+A file held in a row is read in two steps, first cut into records and then parsed, so that the records of
+an outsized file can be dealt out to other tasks in between.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +10,13 @@ from pyspark.sql import functions as F
 from tonesieve.functions import csv_text
 from tonesieve.functions.rules import has_valid_id
 from tonesieve.schema import COMMENT_COLUMNS, COMMENT_SCHEMA
+from tonesieve.sources.tables import FEW_SPLITS_PER_CORE, splits_per_core
 
 HEADER_RECORD_NO = 0
 
+# A value holds at most 2 GB, which is this many input splits of 128 MB.
+_SPLITS_PER_LARGEST_FILE = 16
+
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files with a header, keeping quoted commas, doubled quotes and line breaks intact.
@@ -17,13 +25,11 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     ``read_csv_by_line``.
     """
     # Left to detect line ends, the reader would also rewrite those inside comments. With LF named as
-    # the line end, the CR of a CRLF is left over at the end of the record and is taken off here.
+    # the line end, the CR of a CRLF stays on the record's last field, or is all that an empty line holds.
     options = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
     parsed = spark.read.options(**options).schema(COMMENT_SCHEMA).csv(path)
-    last = COMMENT_COLUMNS[-1]
-    return parsed.where(~F.col("id").eqNullSafe("\r")).withColumn(
-        last, F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
-    )
+    records = parsed.where(~F.col("id").eqNullSafe("\r")).select(F.array(*COMMENT_COLUMNS).alias("fields"))
+    return name_fields(records.withColumn("fields", _computed_once(csv_text.without_final_cr("fields"))))
 
 
 def read_csv_by_line(spark: SparkSession, path: str) -> DataFrame:
@@ -36,12 +42,17 @@ def read_csv_by_line(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by one row per record: ``record_no``, ``record`` and ``fields``.
+    """Replace each file's ``content`` by one row per ``record``, numbered in ``record_no``.
 
-    The header is record 0. A file without any record keeps one row in which all three are null.
+    The header is record 0. A file without any record keeps one row in which both are null.
     """
-    records = files.select("*", F.posexplode_outer(csv_text.records("content")).alias("record_no", "record"))
-    return records.withColumn("fields", _computed_once(csv_text.fields("record"))).drop("content")
+    numbered = F.posexplode_outer(csv_text.records("content")).alias("record_no", "record")
+    return files.select("*", numbered).drop("content")
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add ``fields``, the values of each ``record``, however many it has."""
+    return records.withColumn("fields", _computed_once(csv_text.fields("record")))
 
 
 def name_fields(records: DataFrame) -> DataFrame:
@@ -50,19 +61,39 @@ def name_fields(records: DataFrame) -> DataFrame:
     return records.selectExpr("*", *by_position).drop("fields")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
-    """Replace each file's ``content`` by its data records under the declared 45-column schema."""
-    records = split_records(files).where(F.col("record_no") > HEADER_RECORD_NO)
-    return name_fields(records.drop("record_no", "record"))
+def parse_records(records: DataFrame) -> DataFrame:
+    """Skip the headers among the rows of ``split_records``, and read the rest under the declared schema."""
+    data = records.where(F.col("record_no") > HEADER_RECORD_NO)
+    return name_fields(with_fields(data)).drop("record_no", "record")
+
 
+def split_lines(files: DataFrame) -> DataFrame:
+    """Replace each file's ``content`` by one row per physical ``line``."""
+    return files.withColumn("line", F.explode(F.split("content", r"[\r\n]+"))).drop("content")
 
-def parse_files_by_line(files: DataFrame) -> DataFrame:
-    """Like ``read_csv_by_line``, for files held in a ``content`` column."""
-    lines = files.withColumn("line", F.explode(F.split("content", r"[\r\n]+")))
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Read each ``line`` as ``read_csv_by_line`` would."""
     # Headers and most continuation lines can be told from their first character, without parsing them.
     candidates = lines.where(F.col("line").rlike('^"?[0-9]'))
     parsed = candidates.withColumn("record", _computed_once(F.from_csv("line", COMMENT_SCHEMA)))
-    return parsed.select("*", "record.*").drop("content", "line", "record").where(has_valid_id())
+    return parsed.select("*", "record.*").drop("line", "record").where(has_valid_id())
+
+
+def is_lopsided(files: DataFrame) -> bool:
+    """Whether parsing a scan of files where they lie would leave most cores idle.
+
+    That happens if the table has few splits, or if one file is larger than a core's share of all of them.
+    In a large table no file can be, so only a small one is read to find out.
+    """
+    splits = splits_per_core(files)
+    if splits <= FEW_SPLITS_PER_CORE:
+        return True
+    if splits >= _SPLITS_PER_LARGEST_FILE:
+        return False
+    size = F.octet_length("content")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return bool(files.select(F.max(size) > F.sum(size) / cores).first()[0])
 
 
 def _computed_once(value: Column) -> Column:

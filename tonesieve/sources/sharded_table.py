@@ -1,4 +1,7 @@
-"""A Parquet table that can be updated batch by batch."""
+"""A Parquet table that can be updated batch by batch.
+
+Plain Parquet has no ``MERGE``, and overwriting partitions in place loses rows if the job dies midway.
+"""
 
 from collections.abc import Callable, Iterable
 

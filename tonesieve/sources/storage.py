@@ -46,9 +46,14 @@ def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
     """Where a job writes: ``output``, which must not exist yet, or else a new shared folder."""
     if output is None:
         return new_folder(spark, purpose)
+    refuse_existing(spark, output)
+    return output
+
+
+def refuse_existing(spark: SparkSession, output: str) -> None:
+    """Raise ``FileExistsError`` if there is anything at ``output``."""
     if exists(spark, output):
         raise FileExistsError(f"The output folder already exists: {output}")
-    return output
 
 
 @contextmanager
@@ -78,6 +83,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def measure(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their size in bytes."""
+    file_system, location = _locate(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, folder)

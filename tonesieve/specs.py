@@ -2,11 +2,14 @@
 
 from dataclasses import dataclass
 
-from tonesieve.operators.features import WIDTHS
 from tonesieve.schema import LABEL_KINDS, LabelKind
 
 REGRESSION, FOREST = "lr", "rf"
 
+# The numbers of hash buckets that both families are tuned over.
+WIDTHS = (10, 100, 1000)
+DEFAULT_WIDTH = max(WIDTHS)
+
 # Logistic regression: L2 penalties to try, and the limit on solver iterations.
 PENALTIES = (0.1, 0.01)
 MAX_ITERATIONS = 10
@@ -50,7 +53,7 @@ class ModelSpec:
     @property
     def default_setting(self) -> Setting:
         """The setting to use without a search: the most buckets and the lightest penalty."""
-        return self.grid[-1]
+        return Setting(DEFAULT_WIDTH, min(PENALTIES) if self.family == REGRESSION else None)
 
 
 REGRESSIONS = LR_TARGET, LR_TYPE, LR_TOPIC = tuple(ModelSpec(REGRESSION, kind) for kind in LABEL_KINDS)

@@ -1,79 +1,88 @@
-"""Running the streaming jobs over the history that an input table already holds.
+"""Running the streaming jobs over what an input table holds, until they have caught up.
 
-The table's rows land unchanged in ``output/landing``, in a few deliveries. The job is started for each
-delivery and stops when it has caught up. Afterwards new files can be dropped into the same folder, and the
-job, started on the same ``output``, carries on from there.
+Each job here can be stopped and run again on the same ``output``; it carries on from its checkpoint.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesieve.functions.draws import uniform
-from tonesieve.models.specs import LR_TARGET, REGRESSIONS
 from tonesieve.models.store import load_regressions
 from tonesieve.sources import storage
-from tonesieve.sources.tables import read_stop_words, read_table
-from tonesieve.streaming.jobs import (
-    HourlyFlagRate,
-    LabelFiles,
-    LatestScores,
-    RunningMetrics,
-    ScoreComments,
-    StreamJob,
-)
-
-DELIVERIES = 3
-
-
-def backfill(job: StreamJob, history: DataFrame, landing: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Deal all of ``history`` into deliveries, let the job catch up after each, and return its result."""
-    spark = job.spark
-    delivery = F.floor(uniform(F.struct(*history.columns), "delivery") * deliveries)
-    storage.make_folder(spark, landing)
-    # The stream ignores a folder with this kind of name, and renaming within ``landing`` copies nothing.
-    staging = f"{landing}/{storage.unique_name('_staging')}"
-    history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staging)
-    for name in storage.list_names(spark, staging):
-        storage.rename(spark, f"{staging}/{name}", f"{landing}/{storage.unique_name('backfill')}")
-        job.catch_up(landing)
-    return job.result()
+from tonesieve.sources.storage import new_folder
+from tonesieve.sources.tables import read_stop_words, read_table, table_path
+from tonesieve.specs import LR_TARGET, REGRESSIONS
+from tonesieve.streaming.base import StreamJob
+from tonesieve.streaming.jobs import HourlyFlagRate, LabelFiles, LatestScores, RunningMetrics, ScoreComments
+
+# Even a small backlog is taken in this many batches, so that a stop does not undo all the work.
+MIN_BATCHES = 3
 
 
 def stream_label_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Stream the delivered CSV files into a labelled table, each row with the ``file_id`` it came from."""
-    output = storage.output_folder(spark, output, "labelled-stream")
-    return _backfill_from(tables_dir, output, LabelFiles(spark, output))
+    return backfill(LabelFiles(spark, output or new_folder(spark, "labelled-stream")), tables_dir)
 
 
 def stream_score_comments(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Stream the new comments through the three stored regressions, scoring each version once."""
-    output = storage.output_folder(spark, output, "scored-stream")
-    regressions = load_regressions(spark, tables_dir, [spec.name for spec in REGRESSIONS])
-    job = ScoreComments(spark, output, read_stop_words(spark, tables_dir), regressions)
-    return _backfill_from(tables_dir, output, job)
+    output = output or new_folder(spark, "scored-stream")
+    models = load_regressions(spark, tables_dir, REGRESSIONS)
+    return backfill(ScoreComments(spark, output, read_stop_words(spark, tables_dir), models), tables_dir)
 
 
 def stream_latest_scores(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Stream the new comments into a table with one current toxicity score per comment."""
-    output = storage.output_folder(spark, output, "latest-scores")
-    [model] = load_regressions(spark, tables_dir, [LR_TARGET.name])
-    job = LatestScores(spark, output, read_stop_words(spark, tables_dir), model)
-    return _backfill_from(tables_dir, output, job)
+    output = output or new_folder(spark, "latest-scores")
+    [model] = load_regressions(spark, tables_dir, [LR_TARGET])
+    return backfill(LatestScores(spark, output, read_stop_words(spark, tables_dir), model), tables_dir)
 
 
 def stream_hourly_flag_rate(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Stream the new comments into the share flagged as toxic per publication and hour."""
-    output = storage.output_folder(spark, output, "hourly-flag-rate")
-    [model] = load_regressions(spark, tables_dir, [LR_TARGET.name])
-    job = HourlyFlagRate(spark, output, read_stop_words(spark, tables_dir), model)
-    return _backfill_from(tables_dir, output, job)
+    output = output or new_folder(spark, "hourly-flag-rate")
+    [model] = load_regressions(spark, tables_dir, [LR_TARGET])
+    return backfill(HourlyFlagRate(spark, output, read_stop_words(spark, tables_dir), model), tables_dir)
 
 
 def stream_running_metrics(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Stream the logged test predictions into each model's accuracy and weighted metrics."""
-    output = storage.output_folder(spark, output, "running-metrics")
-    return _backfill_from(tables_dir, output, RunningMetrics(spark, output))
+    return backfill(RunningMetrics(spark, output or new_folder(spark, "running-metrics")), tables_dir)
+
+
+def backfill(job: StreamJob, tables_dir: str) -> DataFrame:
+    """Let a job catch up on its whole input table, in several batches, and return its result.
+
+    A table of many files is streamed where it lies, and a later run picks up the files added since. A
+    batch cannot take part of a file, so a table of very few is first copied into smaller ones; later
+    arrivals for such a run go into ``output/landing``.
+    """
+    table = table_path(tables_dir, job.feed)
+    pending = f"{job.output}/pending"
+    n_files, n_bytes = storage.measure(job.spark, table)
+    if n_files > MIN_BATCHES and not storage.exists(job.spark, pending):
+        job.batch_bytes = min(job.batch_bytes, n_bytes // MIN_BATCHES)
+        job.catch_up(table)
+    else:
+        _cut_into_deliveries(read_table(job.spark, tables_dir, job.feed), pending)
+        _deliver(job, pending, f"{job.output}/landing")
+    return job.result()
 
 
-def _backfill_from(tables_dir: str, output: str, job: StreamJob) -> DataFrame:
-    return backfill(job, read_table(job.spark, tables_dir, job.feed), f"{output}/landing")
+def _cut_into_deliveries(history: DataFrame, pending: str) -> None:
+    """Copy the rows, unchanged, into a sub-folder of ``pending`` per delivery, unless that has been done."""
+    spark = history.sparkSession
+    if not storage.exists(spark, pending):
+        delivery = F.floor(uniform(F.struct(*history.columns), "delivery") * MIN_BATCHES)
+        draft = storage.unique_name(pending)
+        history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft)
+        storage.rename(spark, draft, pending)
+
+
+def _deliver(job: StreamJob, pending: str, landing: str) -> None:
+    """Land the pending deliveries one by one. The job restarts from its checkpoint for each."""
+    storage.make_folder(job.spark, landing)
+    for delivery in storage.list_names(job.spark, pending):
+        for name in storage.list_names(job.spark, f"{pending}/{delivery}"):
+            storage.rename(job.spark, f"{pending}/{delivery}/{name}", f"{landing}/{delivery}-{name}")
+        job.catch_up(landing)

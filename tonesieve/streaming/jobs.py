@@ -3,78 +3,34 @@
 No job sets a watermark, because no row may be dropped for being late.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
+from tonesieve.models.scoring import predict_labels, score_toxicity
 from tonesieve.models.stored import StoredRegression
 from tonesieve.operators.labels import label_comments
 from tonesieve.operators.metrics import HEADLINE_METRICS, RUN_AND_MODEL, summarise, valid_pairs
-from tonesieve.operators.scoring import predict_labels, score_toxicity
 from tonesieve.schema import LABELLED_COLUMNS, LABELLED_SCHEMA, TOPIC, TYPE
-from tonesieve.sources.deliveries import parse_files
-from tonesieve.sources.sharded_table import ShardedTable, id_block
-from tonesieve.sources.storage import exists
-from tonesieve.sources.tables import SCHEMAS, small_table
-
-# A micro-batch takes at most this much input for each core, so a backlog is worked off in steps.
-BATCH_BYTES_PER_CORE = 128 * 2**20
+from tonesieve.sources.deliveries import parse_records, split_records
+from tonesieve.sources.sharded_table import id_block
+from tonesieve.sources.tables import to_all_cores
+from tonesieve.streaming.base import AppendingJob, UpdatingJob
 
 # A comment is late if it is received more than this long after it was written.
-LATE_AFTER = "1 hour"
-
-_SECONDS_PER_WEEK = 7 * 24 * 3600
-
-
-class StreamJob(ABC):
-    """A stream from a landing folder into ``output/table``, with its progress in ``output/checkpoint``.
-
-    A job that is stopped, or dies, continues without losing or doubling rows when it is started again on
-    the same two folders.
-    """
-
-    # The input table whose declared schema the landing files have.
-    feed: str
-
-    def __init__(self, spark: SparkSession, output: str):
-        self.spark = spark
-        self.table_path = f"{output}/table"
-        self.checkpoint_path = f"{output}/checkpoint"
-
-    def start(self, landing: str, interval: str | None = None) -> StreamingQuery:
-        """Process what has landed and stop, or, given an ``interval`` such as '1 minute', keep watching."""
-        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
-        # By default the source would ignore a file that is a week older than the newest one.
-        arrivals = reader.option("maxFileAge", "36500d").schema(SCHEMAS[self.feed]).parquet(landing)
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self._writer(arrivals).option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
-
-    def catch_up(self, landing: str) -> None:
-        """Process what has landed since the last run, and wait until that is done."""
-        self.start(landing).awaitTermination()
-
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The output table as of the last finished batch."""
-
-    @abstractmethod
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """The job's query on the arriving rows, with its sink."""
+LATE_AFTER = timedelta(hours=1)
 
-
-class AppendingJob(StreamJob):
-    """A job that only adds rows. Spark's file sink logs every batch, so each is appended exactly once."""
-
-    schema: str
-
-    def result(self) -> DataFrame:
-        if not exists(self.spark, self.table_path):
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.table_path)
+# State that grows with the feed is kept on the executors' disks, and only its changes are checkpointed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class LabelFiles(AppendingJob):
@@ -84,15 +40,16 @@ class LabelFiles(AppendingJob):
     schema = f"file_id bigint, {LABELLED_SCHEMA}"
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        labelled = label_comments(parse_files(arrivals), "file_id").select("file_id", *LABELLED_COLUMNS)
-        return labelled.writeStream.format("parquet").option("path", self.table_path)
+        # A batch is often a few files of very different sizes; it should not wait for the largest.
+        records = to_all_cores(split_records(arrivals))
+        labelled = label_comments(parse_records(records), "file_id")
+        return self._append(labelled.select("file_id", *LABELLED_COLUMNS))
 
 
 class ScoreComments(AppendingJob):
     """Appends the three predicted labels of each version of a comment once, however often it is delivered.
 
-    The state holds a digest per version and not its text. Comments are scored before the shuffle, so a
-    flood of copies costs the task that receives it only a look-up per copy.
+    A copy can come at any time, so every version is remembered, by a digest and not by its text.
     """
 
     feed = "incoming_comments"
@@ -100,58 +57,63 @@ class ScoreComments(AppendingJob):
         "id bigint, received_at timestamp, target int, probability double, "
         "toxicity_type string, toxicity_topic string"
     )
+    default_settings = STATE_ON_DISK
 
     def __init__(
-        self, spark: SparkSession, output: str, stop_words: Sequence[str], regressions: Sequence[StoredRegression]
+        self, spark: SparkSession, output: str, stop_words: Sequence[str], models: Sequence[StoredRegression]
     ):
         super().__init__(spark, output)
         self._stop_words = stop_words
-        self._regressions = regressions
+        self._models = models
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         version = ["id", "received_at", "digest"]
         digested = arrivals.withColumn("digest", F.unhex(F.sha2("comment_text", 256)))
-        scored = predict_labels(digested, self._stop_words, self._regressions)
-        unique = scored.select(*version, "target", "probability", TYPE.column, TOPIC.column).dropDuplicates(version)
-        return unique.drop("digest").writeStream.format("parquet").option("path", self.table_path)
+        scored = predict_labels(digested, self._stop_words, self._models).select(
+            *version, "target", "probability", TYPE.column, TOPIC.column
+        )
+        return self._append(_without_nearby_copies(scored).dropDuplicates(version).drop("digest"))
 
 
-class LatestScores(StreamJob):
+class LatestScores(UpdatingJob):
     """Keeps one row per comment, with the score of its latest version and whether any was flagged.
 
     The table is the only state. Merging takes maxima, so a batch that is replayed changes nothing.
     """
 
     feed = "incoming_comments"
-    _schema = (
-        "id bigint, received_at timestamp, margin double, probability double, prediction int, ever_flagged boolean"
+    schema = (
+        "id bigint, received_at timestamp, margin double, probability double, prediction int, "
+        "ever_flagged boolean"
     )
 
     def __init__(self, spark: SparkSession, output: str, stop_words: Sequence[str], model: StoredRegression):
-        super().__init__(spark, output)
+        super().__init__(spark, output, id_block(F.col("id")))
         self._stop_words = stop_words
         self._model = model
-        self.table = ShardedTable(spark, self.table_path, self._schema, id_block(F.col("id")))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("margin")
+        return super().result().drop("margin")
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        flagged = (F.col("prediction") == 1).alias("ever_flagged")
         scored = score_toxicity(arrivals, self._stop_words, self._model).select(
-            "id", "received_at", "margin", "probability", "prediction", (F.col("prediction") == 1).alias("ever_flagged")
+            "id", "received_at", "margin", "probability", "prediction", flagged
         )
         return scored.writeStream.foreachBatch(lambda batch, _: self.table.merge(batch, self._keep_latest))
 
     @staticmethod
     def _keep_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        merged = stored.unionByName(batch).groupBy("id").agg(
-            F.max(F.struct("received_at", "margin", "probability", "prediction")).alias("latest"),
-            F.bool_or("ever_flagged").alias("ever_flagged"),
+        version = F.struct("received_at", "margin", "probability", "prediction")
+        return (
+            stored.unionByName(batch)
+            .groupBy("id")
+            .agg(F.max(version).alias("latest"), F.bool_or("ever_flagged").alias("ever_flagged"))
+            .select("id", "latest.*", "ever_flagged")
         )
-        return merged.select("id", "latest.*", "ever_flagged")
 
 
-class HourlyFlagRate(StreamJob):
+class HourlyFlagRate(UpdatingJob):
     """Keeps the share of flagged comments per publication and UTC hour in which they were written.
 
     The state is three counters per publication and hour. Each batch stores the new totals of the hours
@@ -159,75 +121,79 @@ class HourlyFlagRate(StreamJob):
     """
 
     feed = "incoming_comments"
-    _key = ["publication_id", "hour_start"]
-    _schema = (
-        "publication_id bigint, hour_start timestamp, n_rows bigint, n_flagged bigint, flag_rate double, n_late bigint"
+    schema = (
+        "publication_id bigint, hour_start timestamp, n_rows bigint, n_flagged bigint, flag_rate double, "
+        "n_late bigint"
     )
 
     def __init__(self, spark: SparkSession, output: str, stop_words: Sequence[str], model: StoredRegression):
-        super().__init__(spark, output)
+        week = F.floor(F.unix_seconds("hour_start") / timedelta(weeks=1).total_seconds())
+        super().__init__(spark, output, week)
         self._stop_words = stop_words
         self._model = model
-        week = F.floor(F.unix_seconds("hour_start") / _SECONDS_PER_WEEK)
-        self.table = ShardedTable(spark, self.table_path, self._schema, week)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         placed = arrivals.dropna(subset=["publication_id", "created_date"])
-        is_late = F.col("received_at") > F.col("created_date") + F.expr(f"INTERVAL {LATE_AFTER}")
-        hours = (
+        figures = {
+            "n_rows": F.count("*"),
+            "n_flagged": F.sum("prediction"),
+            "flag_rate": F.sum("prediction") / F.count("*"),
+            "n_late": F.count_if(F.col("received_at") > F.col("created_date") + F.lit(LATE_AFTER)),
+        }
+        totals = (
             score_toxicity(placed, self._stop_words, self._model)
             .groupBy("publication_id", F.window("created_date", "1 hour"))
-            .agg(
-                F.count("*").alias("n_rows"),
-                F.sum("prediction").alias("n_flagged"),
-                F.count_if(is_late).alias("n_late"),
-            )
-        )
-        totals = hours.select(
-            "publication_id",
-            F.col("window.start").alias("hour_start"),
-            "n_rows",
-            "n_flagged",
-            (F.col("n_flagged") / F.col("n_rows")).alias("flag_rate"),
-            "n_late",
+            .agg(*(figure.alias(name) for name, figure in figures.items()))
+            .select("publication_id", F.col("window.start").alias("hour_start"), *figures)
         )
         writer = totals.writeStream.outputMode("update")
         return writer.foreachBatch(lambda batch, _: self.table.merge(batch, self._replace_hours))
 
-    def _replace_hours(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return stored.join(batch, self._key, "left_anti").unionByName(batch)
+    @staticmethod
+    def _replace_hours(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return stored.join(batch, ["publication_id", "hour_start"], "left_anti").unionByName(batch)
 
 
-class RunningMetrics(StreamJob):
+class RunningMetrics(UpdatingJob):
     """Keeps every model's metrics over all test predictions so far.
 
     The state is one counter per cell of each model's confusion matrix, so it does not grow with the log.
-    After each batch the metrics are computed from all cells and stored.
+    After each batch the metrics are computed from all cells and stored, in a single shard.
     """
 
     feed = "holdout_pairs"
-    _schema = (
+    schema = (
         "run_id bigint, model string, n_pairs bigint, last_scored_at timestamp, "
         "accuracy double, weighted_precision double, weighted_recall double, weighted_f1 double"
     )
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.table = ShardedTable(spark, self.table_path, self._schema, F.lit(0))
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        super().__init__(spark, output, F.lit(0))
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        cells = valid_pairs(arrivals).groupBy(*RUN_AND_MODEL, "label", "prediction").agg(
-            F.count("*").alias("n_pairs"), F.max("scored_at").alias("scored_at")
+        cells = (
+            valid_pairs(arrivals)
+            .groupBy(*RUN_AND_MODEL, "label", "prediction")
+            .agg(F.count("*").alias("n_pairs"), F.max("scored_at").alias("scored_at"))
         )
         return cells.writeStream.outputMode("complete").foreachBatch(lambda batch, _: self._store(batch))
 
     def _store(self, cells: DataFrame) -> None:
-        dated = cells.withColumn("last_scored_at", F.max("scored_at").over(Window.partitionBy(*RUN_AND_MODEL)))
-        summary = summarise(dated, [*RUN_AND_MODEL, "last_scored_at"])
+        latest = F.max("scored_at").over(Window.partitionBy(*RUN_AND_MODEL))
+        summary = summarise(cells.withColumn("last_scored_at", latest), [*RUN_AND_MODEL, "last_scored_at"])
         self.table.replace(summary.select(*RUN_AND_MODEL, "n_pairs", "last_scored_at", *HEADLINE_METRICS))
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows within each Arrow batch.
+
+    Unlike its batch form, a streaming ``dropDuplicates`` does nothing before it shuffles, so all copies of
+    a comment that floods the feed would go to one task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
