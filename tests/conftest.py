@@ -5,8 +5,11 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import awkward
+from tests import awkward, learnable
 from tests.support import read_rows, write_tables
+from tonesieve.models.examples import stored_examples
+from tonesieve.plans.inputs import labelled_archive
+from tonesieve.specs import WIDTHS
 
 FIXED_TABLES = ("stop_words", "stored_models", "linear_weights", "forest_nodes")
 
@@ -56,6 +59,23 @@ def awkward_tables(make_tables) -> str:
     return make_tables(**awkward.growing_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable_tables(make_tables) -> str:
+    return make_tables(raw_comments=learnable.archive(), incoming_comments=awkward.incoming_comments())
+
+
+@pytest.fixture(scope="session")
+def stop_words(small_tables) -> list[str]:
+    return [row["word"] for row in read_rows(small_tables, "stop_words")]
+
+
+@pytest.fixture(scope="session")
+def examples(spark, learnable_tables, stop_words):
+    """The labelled comments of ``learnable_tables`` with vectors of all widths."""
+    with stored_examples(labelled_archive(spark, learnable_tables), stop_words, WIDTHS) as stored:
+        yield stored
+
+
 @pytest.fixture(scope="session")
 def empty_tables(make_tables) -> str:
     return make_tables(**{name: [] for name in awkward.growing_tables()})

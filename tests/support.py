@@ -3,7 +3,9 @@
 import csv
 import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -42,7 +44,15 @@ def csv_content(comments: Iterable[Mapping], line_end: str = "\n") -> str:
 
 def delivery(file_id: int, content: str, minutes: float = 0) -> dict:
     """A row of ``comment_files``."""
-    return {"file_id": file_id, "file_name": f"{file_id}.csv", "delivered_at": at(minutes), "content": content}
+    return {"file_id": file_id, "file_name": "comments.csv", "delivered_at": at(minutes), "content": content}
+
+
+def write_files(folder: Path, contents: Iterable[str]) -> str:
+    """Write each content as a CSV file of its own, byte for byte, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for number, content in enumerate(contents):
+        (folder / f"{number}.csv").write_bytes(content.encode())
+    return str(folder)
 
 
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
@@ -78,6 +88,28 @@ def run_sql(statement: str, tables_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def weighted_f1(pairs: Iterable[tuple]) -> float:
+    """The weighted F1 of (label, prediction) pairs, straight from its definition."""
+    pairs = list(pairs)
+    actual, predicted = Counter(label for label, _ in pairs), Counter(guess for _, guess in pairs)
+    right = Counter(label for label, guess in pairs if label == guess)
+    return sum(n * 2 * right[name] / (n + predicted[name]) for name, n in actual.items()) / len(pairs)
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that does not depend on how they were computed."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
@@ -103,5 +135,7 @@ def _same(value, wanted) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
+    """Exact values first, then rounded doubles, so that last digits decide only between near-equal rows."""
     exact = [repr(v.timestamp() if isinstance(v, datetime) else v) for v in row if not isinstance(v, float)]
-    return exact, [f"{value + 0.0:.8f}" if isinstance(value, float) else "" for value in row]
+    rounded = [f"{value + 0.0:.8f}" if isinstance(value, float) else "" for value in row]
+    return exact, rounded, [value for value in row if isinstance(value, float) and not math.isnan(value)]
