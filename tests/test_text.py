@@ -8,9 +8,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.support import comment, frame, tuples
+from tests.support import assert_same_rows, comment, frame, tuples
 from tonesieve.operators import features
+from tonesieve.operators.classes import count_all_classes
+from tonesieve.operators.vocabulary import distinctive_terms
 from tonesieve.plans import text
+from tonesieve.plans.inputs import labelled_terms
 
 FRAGMENTS = [*" \t\n\v\f\r\u00a0\u2003", "the", "The", "the,", "I", "don’t", "Zol", "É", "ΟΣ", "İ", "搨", "😡"]
 
@@ -72,6 +75,13 @@ def test_bucket_statistics_are_those_that_mllib_standardises_by(spark, learnable
     assert [row.sd_count for row in found] == approx(list(summary.std))
 
 
+def test_distinctive_terms_rank_alike_in_an_archive_of_a_trillion_rows(spark, learnable_tables):
+    labelled = labelled_terms(spark, learnable_tables)
+    sizes = count_all_classes(labelled)
+    enlarged = {kind: {name: size * 10**9 for name, size in sizes[kind].items()} for kind in sizes}
+    assert_same_rows(distinctive_terms(labelled, enlarged), distinctive_terms(labelled, sizes))
+
+
 def test_the_feature_table_is_stored_by_subset_with_its_class_names(spark, learnable_tables, tmp_path):
     table = text.build_feature_table(spark, learnable_tables, str(tmp_path / "out"))
     for subset in ("train", "test"):
