@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tonesieve.functions.draws import DEFAULT_SEED
-from tonesieve.models.concurrency import SEARCHES_AT_ONCE, concurrently, fits_at_once
+from tonesieve.models.concurrency import concurrently, fits_at_once
 from tonesieve.models.examples import stored_examples
 from tonesieve.models.fitting import Classifier, fit
 from tonesieve.models.tuning import holdout_cells, tune
@@ -46,12 +46,12 @@ def evaluate_all(
     training_set = sampling.shuffle(sampling.balance(label_comments(comments), seed), seed)
     with stored_examples(training_set, stop_words, WIDTHS) as examples:
 
-        def tune_and_test(spec: ModelSpec) -> tuple:
-            classifier = tune(spec, examples, seed)
+        def test(classifier: Classifier) -> tuple:
             return _outcome(classifier, holdout_cells(classifier, examples, seed).collect())
 
-        rows = concurrently(spark, tune_and_test, MODELS, SEARCHES_AT_ONCE)
-    outcomes = small_table(spark, rows, _OUTCOME_SCHEMA)
+        rows = concurrently(spark, test, tune(MODELS, examples, seed))
+    # Six rows in one partition need no shuffle to be grouped.
+    outcomes = small_table(spark, rows, _OUTCOME_SCHEMA).coalesce(1)
     cells = (
         outcomes.select("model", F.posexplode("confusion").alias("label", "row"))
         .select("model", "label", F.posexplode("row").alias("prediction", "n_pairs"))
@@ -72,7 +72,7 @@ def tune_and_predict(
     subset = F.when(sampling.is_kept(seed), sampling.random_subset(spec.name, seed)).otherwise(UNUSED)
     split = labelled.withColumn("subset", subset)
     with stored_examples(split.where(F.col("subset") == TRAIN), stop_words, WIDTHS) as examples:
-        classifier = tune(spec, examples, seed)
+        [classifier] = tune([spec], examples, seed)
     is_test, setting = F.col("subset") == TEST, classifier.setting
     # Blanking the other texts lets a single scan list all rows while only test rows are tokenised.
     blanked = split.withColumn("comment_text", F.when(is_test, F.col("comment_text")).otherwise(""))

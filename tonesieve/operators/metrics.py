@@ -91,8 +91,10 @@ def choose_settings(fold_log: DataFrame) -> DataFrame:
     """
     setting = [*RUN_AND_MODEL, "num_features", "reg_param"]
     cells = count_cells(valid_pairs(fold_log).fillna(0.0, ["reg_param"]), [*setting, "fold"])
-    scores = summarise(cells, [*setting, "fold"]).groupBy(*setting).agg(
-        F.count("*").cast("int").alias("n_folds"), F.avg("weighted_f1").alias("mean_f1")
+    scores = (
+        summarise(cells.repartition(*RUN_AND_MODEL), [*setting, "fold"])
+        .groupBy(*setting)
+        .agg(F.count("*").cast("int").alias("n_folds"), F.avg("weighted_f1").alias("mean_f1"))
     )
     best_first = Window.partitionBy(*RUN_AND_MODEL).orderBy(
         F.desc("n_folds"), F.round("mean_f1", TIE_DECIMALS).desc(), "num_features", F.desc("reg_param")

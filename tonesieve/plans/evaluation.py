@@ -78,7 +78,7 @@ def select_best_setting(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_evaluation_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write each run's text report to ``output/run_id=.../`` as a single file, and return the lines."""
     output = output_folder(spark, output, "reports")
-    cells = materialise(_cells(spark, tables_dir), "cells")
+    cells = materialise(_cells(spark, tables_dir), "cells").repartition("run_id")
     lines = materialise(report.report_lines(cells, ["run_id"]), "report-lines")
     report.write_reports(lines, output, ["run_id"])
     return lines
@@ -89,4 +89,6 @@ def _rated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cells(spark: SparkSession, tables_dir: str, keys: Sequence[str] = RUN_AND_MODEL) -> DataFrame:
-    return metrics.count_cells(metrics.valid_pairs(read_table(spark, tables_dir, "holdout_pairs")), keys)
+    """The test logs' cells, those of a group in one partition, so that no later step has to shuffle."""
+    pairs = metrics.valid_pairs(read_table(spark, tables_dir, "holdout_pairs"))
+    return metrics.count_cells(pairs, keys).repartition(*keys)

@@ -8,27 +8,27 @@ from tonesieve.operators.cleaning import usable
 from tonesieve.operators.features import with_terms
 from tonesieve.operators.labels import label_comments
 from tonesieve.sources import deliveries
-from tonesieve.sources.tables import read_stop_words, read_table, to_all_cores
+from tonesieve.sources.tables import read_stop_words, read_table
 
 
-def usable_archive(spark: SparkSession, tables_dir: str, *, spread: bool = False) -> DataFrame:
+def usable_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archived comments that have a text, a target and a valid id."""
-    return usable(read_table(spark, tables_dir, "raw_comments", spread=spread))
+    return usable(read_table(spark, tables_dir, "raw_comments"))
 
 
-def labelled_archive(spark: SparkSession, tables_dir: str, *, spread: bool = False) -> DataFrame:
+def labelled_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The usable archived comments with their three labels."""
-    return label_comments(read_table(spark, tables_dir, "raw_comments", spread=spread))
+    return label_comments(read_table(spark, tables_dir, "raw_comments"))
 
 
 def archive_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The usable archived comments with their ``tokens`` and ``terms``."""
-    return with_terms(usable_archive(spark, tables_dir, spread=True), read_stop_words(spark, tables_dir))
+    return with_terms(usable_archive(spark, tables_dir), read_stop_words(spark, tables_dir))
 
 
 def labelled_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The labelled archived comments with their ``tokens`` and ``terms``."""
-    return with_terms(labelled_archive(spark, tables_dir, spread=True), read_stop_words(spark, tables_dir))
+    return with_terms(labelled_archive(spark, tables_dir), read_stop_words(spark, tables_dir))
 
 
 def delivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,9 +48,9 @@ def delivered_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version received of the comments that nobody has annotated."""
-    return read_table(spark, tables_dir, "incoming_comments", spread=True)
+    return read_table(spark, tables_dir, "incoming_comments")
 
 
 def _cut_files(spark: SparkSession, tables_dir: str, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
     files = read_table(spark, tables_dir, "comment_files")
-    return to_all_cores(cut(files)) if deliveries.is_lopsided(files) else cut(files)
+    return deliveries.to_all_cores(cut(files)) if deliveries.is_lopsided(files) else cut(files)

@@ -14,13 +14,13 @@ from tonesieve.specs import DEFAULT_WIDTH, WIDTHS
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split each usable comment into lower-case ``tokens`` at ASCII white space."""
-    comments = usable_archive(spark, tables_dir, spread=True)
+    comments = usable_archive(spark, tables_dir)
     return comments.select("id", text.tokens(F.col("comment_text")).alias("tokens"))
 
 
 def token_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List every token with its position and whether it is a stop word, for word-level analysis."""
-    comments = usable_archive(spark, tables_dir, spread=True)
+    comments = usable_archive(spark, tables_dir)
     tokens = comments.select("id", F.posexplode(text.tokens(F.col("comment_text"))).alias("pos", "token"))
     stop_words = read_stop_words(spark, tables_dir)
     return tokens.withColumn("is_stop_word", text.is_stop_word(F.col("token"), stop_words))
@@ -50,7 +50,7 @@ def build_feature_table(spark: SparkSession, tables_dir: str, output: str | None
     ``output/classes`` names the class behind each number.
     """
     output = output_folder(spark, output, "feature-table")
-    split = with_stable_split(labelled_archive(spark, tables_dir, spread=True))
+    split = with_stable_split(labelled_archive(spark, tables_dir))
     encoded, names = classes.encode_split(split)
     classes.class_table(spark, names).coalesce(1).write.parquet(f"{output}/classes")
     vector = features.vector_column(DEFAULT_WIDTH)
@@ -92,5 +92,5 @@ def approx_frequent_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _hashed_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    comments = usable_archive(spark, tables_dir, spread=True).select("id", "comment_text")
+    comments = usable_archive(spark, tables_dir).select("id", "comment_text")
     return features.with_vectors(comments, read_stop_words(spark, tables_dir), WIDTHS)

@@ -66,7 +66,7 @@ def rf_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cv_grid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validate all 27 settings of the six models on the whole archive, and mark each winner."""
-    labelled = labelled_archive(spark, tables_dir, spread=True)
+    labelled = labelled_archive(spark, tables_dir)
     with stored_examples(labelled, read_stop_words(spark, tables_dir), WIDTHS) as examples:
         return tuning.grid_scores(specs.MODELS, examples)
 
@@ -85,7 +85,7 @@ def resume_model_training(
     if models_per_attempt < 1:
         raise ValueError("An attempt has to fit at least one model.")
     run = RestartableRun(spark, output or new_folder(spark, "training-run"))
-    labelled = labelled_archive(spark, tables_dir, spread=True)
+    labelled = labelled_archive(spark, tables_dir)
     stop_words = read_stop_words(spark, tables_dir)
     while run.pending():
         run.attempt(labelled, stop_words, models_per_attempt)
@@ -98,7 +98,7 @@ def train_save_and_score(spark: SparkSession, tables_dir: str, output: str | Non
     ``output/models`` is a model store that every scoring job can read; ``output/predictions`` is the result.
     """
     output = output_folder(spark, output, "scored-comments")
-    labelled = labelled_archive(spark, tables_dir, spread=True)
+    labelled = labelled_archive(spark, tables_dir)
     stop_words = read_stop_words(spark, tables_dir)
     store.save_models(spark, runs.fit_defaults(specs.REGRESSIONS, labelled, stop_words), f"{output}/models")
     regressions = store.load_regressions(spark, f"{output}/models", specs.REGRESSIONS)
@@ -145,16 +145,16 @@ def rf_export_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rf_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank the buckets of each of the three tuned forests by importance, with their commonest terms."""
     stop_words = read_stop_words(spark, tables_dir)
-    balanced = balance(labelled_archive(spark, tables_dir, spread=True))
+    balanced = balance(labelled_archive(spark, tables_dir))
     with stored_examples(balanced, stop_words, WIDTHS) as examples:
-        forests = tuning.tune_each(specs.FORESTS, examples)
+        forests = tuning.tune(specs.FORESTS, examples)
     return inspection.important_buckets(forests, with_terms(balanced, stop_words))
 
 
 def _archive_for(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> DataFrame:
     """The labelled archive without the labels that one model has no use for, so their scores stay unread."""
     other_labels = [kind.column for kind in (TYPE, TOPIC) if kind is not spec.kind]
-    return labelled_archive(spark, tables_dir, spread=True).drop(*other_labels)
+    return labelled_archive(spark, tables_dir).drop(*other_labels)
 
 
 def _tune_on_archive(spark: SparkSession, tables_dir: str, spec: ModelSpec) -> DataFrame:

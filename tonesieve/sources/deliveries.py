@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tonesieve.functions import csv_text
 from tonesieve.functions.rules import has_valid_id
 from tonesieve.schema import COMMENT_COLUMNS, COMMENT_SCHEMA
-from tonesieve.sources.tables import FEW_SPLITS_PER_CORE, splits_per_core
 
 HEADER_RECORD_NO = 0
 
@@ -86,16 +85,21 @@ def is_lopsided(files: DataFrame) -> bool:
     That happens if the table has few splits, or if one file is larger than a core's share of all of them.
     In a large table no file can be, so only a small one is read to find out.
     """
-    splits = splits_per_core(files)
-    if splits <= FEW_SPLITS_PER_CORE:
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    splits = files.select().rdd.getNumPartitions()
+    if splits <= cores / 2:
         return True
-    if splits >= _SPLITS_PER_LARGEST_FILE:
+    if splits >= cores * _SPLITS_PER_LARGEST_FILE:
         return False
     size = F.octet_length("content")
-    cores = files.sparkSession.sparkContext.defaultParallelism
     return bool(files.select(F.max(size) > F.sum(size) / cores).first()[0])
 
 
+def to_all_cores(pieces: DataFrame) -> DataFrame:
+    """Deal records or lines out in turn, whatever their file, so that every core gets an equal share."""
+    return pieces.repartition(pieces.sparkSession.sparkContext.defaultParallelism)
+
+
 def _computed_once(value: Column) -> Column:
     """The value itself, as a generator, so that Catalyst does not copy it into every later filter."""
     return F.explode(F.array(value))

@@ -13,6 +13,10 @@ from tonesieve.sources.tables import small_table
 
 SHARDS = 4096
 
+# A batch often touches a single shard, so each is dealt to this many writers. Adaptive execution merges
+# them again where the shard is small, and splits them further where it is huge.
+SALTS_PER_SHARD = 16
+
 # Comment ids rise over time, so the comments of one batch mostly fall in the same few blocks of ids.
 IDS_PER_BLOCK = 1_000_000
 
@@ -89,7 +93,8 @@ class ShardedTable:
 
     def _commit(self, version: int, rows: DataFrame, untouched: dict[str, str]) -> None:
         attempt = f"data/{storage.unique_name(f'{version:010d}')}"
-        sharded = rows.select("*", self._shard).hint("rebalance", "shard")
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS_PER_SHARD)).alias("salt")
+        sharded = rows.select("*", self._shard, salt).hint("rebalance", "shard", "salt").drop("salt")
         sharded.write.partitionBy("shard").parquet(f"{self._path}/{attempt}")
         written = storage.list_names(self._spark, f"{self._path}/{attempt}")
         shards = untouched | {shard: f"{attempt}/{shard}" for shard in written}

@@ -39,33 +39,15 @@ SCHEMAS = {
 # The stop words travel inside every task as a set.
 MAX_STOP_WORDS = 50_000
 
-# A scan with no more splits per core than this leaves half the cluster idle.
-FEW_SPLITS_PER_CORE = 0.5
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a named table lies in a folder of tables. It can be one file or a folder of files."""
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Scan one of the named tables.
-
-    Jobs that do much work per row ask for ``spread``: a table with too few splits to occupy the cores is
-    then dealt out to all of them. A larger table is never shuffled for this.
-    """
-    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    return to_all_cores(table) if spread and splits_per_core(table) <= FEW_SPLITS_PER_CORE else table
-
-
-def splits_per_core(scan: DataFrame) -> float:
-    """How many input splits of a table scan each core gets. This reads no data."""
-    return scan.select().rdd.getNumPartitions() / scan.sparkSession.sparkContext.defaultParallelism
-
-
-def to_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal rows out in turn, whatever their keys, so that every core gets an equal share."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Scan one of the named tables under its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_stop_words(spark: SparkSession, folder: str) -> list[str]:

@@ -16,9 +16,8 @@ from tonesieve.models.stored import StoredRegression
 from tonesieve.operators.labels import label_comments
 from tonesieve.operators.metrics import HEADLINE_METRICS, RUN_AND_MODEL, summarise, valid_pairs
 from tonesieve.schema import LABELLED_COLUMNS, LABELLED_SCHEMA, TOPIC, TYPE
-from tonesieve.sources.deliveries import parse_records, split_records
+from tonesieve.sources.deliveries import parse_records, split_records, to_all_cores
 from tonesieve.sources.sharded_table import id_block
-from tonesieve.sources.tables import to_all_cores
 from tonesieve.streaming.base import AppendingJob, UpdatingJob
 
 # A comment is late if it is received more than this long after it was written.
