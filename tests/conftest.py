@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Not UTC, and not a whole hour away from it, so that a result which depends on the zone fails.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")

@@ -116,10 +116,10 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | Iterable[tuple]) -> None:
     """Both hold the same rows equally often. Doubles may differ in their last digits."""
     if isinstance(expected, DataFrame | pa.Table):
-        assert actual.columns == expected.schema.names
+        assert actual.schema.names == expected.schema.names
         expected = tuples(expected)
     found, wanted = tuples(actual), sorted(expected, key=_sort_key)
     assert len(found) == len(wanted)

@@ -13,7 +13,7 @@ from tonesieve.models.fitting import fit
 from tonesieve.models.restartable import RestartableRun
 from tonesieve.models.stored import Node, StoredForest
 from tonesieve.operators.classes import count_classes
-from tonesieve.plans import scoring_sql, splitting, training
+from tonesieve.plans import scoring, scoring_sql, splitting, training
 from tonesieve.plans.inputs import labelled_archive
 from tonesieve.specs import FORESTS, LR_TARGET, LR_TYPE, MODELS, REGRESSIONS, RF_TARGET, RF_TYPE, Setting
 
@@ -62,6 +62,11 @@ def test_a_missing_model_is_named(spark, make_tables):
         store.load_regressions(spark, make_tables(stored_models=[]), [LR_TARGET])
 
 
+def test_a_store_without_forests_gives_no_forest_scores(spark, make_tables):
+    tables = make_tables(stored_models=[], incoming_comments=awkward.incoming_comments())
+    assert scoring.forest_score(spark, tables).isEmpty()
+
+
 def test_an_oversized_model_is_refused_before_it_is_read(spark, small_tables, make_tables):
     entries = [entry | {"num_features": 2**30} for entry in read_rows(small_tables, "stored_models")]
     with pytest.raises(ValueError, match="weights"):

@@ -6,9 +6,9 @@ import pytest
 
 from tests.support import session_setting
 from tonesieve.plans import evaluation, ingest, labelling, scoring, splitting, text
+from tonesieve.plans.inputs import delivered_comments
 
 ROW_BY_ROW_JOBS = [
-    ingest.csv_scan_by_line,
     labelling.clean_rows,
     labelling.cast_scores,
     labelling.preprocess_labels,
@@ -69,15 +69,14 @@ def each_of(jobs):
 
 
 @pytest.fixture
-def explain(spark, capsys):
-    """A function that gives a plan as text. Tiny splits make the sample tables plan like large ones."""
+def explain(capsys):
+    """A function that gives a DataFrame's plan as text."""
 
     def text_of(rows, mode="simple") -> str:
         rows.explain(mode)
         return capsys.readouterr().out
 
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "256"):
-        yield text_of
+    return text_of
 
 
 @each_of(ROW_BY_ROW_JOBS)
@@ -90,11 +89,11 @@ def test_row_by_row_jobs_scan_once_and_never_shuffle(spark, sample_tables, expla
 
 
 @each_of(AGGREGATING_JOBS)
-def test_reports_scan_once_and_aggregate_before_their_first_shuffle(spark, sample_tables, explain, job):
+def test_reports_scan_once_and_aggregate_before_they_shuffle_by_key(spark, sample_tables, explain, job):
     plan = explain(job(spark, sample_tables))
     assert plan.count("FileScan") == 1
-    scan_stage = plan[plan.rindex("Exchange", 0, plan.index("FileScan")) :]
-    assert "partial_" in scan_stage
+    first_shuffle_by_key = plan.rindex("Exchange hashpartitioning", 0, plan.index("FileScan"))
+    assert "partial_" in plan[first_shuffle_by_key:]
     assert not re.search("SinglePartition|Cartesian|NestedLoop|BatchEvalPython", plan)
 
 
@@ -111,6 +110,17 @@ def test_the_review_queue_scores_each_comment_once(spark, small_tables, explain)
     assert final_plan.count("FileScan") == 1
 
 
+@each_of([evaluation.confusion_matrix, evaluation.metrics_report, evaluation.select_best_setting])
+def test_metrics_shuffle_only_to_count_the_cells_and_to_gather_them(spark, sample_tables, explain, job):
+    assert explain(job(spark, sample_tables)).count("Exchange") == 2
+
+
+def test_the_records_of_a_large_table_of_files_are_parsed_where_they_lie(spark, sample_tables, explain):
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "64"):
+        assert "Exchange" not in explain(delivered_comments(spark, sample_tables))
+        assert "Exchange" not in explain(ingest.csv_scan_by_line(spark, sample_tables))
+
+
 def test_a_text_is_tokenised_once_for_all_widths(spark, sample_tables, explain):
     assert explain(text.hashed_term_counts(spark, sample_tables)).count("split(") == 1
 

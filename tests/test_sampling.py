@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, session_setting, tuples
+from tests.support import assert_same_rows, run_sql, session_setting, tuples
 from tonesieve.operators import sampling
 from tonesieve.operators.classes import INDEX_COLUMNS
 from tonesieve.operators.labels import label_comments
@@ -17,6 +17,7 @@ from tonesieve.plans import ingest, splitting
 from tonesieve.plans.inputs import delivered_comments, labelled_archive
 from tonesieve.schema import LABEL_COLUMNS
 from tonesieve.specs import MODELS
+from tonesieve.streaming import backfill_sql
 
 
 def single_ids(rows):
@@ -61,6 +62,14 @@ def test_folds_are_equally_likely(spark, large_tables):
             assert_share(rows.fold == fold, 1 / 3)
 
 
+@pytest.mark.parametrize("job", [splitting.train_test_split, splitting.kfold_assign])
+def test_every_row_is_assigned_and_those_of_one_id_stay_together(spark, awkward_tables, job):
+    assigned = job(spark, awkward_tables).dropna()
+    labelled = labelled_archive(spark, awkward_tables)
+    assert_same_rows(assigned.select("id", "target"), labelled.select("id", "target"))
+    assert assigned.drop("target").distinct().count() == labelled.select("id").distinct().count()
+
+
 def test_the_shuffle_is_uniform_and_written_in_key_order(spark, large_tables, tmp_path):
     shuffled = splitting.random_shuffle(spark, large_tables, str(tmp_path / "out"))
     parts = sorted((tmp_path / "out").glob("*.parquet"))
@@ -93,6 +102,13 @@ def test_a_draw_depends_on_the_seed_but_not_on_the_layout(spark, sample_tables,
     assert tuples(labelled.select("id", draw(seed=2))) != drawn
 
 
+def test_broken_deliveries_give_a_training_table_of_their_usable_records(spark, awkward_tables, tmp_path):
+    listed = ingest.prepare_training_set(spark, awkward_tables, str(tmp_path / "out"))
+    labelled = run_sql(backfill_sql.LABELLED_FILES, awkward_tables).drop_columns("file_id")
+    assert_same_rows(listed.drop("kept"), labelled)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), listed.where("kept").drop("kept"))
+
+
 def test_the_training_table_holds_exactly_the_kept_records_in_a_new_order(spark, sample_tables, tmp_path):
     listed = ingest.prepare_training_set(spark, sample_tables, str(tmp_path / "out"))
     assert_same_rows(listed.drop("kept"), label_comments(delivered_comments(spark, sample_tables)))

@@ -1,6 +1,6 @@
 """Jobs that clean the annotated archive, derive its labels and describe them."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesieve.operators import classes, cleaning, labels
@@ -47,11 +47,10 @@ def preprocess_labels_strict(spark: SparkSession, tables_dir: str, output: str |
 
     The rows set aside are written to ``output``, and their number to ``_count.json`` among them.
     """
-    set_aside = output_folder(spark, output, "unreadable-targets")
+    output = output_folder(spark, output, "unreadable-targets")
     comments = read_table(spark, tables_dir, "raw_comments")
-    count = Observation()
-    labels.unreadable_targets(comments).observe(count, F.count("*").alias("n_rows")).write.parquet(set_aside)
-    publish_json(spark, f"{set_aside}/_count.json", count.get)
+    set_aside = write_table(labels.unreadable_targets(comments), output)
+    publish_json(spark, f"{output}/_count.json", {"n_rows": set_aside.count()})
     return labels.label_comments_strictly(comments)
 
 
