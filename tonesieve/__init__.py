@@ -1,3 +1 @@
 """Label reader comments, train toxicity models and score new comments on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -1,8 +1,8 @@
 """*Examples*: labelled comments whose text has been replaced by term vectors, ready for any fit."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,25 +13,22 @@ from tonesieve.operators.features import vector_column, with_vectors
 from tonesieve.operators.labels import label_of
 from tonesieve.operators.sampling import TEST, TRAIN, random_subset
 from tonesieve.schema import LabelKind
-from tonesieve.sources.storage import scratch_folder
-from tonesieve.sources.tables import write_table
+from tonesieve.sources.tables import scratch_table
 from tonesieve.specs import ModelSpec
 
 # A solver makes a dozen passes or more, so tasks smaller than this cost more to start than to run.
 MIN_ROWS_PER_TASK = 8_000
 
 
-@contextmanager
 def stored_examples(
     labelled: DataFrame, stop_words: Sequence[str], widths: Iterable[int]
-) -> Iterator[DataFrame]:
-    """Vectorise labelled comments once, into a table in the shared folder that lasts for the block.
+) -> AbstractContextManager[DataFrame]:
+    """Vectorise labelled comments once, into a table in the shared folder that lasts for a ``with`` block.
 
     Every fit then reads just one label and one vector column, and a lost executor costs no parsing,
     labelling or hashing.
     """
-    with scratch_folder(labelled.sparkSession, "examples") as scratch:
-        yield write_table(with_vectors(labelled, stop_words, widths), f"{scratch}/examples")
+    return scratch_table(with_vectors(labelled, stop_words, widths), "examples")
 
 
 def train_rows(spec: ModelSpec, examples: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:

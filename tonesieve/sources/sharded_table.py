@@ -3,13 +3,13 @@
 Plain Parquet has no ``MERGE``, and overwriting partitions in place loses rows if the job dies midway.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesieve.sources import storage
-from tonesieve.sources.tables import small_table
+from tonesieve.sources.tables import materialise, small_table
 
 SHARDS = 4096
 
@@ -17,6 +17,10 @@ SHARDS = 4096
 # them again where the shard is small, and splits them further where it is huge.
 SALTS_PER_SHARD = 16
 
+# The keys of a batch are broadcast up to this size, counting each as its text plus a fixed overhead.
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BYTES_PER_KEY = 32
+
 # Comment ids rise over time, so the comments of one batch mostly fall in the same few blocks of ids.
 IDS_PER_BLOCK = 1_000_000
 
@@ -27,63 +31,81 @@ def id_block(comment_id: Column) -> Column:
 
 
 class ShardedTable:
-    """A table that is merged into by rewriting only the shards a batch touches.
+    """A table in which rows are replaced by ``key``, rewriting only the shards that a batch touches.
 
-    ``block`` is a non-null whole number computed from a row's key; blocks are dealt to ``SHARDS`` shards
-    in turn. A shard is a folder, not a task: a large one is written and read by many tasks.
+    ``block`` is a non-null whole number computed from the key; blocks are dealt to ``SHARDS`` shards in
+    turn. A shard is a folder, not a task: a large one is written and read by many tasks.
 
     New shard folders are written beside the old ones and come into force together, when a numbered
-    manifest that lists them is published. A merge that is stopped therefore changes nothing. The table
+    manifest that lists them is published. An update that is stopped therefore changes nothing. The table
     supports one writer at a time and never deletes; ``superseded`` tells what may be removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, block: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], block: Column):
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._key = list(key)
         self._shard = F.pmod(block, F.lit(SHARDS)).alias("shard")
+        manifests = storage.list_names(spark, f"{path}/manifests")
+        self._known_version = int(manifests[-1].removesuffix(".json")) if manifests else 0
 
-    def exists(self) -> bool:
-        """Whether anything has been written yet."""
-        return self._manifest()["version"] > 0
+    def version(self) -> int:
+        """The number of updates so far; 0 if nothing has been written yet."""
+        while storage.exists(self._spark, self._manifest_path(self._known_version + 1)):
+            self._known_version += 1
+        return self._known_version
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._scan(self._manifest()["shards"].values())
+        return self._scan(self._folders().values())
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of just those shards in which the keys of ``rows`` fall."""
+        return self._scan_shards(self._key_bytes(rows))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._commit(self._manifest()["version"] + 1, rows, untouched={})
-
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the shards that hold the batch's keys by ``combine(their rows, batch)``."""
-        manifest = self._manifest()
-        batch.persist()
-        try:
-            touched = {f"shard={row.shard}" for row in batch.select(self._shard).distinct().collect()}
-            if touched:
-                shards = manifest["shards"]
-                stored = self._scan(shards[shard] for shard in shards.keys() & touched)
-                untouched = {shard: shards[shard] for shard in shards.keys() - touched}
-                self._commit(manifest["version"] + 1, combine(stored, batch), untouched)
-        finally:
-            batch.unpersist()
+        self._commit(self.version() + 1, self._by_shard(rows), earlier={})
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add ``rows``, in place of all stored rows that have one of their keys.
+
+        The keys of ``rows`` are read several times, so it should come from a table.
+        """
+        version, folders, key_bytes = self.version(), self._folders(), self._key_bytes(rows)
+        if not key_bytes:
+            return
+        stored, keys = self._scan_shards(key_bytes), rows.select(*self._key)
+        if sum(key_bytes.values()) <= MAX_BROADCAST_BYTES:
+            # The stored rows are read shard by shard, and this way they are written without a shuffle.
+            kept = stored.join(F.broadcast(keys), self._key, "left_anti")
+            merged = kept.unionByName(self._by_shard(rows))
+        else:
+            # Adaptive execution splits a key with very many rows only if both sides are plain shuffles.
+            kept = stored.join(materialise(keys.distinct(), "keys"), self._key, "left_anti")
+            merged = self._by_shard(kept.unionByName(rows))
+        self._commit(version + 1, merged, earlier=folders)
 
     def superseded(self) -> list[str]:
-        """The shard folders that are no longer part of the table. Ask while no merge is running."""
-        written = {
-            f"data/{attempt}/{shard}"
-            for attempt in storage.list_names(self._spark, f"{self._path}/data")
-            for shard in storage.list_names(self._spark, f"{self._path}/data/{attempt}")
-        }
-        in_use = set(self._manifest()["shards"].values())
-        return [f"{self._path}/{folder}" for folder in sorted(written - in_use)]
-
-    def _manifest(self) -> dict:
-        names = storage.list_names(self._spark, f"{self._path}/manifests")
-        if not names:
-            return {"version": 0, "shards": {}}
-        return storage.read_json(self._spark, f"{self._path}/manifests/{names[-1]}")
+        """The shard folders that are no longer part of the table. Ask while no update is running."""
+        attempts = storage.list_names(self._spark, f"{self._path}/data")
+        written = {folder for attempt in attempts for folder in self._written_by(attempt).values()}
+        return [f"{self._path}/{folder}" for folder in sorted(written - set(self._folders().values()))]
+
+    def _key_bytes(self, rows: DataFrame) -> dict[str, int]:
+        """For each shard that the rows fall in, the size of their keys."""
+        size = F.sum(F.octet_length(F.concat_ws("", *self._key)) + _BYTES_PER_KEY)
+        return {f"shard={shard}": n_bytes for shard, n_bytes in rows.groupBy(self._shard).agg(size).collect()}
+
+    def _by_shard(self, rows: DataFrame) -> DataFrame:
+        """Gather the rows of each shard, so that a task writes few files."""
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS_PER_SHARD)).alias("salt")
+        return rows.select("*", self._shard, salt).hint("rebalance", "shard", "salt").drop("shard", "salt")
+
+    def _scan_shards(self, shards: Iterable[str]) -> DataFrame:
+        folders = self._folders()
+        return self._scan(folders[shard] for shard in shards if shard in folders)
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self._path}/{folder}" for folder in folders]
@@ -91,12 +113,20 @@ class ShardedTable:
             return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _commit(self, version: int, rows: DataFrame, untouched: dict[str, str]) -> None:
-        attempt = f"data/{storage.unique_name(f'{version:010d}')}"
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS_PER_SHARD)).alias("salt")
-        sharded = rows.select("*", self._shard, salt).hint("rebalance", "shard", "salt").drop("salt")
-        sharded.write.partitionBy("shard").parquet(f"{self._path}/{attempt}")
-        written = storage.list_names(self._spark, f"{self._path}/{attempt}")
-        shards = untouched | {shard: f"{attempt}/{shard}" for shard in written}
-        manifest = {"version": version, "shards": shards}
-        storage.publish_json(self._spark, f"{self._path}/manifests/{version:010d}.json", manifest)
+    def _commit(self, version: int, rows: DataFrame, earlier: dict[str, str]) -> None:
+        """Write the rows' shards where no reader looks yet, then publish them over the ``earlier`` ones."""
+        attempt = storage.unique_name(f"{version:010d}")
+        rows.select("*", self._shard).write.partitionBy("shard").parquet(f"{self._path}/data/{attempt}")
+        storage.publish_json(self._spark, self._manifest_path(version), earlier | self._written_by(attempt))
+
+    def _written_by(self, attempt: str) -> dict[str, str]:
+        shards = storage.list_names(self._spark, f"{self._path}/data/{attempt}")
+        return {shard: f"data/{attempt}/{shard}" for shard in shards}
+
+    def _folders(self) -> dict[str, str]:
+        """The latest manifest: the folder that is in force for each shard."""
+        version = self.version()
+        return storage.read_json(self._spark, self._manifest_path(version)) if version else {}
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self._path}/manifests/{version:010d}.json"

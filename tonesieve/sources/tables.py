@@ -1,13 +1,14 @@
 """Parquet tables with declared schemas, and the passage of small tables to and from Python."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from tonesieve.schema import COMMENT_SCHEMA
-from tonesieve.sources.storage import new_folder
+from tonesieve.sources.storage import new_folder, scratch_folder
 
 SCHEMAS = {
     "raw_comments": COMMENT_SCHEMA,
@@ -68,6 +69,13 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialise``, for rows that are not needed after the block. Their table is then removed."""
+    with scratch_folder(rows.sparkSession, purpose) as scratch:
+        yield write_table(rows, f"{scratch}/rows")
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch all rows of a table that has to be small, or fail before fetching more than ``limit``."""
     fetched = rows.take(limit + 1)

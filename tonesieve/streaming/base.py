@@ -1,7 +1,7 @@
 """What all streaming jobs share: a folder that is watched, a checkpoint and an output table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import ClassVar
 
@@ -80,9 +80,9 @@ class UpdatingJob(StreamJob):
     The batch that was running at a stop is run again, so storing a batch twice must change nothing.
     """
 
-    def __init__(self, spark: SparkSession, output: str, block: Column):
+    def __init__(self, spark: SparkSession, output: str, key: Sequence[str], block: Column):
         super().__init__(spark, output)
-        self.table = ShardedTable(spark, self.table_path, self.schema, block)
+        self.table = ShardedTable(spark, self.table_path, self.schema, key, block)
 
     def result(self) -> DataFrame:
         return self.table.read()

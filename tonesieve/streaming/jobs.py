@@ -18,6 +18,7 @@ from tonesieve.operators.metrics import HEADLINE_METRICS, RUN_AND_MODEL, summari
 from tonesieve.schema import LABELLED_COLUMNS, LABELLED_SCHEMA, TOPIC, TYPE
 from tonesieve.sources.deliveries import parse_records, split_records, to_all_cores
 from tonesieve.sources.sharded_table import id_block
+from tonesieve.sources.tables import scratch_table
 from tonesieve.streaming.base import AppendingJob, UpdatingJob
 
 # A comment is late if it is received more than this long after it was written.
@@ -87,7 +88,7 @@ class LatestScores(UpdatingJob):
     )
 
     def __init__(self, spark: SparkSession, output: str, stop_words: Sequence[str], model: StoredRegression):
-        super().__init__(spark, output, id_block(F.col("id")))
+        super().__init__(spark, output, ["id"], id_block(F.col("id")))
         self._stop_words = stop_words
         self._model = model
 
@@ -99,14 +100,19 @@ class LatestScores(UpdatingJob):
         scored = score_toxicity(arrivals, self._stop_words, self._model).select(
             "id", "received_at", "margin", "probability", "prediction", flagged
         )
-        return scored.writeStream.foreachBatch(lambda batch, _: self.table.merge(batch, self._keep_latest))
+        return scored.writeStream.foreachBatch(lambda batch, _: self._store(batch))
+
+    def _store(self, scored: DataFrame) -> None:
+        with scratch_table(self._latest_per_id(scored), "scores") as batch:
+            known = self.table.read_around(batch).join(batch, "id", "left_semi")
+            with scratch_table(self._latest_per_id(known.unionByName(batch)), "scores") as current:
+                self.table.upsert(current)
 
     @staticmethod
-    def _keep_latest(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def _latest_per_id(scores: DataFrame) -> DataFrame:
         version = F.struct("received_at", "margin", "probability", "prediction")
         return (
-            stored.unionByName(batch)
-            .groupBy("id")
+            scores.groupBy("id")
             .agg(F.max(version).alias("latest"), F.bool_or("ever_flagged").alias("ever_flagged"))
             .select("id", "latest.*", "ever_flagged")
         )
@@ -124,10 +130,11 @@ class HourlyFlagRate(UpdatingJob):
         "publication_id bigint, hour_start timestamp, n_rows bigint, n_flagged bigint, flag_rate double, "
         "n_late bigint"
     )
+    default_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, output: str, stop_words: Sequence[str], model: StoredRegression):
         week = F.floor(F.unix_seconds("hour_start") / timedelta(weeks=1).total_seconds())
-        super().__init__(spark, output, week)
+        super().__init__(spark, output, ["publication_id", "hour_start"], week)
         self._stop_words = stop_words
         self._model = model
 
@@ -145,12 +152,11 @@ class HourlyFlagRate(UpdatingJob):
             .agg(*(figure.alias(name) for name, figure in figures.items()))
             .select("publication_id", F.col("window.start").alias("hour_start"), *figures)
         )
-        writer = totals.writeStream.outputMode("update")
-        return writer.foreachBatch(lambda batch, _: self.table.merge(batch, self._replace_hours))
+        return totals.writeStream.outputMode("update").foreachBatch(lambda batch, _: self._store(batch))
 
-    @staticmethod
-    def _replace_hours(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return stored.join(batch, ["publication_id", "hour_start"], "left_anti").unionByName(batch)
+    def _store(self, totals: DataFrame) -> None:
+        with scratch_table(totals, "totals") as batch:
+            self.table.upsert(batch)
 
 
 class RunningMetrics(UpdatingJob):
@@ -167,7 +173,7 @@ class RunningMetrics(UpdatingJob):
     )
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, F.lit(0))
+        super().__init__(spark, output, RUN_AND_MODEL, F.lit(0))
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         cells = (
