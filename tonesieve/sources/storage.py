@@ -106,15 +106,21 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not rename {source} to {destination}")
 
 
-def publish_json(spark: SparkSession, path: str, record: dict) -> None:
-    """Write a small record under a hidden name and then rename it, so that it is whole or absent."""
-    draft = f"{path.rpartition('/')[0]}/{unique_name('_draft')}"
-    file_system, location = _locate(spark, draft)
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a small new file, and return its full URI."""
+    file_system, location = _locate(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(json.dumps(record).encode())
+        stream.write(content)
     finally:
         stream.close()
+    return file_system.makeQualified(location).toString()
+
+
+def publish_json(spark: SparkSession, path: str, record: dict) -> None:
+    """Write a small record under a hidden name and then rename it, so that it is whole or absent."""
+    draft = f"{path.rpartition('/')[0]}/{unique_name('_draft')}"
+    write_bytes(spark, draft, json.dumps(record).encode())
     rename(spark, draft, path)
 
 
