@@ -9,11 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesieve.llm import bpe
+from tonesieve.llm.embedding_dedup import link_embeddings
+from tonesieve.llm.jaccard_join import find_similar_texts, with_groups
 from tonesieve.llm.language_id import identify_languages, learn_languages
 from tonesieve.llm.line_dedup import build_line_index, drop_common_lines
 from tonesieve.llm.mixing import plan_mix, weights_in_turn
 from tonesieve.llm.quality_rules import judge_quality, learn_quality_rules
 from tonesieve.llm.runtime import broadcast_if_small
+from tonesieve.llm.substring_dedup import remove_repeated_strings
+from tonesieve.llm.toxicity import learn_toxicity, score_toxicity
 from tonesieve.llm.url_filter import filter_urls, learn_template_tree
 from tonesieve.llm.url_rules import ALLOW, BLOCK, UrlRule, host_of, longest_rule, path_of
 from tonesieve.sources.tables import table_path
@@ -44,6 +48,21 @@ def vocabulary_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, VOCABULARY_FILE)
 
 
+def embedding_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the embeddings of one label that a cosine of 0.93 links, and keep the first of each group."""
+    linked = link_embeddings(read(spark, tables_dir, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity. The labels of a fifth of the documents are held out from learning."""
+    held_out = _in_fold(0, of=5)
+    models = learn_toxicity(_labelled(spark, tables_dir, "toxic").where(~held_out))
+    return score_toxicity(read(spark, tables_dir, "documents"), models).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_log_likelihood", "ordinary_log_likelihood"
+    )
+
+
 def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict every document's language. A quarter of the documents is held out from learning."""
     docs = read(spark, tables_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
@@ -83,6 +102,24 @@ def url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "bad_share")
 
 
+def jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the documents that a similarity of 80% between their five-word shingles links."""
+    docs = read(spark, tables_dir, "documents")
+    return with_groups(docs, find_similar_texts(docs)).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove from every document the strings of 50 bytes or more that a smaller id already holds."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeated_strings(read(spark, tables_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep or reject every document by the base rules and by rules learned from the quality labels."""
     rules = learn_quality_rules(_labelled(spark, tables_dir, "quality"))

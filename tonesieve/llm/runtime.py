@@ -47,9 +47,20 @@ def content_key(*columns: Column) -> Column:
     return F.struct(*(F.xxhash64(F.lit(half), *columns).alias(half) for half in ("high", "low")))
 
 
+def set_aside(rows: DataFrame, *needed: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """Rename all but the needed columns, so that no new column can clash with them.
+
+    Also returns a function that selects the original columns from a result, and any further ones it is given.
+    """
+    prefix = _unused_name()
+    names = [name if name in needed else f"{prefix}_{number}" for number, name in enumerate(rows.columns)]
+    originals = [F.col(name).alias(original) for name, original in zip(names, rows.columns)]
+    return rows.toDF(*names), lambda result, *further: result.select(*originals, *further)
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any with the same names."""
-    name = unique_name("record").replace("-", "_")
+    name = _unused_name()
     extended = rows.withColumn(name, record)
     fields = extended.schema[name].dataType.names
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
@@ -60,7 +71,7 @@ def with_looked_up(rows: DataFrame, key: Column, table: DataFrame, finish: Calla
 
     ``finish`` makes it from the row that was found, or from null. No name in ``rows`` can get in the way.
     """
-    name = unique_name("found").replace("-", "_")
+    name = _unused_name()
     joined = rows.join(table.select(F.struct("*").alias(name)), key == F.col(name)["key"], "left")
     return with_fields(joined, finish(F.col(name))).drop(name)
 
@@ -68,14 +79,14 @@ def with_looked_up(rows: DataFrame, key: Column, table: DataFrame, finish: Calla
 def computed(spark: SparkSession, kernel: Kernel, schema: str, slice_bytes: int = SLICE_BYTES) -> Callable:
     """Turn a kernel into a function from named columns to a struct column.
 
-    The kernel gets a batch of those columns, cut by the size of the first, and returns the columns of
-    ``schema`` for the same rows.
+    The kernel gets a batch of those columns, with about ``slice_bytes`` of ``text`` if that is one of them,
+    and returns the columns of ``schema`` for the same rows.
     """
     fields = _prepare(spark, schema)
 
     def compute(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in map(pa.RecordBatch.from_struct_array, inputs):
-            for part in slices(batch, batch.schema.names[0], slice_bytes):
+            for part in slices(batch, "text", slice_bytes) if "text" in batch.schema.names else [batch]:
                 yield _as_batch(kernel(part), fields).to_struct_array()
 
     # The mark keeps the optimiser from copying the call into a later filter, which would run it twice.
@@ -112,6 +123,10 @@ def map_groups(tables: Sequence[DataFrame], keys: Sequence[str], kernel: Callabl
     return first.applyInArrow(lambda group: apply(group), schema)
 
 
+def _unused_name() -> str:
+    return unique_name("column").replace("-", "_")
+
+
 def _as_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
     whole = [column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column for column in columns]
     return pa.RecordBatch.from_arrays(whole, schema=fields)
