@@ -1,12 +1,10 @@
 """One Spark session for all tests, and the folders of tables they run on."""
 
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward, learnable
-from tests.support import read_rows, write_tables
+from tests.support import read_rows, sample_folder, write_tables
 from tonesieve.models.examples import stored_examples
 from tonesieve.plans.inputs import labelled_archive
 from tonesieve.specs import WIDTHS
@@ -35,17 +33,17 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

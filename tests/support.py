@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +24,13 @@ from tonesieve.sources.tables import SCHEMAS, table_path
 HEADER = ",".join(COMMENT_COLUMNS)
 
 
+def sample_folder(name: str) -> str:
+    """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 def at(minutes: float) -> datetime:
     """An instant, counted from midnight on 1 April 2025, UTC."""
     return datetime(2025, 4, 1, tzinfo=timezone.utc) + timedelta(minutes=minutes)
@@ -73,6 +82,11 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def stored_row_counts(folder: Path, pattern: str = "**/*.parquet") -> list[int]:
+    """The number of rows in each Parquet file below a folder, ascending."""
+    return sorted(pq.read_metadata(file).num_rows for file in folder.glob(pattern))
+
+
 def read_rows(tables_dir: str, name: str) -> list[dict]:
     """A named table, read without Spark."""
     return pq.read_table(table_path(tables_dir, name)).to_pylist()

@@ -3,7 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests import awkward
 from tests.support import (
     HEADER,
     assert_same_rows,
@@ -16,12 +18,10 @@ from tests.support import (
     tuples,
     write_files,
 )
-from tonesieve.operators.csv_checks import infer_types
 from tonesieve.plans import ingest
-from tonesieve.plans.inputs import delivered_comments, delivered_records
+from tonesieve.plans.inputs import delivered_comments
 from tonesieve.schema import COMMENT_COLUMNS
 from tonesieve.sources import deliveries
-from tonesieve.sources.tables import read_table
 
 either_line_end = pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 
@@ -29,7 +29,7 @@ either_line_end = pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf",
 def hostile_records(count: int) -> list[dict]:
     """Records in which any field can hold any character that means something in CSV."""
     draw = random.Random(3)
-    pieces = ['"', '"', ",", "\n", "\r\n", "\\", " ", "#", "a", "é", "😡"]
+    pieces = ['"', '"', ",", "\n", "\r\n", "\r", "\\", " ", "#", "a", "é", "😡"]
     return [
         {name: "".join(draw.choices(pieces, k=draw.randrange(5))) or None for name in COMMENT_COLUMNS}
         for _ in range(count)
@@ -67,6 +67,25 @@ def test_both_readers_agree_on_ragged_and_cut_off_files(spark, tmp_path, line_en
     assert_same_rows(deliveries.read_csv(spark, write_files(tmp_path, contents)), parse(spark, *contents))
 
 
+@either_line_end
+def test_both_readers_agree_on_awkward_files_and_keep_a_quoted_cr(spark, tmp_path, line_end):
+    quoted = [HEADER, '901,0.9,"trailing\r"', '902,0.9,"\r"', '903,0.9,"then empty\r",,""', '"\r"', ""]
+    contents = [*(file["content"] for file in awkward.delivered_files()), line_end.join(quoted)]
+    from_storage = deliveries.read_csv(spark, write_files(tmp_path, contents))
+    assert_same_rows(from_storage, parse(spark, *contents))
+    texts = from_storage.where("id IN ('901', '902', '903')").select("id", "comment_text")
+    assert tuples(texts) == [("901", "trailing\r"), ("902", "\r"), ("903", "then empty\r")]
+
+
+def test_only_the_setting_chooses_reading_by_line(spark, tmp_path):
+    folder = write_files(tmp_path, [csv_content([comment(comment_text="first\nsecond")])])
+    assert deliveries.read_csv_as_configured(spark, folder).first().comment_text == "first\nsecond"
+    with session_setting(spark, deliveries.BY_LINE_SETTING, "true"):
+        assert deliveries.read_csv_as_configured(spark, folder).first().comment_text == "first"
+    with session_setting(spark, deliveries.BY_LINE_SETTING, "auto"), pytest.raises(ValueError, match="byLine"):
+        deliveries.read_csv_as_configured(spark, folder)
+
+
 def test_both_readers_agree_on_the_sample_deliveries(spark, sample_tables, sample_files):
     held_in_rows = delivered_comments(spark, sample_tables).select(*COMMENT_COLUMNS)
     assert_same_rows(deliveries.read_csv(spark, sample_files), held_in_rows)
@@ -110,7 +129,7 @@ def test_the_audit_quarantines_malformed_records_as_delivered(spark, make_tables
     assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(4, 2, '2,0.9,"too\nfew"')]
 
 
-def test_a_single_misfit_widens_the_inferred_type(spark):
+def test_a_single_misfit_widens_the_inferred_type(spark, make_tables, tmp_path):
     stamp = "2023-12-10 15:20:12.740917+00"
     columns = {
         "funny": ("+7", "-2147483648", "int"),
@@ -127,19 +146,33 @@ def test_a_single_misfit_widens_the_inferred_type(spark):
         delivery(side, csv_content([{name: values[side] for name, values in columns.items()}]))
         for side in (0, 1)
     ]
-    inferred = infer_types(deliveries.split_records(frame(spark, "comment_files", files)))
+    inferred = ingest.csv_infer_schema(spark, make_tables(comment_files=files))
+    in_storage = write_files(tmp_path, (file["content"] for file in files))
+    assert_same_rows(ingest.csv_column_types(spark, in_storage), inferred)
     found = dict(tuples(inferred.select("column_name", "inferred_type")))
     assert {name: found[name] for name in columns} == {name: values[2] for name, values in columns.items()}
 
 
-@pytest.mark.parametrize(("largest", "expected"), [(10, False), (3000, True)])
-def test_only_an_outsized_file_makes_a_table_lopsided(spark, make_tables, largest, expected):
-    sizes = [largest] + [10] * 300
-    files = [
-        delivery(file_id, csv_content(comment(f"{file_id}{number}") for number in range(size)))
-        for file_id, size in enumerate(sizes)
+def test_files_vote_on_a_type_and_the_first_misfit_is_named(spark, tmp_path):
+    contents = [
+        "a,b,c\n1,0.5,x\n",
+        "a,b,c\r\n2,7,y\r\n",
+        "c,a\n" + "3,4\n" * 50 + '5,"z, "\n6,\n7,1.5\n8,a\n',
+        "a,b,c\n",
+        "",
+    ]
+    drift = ingest.csv_schema_drift(spark, write_files(tmp_path, contents))
+    assert tuples(drift.withColumn("file", F.substring_index("file", "/", -1))) == [
+        ("0.csv", "b", 1, "double", "int", 1, "0.5"),
+        ("2.csv", "a", 53, "string", "int", 3, "z, "),
     ]
-    tables = make_tables(comment_files=files)
-    with session_setting(spark, "spark.sql.files.openCostInBytes", "1"):
-        assert deliveries.is_lopsided(read_table(spark, tables, "comment_files")) is expected
-        assert delivered_records(spark, tables).where("record_no > 0").count() == sum(sizes)
+
+
+def test_only_the_records_of_an_outsized_file_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(deliveries, "OUTSIZED_FILE_BYTES", 50_000)
+    sizes = [3000, 100, 100, 100]
+    files = [delivery(file_id, csv_content([comment()] * size)) for file_id, size in enumerate(sizes)]
+    records = deliveries.cut_by_size(frame(spark, "comment_files", files), deliveries.split_records)
+    placed = records.where("record_no > 0").withColumn("task", F.spark_partition_id())
+    spread = tuples(placed.groupBy("file_id").agg(F.count("*"), F.count_distinct("task")))
+    assert spread == [(0, 3000, spark.sparkContext.defaultParallelism), (1, 100, 1), (2, 100, 1), (3, 100, 1)]

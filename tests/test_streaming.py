@@ -1,18 +1,20 @@
 """The streaming jobs lose and double nothing when they stop, replay a batch or get rows very late."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward
-from tests.support import arrow_table, assert_same_rows, at, run_sql
+from tests.support import arrow_table, assert_same_rows, at, run_sql, stored_row_counts
 from tonesieve.models.store import load_regressions
 from tonesieve.sources.tables import table_path
 from tonesieve.specs import REGRESSIONS
 from tonesieve.streaming import backfill, backfill_sql
-from tonesieve.streaming.jobs import STATE_ON_DISK, RunningMetrics, ScoreComments
+from tonesieve.streaming.jobs import STATE_ON_DISK, ScoreComments
 
 STREAMS = {
     backfill.stream_label_files: ("comment_files", backfill_sql.LABELLED_FILES),
@@ -42,34 +44,49 @@ def forget_last_batch(output: Path) -> None:
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_a_stream_replays_its_last_batch_and_takes_in_a_very_late_file(spark, make_tables, tmp_path, job):
+def test_a_stream_replays_its_last_batch_and_takes_in_very_late_files(spark, make_tables, tmp_path, job):
     feed, statement = STREAMS[job]
-    rows, tables = awkward.growing_tables()[feed], make_tables()
-    folder = Path(table_path(tables, feed))
-    for part in range(4):
-        land(folder, feed, rows[part::5])
-    job(spark, tables, str(tmp_path))
-    assert len(finished_batches(tmp_path)) > 1 and not (tmp_path / "landing").exists()
-
+    rows = awkward.growing_tables()[feed]
+
+    def run_twice(n_first_files: int, with_marker: bool, tables: str) -> None:
+        folder, output = Path(table_path(tables, feed)), tmp_path / f"{n_first_files}-{with_marker}"
+        for part in range(n_first_files):
+            land(folder, feed, rows[part::5])
+        if with_marker:
+            (folder / "_SUCCESS").touch()
+        job(spark, tables, str(output))
+        assert len(finished_batches(output)) >= min(n_first_files, 2)
+
+        forget_last_batch(output)
+        late = [row for part in range(n_first_files, 5) for row in rows[part::5]]
+        os.utime(land(folder, feed, late), (at(0).timestamp(),) * 2)
+        assert_same_rows(job(spark, tables, str(output)), run_sql(statement, tables))
+
+    beginnings = [(*beginning, make_tables()) for beginning in product([1, 2, 3, 4], [False, True])]
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(run_twice, *zip(*beginnings)))
+
+
+def test_scattered_ids_cost_one_file_per_batch_and_a_replay_writes_nothing(spark, make_tables, tmp_path):
+    rows = [{"id": n * 7_919_000_003, "comment_text": f"word{n}", "received_at": at(n)} for n in range(1500)]
+    tables = make_tables()
+    for part in range(3):
+        land(Path(table_path(tables, "incoming_comments")), "incoming_comments", rows[part::3] + rows[:1])
+    backfill.stream_latest_scores(spark, tables, str(tmp_path))
     forget_last_batch(tmp_path)
-    os.utime(land(folder, feed, rows[4::5]), (at(0).timestamp(),) * 2)
-    assert_same_rows(job(spark, tables, str(tmp_path)), run_sql(statement, tables))
-
-
-def test_a_table_in_one_file_is_delivered_once_across_a_stop(spark, awkward_tables, tmp_path, monkeypatch):
-    catch_up = RunningMetrics.catch_up
+    scores = backfill.stream_latest_scores(spark, tables, str(tmp_path))
+    assert sorted(row.id for row in scores.collect()) == [row["id"] for row in rows]
+    files = stored_row_counts(tmp_path / "table")
+    assert len(files) == 3 and sum(files) == 1500
 
-    def die_after_one_delivery(job, landing):
-        catch_up(job, landing)
-        raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(RunningMetrics, "catch_up", die_after_one_delivery)
-        backfill.stream_running_metrics(spark, awkward_tables, str(tmp_path))
-    assert not RunningMetrics(spark, str(tmp_path)).result().isEmpty()
-    resumed = backfill.stream_running_metrics(spark, awkward_tables, str(tmp_path))
-    assert_same_rows(resumed, run_sql(backfill_sql.RUNNING_METRICS, awkward_tables))
+def test_a_stream_removes_the_figures_that_it_has_replaced(spark, make_tables, tmp_path):
+    tables = make_tables()
+    for part in range(3):
+        land(Path(table_path(tables, "holdout_pairs")), "holdout_pairs", awkward.holdout_pairs()[part::3])
+    metrics = backfill.stream_running_metrics(spark, tables, str(tmp_path))
     assert finished_batches(tmp_path) == [0, 1, 2]
+    assert sum(stored_row_counts(tmp_path / "table")) == metrics.count()
 
 
 def test_a_running_stream_thins_out_a_flood_before_its_shuffle(spark, small_tables, stop_words, tmp_path):

@@ -7,19 +7,23 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import SparkSession
 
 from tonesieve.models.runs import evaluate_all
-from tonesieve.sources.deliveries import read_csv
+from tonesieve.sources.deliveries import BY_LINE_SETTING, read_csv_as_configured
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the whole job. Anything but exactly two locations ends with a usage message."""
-    parser = argparse.ArgumentParser(prog="tonesieve", description=__doc__)
+    by_line = (
+        f"With the Spark setting {BY_LINE_SETTING}=true, even one large file is read in parallel, a record "
+        "per line. A comment is then cut at its first line break."
+    )
+    parser = argparse.ArgumentParser(prog="tonesieve", description=__doc__, epilog=by_line)
     parser.add_argument("input", help="CSV file, folder or glob; a local path or a URI such as s3a://...")
     parser.add_argument("output", help="folder for the report, local or remote; it must not exist yet")
     locations = parser.parse_args(arguments)
     spark = SparkSession.builder.appName("tonesieve").getOrCreate()
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     try:
-        outcomes = evaluate_all(read_csv(spark, locations.input), stop_words, locations.output)
+        outcomes = evaluate_all(read_csv_as_configured(spark, locations.input), stop_words, locations.output)
     except FileExistsError as error:
         parser.error(str(error))
     outcomes.drop("classes", "confusion").orderBy("title").show(truncate=False)

@@ -3,10 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Decimal notation or NaN, with ASCII white space around it. A cast alone would accept more.
+_NUMBER = r"\A\s*+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\s*+\z"
+
+
+def spells_number(text: Column) -> Column:
+    """Whether a text is a number. This is the library's only definition of that."""
+    return text.rlike(_NUMBER)
+
+
+def to_number(text: Column) -> Column:
+    """The number that a text spells, or null."""
+    return F.when(spells_number(text), text).try_cast("double")
+
 
 def to_score(name: str) -> Column:
     """The number that a text column spells: 0 where it is null, and null where it is no number."""
-    return F.expr(f"IF(`{name}` IS NULL, 0D, try_cast(`{name}` AS DOUBLE))")
+    score = F.when(F.isnull(name), 0.0).otherwise(to_number(F.col(name)))
+    # This is the score itself. Naming it twice makes Spark generate a method of its own for it; with all
+    # scores inline, a stage's method would be too large for the JVM to compile.
+    return F.nanvl(score, score)
 
 
 def is_number(value: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonesieve.functions.numbers import to_score
+from tonesieve.functions.numbers import to_number, to_score
 from tonesieve.functions.rules import is_usable, rejection_reason
 from tonesieve.operators.grouping import complete
 from tonesieve.schema import SCORE_COLUMNS
@@ -53,7 +53,7 @@ def profile_scores(comments: DataFrame) -> DataFrame:
         "n_positive": (score > 0) & (score <= 1),
     }
     profile = (
-        values.withColumn("score", text.try_cast("double"))
+        values.withColumn("score", to_number(text))
         .groupBy("column_name")
         .agg(
             *(F.count_if(state).alias(name) for name, state in states.items()),

@@ -1,27 +1,27 @@
-"""Checking delivered CSV files before they are trusted. The input is what ``split_records`` returns."""
+"""Checking delivered CSV files before they are trusted."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonesieve.functions.numbers import spells_number
 from tonesieve.functions.rules import is_usable
 from tonesieve.operators.grouping import complete
 from tonesieve.schema import COMMENT_COLUMNS
 from tonesieve.sources.deliveries import HEADER_RECORD_NO, name_fields, with_fields
-from tonesieve.sources.tables import small_table
+from tonesieve.sources.tables import materialise, small_table
 
-# One bit for each type that a value can fit, in order of preference. Text fits none of them.
-_INT, _BIGINT, _DOUBLE, _TIMESTAMP = 1, 2, 4, 8
-_TYPE_NAMES = {_INT: "int", _BIGINT: "bigint", _DOUBLE: "double", _TIMESTAMP: "timestamp"}
+# One bit for each type that a value can fit, in order of preference. That for text is never set, as all fit it.
+_INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = 1, 2, 4, 8, 16
+_TYPE_NAMES = {_INT: "int", _BIGINT: "bigint", _DOUBLE: "double", _TIMESTAMP: "timestamp", _STRING: "string"}
 
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
-_NUMBER = r"\A\s*+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\s*+\z"
 _DATE_AND_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d++)?(?:[+-]\d\d(?::?\d\d)?)?\z"
 
 _BYTE_ORDER_MARK = "\ufeff"
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """Flag each data record as ``malformed``, ``multi_line`` or ``usable``.
+    """Flag each data record of ``split_records`` as ``malformed``, ``multi_line`` or ``usable``.
 
     Headers and empty files keep a row without any flag. Only malformed records keep their text.
     """
@@ -48,21 +48,10 @@ def count_findings(checked: DataFrame) -> DataFrame:
 def infer_types(records: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each column, whatever the order of the records.
 
-    A column is named as most headers name it, or as declared if there is no header at all.
+    ``records`` have a ``record_no`` and ``fields``, from ``with_fields`` or from ``read_csv_records``. A column
+    is named as most headers name it, or as declared if there is no header at all.
     """
-    is_header = F.col("record_no") == HEADER_RECORD_NO
-    declared_fields = F.posexplode(F.slice("fields", 1, len(COMMENT_COLUMNS))).alias("position", "value")
-    tallies = (
-        with_fields(records)
-        .select("record_no", declared_fields)
-        .where(F.col("value").isNotNull())
-        .groupBy(
-            (F.col("position") + 1).alias("ordinal"),
-            F.when(is_header, F.ltrim("value", F.lit(_BYTE_ORDER_MARK))).alias("header"),
-            F.when(~is_header, _types_fitting(F.col("value"))).alias("fits"),
-        )
-        .count()
-    )
+    tallies = _typed_values(records).groupBy("ordinal", "header", "fits").count()
     header_rank = F.when(F.col("header").isNotNull(), F.struct(-F.col("count"), "header"))
     columns = tallies.groupBy("ordinal").agg(
         F.min(header_rank)["header"].alias("header"),
@@ -70,16 +59,75 @@ def infer_types(records: DataFrame) -> DataFrame:
         F.bit_and("fits").alias("fits"),
     )
     ordinals = small_table(records.sparkSession, zip(range(1, len(COMMENT_COLUMNS) + 1)), "ordinal int")
-    declared_name = F.element_at(F.lit(list(COMMENT_COLUMNS)), F.col("ordinal"))
-    fitting = (F.when(F.col("fits").bitwiseAND(bit) != 0, name) for bit, name in _TYPE_NAMES.items())
     return complete(columns, ordinals, zero=["n_values"]).select(
-        F.coalesce("header", declared_name).alias("column_name"),
-        "ordinal",
-        "n_values",
-        F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
+        _column_name().alias("column_name"), "ordinal", "n_values", _type_name(_narrowest("fits")).alias("inferred_type")
     )
 
 
+def find_drift(records: DataFrame) -> DataFrame:
+    """Each ``file`` and column with values that do not fit the type which that column has in most files.
+
+    ``records`` come from ``read_csv_records``. Values are tallied by the types they fit while they are read,
+    so the files need not be read again once the usual types are known. Equal votes go to the narrower type.
+    """
+    first = F.min(F.struct("record_no", "value")).alias("first")
+    tallies = _typed_values(records).groupBy("file", "ordinal", "header", "fits").agg(F.count("*").alias("n"), first)
+    kinds = F.collect_list(F.when(F.col("fits").isNotNull(), F.struct("first", "fits", "n"))).alias("kinds")
+    columns = (
+        tallies.groupBy("file", "ordinal")
+        .agg(F.max("header").alias("header"), F.bit_and("fits").alias("fits"), kinds)
+        .where(F.col("fits").isNotNull())
+        .select("file", _column_name().alias("column_name"), _narrowest("fits").alias("own"), "kinds")
+    )
+    columns = materialise(columns, "column-types")
+    votes = columns.groupBy("column_name", "own").count()
+    usual = votes.groupBy("column_name").agg(F.min(F.struct(-F.col("count"), "own"))["own"].alias("usual"))
+    misfits = F.filter("kinds", lambda kind: (kind["fits"] + _STRING).bitwiseAND(F.col("usual")) == 0)
+
+    def total(tallied: Column) -> Column:
+        return F.aggregate(tallied["n"], F.lit(0).cast("long"), lambda so_far, n: so_far + n)
+
+    return (
+        columns.join(usual, "column_name")
+        .where(F.size(misfits) > 0)
+        .select(
+            "file",
+            "column_name",
+            total(F.col("kinds")).alias("n_values"),
+            _type_name(F.col("own")).alias("inferred_type"),
+            _type_name(F.col("usual")).alias("usual_type"),
+            total(misfits).alias("n_misfits"),
+            F.array_min(misfits)["first"]["value"].alias("first_misfit"),
+        )
+    )
+
+
+def _typed_values(records: DataFrame) -> DataFrame:
+    """One row per ``value`` of a declared column, with the name in a ``header`` or the types that it ``fits``."""
+    is_header = F.col("record_no") == HEADER_RECORD_NO
+    declared_fields = F.posexplode(F.slice("fields", 1, len(COMMENT_COLUMNS))).alias("position", "value")
+    values = records.select("*", declared_fields).where(F.col("value").isNotNull())
+    return values.withColumns(
+        {
+            "ordinal": F.col("position") + 1,
+            "header": F.when(is_header, F.ltrim("value", F.lit(_BYTE_ORDER_MARK))),
+            "fits": F.when(~is_header, _types_fitting(F.col("value"))),
+        }
+    )
+
+
+def _column_name() -> Column:
+    return F.coalesce("header", F.element_at(F.lit(list(COMMENT_COLUMNS)), F.col("ordinal")))
+
+
+def _narrowest(fits: str) -> Column:
+    return F.coalesce(*(F.when(F.col(fits).bitwiseAND(bit) != 0, bit) for bit in _TYPE_NAMES), F.lit(_STRING))
+
+
+def _type_name(bit: Column) -> Column:
+    return F.coalesce(*(F.when(bit == known, name) for known, name in _TYPE_NAMES.items()))
+
+
 def _types_fitting(value: Column) -> Column:
     # Comparing a decimal with the bounds avoids the exception that a failed cast raises per value.
     whole = value.try_cast("decimal(20,0)")
@@ -90,7 +138,7 @@ def _types_fitting(value: Column) -> Column:
     )
     return (
         F.when(value.rlike(_WHOLE_NUMBER), whole_number_types)
-        .when(value.rlike(_NUMBER), _DOUBLE)
+        .when(spells_number(value), _DOUBLE)
         .when(value.rlike(_DATE_AND_TIME) & value.try_cast("timestamp").isNotNull(), _TIMESTAMP)
         .otherwise(0)
     )

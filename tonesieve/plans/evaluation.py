@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tonesieve.operators import metrics, ranking, report
 from tonesieve.operators.metrics import HEADLINE_METRICS, RUN_AND_MODEL
 from tonesieve.sources.storage import output_folder
-from tonesieve.sources.tables import materialise, read_table
+from tonesieve.sources.tables import materialise, read_table, scratch_table
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,8 +78,8 @@ def select_best_setting(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_evaluation_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write each run's text report to ``output/run_id=.../`` as a single file, and return the lines."""
     output = output_folder(spark, output, "reports")
-    cells = materialise(_cells(spark, tables_dir), "cells").repartition("run_id")
-    lines = materialise(report.report_lines(cells, ["run_id"]), "report-lines")
+    with scratch_table(_cells(spark, tables_dir), "cells") as cells:
+        lines = materialise(report.report_lines(cells.repartition("run_id"), ["run_id"]), "report-lines")
     report.write_reports(lines, output, ["run_id"])
     return lines
 

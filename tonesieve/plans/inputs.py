@@ -1,7 +1,5 @@
 """The starting points that most jobs share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tonesieve.operators.cleaning import usable
@@ -33,12 +31,12 @@ def labelled_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivered_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The records of the delivered CSV files, headers included and not yet parsed."""
-    return _cut_files(spark, tables_dir, deliveries.split_records)
+    return deliveries.cut_table(read_table(spark, tables_dir, "comment_files"), deliveries.split_records)
 
 
 def delivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The physical lines of the delivered CSV files."""
-    return _cut_files(spark, tables_dir, deliveries.split_lines)
+    return deliveries.cut_table(read_table(spark, tables_dir, "comment_files"), deliveries.split_lines)
 
 
 def delivered_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,8 +47,3 @@ def delivered_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def new_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version received of the comments that nobody has annotated."""
     return read_table(spark, tables_dir, "incoming_comments")
-
-
-def _cut_files(spark: SparkSession, tables_dir: str, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    files = read_table(spark, tables_dir, "comment_files")
-    return deliveries.to_all_cores(cut(files)) if deliveries.is_lopsided(files) else cut(files)

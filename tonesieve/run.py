@@ -12,9 +12,15 @@ from tonesieve.streaming import backfill
 
 JOB_MODULES = (ingest, labelling, splitting, text, training, scoring, evaluation, backfill)
 
+# What a job can take after the session, by the name of that parameter.
+INPUTS = {
+    "tables_dir": "folder that holds the input tables, local or remote",
+    "csv_location": "CSV file, folder or glob, local or remote",
+}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the job modules that take a session and a folder."""
+    """Every job by name: the public functions of the job modules that take a session and an input."""
     return {
         name: function
         for module in JOB_MODULES
@@ -22,7 +28,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "tables_dir"]
+        and list(inspect.signature(function).parameters)[:2] in (["spark", kind] for kind in INPUTS)
     }
 
 
@@ -35,9 +41,10 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job, name=name)
-        command.add_argument("tables_dir", help="folder that holds the input tables, local or remote")
+        _, kind, *options = inspect.signature(job).parameters
+        command.add_argument("input", metavar=kind, help=INPUTS[kind])
         command.add_argument("--result", help="new folder for the returned rows; without it a few are shown")
-        if "output" in inspect.signature(job).parameters:
+        if "output" in options:
             command.add_argument("--output", help="folder for what the job writes")
     return parser
 
@@ -51,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     try:
         if request.result:
             refuse_existing(spark, request.result)
-        rows = request.job(spark, request.tables_dir, **options)
+        rows = request.job(spark, request.input, **options)
     except FileExistsError as error:
         parser.error(str(error))
     if request.result:

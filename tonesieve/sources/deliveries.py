@@ -4,6 +4,8 @@ A file held in a row is read in two steps, first cut into records and then parse
 an outsized file can be dealt out to other tasks in between.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,12 @@ from tonesieve.schema import COMMENT_COLUMNS, COMMENT_SCHEMA
 
 HEADER_RECORD_NO = 0
 
+# The Spark setting by which a user chooses ``read_csv_by_line``. Nothing else chooses it, as it cuts texts.
+BY_LINE_SETTING = "spark.tonesieve.csv.byLine"
+
+# A file held in a row is outsized beyond this: parsing it would keep a task busy for several seconds.
+OUTSIZED_FILE_BYTES = 16 * 2**20
+
 # A value holds at most 2 GB, which is this many input splits of 128 MB.
 _SPLITS_PER_LARGEST_FILE = 16
 
@@ -23,12 +31,25 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     A record can span lines, so Spark streams each file through one task. Deliver many files, or use
     ``read_csv_by_line``.
     """
-    # Left to detect line ends, the reader would also rewrite those inside comments. With LF named as
-    # the line end, the CR of a CRLF stays on the record's last field, or is all that an empty line holds.
-    options = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n"}
-    parsed = spark.read.options(**options).schema(COMMENT_SCHEMA).csv(path)
-    records = parsed.where(~F.col("id").eqNullSafe("\r")).select(F.array(*COMMENT_COLUMNS).alias("fields"))
-    return name_fields(records.withColumn("fields", _computed_once(csv_text.without_final_cr("fields"))))
+    return name_fields(_scan_records(spark, path, skip_headers=True)).select(*COMMENT_COLUMNS)
+
+
+def read_csv_as_configured(spark: SparkSession, path: str) -> DataFrame:
+    """``read_csv``, or ``read_csv_by_line`` if the session has ``BY_LINE_SETTING`` set to true."""
+    choice = spark.conf.get(BY_LINE_SETTING, "false").lower()
+    if choice not in ("true", "false"):
+        raise ValueError(f"{BY_LINE_SETTING} must be true or false, not '{choice}'.")
+    return read_csv_by_line(spark, path) if choice == "true" else read_csv(spark, path)
+
+
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files, read as by ``read_csv``, as their ``file``, ``record_no`` and ``fields``.
+
+    The header is record 0. The numbers of the others rise through a file, but need not start at 1.
+    """
+    first = _scan_records(spark, path, skip_headers=False).groupBy("file").agg(F.min_by("fields", "record_no"))
+    headers = first.toDF("file", "fields").withColumn("record_no", F.lit(HEADER_RECORD_NO))
+    return _scan_records(spark, path, skip_headers=True).unionByName(headers)
 
 
 def read_csv_by_line(spark: SparkSession, path: str) -> DataFrame:
@@ -79,27 +100,47 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.select("*", "record.*").drop("line", "record").where(has_valid_id())
 
 
-def is_lopsided(files: DataFrame) -> bool:
-    """Whether parsing a scan of files where they lie would leave most cores idle.
+def cut_by_size(files: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Cut a table or stream of files into pieces. Those of outsized files are dealt out; no others move."""
+    is_outsized = F.coalesce(F.octet_length("content") > OUTSIZED_FILE_BYTES, F.lit(False))
+    return cut(files.where(~is_outsized)).union(_to_all_cores(cut(files.where(is_outsized))))
+
 
-    That happens if the table has few splits, or if one file is larger than a core's share of all of them.
-    In a large table no file can be, so only a small one is read to find out.
+def cut_table(files: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Cut a scan of files into pieces that keep all cores busy. Nothing is read to choose how.
+
+    A table of few splits is small, and is dealt out whole. In one of very many, no file can hold up the rest.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     splits = files.select().rdd.getNumPartitions()
     if splits <= cores / 2:
-        return True
-    if splits >= cores * _SPLITS_PER_LARGEST_FILE:
-        return False
-    size = F.octet_length("content")
-    return bool(files.select(F.max(size) > F.sum(size) / cores).first()[0])
+        return _to_all_cores(cut(files))
+    return cut(files) if splits >= cores * _SPLITS_PER_LARGEST_FILE else cut_by_size(files, cut)
 
 
-def to_all_cores(pieces: DataFrame) -> DataFrame:
+def _to_all_cores(pieces: DataFrame) -> DataFrame:
     """Deal records or lines out in turn, whatever their file, so that every core gets an equal share."""
     return pieces.repartition(pieces.sparkSession.sparkContext.defaultParallelism)
 
 
+def _scan_records(spark: SparkSession, path: str, skip_headers: bool) -> DataFrame:
+    # Left to detect line ends, the reader would also rewrite those inside comments. With LF named as the
+    # line end, the CR of a CRLF stays on an unquoted last field. Only the record's own text tells whether
+    # that field was quoted, and the reader gives that text for records that lack a declared column.
+    options = {"multiLine": True, "escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "record"}
+    reader = spark.read.options(header=skip_headers, **options)
+    parsed = reader.schema(f"{COMMENT_SCHEMA}, surplus string, record string").csv(path)
+    records = parsed.select(
+        F.col("_metadata.file_path").alias("file"),
+        (F.monotonically_increasing_id() + 1).alias("record_no"),
+        F.array(*COMMENT_COLUMNS, "surplus").alias("fields"),
+        "record",
+    )
+    fields = _computed_once(csv_text.mended("fields", "record"))
+    is_empty_line = F.get("fields", 0).eqNullSafe("\r") & ~F.coalesce("record", F.lit("")).rlike('[",]')
+    return records.where(~is_empty_line).select("file", "record_no", fields.alias("fields"))
+
+
 def _computed_once(value: Column) -> Column:
     """The value itself, as a generator, so that Catalyst does not copy it into every later filter."""
     return F.explode(F.array(value))

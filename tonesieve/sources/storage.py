@@ -60,12 +60,17 @@ def refuse_existing(spark: SparkSession, output: str) -> None:
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new folder in the shared folder, and remove that folder when the block ends."""
     folder = new_folder(spark, purpose)
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
+    make_folder(spark, folder)
     try:
         yield folder
     finally:
-        file_system.delete(location, True)
+        remove(spark, folder)
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller has made itself, in this run and under a ``unique_name``."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -83,11 +88,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def measure(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or below a path, and their size in bytes."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is that of a single file."""
     file_system, location = _locate(spark, path)
-    summary = file_system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    return file_system.isFile(location)
+
+
+def size_in_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below the paths that match a pattern."""
+    file_system, location = _locate(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -1,88 +1,72 @@
 """Running the streaming jobs over what an input table holds, until they have caught up.
 
-Each job here can be stopped and run again on the same ``output``; it carries on from its checkpoint.
+Each job here can be stopped and run again on the same ``output``. It carries on from its checkpoint, and
+takes in every file that it has not seen yet. ``source`` names other files to read in place of the table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tonesieve.functions.draws import uniform
 from tonesieve.models.store import load_regressions
 from tonesieve.sources import storage
 from tonesieve.sources.storage import new_folder
-from tonesieve.sources.tables import read_stop_words, read_table, table_path
+from tonesieve.sources.tables import read_stop_words, table_path
 from tonesieve.specs import LR_TARGET, REGRESSIONS
 from tonesieve.streaming.base import StreamJob
 from tonesieve.streaming.jobs import HourlyFlagRate, LabelFiles, LatestScores, RunningMetrics, ScoreComments
 
-# Even a small backlog is taken in this many batches, so that a stop does not undo all the work.
+# A backlog with enough files is taken in at least this many batches, so that a stop does not undo all the work.
 MIN_BATCHES = 3
 
 
-def stream_label_files(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stream_label_files(
+    spark: SparkSession, tables_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Stream the delivered CSV files into a labelled table, each row with the ``file_id`` it came from."""
-    return backfill(LabelFiles(spark, output or new_folder(spark, "labelled-stream")), tables_dir)
+    job = LabelFiles(spark, output or new_folder(spark, "labelled-stream"))
+    return backfill(job, source or table_path(tables_dir, job.feed))
 
 
-def stream_score_comments(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stream_score_comments(
+    spark: SparkSession, tables_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Stream the new comments through the three stored regressions, scoring each version once."""
     output = output or new_folder(spark, "scored-stream")
     models = load_regressions(spark, tables_dir, REGRESSIONS)
-    return backfill(ScoreComments(spark, output, read_stop_words(spark, tables_dir), models), tables_dir)
+    job = ScoreComments(spark, output, read_stop_words(spark, tables_dir), models)
+    return backfill(job, source or table_path(tables_dir, job.feed))
 
 
-def stream_latest_scores(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_scores(
+    spark: SparkSession, tables_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Stream the new comments into a table with one current toxicity score per comment."""
     output = output or new_folder(spark, "latest-scores")
     [model] = load_regressions(spark, tables_dir, [LR_TARGET])
-    return backfill(LatestScores(spark, output, read_stop_words(spark, tables_dir), model), tables_dir)
+    job = LatestScores(spark, output, read_stop_words(spark, tables_dir), model)
+    return backfill(job, source or table_path(tables_dir, job.feed))
 
 
-def stream_hourly_flag_rate(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_flag_rate(
+    spark: SparkSession, tables_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Stream the new comments into the share flagged as toxic per publication and hour."""
     output = output or new_folder(spark, "hourly-flag-rate")
     [model] = load_regressions(spark, tables_dir, [LR_TARGET])
-    return backfill(HourlyFlagRate(spark, output, read_stop_words(spark, tables_dir), model), tables_dir)
+    job = HourlyFlagRate(spark, output, read_stop_words(spark, tables_dir), model)
+    return backfill(job, source or table_path(tables_dir, job.feed))
 
 
-def stream_running_metrics(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def stream_running_metrics(
+    spark: SparkSession, tables_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Stream the logged test predictions into each model's accuracy and weighted metrics."""
-    return backfill(RunningMetrics(spark, output or new_folder(spark, "running-metrics")), tables_dir)
-
-
-def backfill(job: StreamJob, tables_dir: str) -> DataFrame:
-    """Let a job catch up on its whole input table, in several batches, and return its result.
-
-    A table of many files is streamed where it lies, and a later run picks up the files added since. A
-    batch cannot take part of a file, so a table of very few is first copied into smaller ones; later
-    arrivals for such a run go into ``output/landing``.
-    """
-    table = table_path(tables_dir, job.feed)
-    pending = f"{job.output}/pending"
-    n_files, n_bytes = storage.measure(job.spark, table)
-    if n_files > MIN_BATCHES and not storage.exists(job.spark, pending):
-        job.batch_bytes = min(job.batch_bytes, n_bytes // MIN_BATCHES)
-        job.catch_up(table)
-    else:
-        _cut_into_deliveries(read_table(job.spark, tables_dir, job.feed), pending)
-        _deliver(job, pending, f"{job.output}/landing")
-    return job.result()
-
+    job = RunningMetrics(spark, output or new_folder(spark, "running-metrics"))
+    return backfill(job, source or table_path(tables_dir, job.feed))
 
-def _cut_into_deliveries(history: DataFrame, pending: str) -> None:
-    """Copy the rows, unchanged, into a sub-folder of ``pending`` per delivery, unless that has been done."""
-    spark = history.sparkSession
-    if not storage.exists(spark, pending):
-        delivery = F.floor(uniform(F.struct(*history.columns), "delivery") * MIN_BATCHES)
-        draft = storage.unique_name(pending)
-        history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft)
-        storage.rename(spark, draft, pending)
 
-
-def _deliver(job: StreamJob, pending: str, landing: str) -> None:
-    """Land the pending deliveries one by one. The job restarts from its checkpoint for each."""
-    storage.make_folder(job.spark, landing)
-    for delivery in storage.list_names(job.spark, pending):
-        for name in storage.list_names(job.spark, f"{pending}/{delivery}"):
-            storage.rename(job.spark, f"{pending}/{delivery}/{name}", f"{landing}/{delivery}-{name}")
-        job.catch_up(landing)
+def backfill(job: StreamJob, source: str) -> DataFrame:
+    """Let a job catch up on a file, folder or glob, read where it lies, and return the job's result."""
+    job.batch_bytes = max(min(job.batch_bytes, storage.size_in_bytes(job.spark, source) // MIN_BATCHES), 1)
+    # Spark's file stream takes no path of a single file, but it takes a glob that matches just that file.
+    job.catch_up(f"{source[:-1]}[{source[-1]}]" if storage.is_file(job.spark, source) else source)
+    return job.result()

@@ -3,12 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tonesieve.sources.sharded_table import ShardedTable
+from tonesieve.sources.layered_table import LayeredTable
 from tonesieve.sources.storage import exists
 from tonesieve.sources.tables import SCHEMAS, small_table
 
@@ -18,6 +19,9 @@ BATCH_BYTES_PER_CORE = 128 * 2**20
 # By default the file source would ignore a file that is a week older than the newest one.
 _MAX_FILE_AGE = "36500d"
 
+# Starting a query changes the session's settings for a moment, so only one starts at a time.
+_starting = Lock()
+
 
 class StreamJob(ABC):
     """A stream of Parquet files into ``output/table``, with its progress in ``output/checkpoint``.
@@ -46,7 +50,7 @@ class StreamJob(ABC):
         writer = self._writer(reader.schema(SCHEMAS[self.feed]).parquet(landing))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         # A query copies the session's settings when it starts.
-        with _defaults(self.spark, self.default_settings):
+        with _starting, _defaults(self.spark, self.default_settings):
             return writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
 
     def catch_up(self, landing: str) -> None:
@@ -75,14 +79,18 @@ class AppendingJob(StreamJob):
 
 
 class UpdatingJob(StreamJob):
-    """A job that changes rows. It keeps a sharded table, in which a batch takes effect whole or not at all.
+    """A job that changes rows. It keeps a layered table, in which a batch takes effect whole or not at all.
 
     The batch that was running at a stop is run again, so storing a batch twice must change nothing.
     """
 
-    def __init__(self, spark: SparkSession, output: str, key: Sequence[str], block: Column):
+    def __init__(self, spark: SparkSession, output: str, key: Sequence[str]):
         super().__init__(spark, output)
-        self.table = ShardedTable(spark, self.table_path, self.schema, key, block)
+        self.table = LayeredTable(spark, self.table_path, self.schema, key, unique_keys=True)
+
+    def catch_up(self, landing: str) -> None:
+        super().catch_up(landing)
+        self.table.tidy()
 
     def result(self) -> DataFrame:
         return self.table.read()

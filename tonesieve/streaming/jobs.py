@@ -16,8 +16,7 @@ from tonesieve.models.stored import StoredRegression
 from tonesieve.operators.labels import label_comments
 from tonesieve.operators.metrics import HEADLINE_METRICS, RUN_AND_MODEL, summarise, valid_pairs
 from tonesieve.schema import LABELLED_COLUMNS, LABELLED_SCHEMA, TOPIC, TYPE
-from tonesieve.sources.deliveries import parse_records, split_records, to_all_cores
-from tonesieve.sources.sharded_table import id_block
+from tonesieve.sources.deliveries import cut_by_size, parse_records, split_records
 from tonesieve.sources.tables import scratch_table
 from tonesieve.streaming.base import AppendingJob, UpdatingJob
 
@@ -40,9 +39,7 @@ class LabelFiles(AppendingJob):
     schema = f"file_id bigint, {LABELLED_SCHEMA}"
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        # A batch is often a few files of very different sizes; it should not wait for the largest.
-        records = to_all_cores(split_records(arrivals))
-        labelled = label_comments(parse_records(records), "file_id")
+        labelled = label_comments(parse_records(cut_by_size(arrivals, split_records)), "file_id")
         return self._append(labelled.select("file_id", *LABELLED_COLUMNS))
 
 
@@ -88,7 +85,7 @@ class LatestScores(UpdatingJob):
     )
 
     def __init__(self, spark: SparkSession, output: str, stop_words: Sequence[str], model: StoredRegression):
-        super().__init__(spark, output, ["id"], id_block(F.col("id")))
+        super().__init__(spark, output, ["id"])
         self._stop_words = stop_words
         self._model = model
 
@@ -104,9 +101,9 @@ class LatestScores(UpdatingJob):
 
     def _store(self, scored: DataFrame) -> None:
         with scratch_table(self._latest_per_id(scored), "scores") as batch:
-            known = self.table.read_around(batch).join(batch, "id", "left_semi")
-            with scratch_table(self._latest_per_id(known.unionByName(batch)), "scores") as current:
-                self.table.upsert(current)
+            known = self.table.read_matching(batch)
+            changed = self._latest_per_id(known.unionByName(batch)).join(known, known.columns, "left_anti")
+            self.table.upsert(changed)
 
     @staticmethod
     def _latest_per_id(scores: DataFrame) -> DataFrame:
@@ -133,8 +130,7 @@ class HourlyFlagRate(UpdatingJob):
     default_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, output: str, stop_words: Sequence[str], model: StoredRegression):
-        week = F.floor(F.unix_seconds("hour_start") / timedelta(weeks=1).total_seconds())
-        super().__init__(spark, output, ["publication_id", "hour_start"], week)
+        super().__init__(spark, output, ["publication_id", "hour_start"])
         self._stop_words = stop_words
         self._model = model
 
@@ -152,18 +148,14 @@ class HourlyFlagRate(UpdatingJob):
             .agg(*(figure.alias(name) for name, figure in figures.items()))
             .select("publication_id", F.col("window.start").alias("hour_start"), *figures)
         )
-        return totals.writeStream.outputMode("update").foreachBatch(lambda batch, _: self._store(batch))
-
-    def _store(self, totals: DataFrame) -> None:
-        with scratch_table(totals, "totals") as batch:
-            self.table.upsert(batch)
+        return totals.writeStream.outputMode("update").foreachBatch(lambda batch, _: self.table.upsert(batch))
 
 
 class RunningMetrics(UpdatingJob):
     """Keeps every model's metrics over all test predictions so far.
 
     The state is one counter per cell of each model's confusion matrix, so it does not grow with the log.
-    After each batch the metrics are computed from all cells and stored, in a single shard.
+    After each batch the metrics are computed from all cells and stored in place of the old ones.
     """
 
     feed = "holdout_pairs"
@@ -173,7 +165,7 @@ class RunningMetrics(UpdatingJob):
     )
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output, RUN_AND_MODEL, F.lit(0))
+        super().__init__(spark, output, RUN_AND_MODEL)
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         cells = (
