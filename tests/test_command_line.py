@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests import learnable
-from tests.support import assert_same_rows, csv_content, delivery, weighted_f1, write_files
+from tests.support import assert_same_rows, comment, csv_content, delivery, session_setting, weighted_f1, write_files
 from tonesieve import run
 from tonesieve.__main__ import main
 from tonesieve.plans import ingest, labelling, training
@@ -55,6 +55,15 @@ def test_the_report_and_the_returned_rows_tell_the_same_story(spark, make_tables
         assert [float(line) for line in lines[-7::2]] == pytest.approx(outcome[-4:])
 
 
+def test_one_file_read_by_many_tasks_loses_no_line(spark, tmp_path):
+    comments = [*learnable.single_class_archive("0.9") * 5, comment("99", "0.1", "cut here\nand not read")]
+    write_files(tmp_path, [csv_content(comments)])
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "5k"):
+        run.main(["train_from_single_csv", f"{tmp_path}/0.csv", "--result", f"{tmp_path}/rows"])
+    outcomes = spark.read.parquet(f"{tmp_path}/rows").select("model", "labelled_rows", "toxic_rows")
+    assert_same_rows(outcomes, ((spec.name, 301, 300) for spec in MODELS))
+
+
 def test_the_help_describes_every_job(capsys):
     with pytest.raises(SystemExit, match="0"):
         run.main(["--help"])

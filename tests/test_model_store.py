@@ -1,12 +1,14 @@
 """Saving and loading models, and training runs that restart from what they saved."""
 
+import math
 from pathlib import Path
 
 import pytest
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 
 from tests import awkward, learnable
-from tests.support import assert_same_rows, read_rows, run_sql, tuples
+from tests.support import assert_same_rows, at, read_rows, run_sql, tuples
 from tonesieve.models import restartable, store
 from tonesieve.models.examples import solver_input
 from tonesieve.models.fitting import fit
@@ -23,7 +25,7 @@ def test_a_reloaded_regression_predicts_as_mllib_does(spark, examples, tmp_path,
     fitted = fit(spec, Setting(100, 0.01), examples, count_classes(examples, spec.kind))
     store.save_models(spark, [fitted], str(tmp_path))
     [loaded] = store.load_regressions(spark, str(tmp_path))
-    rows = solver_input(examples, spec.kind, loaded.classes, 100, fitted.n_rows)
+    rows = solver_input(examples, spec, loaded.classes, 100, fitted.n_rows)
     mllib = LogisticRegression(maxIter=10, regParam=0.01).fit(rows)
     chances = [mllib.predictProbability(row.features).toArray() for row in rows.collect()]
     expected = [(loaded.classes[row.argmax()], float(row.max())) for row in chances]
@@ -67,10 +69,27 @@ def test_a_store_without_forests_gives_no_forest_scores(spark, make_tables):
     assert scoring.forest_score(spark, tables).isEmpty()
 
 
-def test_an_oversized_model_is_refused_before_it_is_read(spark, small_tables, make_tables):
-    entries = [entry | {"num_features": 2**30} for entry in read_rows(small_tables, "stored_models")]
+def test_too_many_stored_weights_are_refused(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(store, "MAX_WEIGHTS", 100)
     with pytest.raises(ValueError, match="weights"):
-        store.load_regressions(spark, make_tables(stored_models=entries))
+        store.load_regressions(spark, small_tables)
+
+
+def test_a_very_wide_but_sparse_regression_is_served(spark, small_tables, make_tables):
+    bucket = HashingTF(numFeatures=2**30).indexOf("vlor")
+    tables = make_tables(
+        stored_models=[
+            entry | {"num_features": 2**30, "intercepts": [0.0] * len(entry["classes"])}
+            for entry in read_rows(small_tables, "stored_models")
+        ],
+        linear_weights=[
+            {"model": spec.name, "class_index": 1, "bucket": bucket, "weight": 1.5} for spec in REGRESSIONS
+        ],
+        incoming_comments=[{"id": 1, "comment_text": "Vlor zam vlor", "received_at": at(0)}],
+    )
+    assert tuples(scoring.linear_score(spark, tables).select("margin")) == [(3.0,)]
+    chances = scoring.multinomial_score(spark, tables).select("model", "probability")
+    assert_same_rows(chances, [("lr_type", 1 / (1 + 5 * math.exp(-3))), ("lr_topic", 1 / (1 + 13 * math.exp(-3)))])
 
 
 def test_nodes_that_form_a_cycle_are_refused(spark):
@@ -110,3 +129,22 @@ def test_a_half_written_model_is_refitted_on_the_same_rows(spark, learnable_tabl
     assert (first.model, first.attempt, second.model, second.attempt) == ("lr_target", 1, "lr_type", 3)
     assert first.train_rows + first.test_rows == second.train_rows + second.test_rows
     assert store.load_regressions(spark, run.store_of("lr_type"), [LR_TYPE])
+
+
+def test_only_better_candidates_replace_the_models_in_service(spark, make_tables, small_tables, tmp_path):
+    data = {"raw_comments": learnable.archive(), "comment_files": awkward.delivered_files()}
+    entries = [row for row in read_rows(small_tables, "stored_models") if row["model"] in ("lr_type", "rf_target")]
+    tables = make_tables(stored_models=entries, **data)
+    first = sorted(training.retrain_and_promote(spark, tables, f"{tmp_path}/first").collect())
+    assert [row.model for row in first] == ["lr_type", "rf_target"]
+    assert first[0].promoted and first[0].candidate_f1 > first[0].baseline_f1 + 0.1
+    for row in first:
+        assert row.promoted == (row.candidate_f1 > row.stored_f1)
+        assert row.published_f1 == max(row.candidate_f1, row.stored_f1)
+
+    # The same data give the same candidates, and a tie promotes nothing.
+    names = ("stored_models", "linear_weights", "forest_nodes")
+    published = {name: read_rows(f"{tmp_path}/first", name) for name in names}
+    second = sorted(training.retrain_and_promote(spark, make_tables(**data, **published), f"{tmp_path}/next").collect())
+    assert [(row.promoted, row.published_f1) for row in second] == [(False, row.published_f1) for row in first]
+    assert {name: read_rows(f"{tmp_path}/next", name) for name in names} == published

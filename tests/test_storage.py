@@ -18,7 +18,10 @@ WRITE_ONCE_JOBS = [
     splitting.random_shuffle,
     text.build_feature_table,
     training.train_and_report,
+    training.train_from_single_csv,
     training.train_save_and_score,
+    training.retrain_and_promote,
+    training.out_of_fold_errors,
     evaluation.write_evaluation_report,
 ]
 

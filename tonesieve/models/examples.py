@@ -12,13 +12,17 @@ from tonesieve.operators.classes import class_number
 from tonesieve.operators.features import vector_column, with_vectors
 from tonesieve.operators.labels import label_of
 from tonesieve.operators.sampling import TEST, TRAIN, random_subset
-from tonesieve.schema import LabelKind
 from tonesieve.sources.tables import scratch_table
-from tonesieve.specs import ModelSpec
+from tonesieve.specs import FOREST, ModelSpec
 
 # A solver makes a dozen passes or more, so tasks smaller than this cost more to start than to run.
 MIN_ROWS_PER_TASK = 8_000
 
+# A forest's task gets this many rows on average, and in practice never a quarter more. MLlib caches 4 kB for
+# each at 1000 buckets. Equal rows travel in bundles of at most so many.
+FOREST_ROWS_PER_TASK = 16_000
+COPIES_PER_BUNDLE = 16
+
 
 def stored_examples(
     labelled: DataFrame, stop_words: Sequence[str], widths: Iterable[int]
@@ -46,11 +50,29 @@ def in_full_tasks(examples: DataFrame, n_rows: int) -> DataFrame:
     return examples.coalesce(max(math.ceil(n_rows / MIN_ROWS_PER_TASK), 1))
 
 
-def solver_input(
-    examples: DataFrame, kind: LabelKind, classes: Sequence[str], width: int, n_rows: int
-) -> DataFrame:
-    """The numeric ``label`` and the ``features`` that an MLlib solver reads."""
+def in_fixed_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Deal ``n_rows`` rows into partitions of bounded size, whose content and order depend on the rows alone.
+
+    A forest draws its samples partition by partition, so this makes it the same on any cluster. Equal rows
+    are counted and dealt out in bundles, since their hashes alone would send them all to one task.
+    """
+    place = F.xxhash64(*rows.columns, "first_copy")
+    n_copies = F.least(F.col("count") - F.col("first_copy"), F.lit(COPIES_PER_BUNDLE))
+    return (
+        rows.groupBy(rows.columns)
+        .count()
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(COPIES_PER_BUNDLE))))
+        .repartition(max(math.ceil(n_rows / FOREST_ROWS_PER_TASK), 1), place)
+        .sortWithinPartitions(place)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), n_copies)))
+        .select(rows.columns)
+    )
+
+
+def solver_input(examples: DataFrame, spec: ModelSpec, classes: Sequence[str], width: int, n_rows: int) -> DataFrame:
+    """The numeric ``label`` and the ``features`` that the MLlib solver of a model reads."""
     # Declaring the classes spares MLlib a pass to find out how many there are.
     declared = {"ml_attr": {"type": "nominal", "vals": list(classes)}}
-    label = class_number(label_of(kind), classes).alias("label", metadata=declared)
-    return in_full_tasks(examples.select(label, F.col(vector_column(width)).alias("features")), n_rows)
+    label = class_number(label_of(spec.kind), classes).alias("label", metadata=declared)
+    rows = examples.select(label, F.col(vector_column(width)).alias("features"))
+    return in_fixed_tasks(rows, n_rows) if spec.family == FOREST else in_full_tasks(rows, n_rows)

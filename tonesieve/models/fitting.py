@@ -22,6 +22,9 @@ from tonesieve.operators.features import vector_column
 from tonesieve.schema import TARGET
 from tonesieve.specs import MAX_DEPTH, MAX_ITERATIONS, REGRESSION, TREES, ModelSpec, Setting
 
+# Solver options that stop only when the objective no longer improves in double precision.
+TO_CONVERGENCE = {"maxIter": 1000, "tol": 1e-10}
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -88,7 +91,7 @@ def fit(
     if spec.kind is TARGET:
         # Toxic is always class 1, so that a positive weight always means "more toxic".
         classes = TARGET.classes
-    rows = solver_input(examples, spec.kind, classes, setting.num_features, sum(class_sizes.values()))
+    rows = solver_input(examples, spec, classes, setting.num_features, sum(class_sizes.values()))
     if spec.family == REGRESSION:
         regression = _regression(spec, setting).setParams(**solver_options).fit(rows)
         stored = _weights_of(regression, spec, classes)
@@ -99,6 +102,16 @@ def fit(
     return Forest(spec, setting, class_sizes, classes, forest)
 
 
+def fit_to_convergence(
+    spec: ModelSpec, setting: Setting, examples: DataFrame, class_sizes: Mapping[str, int]
+) -> Classifier:
+    """Fit a regression to the minimum of its objective, or fail if the solver runs out of iterations."""
+    fitted = fit(spec, setting, examples, class_sizes, **TO_CONVERGENCE)
+    if isinstance(fitted, Regression) and len(fitted.objective_history) > TO_CONVERGENCE["maxIter"]:
+        raise RuntimeError(f"{spec.name} has not converged after {TO_CONVERGENCE['maxIter']:,} iterations.")
+    return fitted
+
+
 def _regression(spec: ModelSpec, setting: Setting) -> LogisticRegression:
     family = "binomial" if spec.kind is TARGET else "multinomial"
     return LogisticRegression(maxIter=MAX_ITERATIONS, regParam=setting.reg_param, family=family)
@@ -121,4 +134,5 @@ def _weights_of(model: LogisticRegressionModel, spec: ModelSpec, classes: Sequen
     if spec.kind is TARGET:
         # A binomial model has one margin, that of class 1 over class 0.
         intercepts, weights = np.append(0.0, intercepts), np.vstack([np.zeros_like(weights), weights])
-    return StoredRegression(spec.name, spec.kind.name, weights.shape[1], tuple(classes), intercepts, weights)
+    buckets = np.arange(weights.shape[1])
+    return StoredRegression(spec.name, spec.kind.name, len(buckets), tuple(classes), intercepts, buckets, weights)

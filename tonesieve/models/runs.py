@@ -1,7 +1,7 @@
 """Training runs from labelled comments to tested models."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, astuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from tonesieve.sources.tables import small_table
 from tonesieve.specs import DEFAULT_WIDTH, LR_TARGET, MODELS, WIDTHS, ModelSpec
 
 _OUTCOME_SCHEMA = (
-    "model string, title string, train_rows bigint, test_rows bigint, "
+    "model string, title string, train_rows bigint, test_rows bigint, num_features int, reg_param double, "
     "classes array<string>, confusion array<array<bigint>>"
 )
 _VARIANT_SCHEMA = (
@@ -41,9 +41,16 @@ def evaluate_all(
     ``output`` is checked first, so that a folder in the way does not cost a whole training run. The
     result has one row per model, with its confusion matrix and metrics.
     """
-    spark = comments.sparkSession
+    return evaluate_labelled(label_comments(comments), stop_words, output, seed).drop("num_features", "reg_param")
+
+
+def evaluate_labelled(
+    labelled: DataFrame, stop_words: Sequence[str], output: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Like ``evaluate_all``, for comments that have their labels. Each row also shows the winning setting."""
+    spark = labelled.sparkSession
     output = output_folder(spark, output, "report")
-    training_set = sampling.shuffle(sampling.balance(label_comments(comments), seed), seed)
+    training_set = sampling.shuffle(sampling.balance(labelled, seed), seed)
     with stored_examples(training_set, stop_words, WIDTHS) as examples:
 
         def test(classifier: Classifier) -> tuple:
@@ -125,5 +132,5 @@ def _outcome(classifier: Classifier, cells: Sequence[Row]) -> tuple:
     involved = {name for pair in n_pairs for name in pair if name is not None}
     classes = commonest_first({name: classifier.class_sizes.get(name, 0) for name in involved})
     confusion = [[n_pairs.get((actual, predicted), 0) for predicted in classes] for actual in classes]
-    spec = classifier.spec
-    return spec.name, spec.title, classifier.n_rows, sum(n_pairs.values()), list(classes), confusion
+    spec, sizes = classifier.spec, (classifier.n_rows, sum(n_pairs.values()))
+    return spec.name, spec.title, *sizes, *astuple(classifier.setting), list(classes), confusion

@@ -13,16 +13,16 @@ from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tonesieve.models.fitting import Classifier, Forest, Regression
-from tonesieve.models.stored import LEAF, Node, StoredForest, StoredRegression
+from tonesieve.models.stored import LEAF, Node, StoredForest, StoredModel, StoredRegression
 from tonesieve.schema import TARGET
-from tonesieve.sources.storage import scratch_folder
+from tonesieve.sources.storage import rename, scratch_folder, unique_name
 from tonesieve.sources.tables import SCHEMAS, collect_bounded, read_table, small_table, table_path
 from tonesieve.specs import FOREST, REGRESSION, ModelSpec
 
 MAX_MODELS = 1_000
 
-# Limits on all the regressions, or all the forests, that one job loads: about 16 MB each, and some fifty
-# times what the widest settings need.
+# Limits on the stored rows of all the regressions, or all the forests, that one job loads: far more than the
+# widest settings need.
 MAX_WEIGHTS = 2_000_000
 MAX_NODES = 100_000
 
@@ -47,16 +47,11 @@ def load_regressions(
 ) -> list[StoredRegression]:
     """Load the wanted regressions, or all. A weight that is not stored is 0."""
     entries = list_models(spark, folder, REGRESSION, wanted)
-    if sum(len(entry.classes) * entry.num_features for entry in entries) > MAX_WEIGHTS:
-        raise ValueError(f"The regressions in {folder} have more than {MAX_WEIGHTS:,} weights.")
-    weights = {entry.model: np.zeros((len(entry.classes), entry.num_features)) for entry in entries}
-    stored = read_table(spark, folder, "linear_weights").where(F.col("model").isin(list(weights)))
-    for model, class_index, bucket, weight in collect_bounded(stored, MAX_WEIGHTS, "weights"):
-        weights[model][class_index, bucket] = weight
-    return [
-        StoredRegression(*_declaration(entry), np.array(entry.intercepts), weights[entry.model])
-        for entry in entries
-    ]
+    cells = {entry.model: [] for entry in entries}
+    stored = read_table(spark, folder, "linear_weights").where(F.col("model").isin(list(cells)))
+    for model, *cell in collect_bounded(stored, MAX_WEIGHTS, "weights"):
+        cells[model].append(cell)
+    return [_regression_from(entry, cells[entry.model]) for entry in entries]
 
 
 def load_forests(
@@ -71,6 +66,24 @@ def load_forests(
     return [StoredForest(*_declaration(entry), nodes[entry.model]) for entry in entries]
 
 
+def load_models(spark: SparkSession, folder: str) -> list[StoredModel]:
+    """Load all regressions and all forests."""
+    return [*load_regressions(spark, folder), *load_forests(spark, folder)]
+
+
+def publish_models(spark: SparkSession, current: str, candidates: str, promoted: Sequence[str], folder: str) -> None:
+    """Write a new store: the promoted candidates, and all other current models unchanged.
+
+    ``stored_models`` comes last, and no store can be loaded without it, so a half-written one is never used.
+    """
+    is_promoted = F.col("model").isin(list(promoted))
+    for name in ("forest_nodes", "linear_weights", "stored_models"):
+        kept, new = read_table(spark, current, name), read_table(spark, candidates, name)
+        draft = f"{folder}/{unique_name('_draft')}"
+        kept.where(~is_promoted).union(new.where(is_promoted)).coalesce(1).write.parquet(draft)
+        rename(spark, draft, table_path(folder, name))
+
+
 def save_models(spark: SparkSession, classifiers: Sequence[Classifier], folder: str) -> None:
     """Write fitted models as a new store. ``stored_models`` comes last, so it lists only whole models."""
     entries, weights, nodes = [], [], []
@@ -81,7 +94,8 @@ def save_models(spark: SparkSession, classifiers: Sequence[Classifier], folder:
         if spec.family == REGRESSION:
             model = as_stored_regression(classifier)
             classes, intercepts = model.classes, model.intercepts.tolist()
-            weights += [(spec.name, *cell, model.weights[cell]) for cell in zip(*model.weights.nonzero())]
+            cells = zip(*model.weights.nonzero())
+            weights += [(spec.name, row, model.buckets[at], model.weights[row, at]) for row, at in cells]
         else:
             nodes += [(spec.name, *node) for node in _nodes_of(spark, classifier)]
         width = classifier.setting.num_features
@@ -98,8 +112,8 @@ def as_stored_regression(classifier: Classifier) -> StoredRegression:
     classes, intercepts = classifier.classes, [0.0] * len(classifier.classes)
     if spec.kind is TARGET:
         classes, intercepts = TARGET.classes, [0.0, CERTAIN_MARGIN if classes == ("1",) else -CERTAIN_MARGIN]
-    weights = np.zeros((len(classes), width))
-    return StoredRegression(spec.name, spec.kind.name, width, classes, np.array(intercepts), weights)
+    buckets, weights = np.arange(width), np.zeros((len(classes), width))
+    return StoredRegression(spec.name, spec.kind.name, width, classes, np.array(intercepts), buckets, weights)
 
 
 def export_trees(
@@ -127,5 +141,13 @@ def _nodes_of(spark: SparkSession, classifier: Classifier) -> list[Node]:
     return export_trees(spark, classifier.model, F.transform("impurityStats", lambda size: size / total))
 
 
+def _regression_from(entry: Row, cells: Sequence[Sequence]) -> StoredRegression:
+    class_index, bucket, weight = np.reshape(cells, (-1, 3)).T
+    buckets, column = np.unique(bucket.astype(int), return_inverse=True)
+    weights = np.zeros((len(entry.classes), len(buckets)))
+    weights[class_index.astype(int), column] = weight
+    return StoredRegression(*_declaration(entry), np.array(entry.intercepts), buckets, weights)
+
+
 def _declaration(entry: Row) -> tuple[str, str, int, tuple[str, ...]]:
     return entry.model, entry.label_kind, entry.num_features, tuple(entry.classes)

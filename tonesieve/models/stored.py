@@ -26,6 +26,9 @@ PREDICTION_TYPE = "struct<prediction: string, probability: double>"
 # What a leaf has in place of a bucket and of children.
 LEAF = -1
 
+# Up to this many buckets, a margin is a built-in expression over an array constant of all weights.
+MAX_BUILT_IN_WIDTH = 2**16
+
 
 class Node(NamedTuple):
     """A node of a tree. A comment goes left if its count in ``bucket`` is at most ``threshold``."""
@@ -76,22 +79,42 @@ class StoredModel(ABC):
 
 @dataclass(frozen=True, eq=False)
 class StoredRegression(StoredModel):
-    """A logistic regression: an intercept per class, and a weight per class and bucket."""
+    """A logistic regression: an intercept per class, and a weight per class for each of its ``buckets``.
+
+    Those are sorted. All other buckets weigh 0, so a wide but sparse model takes little room.
+    """
 
     intercepts: np.ndarray
+    buckets: np.ndarray
     weights: np.ndarray
 
     def margin(self, class_index: int) -> Column:
         """One class's intercept plus the sum of count times weight."""
-        weighted = vectors.dot(vector_column(self.num_features), self.weights[class_index].tolist())
-        return weighted + float(self.intercepts[class_index])
+        if self.num_features > MAX_BUILT_IN_WIDTH:
+            margins_of = self._margins()
+            return self._on_batches(lambda *batch: pa.array(margins_of(*batch)[:, class_index]), "double")
+        dense = np.bincount(self.buckets, self.weights[class_index], self.num_features)
+        return vectors.dot(vector_column(self.num_features), dense.tolist()) + float(self.intercepts[class_index])
+
+    def _margins(self) -> Callable[..., np.ndarray]:
+        """A batch function that gives one row of margins per vector."""
+        # The column appended here is the one for all buckets without weights.
+        intercepts, weights = self.intercepts, np.pad(self.weights, [(0, 0), (0, 1)])
+        buckets, is_dense = np.append(self.buckets, self.num_features), len(self.buckets) == self.num_features
+
+        def margins_of(n_rows, row, bucket, count) -> np.ndarray:
+            found = bucket if is_dense else np.searchsorted(buckets, bucket)
+            column = np.where(buckets[found] == bucket, found, -1)
+            sums = [np.bincount(row, count * class_weights[column], n_rows) for class_weights in weights]
+            return np.column_stack(sums) + intercepts
+
+        return margins_of
 
     def _chances(self) -> Callable[..., np.ndarray]:
-        intercepts, weights = self.intercepts, self.weights
+        margins_of = self._margins()
 
-        def softmax(n_rows, row, bucket, count) -> np.ndarray:
-            sums = [np.bincount(row, count * class_weights[bucket], n_rows) for class_weights in weights]
-            margins = np.column_stack(sums) + intercepts
+        def softmax(*batch) -> np.ndarray:
+            margins = margins_of(*batch)
             # Measured from the greatest margin, no power can overflow, however long the text.
             powers = np.exp(margins - margins.max(axis=1, keepdims=True))
             return powers / powers.sum(axis=1, keepdims=True)

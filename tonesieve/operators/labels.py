@@ -44,11 +44,11 @@ def label_comments(comments: DataFrame, *keep: str) -> DataFrame:
     return _with_labels(usable(comments)).select(*LABELLED_COLUMNS, *keep)
 
 
-def label_comments_strictly(comments: DataFrame) -> DataFrame:
-    """The usable comments with a readable target, and their labels under the strict rules."""
+def label_comments_strictly(comments: DataFrame, *keep: str) -> DataFrame:
+    """The usable comments with a readable target, their labels under the strict rules, and ``keep``."""
     labelled = _with_labels(usable(comments).where(_has_readable_target()))
     strict_labels = {kind.column: _strict_label(kind) for kind in (TYPE, TOPIC)}
-    return labelled.withColumns(strict_labels).select(*LABELLED_COLUMNS)
+    return labelled.withColumns(strict_labels).select(*LABELLED_COLUMNS, *keep)
 
 
 def unreadable_targets(comments: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonesieve.models import inspection, monitoring, scoring, store
+from tonesieve.models import bias, inspection, monitoring, scoring, store
 from tonesieve.models.stored import StoredModel
+from tonesieve.operators.drift import daily_drift
 from tonesieve.operators.features import with_terms
 from tonesieve.operators.labels import label_comments
 from tonesieve.operators.metrics import HEADLINE_METRICS
-from tonesieve.plans.inputs import delivered_comments, new_comments
+from tonesieve.plans.inputs import archive_terms, delivered_comments, new_comments
 from tonesieve.sources.tables import read_stop_words, read_table
 from tonesieve.specs import FORESTS, LR_TARGET, LR_TOPIC, LR_TYPE, REGRESSION, REGRESSIONS
 
@@ -55,10 +56,12 @@ def article_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test every model in service on the newly delivered annotations, to see which need training again.
 
-    A model whose ``accuracy`` has fallen to ``majority_share`` does no better than a constant guess.
+    A comment counts once, with its latest annotation. A model whose ``accuracy`` has fallen to
+    ``majority_share`` does no better than a constant guess.
     """
-    models = [*store.load_regressions(spark, tables_dir), *store.load_forests(spark, tables_dir)]
-    labelled = label_comments(delivered_comments(spark, tables_dir))
+    models = store.load_models(spark, tables_dir)
+    delivered = label_comments(delivered_comments(spark, tables_dir), "delivered_at", "file_id")
+    labelled = monitoring.latest_annotations(delivered)
     judged = monitoring.judge_models(labelled, read_stop_words(spark, tables_dir), models)
     return judged.select("model", "n_pairs", *HEADLINE_METRICS, "macro_f1", "majority_share")
 
@@ -66,11 +69,31 @@ def stored_model_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def identity_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check whether the stored toxic-or-not regression errs more on comments that mention an identity.
 
-    There is one row for each of the 24 identities that the archive mentions, and one for 'all' comments.
+    There is one row for each of the 24 identities that the archive mentions. Compare them with the row for the
+    comments that were 'rated' for identity at all; that for 'all' also holds the others. Comments with an
+    unreadable target are left out.
     """
+    return bias.error_rates(_audited_archive(spark, tables_dir))
+
+
+def identity_bias_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit the stored toxic-or-not regression for bias against each identity, whatever the cut-off.
+
+    A low ``bpsn_auc`` means that harmless comments which mention it rank above toxic ones which don't.
+    """
+    return bias.ranking_areas(_audited_archive(spark, tables_dir))
+
+
+def feed_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure day by day how far the wording of new comments has moved from that of the archive."""
+    feed = with_terms(scoring.with_text(new_comments(spark, tables_dir)), read_stop_words(spark, tables_dir))
+    return daily_drift(feed, archive_terms(spark, tables_dir))
+
+
+def _audited_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     [model] = store.load_regressions(spark, tables_dir, [LR_TARGET])
     comments = read_table(spark, tables_dir, "raw_comments")
-    return monitoring.errors_by_identity(comments, read_stop_words(spark, tables_dir), model)
+    return bias.score_with_groups(comments, read_stop_words(spark, tables_dir), model)
 
 
 def _toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from tonesieve.plans.evaluation_sql import metrics
 from tonesieve.plans.inputs_sql import (
+    IS_USABLE,
     LABELLED_ARCHIVE,
     LABELLED_DELIVERIES,
+    TERM_HASHES,
     bucket,
     bucket_counts,
     number,
@@ -126,7 +128,14 @@ QUALIFY queue_rank <= 10
 """
 
 METRICS_ON_DELIVERIES = f"""
-WITH RECURSIVE {LABELLED_DELIVERIES}, {scored("labelled")},
+WITH RECURSIVE {LABELLED_DELIVERIES},
+latest AS (
+    SELECT labelled.* FROM labelled JOIN comment_files USING (file_id)
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY (delivered_at, file_id, target, comment_text, toxicity_type, toxicity_topic) DESC
+    ) = 1
+),
+{scored("latest")},
 judged AS (
     SELECT model, label, prediction FROM likeliest
     JOIN {per_label("(SELECT row_no, target, toxicity_type, toxicity_topic FROM texts)")}
@@ -137,6 +146,8 @@ SELECT model, n_pairs, accuracy, weighted_precision, weighted_recall, weighted_f
 FROM summary
 """
 
+_IS_RATED = f"coalesce({', '.join(IDENTITY_SCORES)}) IS NOT NULL"
+
 IDENTITY_ERRORS = f"""
 WITH RECURSIVE {LABELLED_ARCHIVE}, {scored("labelled")}
 SELECT identity, count(*) FILTER (target = 1) AS n_toxic, count(*) FILTER (target = 0) AS n_other,
@@ -145,9 +156,72 @@ SELECT identity, count(*) FILTER (target = 1) AS n_toxic, count(*) FILTER (targe
     avg(1 - prediction) FILTER (target = 1) AS false_negative_rate,
     avg(prediction) FILTER (target = 0) AS false_positive_rate
 FROM (
-    SELECT target, prediction, unnest({["all", *IDENTITY_SCORES]}) AS identity,
-        unnest([1, {", ".join(map(number, IDENTITY_SCORES))}]) AS mention
-    FROM toxicity
+    SELECT target, prediction, unnest({["all", "rated", *IDENTITY_SCORES]}) AS identity,
+        unnest([1, ({_IS_RATED})::INTEGER, {", ".join(map(number, IDENTITY_SCORES))}]) AS mention
+    FROM toxicity WHERE readable
 )
 WHERE mention >= 0.5 AND NOT isnan(mention) GROUP BY identity
 """
+
+IDENTITY_RANKING_AREAS = f"""
+WITH RECURSIVE {LABELLED_ARCHIVE}, {scored("labelled")},
+mentions AS (
+    SELECT target, margin, identity, coalesce(share >= 0.5 AND NOT isnan(share), false) AS mentioned
+    FROM (
+        SELECT target, round(margin, 10) AS margin, unnest({list(IDENTITY_SCORES)}) AS identity,
+            unnest([{", ".join(map(number, IDENTITY_SCORES))}]) AS share
+        FROM toxicity WHERE readable AND {_IS_RATED}
+    )
+),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY identity, area ORDER BY margin)
+        + (count(*) OVER (PARTITION BY identity, area, margin) - 1) / 2 AS mid_rank
+    FROM (SELECT *, unnest(['subgroup', 'bpsn', 'bnsp']) AS area FROM mentions)
+    WHERE mentioned = CASE area WHEN 'subgroup' THEN true WHEN 'bpsn' THEN target = 0 ELSE target = 1 END
+),
+areas AS (
+    SELECT identity, area, count(*) FILTER (target = 1) AS toxic, count(*) FILTER (target = 0) AS other,
+        (sum(mid_rank * target) - toxic * (toxic + 1) / 2) / nullif(toxic * other, 0) AS auc
+    FROM ranked GROUP BY identity, area
+)
+SELECT identity, coalesce(max(toxic) FILTER (area = 'subgroup'), 0) AS n_toxic,
+    coalesce(max(other) FILTER (area = 'subgroup'), 0) AS n_other,
+    max(auc) FILTER (area = 'subgroup') AS subgroup_auc,
+    max(auc) FILTER (area = 'bpsn') AS bpsn_auc, max(auc) FILTER (area = 'bnsp') AS bnsp_auc
+FROM (SELECT unnest({list(IDENTITY_SCORES)}) AS identity) LEFT JOIN areas USING (identity)
+GROUP BY identity
+"""
+
+DAILY_DRIFT = f"""
+WITH comments AS (
+    SELECT comment_text, NULL::DATE AS day FROM raw_comments WHERE {IS_USABLE}
+    UNION ALL SELECT comment_text, make_timestamp(epoch_us(received_at))::DATE FROM incoming_comments
+),
+{terms("comments")}, {TERM_HASHES},
+placed AS MATERIALIZED (
+    SELECT day, term, {bucket("1000")} AS bucket, NOT bool_or(day IS NULL) OVER (PARTITION BY term) AS unseen
+    FROM occurrences JOIN term_hashes USING (term) JOIN texts USING (row_no)
+),
+shares AS (
+    SELECT day, bucket, count(*) / sum(count(*)) OVER (PARTITION BY day) AS share FROM placed GROUP BY day, bucket
+),
+sides AS (
+    SELECT * FROM shares WHERE day IS NOT NULL
+    UNION ALL
+    SELECT unnest((SELECT list(DISTINCT day) FROM shares WHERE day IS NOT NULL)), bucket, share
+    FROM shares WHERE day IS NULL
+),
+divergences AS (
+    SELECT day, sum(share * log2(share / mean)) / 2 AS divergence
+    FROM (SELECT *, sum(share) OVER (PARTITION BY day, bucket) / 2 AS mean FROM sides)
+    GROUP BY day HAVING sum(share) > 1.5
+),
+tallies AS (
+    SELECT day, count(*) AS n, count(*) FILTER (unseen) AS n_unseen, count(DISTINCT term) FILTER (unseen) AS n_new
+    FROM placed GROUP BY day
+)
+SELECT day, n_rows, coalesce(n, 0) AS n_occurrences, coalesce(n_unseen, 0) AS n_unseen,
+    coalesce(n_new, 0) AS n_new_terms, divergence
+FROM (SELECT day, count(*) AS n_rows FROM texts WHERE day IS NOT NULL GROUP BY day)
+LEFT JOIN tallies USING (day) LEFT JOIN divergences USING (day)
+"""

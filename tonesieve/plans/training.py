@@ -2,20 +2,24 @@
 
 from contextlib import AbstractContextManager
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesieve import specs
-from tonesieve.models import inspection, runs, store, tuning
+from tonesieve.models import inspection, label_review, promotion, runs, store, tuning
 from tonesieve.models.examples import stored_examples
 from tonesieve.models.restartable import RestartableRun
 from tonesieve.models.scoring import predict_labels
 from tonesieve.operators.features import with_terms
+from tonesieve.operators.labels import label_comments
 from tonesieve.operators.sampling import balance
+from tonesieve.plans.ingest import merge_labelled_deliveries
 from tonesieve.plans.inputs import delivered_comments, labelled_archive, new_comments
 from tonesieve.schema import LABEL_COLUMNS, TOPIC, TYPE
-from tonesieve.sources.storage import new_folder, output_folder
-from tonesieve.sources.tables import read_stop_words, write_table
+from tonesieve.sources.deliveries import read_csv_by_line
+from tonesieve.sources.storage import new_folder, output_folder, scratch_folder
+from tonesieve.sources.tables import materialise, read_stop_words, scratch_table, write_table
 from tonesieve.specs import DEFAULT_WIDTH, WIDTHS, ModelSpec, Setting
 
 MODELS_PER_ATTEMPT = 3
@@ -34,6 +38,25 @@ def train_and_report(spark: SparkSession, tables_dir: str, output: str | None =
     return runs.evaluate_all(comments, read_stop_words(spark, tables_dir), output)
 
 
+def train_from_single_csv(
+    spark: SparkSession, csv_location: str, output: str | None = None, stop_words: list[str] | None = None
+) -> DataFrame:
+    """The whole job on one large CSV file, read in parallel a line at a time, which cuts multi-line comments.
+
+    The result is that of ``train_and_report``, with the numbers of labelled and toxic rows and the winning
+    settings. The stop words default to Spark's English ones.
+    """
+    output = output_folder(spark, output, "report")
+    if stop_words is None:
+        stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    with scratch_table(label_comments(read_csv_by_line(spark, csv_location)), "labelled") as labelled:
+        n_toxic = F.count_if(F.col("target") == 1)
+        counts = labelled.agg(F.count("*").alias("labelled_rows"), n_toxic.alias("toxic_rows")).first()
+        outcomes = runs.evaluate_labelled(labelled, stop_words, output)
+    constants = [F.lit(n).cast("long").alias(name) for name, n in counts.asDict().items()]
+    return outcomes.select("model", "title", *constants, *outcomes.drop("model", "title").columns)
+
+
 def lr_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune and test the logistic regression that predicts whether a comment is toxic."""
     return _tune_on_archive(spark, tables_dir, specs.LR_TARGET)
@@ -107,6 +130,30 @@ def train_save_and_score(spark: SparkSession, tables_dir: str, output: str | Non
     return write_table(predictions, f"{output}/predictions")
 
 
+def retrain_and_promote(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Train the six models on the current labels, and publish those that beat the models in service.
+
+    ``output`` becomes the next model store; the given one stays as it is. The result has each model's
+    weighted F1 on the stable test rows: in service, as a candidate and as published.
+    """
+    output = output_folder(spark, output, "models")
+    with scratch_folder(spark, "current-labels") as scratch:
+        labelled = merge_labelled_deliveries(spark, tables_dir, f"{scratch}/table", batches=1)
+        return promotion.retrain(labelled, read_stop_words(spark, tables_dir), tables_dir, output)
+
+
+def out_of_fold_errors(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Score each archived comment with a regression that never saw it, to find labels worth a second look.
+
+    The ``disputed`` rows, whose label the model confidently contradicts, are also written to ``output``.
+    """
+    output = output_folder(spark, output, "disputed-labels")
+    scored = label_review.score_out_of_fold(labelled_archive(spark, tables_dir), read_stop_words(spark, tables_dir))
+    stored = materialise(scored, "out-of-fold")
+    stored.where("disputed").write.parquet(output)
+    return stored
+
+
 def balancing_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure what halving the non-toxic class buys, in toxic comments found and others wrongly flagged."""
     labelled = _archive_for(spark, tables_dir, specs.LR_TARGET)
