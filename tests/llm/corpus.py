@@ -16,7 +16,10 @@ SYLLABLES = {
     "cc": "жа ли но ск ве ду ря пт мы эх".split(),
 }
 # Texts that have tripped up text processing: nothing, blanks, other line ends, wide and combining characters.
-ODD_TEXTS = [None, "", " \t\r\n", "\n\n", "x", "12 34", "a\r\nb\x0b\x0cc\x00d", "é é 😀 İ ΟΔΟΣ 漢字"]
+ODD_TEXTS = [
+    *[None, "", " \t\r\n", "\n\n"],
+    *["x", "12 34", "a\r\nb\v\fc\0d", "é é 😀 İ ΟΔΟΣ 漢字"],
+]
 
 
 def prose(seed, n_words: int, language: str = "aa") -> str:
