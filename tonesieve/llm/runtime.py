@@ -47,12 +47,17 @@ def content_key(*columns: Column) -> Column:
     return F.struct(*(F.xxhash64(F.lit(half), *columns).alias(half) for half in ("high", "low")))
 
 
+def unused_name() -> str:
+    """A name that no column has."""
+    return unique_name("column").replace("-", "_")
+
+
 def set_aside(rows: DataFrame, *needed: str) -> tuple[DataFrame, Callable[..., DataFrame]]:
     """Rename all but the needed columns, so that no new column can clash with them.
 
     Also returns a function that selects the original columns from a result, and any further ones it is given.
     """
-    prefix = _unused_name()
+    prefix = unused_name()
     names = [name if name in needed else f"{prefix}_{number}" for number, name in enumerate(rows.columns)]
     originals = [F.col(name).alias(original) for name, original in zip(names, rows.columns)]
     return rows.toDF(*names), lambda result, *further: result.select(*originals, *further)
@@ -60,7 +65,7 @@ def set_aside(rows: DataFrame, *needed: str) -> tuple[DataFrame, Callable[..., D
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any with the same names."""
-    name = _unused_name()
+    name = unused_name()
     extended = rows.withColumn(name, record)
     fields = extended.schema[name].dataType.names
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
@@ -71,7 +76,7 @@ def with_looked_up(rows: DataFrame, key: Column, table: DataFrame, finish: Calla
 
     ``finish`` makes it from the row that was found, or from null. No name in ``rows`` can get in the way.
     """
-    name = _unused_name()
+    name = unused_name()
     joined = rows.join(table.select(F.struct("*").alias(name)), key == F.col(name)["key"], "left")
     return with_fields(joined, finish(F.col(name))).drop(name)
 
@@ -123,10 +128,6 @@ def map_groups(tables: Sequence[DataFrame], keys: Sequence[str], kernel: Callabl
     return first.applyInArrow(lambda group: apply(group), schema)
 
 
-def _unused_name() -> str:
-    return unique_name("column").replace("-", "_")
-
-
 def _as_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
     whole = [column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column for column in columns]
     return pa.RecordBatch.from_arrays(whole, schema=fields)
