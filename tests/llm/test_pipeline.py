@@ -35,7 +35,7 @@ def test_every_decision_takes_effect(spark):
 
     assert [row.doc_id for row in known] == [*range(24), 0, 30, None] and known[-2].lang == "aa"
     assert len(trimmed) == len(known) and [row.doc_id for row in trimmed if FOOTER in row.text] == [19]
-    assert [row.doc_id for row in distinct] == [*range(21), 30, None]
+    assert Counter(row.doc_id for row in distinct) == Counter([*range(21), 30, None])
     assert all(row.n_chars == len(row.text) for row in trimmed + mixed)
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in (distinct, mixed))
     assert after == pytest.approx(1.5 * before, rel=0.005)
@@ -44,7 +44,7 @@ def test_every_decision_takes_effect(spark):
     assert all(len(row.token_ids) == 4 * row.n_tokens > 0 for row in encoded)
 
 
-@pytest.mark.parametrize(("position", "n_rows"), enumerate([0, 8, 8, 0, 8]), ids=dict(corpus_pipeline.STAGES))
+@pytest.mark.parametrize(("position", "n_rows"), list(enumerate([0, 8, 8, 0, 8])))
 def test_a_stage_takes_an_empty_table_and_one_without_words(spark, position, n_rows):
     _, stage = corpus_pipeline.STAGES[position]
     blank = documents(spark, [(None, text, None, None, None) for text in ODD_TEXTS[:4] * 2], MORE)

@@ -91,7 +91,7 @@ def with_groups(docs: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, links: DataFrame) -> DataFrame:
-    """Of each component keep the row with the smallest id, and only one if several rows have that id.
+    """Of each component keep the row with the smallest id, and of several with that id always the same one.
 
     Rows without links all stay, so also those with a null or blank text. The columns do not change.
     """
@@ -99,8 +99,9 @@ def keep_one_per_group(docs: DataFrame, links: DataFrame) -> DataFrame:
     keyed, linked = rows.withColumn("key", content_key(F.col("text"))), links.where(F.col("n_links") > 0)
     alone = keyed.join(broadcast_if_small(linked.select("key")), "key", "left_anti")
     leaders = keyed.join(broadcast_if_small(linked.where("leads").select("key", "first_id")), "key")
-    firsts = leaders.where(F.col("doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["key"])
-    return restore(alone).union(restore(firsts))
+    tied = leaders.where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+    first = top_rows(tied, ["key"], [F.xxhash64(F.struct(*rows.columns).cast("string"))], 1, "rank")
+    return restore(alone).union(restore(first))
 
 
 def _fetch_sets(docs: DataFrame, islanders: DataFrame, n_words: int, block_texts: int) -> DataFrame:
