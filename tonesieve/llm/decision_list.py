@@ -1,11 +1,11 @@
 """A decision list of threshold conjunctions, learned by sequential covering (Cohen, 1995)."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
-from operator import and_
+from operator import and_, itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -59,31 +59,36 @@ class DecisionList:
 def learn_decision_list(examples: Sequence[Example], min_support: int, min_precision: float) -> DecisionList:
     """Grow a rule, prune it, set aside what it covers, and repeat until no good rule is left.
 
-    A rule is good if it rejects at least ``min_support`` bad examples, and those are at least
-    ``min_precision`` of all that it rejects. The examples should come in a random order.
+    One candidate is grown from each statistic, as the cut that gains most at first often lumps two kinds of
+    bad examples together. A rule is worth the bad examples that it rejects, less a price for the good ones
+    at which it breaks even at ``min_precision``. The candidate with the most worth per condition is taken,
+    if that is at least ``min_support``. The examples should come in a random order.
     """
+
+    def worth(rule: Rule, judged: list[Example]) -> float:
+        bad, good = _tally(_covered(rule, judged))
+        return bad - good * min_precision / (1 - min_precision)
+
     rules, remaining = [], list(examples)
-    while True:
-        growing = [example for n, example in enumerate(remaining, 1) if n % PRUNING_STRIDE]
-        rule = _prune(_grow(growing), remaining[PRUNING_STRIDE - 1 :: PRUNING_STRIDE])
-        bad, good = _tally(_covered(rule, remaining))
-        if not rule or bad < max(min_support, min_precision * (bad + good)):
-            return DecisionList(tuple(rules))
-        rules.append(rule)
-        remaining = [example for example in remaining if not _holds(rule, example)]
-
-
-def _grow(examples: list[Example]) -> Rule:
-    """Add the condition with the highest gain until only bad examples are covered or nothing gains."""
-    rule = ()
-    while all(_tally(examples)):
-        candidates = (_best_condition(name, examples) for name in examples[0].statistics)
-        (gain, _), condition = max(candidates, key=lambda candidate: candidate[0])
-        if gain <= 0:
+    while all(_tally(growing := [example for n, example in enumerate(remaining, 1) if n % PRUNING_STRIDE])):
+        on_unseen = partial(worth, judged=remaining[PRUNING_STRIDE - 1 :: PRUNING_STRIDE])
+        grown = filter(None, (_grow(growing, [first]) for first in growing[0].statistics))
+        # Pruning keeps the shortest beginning of a rule that does best on examples it was not grown on.
+        pruned = (max((rule[:end] for end in range(1, len(rule) + 1)), key=on_unseen) for rule in grown)
+        value, best = max(((worth(rule, remaining) / len(rule), rule) for rule in pruned), default=(0, ()))
+        if value < max(min_support, 1):
             break
-        rule += (condition,)
-        examples = _covered(rule, examples)
-    return rule
+        rules.append(best)
+        remaining = [example for example in remaining if not _holds(best, example)]
+    return DecisionList(tuple(rules))
+
+
+def _grow(examples: list[Example], statistics: Iterable[str]) -> Rule:
+    """Add the condition with the highest gain, first on one of ``statistics``, for as long as any gains."""
+    if not all(_tally(examples)):
+        return ()
+    (gain, _), condition = max((_best_condition(name, examples) for name in statistics), key=itemgetter(0))
+    return (condition, *_grow(_covered((condition,), examples), examples[0].statistics)) if gain > 0 else ()
 
 
 def _best_condition(statistic: str, examples: list[Example]) -> tuple[tuple[float, float], Condition | None]:
@@ -111,16 +116,6 @@ def _round_number_between(low: float, high: float) -> float:
     return next((x for x in rounded if abs(x - middle) <= (high - low) / 8 and low <= x < high), low)
 
 
-def _prune(rule: Rule, examples: list[Example]) -> Rule:
-    """The shortest beginning of a rule that does best on examples that it was not grown on."""
-
-    def worth(beginning: Rule) -> int:
-        bad, good = _tally(_covered(beginning, examples))
-        return bad - good
-
-    return max((rule[:length] for length in range(1, len(rule) + 1)), key=worth, default=())
-
-
 def _holds(rule: Rule, example: Example) -> bool:
     return all(condition.test(example.statistics) for condition in rule)
 
