@@ -9,6 +9,7 @@ above all, back off to the shared counts in both models, and so add no noise to
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tonesieve.llm.runtime import workspace
 
 # Tokens are numbers of this many bits. The one before a text's first token is 0.
 TOKEN_BITS = 31
-# ``left`` has one of 32 bits set for each distinct token seen before the bigram.
+# ``left`` has one of 31 bits set for each distinct token seen before the bigram.
 BIGRAM_COUNTS = "bigram long, positive boolean, n long, left int"
 # Together these bound the model, which every executor gets, to about 30 MB.
 MAX_TOKENS = 400_000
@@ -67,7 +68,7 @@ def count_bigrams(tokens: np.ndarray, lengths: np.ndarray, positive: np.ndarray)
     keys = (before << TOKEN_BITS | tokens) << 1 | np.repeat(positive, lengths)
     order = np.argsort(keys)
     starts, counts = runs(keys[order])
-    left = np.bitwise_or.reduceat((1 << (shifted(before, lengths) & 31)).astype(np.int32)[order], starts)
+    left = np.bitwise_or.reduceat((1 << (shifted(before, lengths) % 31)).astype(np.int32)[order], starts)
     return [keys[order[starts]] >> 1, keys[order[starts]] & 1 == 1, counts, left]
 
 
@@ -78,10 +79,9 @@ def estimate(partial_counts: DataFrame, discount: float, min_ratio: float, min_e
     ``min_evidence``. That must also hold for the number of tokens that it follows, which copies of a text
     cannot raise.
     """
-    n, left = F.col("n"), F.col("left")
     sums = partial_counts.groupBy("bigram").agg(
-        *(F.sum(_in_class(n, label)).alias(f"n{label}") for label in _CLASSES),
-        *(F.bit_count(F.bit_or(_in_class(left, label)).bitwiseAND(0xFFFFFFFF)).alias(f"left{label}") for label in _CLASSES),
+        *(F.sum(_in_class("n", label)).alias(f"n{label}") for label in _CLASSES),
+        *(F.bit_count(F.bit_or(_in_class("left", label))).alias(f"left{label}") for label in _CLASSES),
     )
     with workspace(partial_counts.sparkSession, "kneser-ney") as store:
         bigrams = store(sums)
@@ -90,17 +90,17 @@ def estimate(partial_counts: DataFrame, discount: float, min_ratio: float, min_e
             *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n0", "n1", "left0", "left1", "left")),
             *(F.count_if(F.col(f"n{label}") > 0).alias(f"types{label}") for label in _CLASSES),
         ).first()
-        rule = min_ratio, min_evidence
-        tokens = tokens.withColumn("differs", _differs("n", totals, "n", *rule) & _differs("left", totals, "left", *rule))
-        vocabulary = tokens.where((F.col("left") > 1) | (F.col("token") == 0))
-        vocabulary = vocabulary.orderBy(F.desc("differs"), F.desc("left"), "token").limit(MAX_TOKENS)
-        telling = bigrams.where(_differs("n", totals, "n", *rule) & _differs("left", totals, "n", *rule))
-        telling = telling.orderBy((F.col("n0") + F.col("n1")).desc(), "bigram").limit(MAX_BIGRAMS)
-        return _smooth(vocabulary.toArrow().sort_by("token"), telling.toArrow().sort_by("bigram"), totals, discount)
+        differs = partial(_differs, totals=totals, min_ratio=min_ratio, min_evidence=min_evidence)
+        tokens = tokens.withColumn("differs", differs("n", "n") & differs("left", "left"))
+        standing = F.col("left") * F.when(F.col("differs"), float(totals["left"])).otherwise(1)
+        vocabulary = fetch_commonest(tokens.where(F.col("left") > 1), standing, MAX_TOKENS)
+        telling = bigrams.where(differs("n", "n") & differs("left", "n"))
+        telling = fetch_commonest(telling, F.col("n0") + F.col("n1"), MAX_BIGRAMS)
+    return _smooth(vocabulary.sort_by("token"), telling.sort_by("bigram"), totals, discount)
 
 
-def _in_class(value: Column, label: int) -> Column:
-    return F.when(F.col("positive") == bool(label), value).otherwise(0)
+def _in_class(name: str, label: int) -> Column:
+    return F.when(F.col("positive") == bool(label), F.col(name)).otherwise(0)
 
 
 def _token_counts(bigrams: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def _token_counts(bigrams: DataFrame) -> DataFrame:
     )
 
 
-def _differs(count: str, totals: Row, total: str, min_ratio: float, min_evidence: float) -> Column:
+def _differs(count: str, total: str, totals: Row, min_ratio: float, min_evidence: float) -> Column:
     """Whether two counts are far from the proportion of their totals, and significantly so."""
     counts, sizes = [F.col(f"{count}{label}") for label in _CLASSES], [totals[f"{total}{label}"] for label in _CLASSES]
     if not all(sizes):

@@ -1,6 +1,7 @@
-"""Bounded samples for fitting models."""
+"""Bounded selections from large tables, for fitting models."""
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonesieve.operators.grouping import top_rows
@@ -23,3 +24,16 @@ def distinct_sample(rows: DataFrame, stratum: Column, item: Column, n: int, seed
     cutoff = F.coalesce(*(F.when(F.col("stratum") == name, share) for name, share in shares), F.lit(0.0))
     candidates = drawn.where(F.col("draw") < cutoff).distinct()
     return top_rows(candidates, ["stratum"], [F.col("draw")], n, "rank").drop("draw")
+
+
+def fetch_commonest(stored: DataFrame, count: Column, limit: int) -> pa.Table:
+    """The rows of a stored table from the lowest positive ``count`` on that leaves at most ``limit`` of them.
+
+    That count is read off a histogram. Ordering with a limit would send ``limit`` rows from every partition
+    to a single task.
+    """
+    level = F.floor(8 * F.log2(count))
+    levels = stored.groupBy(level.alias("level")).count()
+    fitting = levels.withColumn("so_far", F.sum("count").over(Window.orderBy(F.desc("level"))))
+    [lowest] = fitting.where(F.col("so_far") <= limit).agg(F.min("level")).first()
+    return stored.where(level >= F.lit(lowest)).toArrow()

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tonesieve.llm.arrays import find, pack, runs, unpack
 from tonesieve.llm.runtime import map_groups, map_texts
+from tonesieve.llm.sampling import fetch_commonest
+from tonesieve.sources.tables import scratch_table
 
 ENTRIES_PER_SHARD = 3_000_000
 # A token is common if it turns up so often in a sample. At 32 bytes each, at most 32 MB are broadcast.
@@ -66,15 +68,15 @@ def find_common_tokens(docs: DataFrame, tokenise: Tokeniser, sample_share: float
         return [tokens.view(np.int64), batch["holder"].take(rows)]
 
     sample = docs.select("text").sample(sample_share, seed=0).withColumn("holder", F.xxhash64("text"))
-    commonest = (
+    counts = (
         map_texts(sample, explode, "token long, holder long")
         .groupBy("token")
-        .agg(F.count("*").alias("n"), F.min("holder"), F.bit_xor("holder"))
+        .agg(F.count("*").alias("n"), F.min("holder").alias("first"), F.bit_xor("holder").alias("signature"))
         .where(F.col("n") >= MIN_SAMPLE_COUNT)
-        .orderBy(F.desc("n"))
-        .limit(MAX_COMMON_TOKENS)
     )
-    tokens, *others = (column.to_numpy() for column in commonest.toArrow().columns)
+    with scratch_table(counts, "common-tokens") as stored:
+        commonest = fetch_commonest(stored, F.col("n"), MAX_COMMON_TOKENS)
+    tokens, *others = (column.to_numpy() for column in commonest.columns)
     order = np.argsort(tokens.view(np.uint64))
     common = CommonTokens(tokens.view(np.uint64)[order], *(column[order] for column in others))
     return docs.sparkSession.sparkContext.broadcast(common)
