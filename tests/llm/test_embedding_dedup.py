@@ -57,7 +57,8 @@ def test_crowds_in_tiles_are_counted_once(spark, without_broadcasts):
 def test_odd_rows(spark):
     same = [1.0, 2.0, 3.0]
     unusable = [None, [], [0.0, -0.0, 0.0], [1.0, None, 2.0, 3.0], [1.0, math.nan, 3.0], [1.0, 2.0, math.inf]]
-    rows = [(5, same, 1), (5, same, 1), (None, same, 1), (4, [1e-200, 2e-200, 3e-200], 1), (9, [1e200, 2e200, 3.1e200], 1)]
+    rows = [(5, same, 1), (5, same, 1), (None, same, 1)]
+    rows += [(4, [1e-200, 2e-200, 3e-200], 1), (9, [1e200, 2e200, 3.1e200], 1)]
     rows += [(1, same, 2), (2, same, None), (3, same, None), (6, [*same, 0.0], 1), (7, [*same, 0.1], 1)]
     rows += [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)] + [(None, [-1.0, 0.0, 0.0], 1)]
     result = link_embeddings(with_clashing(embeddings(spark, rows), "kept", "group", "code"))

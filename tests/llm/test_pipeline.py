@@ -31,7 +31,9 @@ def test_every_decision_takes_effect(spark):
         results.append(materialise(stage(spark, results[-1], ""), "stage"))
         assert_untouched(results[-1], *clashing)
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
-    _, known, trimmed, distinct, mixed, encoded = (sorted(result.collect(), key=lambda row: row.row) for result in results)
+    _, known, trimmed, distinct, mixed, encoded = (
+        sorted(result.collect(), key=lambda row: row.row) for result in results
+    )
 
     assert [row.doc_id for row in known] == [*range(24), 0, 30, None] and known[-2].lang == "aa"
     assert len(trimmed) == len(known) and [row.doc_id for row in trimmed if FOOTER in row.text] == [19]

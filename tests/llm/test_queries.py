@@ -66,7 +66,7 @@ def test_bpe_round_trip(spark, sample_tables, docs):
     assert_same_rows(queries.bpe_round_trip(spark, sample_tables), expected)
 
 
-def test_substring_dedup(spark, sample_tables, docs):
+def test_repeated_strings(spark, sample_tables, docs):
     results = test_substring_dedup.expected([(id, doc["text"]) for id, doc in docs.items()])
     expected = []
     for id, (spans, kept) in zip(docs, results):
@@ -75,7 +75,7 @@ def test_substring_dedup(spark, sample_tables, docs):
     assert_same_rows(queries.substring_dedup(spark, sample_tables), expected)
 
 
-def test_quality_rules(spark, sample_tables, docs):
+def test_quality_verdicts(spark, sample_tables, docs):
     rows = queries.quality_rules(spark, sample_tables).collect()
     expected = {id: test_quality_rules.base_figures(doc["text"]) for id, doc in docs.items()}
     assert {row.doc_id: row[1:7] for row in rows} == expected

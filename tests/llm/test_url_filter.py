@@ -20,21 +20,25 @@ def tree(spark):
     rows += [(f"http://a.test/drafts/{n}", None) for n in range(5)]
     rows += [(f"http://b.test/{kind}/{n}", n % 100 < bad) for kind, bad in [("x", 100), ("y", 76)] for n in range(200)]
     rows += [("http://c.test/once", True)] * 50 + [(f"http://d.test/a/b/c/d/e{n}", True) for n in range(9)]
+    rows += [(f"http://e.test/{n}", False) for n in range(1000)]
     return learn_template_tree(pages(spark, [*rows, (None, None), ("http://ok.com/", True)]), max_depth=4)
 
 
 def test_templates_generalise_merge_and_are_smoothed(spark, tree, without_broadcasts):
+    def share(n_bad: int, n_labelled: int):
+        return pytest.approx((n_bad + 2 * 394 / 1482) / (n_labelled + 2))
+
     wanted = {
-        "https://A.test/news/999.html?x=/tag/": ("/news/*", 2 / 42, "allow"),
-        "http://a.test/tag/never-seen/feed/": ("/tag/*/feed", 31 / 33, "block"),
-        "http://a.test/label/other-1/feed": ("/tag/*/feed", 31 / 33, "block"),
-        "http://a.test/tag/word-1": ("/tag/*", 0.5, "allow"),
-        "http://a.test/drafts/1": ("/drafts/*", 0.5, "allow"),
-        "http://b.test/x/7": ("/x/*", 201 / 202, "block"),
-        "http://b.test/y/7": ("/y/*", 153 / 202, "block"),
-        "http://c.test/once": ("/*", 2 / 3, "allow"),
-        "http://d.test/a/b/c/d/x/y/z": ("/a/b/c/d/**", 10 / 11, "block"),
-        "http://unknown.test/tag/word-1/feed": ("/*/*/*", 0.5, "allow"),
+        "https://A.test/news/999.html?x=/tag/": ("/news/*", share(1, 40), "allow"),
+        "http://a.test/tag/never-seen/feed/": ("/tag/*/feed", share(30, 31), "block"),
+        "http://a.test/label/other-1/feed": ("/tag/*/feed", share(30, 31), "block"),
+        "http://a.test/tag/word-1": ("/tag/*", share(0, 0), "allow"),
+        "http://a.test/drafts/1": ("/drafts/*", share(0, 0), "allow"),
+        "http://b.test/x/7": ("/x/*", share(200, 200), "block"),
+        "http://b.test/y/7": ("/y/*", share(152, 200), "block"),
+        "http://c.test/once": ("/*", share(1, 1), "allow"),
+        "http://d.test/a/b/c/d/x/y/z": ("/a/b/c/d/**", share(9, 9), "block"),
+        "http://unknown.test/tag/word-1/feed": ("/*/*/*", share(0, 0), "allow"),
     }
     judged = filter_urls(pages(spark, [(url, None) for url in wanted]), [], tree)
     assert in_order(judged, "template", "bad_share", "verdict") == list(wanted.values())

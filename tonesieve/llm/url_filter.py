@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonesieve.functions.numbers import ratio_or_zero
 from tonesieve.llm.runtime import Store, with_looked_up, workspace
 from tonesieve.llm.url_rules import ALLOW, BLOCK, UrlRule, host_of, longest_rule, path_of
 from tonesieve.sources.tables import materialise
@@ -36,11 +37,13 @@ class TemplateTree:
 
     ``branches`` leads from a ``host`` and ``template`` at a ``depth``, by a literal ``segment``, to a
     ``branch``; every other segment takes the wildcard. ``templates`` counts the URLs that end in each node.
+    ``bad_share`` is that of all labelled URLs.
     """
 
     branches: DataFrame
     templates: DataFrame
     depth: int
+    bad_share: float
 
 
 def learn_template_tree(labelled: DataFrame, min_support: int = 3, max_depth: int = 8) -> TemplateTree:
@@ -56,8 +59,9 @@ def learn_template_tree(labelled: DataFrame, min_support: int = 3, max_depth: in
     )
     with workspace(labelled.sparkSession, "url-tree") as store:
         shapes = store(shapes)
-        depth = min(shapes.agg(F.max(F.size("shape"))).first()[0] or 1, max_depth)
-        levels = []
+        overall = ratio_or_zero(F.sum("n_bad"), F.sum("n_labelled"))
+        deepest, bad_share = shapes.agg(F.max(F.size("shape")), overall).first()
+        depth, levels = min(deepest or 1, max_depth), []
         for level in range(depth):
             levels.append(store(_branch_out(shapes, level, min_support, store)))
             shapes = store(_descend(shapes, levels[-1], level))
@@ -66,6 +70,7 @@ def learn_template_tree(labelled: DataFrame, min_support: int = 3, max_depth: in
             materialise(reduce(DataFrame.unionByName, levels), "url-branches"),
             materialise(_summed(ended, _NODE), "url-templates"),
             depth,
+            bad_share,
         )
 
 
@@ -74,16 +79,15 @@ def filter_urls(
     rules: Iterable[UrlRule],
     tree: TemplateTree,
     max_bad_share: float = 0.7,
-    prior_share: float = 0.5,
     prior_weight: float = 2.0,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``template``, ``bad_share`` and ``verdict`` for each ``url``.
 
     The longest rule that fits decides. Without one, a URL is blocked if its template's ``bad_share`` exceeds
-    ``max_bad_share``. That share is smoothed as if ``prior_weight`` more labels had been ``prior_share`` bad,
-    so one bad label blocks nothing, and neither does an unknown host or template. A URL that is null or has
-    no ``://`` has an empty host and path. Repeated rows agree. Other columns pass through, unless they have
-    the new names.
+    ``max_bad_share``. That share is smoothed as if ``prior_weight`` more labels had been as bad as the
+    average one, so a few labels decide little. A template without a bad label blocks nothing. A URL that is
+    null or has no ``://`` has an empty host and path. Repeated rows agree. Other columns pass through, unless
+    they have the new names.
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     key = F.struct(host.alias("host"), _shape(path).alias("shape"))
@@ -92,19 +96,19 @@ def filter_urls(
         shapes = _descend(shapes, tree.branches, level)
     placed = shapes.withColumn("template", _final_template(tree.depth)).join(tree.templates, _NODE, "left")
     n_bad, n_labelled = (F.coalesce(name, F.lit(0)) for name in ("n_bad", "n_labelled"))
-    share = F.try_divide(n_bad + prior_share * prior_weight, n_labelled + prior_weight)
-    judged = materialise(placed.select("key", "template", share.alias("bad_share")), "url-shapes")
+    share = F.try_divide(n_bad + tree.bad_share * prior_weight, n_labelled + prior_weight)
+    by_template = F.when((share > max_bad_share) & (n_bad > 0), BLOCK).otherwise(ALLOW).alias("verdict")
+    judged = materialise(placed.select("key", "template", share.alias("bad_share"), by_template), "url-shapes")
     rule = longest_rule(host, path, rules)
 
     def verdict(found: Column) -> Column:
-        by_template = F.when(found["bad_share"] > max_bad_share, BLOCK).otherwise(ALLOW)
         return F.struct(
             host.alias("host"),
             path.alias("path"),
             rule["name"].alias("rule"),
             found["template"].alias("template"),
             found["bad_share"].alias("bad_share"),
-            F.coalesce(rule["verdict"], by_template).alias("verdict"),
+            F.coalesce(rule["verdict"], found["verdict"]).alias("verdict"),
         )
 
     return with_looked_up(pages, key, judged, verdict)
