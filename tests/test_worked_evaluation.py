@@ -56,7 +56,12 @@ def test_a_probability_at_the_cut_off_is_not_flagged(run):
     assert sweep.count() == 19
     assert_same_rows(
         sweep.where("cutoff_percent IN (10, 15, 60, 95)").drop("model"),
-        [(10, 1, 2, 0, 0, 1 / 3, 1.0), (15, 1, 1, 0, 1, 0.5, 1.0), (60, 1, 0, 0, 2, 1.0, 1.0), (95, 0, 0, 1, 2, 0.0, 0.0)],
+        [
+            (10, 1, 2, 0, 0, 1 / 3, 1.0),
+            (15, 1, 1, 0, 1, 0.5, 1.0),
+            (60, 1, 0, 0, 2, 1.0, 1.0),
+            (95, 0, 0, 1, 2, 0.0, 0.0),
+        ],
     )
 
 

@@ -66,7 +66,12 @@ def test_candidates_one_per_row(run):
 def test_winners_and_their_ties(run):
     assert_same_rows(
         run(labelling.argmax_type_label).distinct(),
-        [("1", "obscene", 0.5, 2), ("2", "threat", math.nan, 1), ("3", "severe_toxicity", 0.0, 4), ("4", "threat", 0.0, 6)],
+        [
+            ("1", "obscene", 0.5, 2),
+            ("2", "threat", math.nan, 1),
+            ("3", "severe_toxicity", 0.0, 4),
+            ("4", "threat", 0.0, 6),
+        ],
     )
     assert_same_rows(
         run(labelling.argmax_topic_label).where("id < '4'").distinct(),
@@ -146,7 +151,8 @@ def test_tokens_one_per_row(run):
 
 
 def test_the_vocabulary(run):
-    assert tuples(run(text.vocabulary_counts)) == [("", 2, 2, 2), ("vlor", 5, 3, 3), ("zam", 1, 1, 1), ("zam,", 1, 1, 0)]
+    counts = tuples(run(text.vocabulary_counts))
+    assert counts == [("", 2, 2, 2), ("vlor", 5, 3, 3), ("zam", 1, 1, 1), ("zam,", 1, 1, 0)]
 
 
 def test_distinctive_terms(run):

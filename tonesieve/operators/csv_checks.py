@@ -60,7 +60,10 @@ def infer_types(records: DataFrame) -> DataFrame:
     )
     ordinals = small_table(records.sparkSession, zip(range(1, len(COMMENT_COLUMNS) + 1)), "ordinal int")
     return complete(columns, ordinals, zero=["n_values"]).select(
-        _column_name().alias("column_name"), "ordinal", "n_values", _type_name(_narrowest("fits")).alias("inferred_type")
+        _column_name().alias("column_name"),
+        "ordinal",
+        "n_values",
+        _type_name(_narrowest("fits")).alias("inferred_type"),
     )
 
 

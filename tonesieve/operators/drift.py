@@ -41,8 +41,8 @@ def daily_drift(feed: DataFrame, archive: DataFrame, width: int = DEFAULT_WIDTH)
         )
         archived = F.lit([float(sizes.get(bucket, 0)) for bucket in range(width)])[F.col("bucket")]
         divergence = _jensen_shannon(F.col("share"), F.try_divide(archived, F.lit(sum(sizes.values()))))
-        days = by_bucket.groupBy("day").agg(*(F.sum(name).alias(name) for name in tallies), divergence.alias("divergence"))
-        return materialise(days, "daily-drift")
+        sums = (F.sum(name).alias(name) for name in tallies)
+        return materialise(by_bucket.groupBy("day").agg(*sums, divergence.alias("divergence")), "daily-drift")
 
 
 def _jensen_shannon(p: Column, q: Column) -> Column:
