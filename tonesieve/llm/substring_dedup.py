@@ -34,7 +34,6 @@ from tonesieve.sources.tables import materialise
 # A piece holds at most this many windows, so that no document is too long for a shard.
 PIECE_WINDOWS = 4096
 
-_OWNERSHIP = np.dtype([("key", "<u8"), ("owner", "<i8")])
 _ORIGIN = "doc_id long, text_hash long"
 
 
@@ -75,8 +74,8 @@ def _cut_pieces(texts: DataFrame, window: int, sample_share: float, store: Store
     common = find_common_tokens(texts, tokenise, sample_share)
     n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     exchange = Exchange.sized_for(n_texts, 2 * (n_bytes or 0) // (window - gram_bytes(window) + 2))
-    owners = exchange.map_shared(texts, tokenise, common, _appoint_owners, "holder long, owners binary")
-    by_holder = store(owners.groupBy("holder").agg(F.collect_list("owners").alias("owners")))
+    owners = exchange.map_shared(texts, tokenise, common, _appoint_owners, "holder long, key long, owner long")
+    by_holder = store(owners.groupBy("holder").agg(F.collect_list(F.struct("key", "owner")).alias("owners")))
     informed = texts.withColumn("holder", exchange.holder(F.col("text_hash"))).join(by_holder, "holder", "left")
     cut = partial(_pieces_of, window=window, exchange=exchange, common=common)
     return map_texts(informed, cut, f"{_ORIGIN}, owner long, start int, content binary")
@@ -84,23 +83,20 @@ def _cut_pieces(texts: DataFrame, window: int, sample_share: float, store: Store
 
 def _appoint_owners(shared: SharedEntries) -> list:
     """Tell each holder the owner of every shared anchor that it has."""
-    first = changes(shared.keys, shared.holders)
     starts, lengths = runs(shared.keys)
-    records = np.empty(first.sum(), _OWNERSHIP)
-    records["key"], records["owner"] = shared.keys[first], np.repeat(shared.holders[starts], lengths)[first]
-    order = np.argsort(shared.holders[first], kind="stable")
-    holders = shared.holders[first][order]
-    starts, lengths = runs(holders)
-    return [holders[starts], pack(records[order], lengths)]
+    owners = np.repeat(shared.holders[starts], lengths)
+    distinct = np.flatnonzero(changes(shared.keys, shared.holders))
+    by_holder = distinct[np.argsort(shared.holders[distinct])]
+    return [column[by_holder] for column in (shared.holders, shared.keys.view(np.int64), owners)]
 
 
 def _pieces_of(batch: pa.RecordBatch, window: int, exchange: Exchange, common: Broadcast) -> list:
     anchors, rows, starts, stops = anchor_runs(batch["text"], window, PIECE_WINDOWS)
-    records, _ = unpack(batch["owners"].flatten(), _OWNERSHIP)
-    shared = pc.index_in(exchange.keys(anchors), pa.array(records["key"])).fill_null(-1).to_numpy()
+    keys, appointed = batch["owners"].flatten().flatten()
+    shared = pc.index_in(exchange.keys(anchors).view(np.int64), keys).fill_null(-1).to_numpy()
     frequent = common.value.find(anchors)
     owners, is_owned = np.zeros(len(anchors), np.int64), (shared >= 0) | (frequent >= 0)
-    owners[shared >= 0] = records["owner"][shared[shared >= 0]]
+    owners[shared >= 0] = appointed.to_numpy()[shared[shared >= 0]]
     owners[frequent >= 0] = common.value.first_holder[frequent[frequent >= 0]]
 
     first, n_runs = runs(rows, owners, is_owned, starts // PIECE_WINDOWS)
