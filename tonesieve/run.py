@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,15 +16,16 @@ JOB_MODULES = (ingest, labelling, splitting, text, training, scoring, evaluation
 # What a job can take after the session, by the name of that parameter.
 INPUTS = {
     "tables_dir": "folder that holds the input tables, local or remote",
+    "sf_dir": "folder that holds the table of documents, local or remote",
     "csv_location": "CSV file, folder or glob, local or remote",
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules that take a session and an input."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -32,11 +34,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     """A sub-command for each job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="tonesieve-run", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -49,9 +51,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names."""
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run the job of these modules that the command line names."""
+    parser = build_parser(modules)
     request = parser.parse_args(arguments)
     spark = SparkSession.builder.appName(f"tonesieve {request.name}").getOrCreate()
     options = {"output": request.output} if "output" in request else {}

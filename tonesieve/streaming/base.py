@@ -1,8 +1,7 @@
 """What all streaming jobs share: a folder that is watched, a checkpoint and an output table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from threading import Lock
 from typing import ClassVar
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonesieve.sources.layered_table import LayeredTable
+from tonesieve.sources.session import default_settings
 from tonesieve.sources.storage import exists
 from tonesieve.sources.tables import SCHEMAS, small_table
 
@@ -50,7 +50,7 @@ class StreamJob(ABC):
         writer = self._writer(reader.schema(SCHEMAS[self.feed]).parquet(landing))
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         # A query copies the session's settings when it starts.
-        with _starting, _defaults(self.spark, self.default_settings):
+        with _starting, default_settings(self.spark, self.default_settings):
             return writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
 
     def catch_up(self, landing: str) -> None:
@@ -94,16 +94,3 @@ class UpdatingJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Give the session those settings that it lacks, until the block ends."""
-    lacking = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in lacking:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in lacking:
-            spark.conf.unset(name)
