@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, assert_untouched, documents, in_order, prose, with_clashing
 from tonesieve.llm import bpe
+from tonesieve.llm.inputs import vocabulary_path
 from tonesieve.llm.merge_tree import Merges, merge_words
-from tonesieve.llm.queries import vocabulary_path
 
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 either_vocabulary = pytest.mark.parametrize("name", [WORDS, BYTES])

@@ -11,7 +11,7 @@ import pytest
 from tests.llm import test_bpe, test_mixing, test_quality_rules, test_substring_dedup
 from tests.llm.corpus import groups_by_brute_force, words_of
 from tests.support import assert_same_rows, read_rows
-from tonesieve.llm import queries, queries_sql
+from tonesieve.llm import inputs, queries, queries_sql
 from tonesieve.sources.tables import table_path
 
 
@@ -42,7 +42,7 @@ def test_embedding_dedup(spark, sample_tables):
 
 
 def test_toxicity_on_held_out_labels(spark, large_tables):
-    scored = queries.toxicity(spark, large_tables).join(queries.read(spark, large_tables, "labels"), "doc_id")
+    scored = queries.toxicity(spark, large_tables).join(inputs.read(spark, large_tables, "labels"), "doc_id")
     rows = scored.collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     flagged = [np.mean([row.predicted for row in rows if row.held_out and row.toxic == label]) for label in (0, 1)]
@@ -87,7 +87,7 @@ def test_templates_block_only_addresses_like_the_spam(spark, large_tables):
     rows = queries.url_filter(spark, large_tables).collect()
     assert len(rows) == len(read_rows(large_tables, "pages"))
     blocked = {row.host for row in rows if row.rule is None and row.verdict == "block"}
-    assert blocked and all(re.search("|".join(queries.SPAM_WORDS), host) for host in blocked)
+    assert blocked and all(re.search("|".join(inputs.SPAM_WORDS), host) for host in blocked)
 
 
 def test_source_mix(spark, sample_tables, docs):

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.llm.corpus import assert_untouched, in_order, with_clashing
-from tonesieve.llm.queries import URL_RULES
+from tonesieve.llm.inputs import URL_RULES
 from tonesieve.llm.url_filter import filter_urls, learn_template_tree
 from tonesieve.sources.tables import small_table
 

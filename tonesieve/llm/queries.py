@@ -3,49 +3,21 @@
 Texts and token ids are reported as digests, so that two runs are easy to compare.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesieve.llm import bpe
 from tonesieve.llm.embedding_dedup import link_embeddings
+from tonesieve.llm.inputs import SOURCE_WEIGHTS, SPAM_WORDS, URL_RULES, labelled_documents, read, vocabulary_path
 from tonesieve.llm.jaccard_join import find_similar_texts, with_groups
 from tonesieve.llm.language_id import identify_languages, learn_languages
 from tonesieve.llm.line_dedup import build_line_index, drop_common_lines
-from tonesieve.llm.mixing import plan_mix, weights_in_turn
+from tonesieve.llm.mixing import plan_mix
 from tonesieve.llm.quality_rules import judge_quality, learn_quality_rules
-from tonesieve.llm.runtime import broadcast_if_small
 from tonesieve.llm.substring_dedup import remove_repeated_strings
 from tonesieve.llm.toxicity import learn_toxicity, score_toxicity
 from tonesieve.llm.url_filter import filter_urls, learn_template_tree
-from tonesieve.llm.url_rules import ALLOW, BLOCK, UrlRule, host_of, longest_rule, path_of
-from tonesieve.sources.tables import table_path
-
-SOURCE_WEIGHTS = weights_in_turn([3, 1, 2])
-VOCABULARY_FILE = "word_bpe_49k.json"
-URL_RULES = (
-    UrlRule("com", "/", ALLOW),
-    UrlRule("example.com", "/en/", BLOCK),
-    UrlRule("www.example.com", "/en/", ALLOW),
-    UrlRule("net", "/es/", BLOCK),
-    UrlRule("net", "/fr/", BLOCK),
-)
-# Words that are typical of the addresses of gambling, pharmacy, adult and link-farm sites.
-SPAM_WORDS = ("adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
-
-
-def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``labels``, ``embeddings`` or ``pages``."""
-    return spark.read.parquet(table_path(tables_dir, name))
-
-
-def vocabulary_path(tokenizer_dir: str | None = None) -> str:
-    """The vocabulary in use, in the given folder or else in the one that ``TOKENIZER_DIR`` names."""
-    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {VOCABULARY_FILE}.")
-    return os.path.join(folder, VOCABULARY_FILE)
+from tonesieve.llm.url_rules import BLOCK, host_of, longest_rule, path_of
 
 
 def embedding_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +29,7 @@ def embedding_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document for toxicity. The labels of a fifth of the documents are held out from learning."""
     held_out = _in_fold(0, of=5)
-    models = learn_toxicity(_labelled(spark, tables_dir, "toxic").where(~held_out))
+    models = learn_toxicity(labelled_documents(spark, tables_dir, "toxic").where(~held_out))
     return score_toxicity(read(spark, tables_dir, "documents"), models).select(
         "doc_id", held_out.alias("held_out"), "score", "predicted", "toxic_log_likelihood", "ordinary_log_likelihood"
     )
@@ -122,7 +94,7 @@ def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep or reject every document by the base rules and by rules learned from the quality labels."""
-    rules = learn_quality_rules(_labelled(spark, tables_dir, "quality"))
+    rules = learn_quality_rules(labelled_documents(spark, tables_dir, "quality"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(read(spark, tables_dir, "documents"), rules)
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
@@ -130,16 +102,10 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Say how many words of every document go into a mix of one and a half times the corpus."""
-    plan = plan_mix(read(spark, tables_dir, "documents").select("doc_id", "source", "text"), SOURCE_WEIGHTS)
+    plan = plan_mix(read(spark, tables_dir, "documents"), SOURCE_WEIGHTS)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "shard", "quota")
 
 
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of a document's id leaves this remainder. False without an id."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
-
-
-def _labelled(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
-    """``doc_id``, ``text`` and one label of the documents that have it, once per distinct value."""
-    labels = read(spark, tables_dir, "labels").select("doc_id", label).dropna().distinct()
-    return read(spark, tables_dir, "documents").select("doc_id", "text").join(broadcast_if_small(labels), "doc_id")
