@@ -76,9 +76,11 @@ def with_looked_up(rows: DataFrame, key: Column, table: DataFrame, finish: Calla
 
     ``finish`` makes it from the row that was found, or from null. No name in ``rows`` can get in the way.
     """
-    name = unused_name()
-    joined = rows.join(table.select(F.struct("*").alias(name)), key == F.col(name)["key"], "left")
-    return with_fields(joined, finish(F.col(name))).drop(name)
+    own, found = unused_name(), unused_name()
+    records = table.select(F.struct("*").alias(found))
+    # With the key as a column, a text that serves only to compute it is left behind before any shuffle.
+    joined = rows.withColumn(own, key).join(records, F.col(own) == F.col(found)["key"], "left")
+    return with_fields(joined, finish(F.col(found))).drop(own, found)
 
 
 def computed(spark: SparkSession, kernel: Kernel, schema: str, slice_bytes: int = SLICE_BYTES) -> Callable:
