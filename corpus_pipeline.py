@@ -5,16 +5,20 @@ the last return the columns that they were given, so further columns pass throug
 empty table gives an empty table.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonesieve.llm import bpe
+from tonesieve.llm.inputs import SOURCE_WEIGHTS, read, vocabulary_path
 from tonesieve.llm.jaccard_join import find_similar_texts, keep_one_per_group
 from tonesieve.llm.language_id import has_letter, identify_languages, learn_languages
 from tonesieve.llm.line_dedup import build_line_index, drop_common_lines
 from tonesieve.llm.mixing import mixed_documents, plan_mix
-from tonesieve.llm.queries import SOURCE_WEIGHTS, read, vocabulary_path
 from tonesieve.llm.runtime import set_aside
+from tonesieve.llm.words import WORD
+from tonesieve.run import main
 from tonesieve.sources.storage import scratch_folder
 from tonesieve.sources.tables import materialise, write_table
 
@@ -36,9 +40,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that many documents share. Every row stays, even if its text is null or now empty."""
+    """Take out the lines that many documents share, and drop a document that had no other words.
+
+    A text that was null or blank to begin with stays as it is.
+    """
     rows, restore = set_aside(docs, "doc_id", "text")
-    return _recounted(restore(drop_common_lines(rows, build_line_index(rows))))
+    trimmed = drop_common_lines(rows, build_line_index(rows))
+    return _recounted(restore(trimmed.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD))))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,3 +91,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    main(["run", *sys.argv[1:]], [sys.modules[__name__]])
