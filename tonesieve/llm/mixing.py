@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonesieve.llm.apportionment import capped_shares, sainte_lague
-from tonesieve.llm.runtime import broadcast_if_small, with_fields, workspace
+from tonesieve.llm.runtime import broadcast_if_small, set_aside, unused_name, with_fields, workspace
 from tonesieve.llm.words import WORD, words
 from tonesieve.sources.tables import materialise
 
@@ -59,21 +59,23 @@ def plan_mix(
     the seed but not on partitioning. Other columns pass through, unless they have the new names. One task
     ranks a few quotients per source, so sources should be far fewer than documents.
     """
-    sized = docs.select(
-        F.struct("*").alias("doc"),
-        F.col("source").cast("string").alias("source"),
-        F.size(words(F.col("text"))).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
-    )
+    rows, restore = set_aside(docs)
+    doc_id, text, source = (F.col(rows.columns[docs.columns.index(name)]) for name in ("doc_id", "text", "source"))
+    measures = {
+        "source": source.cast("string"),
+        "size": F.size(words(text)).cast("long"),
+        "draw": F.xxhash64(F.lit(seed), doc_id, text),
+    }
+    sized = rows.withColumns(measures)
     with workspace(docs.sparkSession, "mix") as store:
-        sizes = store(sized.drop("doc"))
+        sizes = store(sized.select(*measures))
         sources = _source_targets(sizes, weights, budget, max_repeats)
         sources = materialise(_source_blocks(sources, block_words, shard_words), "mix-sources")
         quotas = materialise(_shard_quotas(_with_shard(sizes, sources)), "mix-quotas")
     placed = _with_shard(sized, sources).join(broadcast_if_small(quotas), ["source_id", "shard"])
-    record = "mix_" + "_" * max(map(len, docs.columns))
-    chosen = _select_blocks(placed, max_repeats, seed).select("doc.*", F.col("choice").alias(record))
-    return with_fields(chosen, F.col(record)).drop(record)
+    name = unused_name()
+    chosen = restore(_select_blocks(placed, max_repeats, seed), F.col("choice").alias(name))
+    return with_fields(chosen, F.col(name)).drop(name)
 
 
 def mixed_documents(plan: DataFrame) -> DataFrame:
