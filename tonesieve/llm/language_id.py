@@ -17,7 +17,8 @@ from tonesieve.llm.sampling import distinct_sample
 from tonesieve.llm.suffix_automaton import SuffixAutomaton
 
 UNDETERMINED = "und"
-# A labelled document lends one passage of this many characters, so that the sample spans many documents.
+# Labelled text is sampled in passages of one line and at most this many characters. The sample then spans many
+# documents, and a line that they share, often in another language, is no likelier in it than any other.
 PASSAGE_CHARS = 256
 # Texts are parsed in segments of this length side by side. No phrase reaches from one into the next.
 SEGMENT_BYTES = 256
@@ -49,12 +50,10 @@ def has_letter(text: Column) -> Column:
 def learn_languages(labelled: DataFrame, sample_chars: int = 1 << 16, seed: int = 0) -> list[Language]:
     """Build an automaton per ``lang`` from at most ``sample_chars`` characters of its ``text``.
 
-    Rows without a language or a letter teach nothing, and copies count once. With the limit on the number
-    of classes in a sample, ``sample_chars`` bounds what is later sent to the executors.
+    Rows without a language or a letter teach nothing, and copies count once. More than 256 languages are
+    refused, so ``sample_chars`` bounds what is later sent to the executors.
     """
-    text = F.make_valid_utf8("text")
-    last_start = F.greatest(F.length(text) - PASSAGE_CHARS, F.lit(0))
-    passage = F.substring(text, F.pmod(F.xxhash64(text), last_start + 1).cast("int") + 1, PASSAGE_CHARS)
+    passage = F.explode(F.regexp_extract_all(F.make_valid_utf8("text"), F.lit(f".{{1,{PASSAGE_CHARS}}}"), 0))
     passages = labelled.select(F.col("lang").cast("string"), passage.alias("text"))
     usable = passages.where(has_letter(F.col("text")) & (F.col("lang") != UNDETERMINED))
     sample = distinct_sample(usable, F.col("lang"), F.col("text"), max(sample_chars // PASSAGE_CHARS, 1), seed)
