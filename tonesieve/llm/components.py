@@ -16,7 +16,7 @@ EDGES_PER_CONTRACTION = 1_000_000
 def connected_components(edges: DataFrame, store: Store, batch_edges: int = EDGES_PER_CONTRACTION) -> DataFrame:
     """Each ``node`` with the smallest one that it can reach as ``component``, if that is another node.
 
-    ``edges`` has two integer columns. In each round every node takes its smallest neighbour as its parent
+    ``edges`` has two integer columns. In each pass every node takes its smallest neighbour as its parent
     and moves on to its grandparent, while all other edges move to the parents of their ends (Liu and Tarjan,
     2019). Paths halve and edges never multiply. A hub is only aggregated and joined, never gathered.
     """

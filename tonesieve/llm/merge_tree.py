@@ -14,7 +14,7 @@ import pandas as pd
 from tonesieve.llm.arrays import offsets_of, ranges
 
 EMPTY = -1
-# With fewer unfinished words than this, plain Python is quicker than another round of array operations.
+# With fewer unfinished words than this, plain Python is quicker than another step of array operations.
 MIN_LOCKSTEP_WORDS = 16
 # So many leaves are worked on together, which keeps their trees in the processor's cache.
 LEAVES_PER_FOREST = 1 << 16

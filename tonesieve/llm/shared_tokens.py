@@ -2,7 +2,7 @@
 
 An entry packs the high bits of a token and a short hash of its text, the *holder*, into one number; the low
 bits of the token choose its shard. Cutting both short can make a token look shared that is not, but never
-the other way round. Tokens that are common enough to swamp a shard stay out: all tasks know them.
+the reverse. Tokens that are common enough to swamp a shard stay out: all tasks know them.
 """
 
 import math
@@ -36,7 +36,7 @@ _SIEVE_BITS = 22
 
 
 class CommonTokens(NamedTuple):
-    """Sorted tokens, with the number, the smallest and the exclusive or of the sampled texts' hashes."""
+    """Sorted tokens, with the number, the smallest and a digest of the hashes of the sampled texts with each."""
 
     tokens: np.ndarray
     n_holders: np.ndarray
@@ -68,10 +68,11 @@ def find_common_tokens(docs: DataFrame, tokenise: Tokeniser, sample_share: float
         return [tokens.view(np.int64), batch["holder"].take(rows)]
 
     sample = docs.select("text").sample(sample_share, seed=0).withColumn("holder", F.xxhash64("text"))
+    signature = F.xxhash64(F.min("holder"), F.bit_xor("holder"))
     counts = (
         map_texts(sample, explode, "token long, holder long")
         .groupBy("token")
-        .agg(F.count("*").alias("n"), F.min("holder").alias("first"), F.bit_xor("holder").alias("signature"))
+        .agg(F.count("*").alias("n"), F.min("holder").alias("first"), signature.alias("signature"))
         .where(F.col("n") >= MIN_SAMPLE_COUNT)
     )
     with scratch_table(counts, "common-tokens") as stored:
