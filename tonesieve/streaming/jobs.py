@@ -100,18 +100,20 @@ class LatestScores(UpdatingJob):
         return scored.writeStream.foreachBatch(lambda batch, _: self._store(batch))
 
     def _store(self, scored: DataFrame) -> None:
-        with scratch_table(self._latest_per_id(scored), "scores") as batch:
-            known = self.table.read_matching(batch)
-            changed = self._latest_per_id(known.unionByName(batch)).join(known, known.columns, "left_anti")
-            self.table.upsert(changed)
+        with scratch_table(self._changes(scored.withColumn("is_stored", F.lit(False))), "scores") as batch:
+            known = self.table.read_matching(batch).withColumn("is_stored", F.lit(True))
+            self.table.upsert(self._changes(known.unionByName(batch)))
 
     @staticmethod
-    def _latest_per_id(scores: DataFrame) -> DataFrame:
-        version = F.struct("received_at", "margin", "probability", "prediction")
+    def _changes(scores: DataFrame) -> DataFrame:
+        """One merged row per id, unless the row that ``is_stored`` already says the same."""
+        version = F.struct("received_at", "margin", "probability", "prediction", "is_stored")
+        flag = F.struct("ever_flagged", "is_stored")
         return (
             scores.groupBy("id")
-            .agg(F.max(version).alias("latest"), F.bool_or("ever_flagged").alias("ever_flagged"))
-            .select("id", "latest.*", "ever_flagged")
+            .agg(F.max(version).alias("latest"), F.max(flag).alias("flag"))
+            .where("NOT (latest.is_stored AND flag.is_stored)")
+            .select("id", "latest.*", "flag.ever_flagged")
         )
 
 
