@@ -22,7 +22,7 @@ from tonesieve.llm.shingle_sets import ShingleSets
 
 # Shingles with the same holders come together in the order, so they are only counted. ``signature`` is a
 # hash of those holders, and ``commonness`` their number.
-_TALLY = "commonness long, signature long, n long"
+_RANK = "commonness long, signature long"
 _AFTER_ALL_OTHERS = 1 << 62
 
 
@@ -41,7 +41,8 @@ def find_islands(
     exchange = Exchange.sized_for(n_texts, n_shingles or 0)
     nodes = nodes.withColumn("holder", exchange.holder(F.col("text_hash")))
 
-    tallies = exchange.map_shared(docs, tokenise, common, _tally_shared, f"holder long, {_TALLY}")
+    shared = exchange.map_shared(docs, tokenise, common, _rank_shared, f"holder long, {_RANK}")
+    tallies = shared.groupBy(shared.columns).agg(F.count("*").alias("n"))
     common_tallies = nodes.select("holder", "copies", F.inline("common"))
     tallies = tallies.unionByName(common_tallies.withColumn("n", F.col("n") * F.col("copies")).drop("copies"))
     early = store(_early_signatures(tallies, nodes, percent))
@@ -76,7 +77,7 @@ def _describe_texts(docs: DataFrame, tokenise: Tokeniser, common: Broadcast) ->
     texts = docs.select(content_key(F.col("text")).alias("key"), F.xxhash64("text"), "doc_id", "text")
     schema = (
         "key struct<high: long, low: long>, text_hash long, doc_id long, "
-        f"n_shingles long, common array<struct<{_TALLY}>>"
+        f"n_shingles long, common array<struct<{_RANK}, n long>>"
     )
     return (
         map_texts(texts, describe, schema)
@@ -87,12 +88,15 @@ def _describe_texts(docs: DataFrame, tokenise: Tokeniser, common: Broadcast) ->
     )
 
 
-def _tally_shared(shared: SharedEntries) -> list[np.ndarray]:
+def _rank_shared(shared: SharedEntries) -> list[np.ndarray]:
+    """The place in the order of each entry whose shingle has several holders."""
     starts, lengths = runs(shared.keys)
     is_new_holder = changes(shared.keys, shared.holders)
     commonness = np.repeat(np.add.reduceat(is_new_holder, starts, dtype=np.int64), lengths)
     signatures = np.repeat(np.add.reduceat(scramble(shared.holders) * is_new_holder, starts), lengths)
-    return _tally(*(column[commonness > 1] for column in (shared.holders, commonness, signatures.view(np.int64))))
+    kept = np.flatnonzero(commonness > 1)
+    by_holder = kept[np.argsort(shared.holders[kept])]
+    return [column[by_holder] for column in (shared.holders, commonness, signatures.view(np.int64))]
 
 
 def _tally(holders: np.ndarray, commonness: np.ndarray, signatures: np.ndarray) -> list[np.ndarray]:
