@@ -35,6 +35,8 @@ from tonesieve.sources.tables import materialise
 PIECE_WINDOWS = 4096
 
 _ORIGIN = "doc_id long, text_hash long"
+_PIECE = ["doc_id", "text_hash", "start", "content"]
+_SPAN = ["doc_id", "text_hash", "start", "end", "unsettled"]
 
 
 def remove_repeated_strings(
@@ -121,7 +123,21 @@ def _in_shards(pieces: DataFrame, shard_bytes: int, store: Store) -> DataFrame:
 
 
 def _search_shard(pieces: pa.Table, window: int) -> list:
-    """The spans of a shard's pieces that repeat in it, and as ``unsettled`` the rest of its split owners'."""
+    """The spans of a shard's pieces that repeat in it, and as ``unsettled`` the rest of its split owners'.
+
+    Of equal pieces only those of the smallest id need be sorted: the others repeat as a whole.
+    """
+    contents, doc_ids = pieces["content"].combine_chunks().dictionary_encode().indices, pieces["doc_id"].to_numpy()
+    first_ids = np.full(len(pieces), doc_ids.max())
+    np.minimum.at(first_ids, contents, doc_ids)
+    is_later = doc_ids > first_ids[contents]
+    doc_id, text_hash, start, content = pieces.select(_PIECE).filter(is_later).columns
+    whole = [doc_id, text_hash, start, pc.add(start, pc.binary_length(content)), pa.nulls(len(start), pa.binary())]
+    spans = (pa.table(part, _SPAN) for part in (whole, _search_suffixes(pieces.filter(~is_later), window)))
+    return pa.concat_tables(spans, promote_options="permissive").columns
+
+
+def _search_suffixes(pieces: pa.Table, window: int) -> list:
     data, lengths = unpack(pieces["content"])
     offsets, piece_at = offsets_of(lengths), owners_of(lengths)
     fits = np.arange(len(data)) + window <= offsets[1:][piece_at]
