@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tonesieve.llm.arrays import slices
+from tonesieve.sources.session import default_settings
 from tonesieve.sources.storage import new_folder, scratch_folder, unique_name, write_bytes
 from tonesieve.sources.tables import write_table
 
@@ -24,6 +25,8 @@ MAX_BROADCAST_ROWS = 500_000
 Store = Callable[[DataFrame], DataFrame]
 Kernel = Callable[[pa.RecordBatch], Sequence]
 
+# Once rows are stored, their shuffle files are of no use. Spark would keep them until a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _supplied_applications: set[str] = set()
 
 
@@ -34,7 +37,12 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
     That cuts their lineage, and no lost executor takes them along. The tables go when the block ends.
     """
     with scratch_folder(spark, purpose) as folder:
-        yield lambda rows: write_table(rows, f"{folder}/{unique_name('table')}")
+
+        def store(rows: DataFrame) -> DataFrame:
+            with default_settings(spark, _RELEASE_SHUFFLES):
+                return write_table(rows, f"{folder}/{unique_name('table')}")
+
+        yield store
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
