@@ -19,10 +19,10 @@ def to_number(text: Column) -> Column:
 
 def to_score(name: str) -> Column:
     """The number that a text column spells: 0 where it is null, and null where it is no number."""
-    score = F.when(F.isnull(name), 0.0).otherwise(to_number(F.col(name)))
+    score = f"IF(`{name}` IS NULL, 0D, try_cast(IF(`{name}` RLIKE r'{_NUMBER}', `{name}`, NULL) AS DOUBLE))"
     # This is the score itself. Naming it twice makes Spark generate a method of its own for it; with all
     # scores inline, a stage's method would be too large for the JVM to compile.
-    return F.nanvl(score, score)
+    return F.expr(f"nanvl({score}, {score})")
 
 
 def is_number(value: Column) -> Column:

@@ -56,17 +56,16 @@ def in_fixed_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
     A forest draws its samples partition by partition, so this makes it the same on any cluster. Equal rows
     are counted and dealt out in bundles, since their hashes alone would send them all to one task.
     """
-    place = F.xxhash64(*rows.columns, "first_copy")
-    n_copies = F.least(F.col("count") - F.col("first_copy"), F.lit(COPIES_PER_BUNDLE))
-    return (
-        rows.groupBy(rows.columns)
-        .count()
-        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(COPIES_PER_BUNDLE))))
-        .repartition(max(math.ceil(n_rows / FOREST_ROWS_PER_TASK), 1), place)
-        .sortWithinPartitions(place)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), n_copies)))
-        .select(rows.columns)
-    )
+    n_tasks, place = math.ceil(n_rows / FOREST_ROWS_PER_TASK), F.xxhash64(*rows.columns, "first_copy")
+    first_copies = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(COPIES_PER_BUNDLE)))
+    copies = F.explode(F.sequence(F.lit(1), F.least(F.col("count") - F.col("first_copy"), F.lit(COPIES_PER_BUNDLE))))
+
+    def bundled(source: DataFrame) -> DataFrame:
+        return source.groupBy(rows.columns).count().withColumn("first_copy", first_copies)
+
+    # A single task gets the same rows in the same order without a shuffle.
+    dealt = bundled(rows).repartition(n_tasks, place) if n_tasks > 1 else bundled(rows.coalesce(1))
+    return dealt.sortWithinPartitions(place).withColumn("copy", copies).select(rows.columns)
 
 
 def solver_input(examples: DataFrame, spec: ModelSpec, classes: Sequence[str], width: int, n_rows: int) -> DataFrame:
