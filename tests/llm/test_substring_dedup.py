@@ -64,7 +64,7 @@ def test_removals_equal_those_from_all_windows(spark, window):
 
 
 def test_owners_split_over_shards_lose_no_repeat(spark, without_broadcasts):
-    rows = varied_rows()
+    rows = [*varied_rows(), (-99, "-" * 20_000), (99, "-" * 9_000)]
     assert found(documents(spark, rows), shard_bytes=2000, sample_share=0.3) == expected(rows)
 
 
