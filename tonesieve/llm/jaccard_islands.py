@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonesieve.llm.arrays import changes, nest, owners_of, runs, scramble
+from tonesieve.llm.arrays import changes, nest, owners_of, ranges, runs, scramble
 from tonesieve.llm.components import connected_components
 from tonesieve.llm.runtime import Store, broadcast_if_small, content_key, map_texts
 from tonesieve.llm.shared_tokens import Exchange, SharedEntries, Tokeniser, find_common_tokens
@@ -36,21 +36,19 @@ def find_islands(
     """
     tokenise = partial(_shingles_with_rows, n_words=n_words)
     common = find_common_tokens(docs, tokenise, sample_share)
-    nodes = store(_describe_texts(docs, tokenise, common))
+    nodes = store(_describe_texts(docs, tokenise, common, percent))
     n_texts, n_shingles = nodes.agg(F.count("*"), F.sum(F.col("n_shingles") * F.col("copies"))).first()
     exchange = Exchange.sized_for(n_texts, n_shingles or 0)
     nodes = nodes.withColumn("holder", exchange.holder(F.col("text_hash")))
 
-    shared = exchange.map_shared(docs, tokenise, common, _rank_shared, f"holder long, {_RANK}")
-    tallies = shared.groupBy(shared.columns).agg(F.count("*").alias("n"))
-    common_tallies = nodes.select("holder", "copies", F.inline("common"))
-    tallies = tallies.unionByName(common_tallies.withColumn("n", F.col("n") * F.col("copies")).drop("copies"))
-    early = store(_early_signatures(tallies, nodes, percent))
+    ranked = exchange.map_shared(docs, tokenise, common, _rank_shared, f"holder long, {_RANK}")
+    tallies = ranked.groupBy(ranked.columns).agg(F.count("*").alias("n"))
+    early = store(_early_signatures(tallies, nodes).union(nodes.select("holder", F.explode("early_common"))))
     hubs = store(early.groupBy("signature").agg(F.min("holder").alias("hub")))
     edges = early.join(broadcast_if_small(hubs), "signature").select("holder", "hub")
     components = connected_components(edges, store).toDF("holder", "island")
 
-    nodes = nodes.drop("common", "text_hash")
+    nodes = nodes.drop("text_hash", "n_needed", "n_common", "early_common")
     placed = nodes.join(broadcast_if_small(components), "holder", "left")
     placed = placed.withColumn("island", F.coalesce("island", "holder"))
     shared = store(placed.groupBy("island").count().where(F.col("count") > 1))
@@ -62,27 +60,31 @@ def _shingles_with_rows(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.n
     return sets.shingles, owners_of(sets.sizes)
 
 
-def _describe_texts(docs: DataFrame, tokenise: Tokeniser, common: Broadcast) -> DataFrame:
-    """The nodes, each with the tallies of its ``common`` shingles."""
+def _describe_texts(docs: DataFrame, tokenise: Tokeniser, common: Broadcast, percent: int) -> DataFrame:
+    """The nodes, with the number of shingles ``n_needed`` for a link and the number that are common.
+
+    Those come last in the order, so a task can tell on its own which of their signatures are ``early_common``.
+    """
 
     def describe(batch: pa.RecordBatch) -> list:
         shingles, rows = tokenise(batch["text"])
-        found = common.value.find(shingles)
-        commonness = _AFTER_ALL_OTHERS + common.value.n_holders[found[found >= 0]]
-        tallied, *tallies = _tally(rows[found >= 0], commonness, common.value.signature[found[found >= 0]])
-        records = pa.StructArray.from_arrays(tallies, ["commonness", "signature", "n"])
-        sizes, n_tallies = (np.bincount(counted, minlength=len(batch)) for counted in (rows, tallied))
-        return [*batch.drop_columns("text").columns, sizes, nest(records, n_tallies)]
+        sizes, found = np.bincount(rows, minlength=len(batch)), common.value.find(shingles)
+        n_needed, rows, found = -(-sizes * percent // 100), rows[found >= 0], found[found >= 0]
+        n_common, signatures = np.bincount(rows, minlength=len(batch)), common.value.signature[found]
+        last_first = np.lexsort([signatures, -common.value.n_holders[found], rows])
+        early = last_first[ranges(np.ones_like(n_common), n_common) >= n_needed[rows]]
+        early = early[changes(rows[early], signatures[early])]
+        early_common = nest(signatures[early], np.bincount(rows[early], minlength=len(batch)))
+        return [*batch.drop_columns("text").columns, sizes, n_needed, n_common, early_common]
 
     texts = docs.select(content_key(F.col("text")).alias("key"), F.xxhash64("text"), "doc_id", "text")
     schema = (
         "key struct<high: long, low: long>, text_hash long, doc_id long, "
-        f"n_shingles long, common array<struct<{_RANK}, n long>>"
+        "n_shingles long, n_needed long, n_common long, early_common array<long>"
     )
+    described = map_texts(texts, describe, schema).where(F.col("n_shingles") > 0)
     return (
-        map_texts(texts, describe, schema)
-        .where(F.col("n_shingles") > 0)
-        .groupBy("key", "text_hash", "n_shingles", "common")
+        described.groupBy(described.drop("doc_id").columns)
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
@@ -99,22 +101,18 @@ def _rank_shared(shared: SharedEntries) -> list[np.ndarray]:
     return [column[by_holder] for column in (shared.holders, commonness, signatures.view(np.int64))]
 
 
-def _tally(holders: np.ndarray, commonness: np.ndarray, signatures: np.ndarray) -> list[np.ndarray]:
-    """The distinct rows of these columns in order, and how often each occurs."""
-    table = pa.table([holders, commonness, signatures], ["holder", "commonness", "signature"])
-    counted = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
-    ordered = counted.sort_by([(name, "ascending") for name in table.column_names])
-    return [ordered[name].to_numpy() for name in (*table.column_names, "count_all")]
-
-
-def _early_signatures(tallies: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _early_signatures(tallies: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each ``holder`` with every ``signature`` from which on it still has enough shingles for a link.
 
     All copies of a text add to its tallies, and so does any other text with the same holder. The first is
     allowed for, and the second can only let more signatures through.
     """
-    needed = F.ceil(F.col("n_shingles") * percent / 100) * F.col("copies")
-    needs = nodes.select("holder", needed.alias("needed"))
+    needs = nodes.select(
+        "holder",
+        F.lit(_AFTER_ALL_OTHERS).alias("commonness"),
+        (F.col("n_common") * F.col("copies")).alias("n"),
+        (F.col("n_needed") * F.col("copies")).alias("needed"),
+    )
     own = Window.partitionBy("holder")
     from_here_on = F.sum("n").over(own.orderBy(F.desc("commonness"), "signature"))
     return (
