@@ -23,7 +23,7 @@ PASSAGE_CHARS = 256
 # Texts are parsed in segments of this length side by side. No phrase reaches from one into the next.
 SEGMENT_BYTES = 256
 # Large slices pay for the transition table that is laid out once per slice and language.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 10 << 20
 
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 

@@ -18,7 +18,10 @@ from tonesieve.sources.storage import new_folder, scratch_folder, unique_name, w
 from tonesieve.sources.tables import write_table
 
 # Python code sees about this much text at a time, which bounds the arrays that it derives from it.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+# Unless the session says otherwise, Spark hands over this much at a time, not its default of 64 MB. Both the
+# JVM and Python hold several copies of a batch, outside the heap.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 # A table of a few numbers per row is broadcast up to this many rows, and shuffled beyond.
 MAX_BROADCAST_ROWS = 500_000
 
@@ -144,7 +147,9 @@ def _as_batch(columns: Sequence, fields: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    """Make sure that executors can import this package, and translate a kernel's schema."""
+    """Make sure that executors can import this package and get small batches. Translates a kernel's schema."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     if context.applicationId not in _supplied_applications:
         content = io.BytesIO()

@@ -21,7 +21,7 @@ from tonesieve.llm.runtime import map_groups, map_texts
 from tonesieve.llm.sampling import fetch_commonest
 from tonesieve.sources.tables import scratch_table
 
-ENTRIES_PER_SHARD = 3_000_000
+ENTRIES_PER_SHARD = 2_000_000
 # A token is common if it turns up so often in a sample. At 32 bytes each, at most 32 MB are broadcast.
 COMMON_SAMPLE_SHARE = 1 / 64
 MIN_SAMPLE_COUNT = 4
