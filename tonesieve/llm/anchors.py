@@ -1,6 +1,6 @@
 """Anchors: a hash for every window of bytes that depends on that window alone, and seldom changes.
 
-A window's anchor is the smallest hash of the shorter strings inside it (Schleimer, Wilkerson and Aiken, 2003).
+A window's anchor is the smallest hash of the strings, or *grams*, inside it (Schleimer et al., 2003).
 """
 
 from typing import NamedTuple
@@ -25,17 +25,17 @@ class AnchorRuns(NamedTuple):
 
 
 def gram_bytes(window: int) -> int:
-    """The length of the strings inside a window: too long to meet by chance, yet with many per window."""
+    """A good length for grams: too long to meet by chance, yet with many per window."""
     return max(window * 4 // 7, MIN_WINDOW_BYTES)
 
 
-def anchor_runs(texts: pa.Array, window: int, max_run: int) -> AnchorRuns:
+def anchor_runs(texts: pa.Array, window: int, gram: int, max_run: int) -> AnchorRuns:
     """Cover all windows of some texts with runs. No run reaches across a multiple of ``max_run`` in its text."""
     data, lengths = unpack(texts)
     offsets, n_windows = offsets_of(lengths), np.maximum(lengths - window + 1, 0)
     smallest = np.zeros(len(data) + 1, np.uint64)
     for start in range(0, len(data) - window + 1, _STEP):
-        part = _smallest_hashes(data[start : start + _STEP + window - 1], window)
+        part = _smallest_hashes(data[start : start + _STEP + window - 1], window, gram)
         smallest[start : start + len(part)] = part
 
     is_start, n_cuts = changes(smallest), -(-n_windows // max_run)
@@ -48,17 +48,17 @@ def anchor_runs(texts: pa.Array, window: int, max_run: int) -> AnchorRuns:
     return AnchorRuns(scramble(smallest[cuts[:-1][inside]]), rows[inside], starts[inside], stops[inside])
 
 
-def distinct_anchors(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray]:
+def distinct_anchors(texts: pa.Array, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """The anchors of some texts, each once per text, and their rows."""
-    anchors, rows, _, _ = anchor_runs(texts, window, 1 << 62)
+    anchors, rows, _, _ = anchor_runs(texts, window, gram, 1 << 62)
     marks = anchors + rows.view(np.uint64)
     order = np.argsort(marks)
     first = order[changes(marks[order])]
     return anchors[first], rows[first]
 
 
-def _smallest_hashes(data: np.ndarray, window: int) -> np.ndarray:
-    gram, words = gram_bytes(window), eight_bytes(data)
+def _smallest_hashes(data: np.ndarray, window: int, gram: int) -> np.ndarray:
+    words = eight_bytes(data)
     hashes = np.zeros(len(data) - gram + 1, np.uint64)
     for shift in (*range(0, gram - 8, 8), gram - 8):
         hashes ^= hashes >> 32

@@ -4,10 +4,14 @@ A suffix array finds repeats only within its shard, so shards are cut by content
 anchor, and each anchor that occurs in several rows gets an *owner*, one of the texts with it. Neighbouring
 windows mostly have the same owner, so they travel to its shard as one piece of text. A window whose anchor
 occurs nowhere else cannot repeat, and stays at home.
+
+An owner with more pieces than fit in a shard is split over several. The windows that come first in one of
+those are *unsettled*, and go through the same steps again, now each as its own anchor.
 """
 
 import math
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -57,29 +61,37 @@ def remove_repeated_strings(
     long_enough = F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes)
     origin = [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
     with workspace(docs.sparkSession, "substring-dedup") as store:
-        pieces = store(_cut_pieces(docs.where(long_enough).select(*origin, "text"), min_bytes, sample_share, store))
-        search = partial(_search_shard, window=min_bytes)
-        schema = f"{_ORIGIN}, start int, end int, unsettled binary"
-        found = store(map_groups([_in_shards(pieces, shard_bytes, store)], ["shard"], search, schema))
-        repeats = found.where(F.col("unsettled").isNull()).drop("unsettled")
-        by_text = repeats.unionByName(_repeats_across_shards(found, min_bytes, store)).groupBy(
-            F.struct("doc_id", "text_hash").alias("key")
-        )
+        texts = docs.where(long_enough).select(*origin, F.lit(0).alias("start"), "text")
+        repeats = reduce(DataFrame.union, _find_repeats(texts, min_bytes, shard_bytes, sample_share, store))
+        by_text = repeats.groupBy(F.struct("doc_id", "text_hash").alias("key"))
         spans = materialise(by_text.agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
     cut = computed(docs.sparkSession, _cut_out, "removed_spans array<struct<start: int, end: int>>, kept_bytes binary")
     return with_looked_up(docs, F.struct(*origin), spans, lambda row: cut(text=F.col("text"), spans=row["spans"]))
 
 
-def _cut_pieces(texts: DataFrame, window: int, sample_share: float, store: Store) -> DataFrame:
+def _find_repeats(texts: DataFrame, window: int, shard_bytes: int, share: float, store: Store) -> Iterator[DataFrame]:
+    """Tables of the spans that repeat. Each ``text`` is the part of a document from ``start`` on."""
+    search, schema = partial(_search_shard, window=window), f"{_ORIGIN}, start int, end int, unsettled binary"
+    for gram in (gram_bytes(window), window):
+        pieces = store(_cut_pieces(texts, window, gram, share, store))
+        found = store(map_groups([_in_shards(pieces, shard_bytes, store)], ["shard"], search, schema))
+        yield found.where(F.col("unsettled").isNull()).drop("unsettled")
+        texts = found.dropna(subset="unsettled").drop("end").withColumnRenamed("unsettled", "text")
+        if texts.isEmpty():
+            return
+    yield _settle_one_by_one(texts, window, store)
+
+
+def _cut_pieces(texts: DataFrame, window: int, gram: int, sample_share: float, store: Store) -> DataFrame:
     """The stretches of all texts whose windows may repeat, with their ``owner``."""
-    tokenise = partial(distinct_anchors, window=window)
+    tokenise = partial(distinct_anchors, window=window, gram=gram)
     common = find_common_tokens(texts, tokenise, sample_share)
     n_texts, n_bytes = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    exchange = Exchange.sized_for(n_texts, 2 * (n_bytes or 0) // (window - gram_bytes(window) + 2))
+    exchange = Exchange.sized_for(n_texts, 2 * (n_bytes or 0) // (window - gram + 2))
     owners = exchange.map_shared(texts, tokenise, common, _appoint_owners, "holder long, key long, owner long")
     by_holder = store(owners.groupBy("holder").agg(F.collect_list(F.struct("key", "owner")).alias("owners")))
-    informed = texts.withColumn("holder", exchange.holder(F.col("text_hash"))).join(by_holder, "holder", "left")
-    cut = partial(_pieces_of, window=window, exchange=exchange, common=common)
+    informed = texts.withColumn("holder", exchange.holder(F.xxhash64("text"))).join(by_holder, "holder", "left")
+    cut = partial(_pieces_of, window=window, gram=gram, exchange=exchange, common=common)
     return map_texts(informed, cut, f"{_ORIGIN}, owner long, start int, content binary")
 
 
@@ -92,8 +104,8 @@ def _appoint_owners(shared: SharedEntries) -> list:
     return [column[by_holder] for column in (shared.holders, shared.keys.view(np.int64), owners)]
 
 
-def _pieces_of(batch: pa.RecordBatch, window: int, exchange: Exchange, common: Broadcast) -> list:
-    anchors, rows, starts, stops = anchor_runs(batch["text"], window, PIECE_WINDOWS)
+def _pieces_of(batch: pa.RecordBatch, window: int, gram: int, exchange: Exchange, common: Broadcast) -> list:
+    anchors, rows, starts, stops = anchor_runs(batch["text"], window, gram, PIECE_WINDOWS)
     keys, appointed = batch["owners"].flatten().flatten()
     shared = pc.index_in(exchange.keys(anchors).view(np.int64), keys).fill_null(-1).to_numpy()
     frequent = common.value.find(anchors)
@@ -106,8 +118,8 @@ def _pieces_of(batch: pa.RecordBatch, window: int, exchange: Exchange, common: B
     lengths = stops[last] + window - 1 - starts[first]
     data, text_lengths = unpack(batch["text"])
     content = data[ranges(offsets_of(text_lengths)[rows[first]] + starts[first], lengths)]
-    origins = batch.select(["doc_id", "text_hash"]).take(rows[first]).columns
-    return [*origins, owners[first], starts[first], pack(content, lengths)]
+    *origins, text_starts = batch.select(["doc_id", "text_hash", "start"]).take(rows[first]).columns
+    return [*origins, owners[first], text_starts.to_numpy() + starts[first], pack(content, lengths)]
 
 
 def _in_shards(pieces: DataFrame, shard_bytes: int, store: Store) -> DataFrame:
@@ -159,14 +171,14 @@ def _search_suffixes(pieces: pa.Table, window: int) -> list:
     return [*pieces.select(["doc_id", "text_hash"]).take(rows).columns, in_text, in_text + sizes, unsettled]
 
 
-def _repeats_across_shards(found: DataFrame, window: int, store: Store) -> DataFrame:
-    """Settle the windows that came first in one shard of a split owner. Each shard lets few copies through."""
-    shift = F.explode(F.sequence(F.lit(0), F.octet_length("unsettled") - window)).alias("shift")
-    windows = (
-        found.dropna(subset="unsettled")
-        .select("*", shift)
-        .withColumn("window", F.substring("unsettled", F.col("shift") + 1, window))
-        .select("doc_id", "text_hash", "window", (F.col("start") + F.col("shift")).alias("start"))
+def _settle_one_by_one(texts: DataFrame, window: int, store: Store) -> DataFrame:
+    """Aggregate the windows that outlast two searches, such as those of a huge run of one character."""
+    shift = F.col("shift")
+    windows = texts.withColumn("shift", F.explode(F.sequence(F.lit(0), F.octet_length("text") - window))).select(
+        "doc_id",
+        "text_hash",
+        F.substring("text", shift + 1, window).alias("window"),
+        (F.col("start") + shift).alias("start"),
     )
     holders = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     return (
