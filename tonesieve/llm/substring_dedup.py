@@ -44,7 +44,7 @@ _SPAN = ["doc_id", "text_hash", "start", "end", "unsettled"]
 
 
 def remove_repeated_strings(
-    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 3 << 19, sample_share: float = COMMON_SAMPLE_SHARE
+    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = 1 << 20, sample_share: float = COMMON_SAMPLE_SHARE
 ) -> DataFrame:
     """Remove each byte of ``text`` inside a string of ``min_bytes`` that a smaller ``doc_id`` also holds.
 
