@@ -8,7 +8,8 @@ from tonesieve.llm import runtime
 
 @pytest.fixture
 def without_broadcasts(spark, monkeypatch):
-    """Make every join take the way that it takes for large tables."""
+    """Make every join take the way that it takes for large tables and hot keys."""
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(runtime, "ROWS_PER_SALT", 2)
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield

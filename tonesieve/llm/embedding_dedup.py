@@ -76,7 +76,7 @@ def link_embeddings(
     with workspace(vectors.sparkSession, "embedding-dedup") as store:
         nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
         findings = _find_links(nodes, store, min_cosine, recall, sample_size, block_vectors, seed)
-        summed = sum_up(nodes, findings, store).select("key", "n_links", "component_id")
+        summed = sum_up(nodes, findings, store).select("key", "copies", "n_links", "component_id")
         links = materialise(summed, "embedding-links")
 
     def finish(found: Column) -> Column:
@@ -87,7 +87,7 @@ def link_embeddings(
             F.coalesce(component_id == F.col("vec_id"), F.lit(False)).alias("kept"),
         )
 
-    return with_looked_up(vectors, key, broadcast_if_small(links), finish)
+    return with_looked_up(vectors, key, broadcast_if_small(links), finish, "copies")
 
 
 def _find_links(

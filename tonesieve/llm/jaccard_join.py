@@ -86,8 +86,8 @@ def with_groups(docs: DataFrame, links: DataFrame) -> DataFrame:
             F.coalesce(found["component_id"], "doc_id").alias("component_id"),
         )
 
-    table = broadcast_if_small(links.select("key", "n_shingles", "n_links", "component_id"))
-    return with_looked_up(docs, content_key(F.col("text")), table, finish)
+    table = broadcast_if_small(links.select("key", "copies", "n_shingles", "n_links", "component_id"))
+    return with_looked_up(docs, content_key(F.col("text")), table, finish, "copies")
 
 
 def keep_one_per_group(docs: DataFrame, links: DataFrame) -> DataFrame:

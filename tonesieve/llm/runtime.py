@@ -24,6 +24,8 @@ SLICE_BYTES = 2 << 20
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 # A table of a few numbers per row is broadcast up to this many rows, and shuffled beyond.
 MAX_BROADCAST_ROWS = 500_000
+# Rows that look up the same key are dealt out in portions of about this many.
+ROWS_PER_SALT = 50_000
 
 Store = Callable[[DataFrame], DataFrame]
 Kernel = Callable[[pa.RecordBatch], Sequence]
@@ -48,9 +50,14 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield store
 
 
+def fits_broadcast(n_rows: int) -> bool:
+    """Whether a table of so many narrow rows may be sent to every executor."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcasting, if it has few enough of them."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    return F.broadcast(stored) if fits_broadcast(stored.count()) else stored
 
 
 def content_key(*columns: Column) -> Column:
@@ -82,16 +89,28 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def with_looked_up(rows: DataFrame, key: Column, table: DataFrame, finish: Callable[[Column], Column]) -> DataFrame:
+def with_looked_up(
+    rows: DataFrame, key: Column, table: DataFrame, finish: Callable[[Column], Column], copies: str | None = None
+) -> DataFrame:
     """Look ``key`` up in a table with a unique column ``key``, and add the fields of a struct made from that.
 
     ``finish`` makes it from the row that was found, or from null. No name in ``rows`` can get in the way.
+
+    ``copies`` names the column of a stored table that says how many of the rows have each key. A key with very
+    many is then salted: its record is repeated, and the partitions of ``rows`` take the repeats in turn.
     """
-    own, found = unused_name(), unused_name()
-    records = table.select(F.struct("*").alias(found))
+    own, salt, found = unused_name(), unused_name(), unused_name()
     # With the key as a column, a text that serves only to compute it is left behind before any shuffle.
-    joined = rows.withColumn(own, key).join(records, F.col(own) == F.col(found)["key"], "left")
-    return with_fields(joined, finish(F.col(found))).drop(own, found)
+    keyed, matches = rows.withColumn(own, key), F.col(own) == F.col(found)["key"]
+    if copies and not (hot := table.where(F.col(copies) > ROWS_PER_SALT)).isEmpty():
+        n_salts = F.ceil(F.col(copies) / ROWS_PER_SALT)
+        sizes = hot.select(F.struct(content_key(F.col("key")).alias("key"), n_salts.alias("n_salts")).alias(salt))
+        keyed = keyed.join(broadcast_if_small(sizes), content_key(F.col(own)) == F.col(salt)["key"], "left")
+        keyed = keyed.withColumn(salt, F.coalesce(F.spark_partition_id() % F.col(salt)["n_salts"], F.lit(0)))
+        table = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        matches &= F.col(salt) == F.col(found)[salt]
+    joined = keyed.join(table.select(F.struct("*").alias(found)), matches, "left")
+    return with_fields(joined, finish(F.col(found))).drop(own, salt, found)
 
 
 def computed(spark: SparkSession, kernel: Kernel, schema: str, slice_bytes: int = SLICE_BYTES) -> Callable:

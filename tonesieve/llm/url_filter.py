@@ -91,14 +91,15 @@ def filter_urls(
     """
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     key = F.struct(host.alias("host"), _shape(path).alias("shape"))
-    shapes = pages.select(key.alias("key")).distinct().select("key", "key.*", F.lit("").alias("template"))
+    counted = pages.groupBy(key.alias("key")).agg(F.count("*").alias("n_pages"))
+    shapes = counted.select("key", "n_pages", "key.*", F.lit("").alias("template"))
     for level in range(tree.depth):
         shapes = _descend(shapes, tree.branches, level)
     placed = shapes.withColumn("template", _final_template(tree.depth)).join(tree.templates, _NODE, "left")
     n_bad, n_labelled = (F.coalesce(name, F.lit(0)) for name in ("n_bad", "n_labelled"))
     share = F.try_divide(n_bad + tree.bad_share * prior_weight, n_labelled + prior_weight)
     by_template = F.when((share > max_bad_share) & (n_bad > 0), BLOCK).otherwise(ALLOW).alias("verdict")
-    judged = materialise(placed.select("key", "template", share.alias("bad_share"), by_template), "url-shapes")
+    judged = placed.select("key", "n_pages", "template", share.alias("bad_share"), by_template)
     rule = longest_rule(host, path, rules)
 
     def verdict(found: Column) -> Column:
@@ -111,7 +112,7 @@ def filter_urls(
             F.coalesce(rule["verdict"], found["verdict"]).alias("verdict"),
         )
 
-    return with_looked_up(pages, key, judged, verdict)
+    return with_looked_up(pages, key, materialise(judged, "url-shapes"), verdict, "n_pages")
 
 
 def _shape(path: Column) -> Column:
