@@ -18,6 +18,7 @@ from tests.llm.corpus import (
 )
 from tonesieve.llm.jaccard_join import find_similar_texts, keep_one_per_group, with_groups
 from tonesieve.llm.shingle_sets import ShingleSets, choose_pivots, join_recursively, voronoi_regions
+from tonesieve.sources.tables import materialise
 
 
 def shingles(text, n_words=5):
@@ -82,6 +83,15 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert ids == [*range(12), 16, 18, 19, 20, 50, 52, 60, 60, None, 70, None]
 
 
+def test_beyond_the_broadcast_limit_the_texts_are_shuffled_once_to_be_filtered(spark, without_broadcasts, capsys):
+    rows = [(n, prose(max(n, 9), 40)) for n in range(30)] + [(0, prose(9, 40)), (None, prose(9, 40)), (40, None)]
+    docs = materialise(documents(spark, rows), "documents")
+    kept = keep_one_per_group(docs, find_similar_texts(docs))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, *range(10, 30), 40]
+    kept.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("FileScan parquet [row") == 1
+
+
 def test_an_empty_table(spark):
     assert found(documents(spark, [])) == []
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonesieve.llm.arrays import pack, unpack
+from tonesieve.llm.bloom import join_selectively
 from tonesieve.llm.jaccard_islands import find_islands
 from tonesieve.llm.linking import (
     FINDINGS,
@@ -95,27 +96,34 @@ def keep_one_per_group(docs: DataFrame, links: DataFrame) -> DataFrame:
 
     Rows without links all stay, so also those with a null or blank text. The columns do not change.
     """
+
+    def finish(found: Column) -> Column:
+        # An equality would become a join key, and the two branches below could not share one shuffle.
+        is_first = F.coalesce(F.col("doc_id") <= found["first_id"], found["first_id"].isNull())
+        return F.struct(found["key"].alias("key"), (found["leads"] & is_first).alias("leads"))
+
     rows, restore = set_aside(docs, "doc_id", "text")
-    keyed, linked = rows.withColumn("key", content_key(F.col("text"))), links.where(F.col("n_links") > 0)
-    alone = keyed.join(broadcast_if_small(linked.select("key")), "key", "left_anti")
-    leaders = keyed.join(broadcast_if_small(linked.where("leads").select("key", "first_id")), "key")
-    tied = leaders.where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-    first = top_rows(tied, ["key"], [F.xxhash64(F.struct(*rows.columns).cast("string"))], 1, "rank")
-    return restore(alone).union(restore(first))
+    linked = broadcast_if_small(links.where(F.col("n_links") > 0).select("key", "copies", "first_id", "leads"))
+    marked = with_looked_up(rows, content_key(F.col("text")), linked, finish, "copies")
+    first = top_rows(marked.where("leads"), ["key"], [F.xxhash64(F.struct(*rows.columns).cast("string"))], 1, "rank")
+    return restore(marked.where(F.col("key").isNull())).union(restore(first))
 
 
 def _fetch_sets(docs: DataFrame, islanders: DataFrame, n_words: int, block_texts: int) -> DataFrame:
-    """One member of its island's region for each node."""
+    """One member of its island's region for each node. Its row is found by text and id, so copies spread."""
 
     def add_shingles(batch: pa.RecordBatch) -> list:
         sets = ShingleSets.of(batch["text"], n_words)
         return [*batch.drop_columns("text").columns, pack(sets.shingles, sets.sizes)]
 
+    def origin(key: Column, doc_id: str) -> Column:
+        return F.struct(key.alias("key"), F.col(doc_id).cast("long").alias("doc_id"))
+
+    rows = docs.select(origin(content_key(F.col("text")), "doc_id").alias("origin"), "text")
+    wanted = islanders.withColumn("origin", origin(F.col("key"), "first_id"))
     load = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / block_texts))
     texts = (
-        docs.select(content_key(F.col("text")).alias("key"), "doc_id", "text")
-        .join(broadcast_if_small(islanders), "key")
-        .where(F.coalesce(F.col("doc_id") <= F.col("first_id"), F.lit(True)))
+        join_selectively(rows, wanted, "origin")
         .dropDuplicates(["node"])
         .withColumns({"load": load, "sides": F.lit(0).cast("long"), "core": F.lit(None).cast("long")})
         .select("node", "copies", "load", "island", "sides", "core", "text")
