@@ -83,6 +83,15 @@ def test_quality_verdicts(spark, sample_tables, docs):
     assert np.mean([row.kept == docs[row.doc_id]["quality"] for row in judged]) > 0.99
 
 
+def test_a_sample_of_the_labelled_documents_shuffles_no_text(spark, sample_tables, docs, without_broadcasts, capsys):
+    sample = inputs.labelled_sample(spark, sample_tables, "quality", 50)
+    sample.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    rows = sample.collect()
+    assert len({row.doc_id for row in rows}) == 50
+    assert all(row.asDict().items() <= docs[row.doc_id].items() for row in rows)
+
+
 def test_templates_block_only_addresses_like_the_spam(spark, large_tables):
     rows = queries.url_filter(spark, large_tables).collect()
     assert len(rows) == len(read_rows(large_tables, "pages"))

@@ -3,9 +3,11 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tonesieve.llm.bloom import join_selectively
 from tonesieve.llm.mixing import weights_in_turn
-from tonesieve.llm.runtime import broadcast_if_small
+from tonesieve.llm.sampling import distinct_sample
 from tonesieve.llm.url_rules import ALLOW, BLOCK, UrlRule
 from tonesieve.sources.tables import table_path
 
@@ -37,5 +39,16 @@ def vocabulary_path(tokenizer_dir: str | None = None) -> str:
 
 def labelled_documents(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
     """``doc_id``, ``text`` and one label of the documents that have it, once per distinct value."""
-    labels = read(spark, tables_dir, "labels").select("doc_id", label).dropna().distinct()
-    return read(spark, tables_dir, "documents").select("doc_id", "text").join(broadcast_if_small(labels), "doc_id")
+    texts = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return join_selectively(texts, _labels(spark, tables_dir, label).distinct(), "doc_id")
+
+
+def labelled_sample(spark: SparkSession, tables_dir: str, label: str, n_labels: int, seed: int = 0) -> DataFrame:
+    """The same for at most ``n_labels`` of the labels. They are drawn first, so no text is ever shuffled."""
+    drawn = distinct_sample(_labels(spark, tables_dir, label), F.lit(0), F.struct("doc_id", label), n_labels, seed)
+    texts = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return texts.join(F.broadcast(drawn.select("item.*")), "doc_id")
+
+
+def _labels(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    return read(spark, tables_dir, "labels").select("doc_id", label).dropna()

@@ -13,6 +13,8 @@ from tonesieve.llm.words import WORD, words
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "[#*$%&|<>]"
+# The rules are learned from at most this many labelled texts.
+SAMPLE_SIZE = 10_000
 
 
 def text_counts(text: Column) -> Column:
@@ -52,7 +54,7 @@ def statistics(counts: Column) -> Column:
 
 
 def learn_quality_rules(
-    labelled: DataFrame, sample_size: int = 10_000, min_support: int = 3, min_precision: float = 0.8, seed: int = 0
+    labelled: DataFrame, sample_size: int = SAMPLE_SIZE, min_support: int = 3, min_precision: float = 0.8, seed: int = 0
 ) -> DecisionList:
     """Learn which statistics mark a ``text`` whose ``quality`` is 0, from at most ``sample_size`` rows.
 

@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 
 from tonesieve.llm import bpe
 from tonesieve.llm.embedding_dedup import link_embeddings
-from tonesieve.llm.inputs import SOURCE_WEIGHTS, SPAM_WORDS, URL_RULES, labelled_documents, read, vocabulary_path
+from tonesieve.llm.inputs import (
+    SOURCE_WEIGHTS,
+    SPAM_WORDS,
+    URL_RULES,
+    labelled_documents,
+    labelled_sample,
+    read,
+    vocabulary_path,
+)
 from tonesieve.llm.jaccard_join import find_similar_texts, with_groups
 from tonesieve.llm.language_id import identify_languages, learn_languages
 from tonesieve.llm.line_dedup import build_line_index, drop_common_lines
 from tonesieve.llm.mixing import plan_mix
-from tonesieve.llm.quality_rules import judge_quality, learn_quality_rules
+from tonesieve.llm.quality_rules import SAMPLE_SIZE, judge_quality, learn_quality_rules
 from tonesieve.llm.substring_dedup import remove_repeated_strings
 from tonesieve.llm.toxicity import learn_toxicity, score_toxicity
 from tonesieve.llm.url_filter import filter_urls, learn_template_tree
 from tonesieve.llm.url_rules import BLOCK, host_of, longest_rule, path_of
+from tonesieve.sources.tables import scratch_table
 
 
 def embedding_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +103,8 @@ def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep or reject every document by the base rules and by rules learned from the quality labels."""
-    rules = learn_quality_rules(labelled_documents(spark, tables_dir, "quality"))
+    with scratch_table(labelled_sample(spark, tables_dir, "quality", SAMPLE_SIZE), "quality-sample") as sample:
+        rules = learn_quality_rules(sample)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     judged = judge_quality(read(spark, tables_dir, "documents"), rules)
     return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
