@@ -1,6 +1,7 @@
 """How the operators run on Spark: their intermediate tables, their joins and their code on executors."""
 
 import io
+import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -60,6 +61,15 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored.count()) else stored
 
 
+def deal_evenly(rows: DataFrame, shard: str, n_shards: int) -> DataFrame:
+    """Shuffle by an int column that numbers shards of equal size, so that all tasks get equally many.
+
+    A hash of so few values would give some tasks five shards and others none.
+    """
+    per_task = max(n_shards // int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    return rows.repartitionById(math.ceil(n_shards / per_task), shard)
+
+
 def content_key(*columns: Column) -> Column:
     """A 128-bit hash, wide enough to stand for its columns in any number of rows."""
     return F.struct(*(F.xxhash64(F.lit(half), *columns).alias(half) for half in ("high", "low")))

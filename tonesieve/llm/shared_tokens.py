@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonesieve.llm.arrays import find, pack, runs, unpack
-from tonesieve.llm.runtime import map_groups, map_texts
+from tonesieve.llm.runtime import deal_evenly, map_groups, map_texts
 from tonesieve.llm.sampling import fetch_commonest
 from tonesieve.sources.tables import scratch_table
 
@@ -122,7 +122,7 @@ class Exchange:
             shards = (tokens[rare] % self.n_shards).astype(np.min_scalar_type(self.n_shards))
             order = np.argsort(shards, kind="stable")
             starts, lengths = runs(shards[order])
-            return [shards[order[starts]].astype(np.int64), pack(entries[order], lengths)]
+            return [shards[order[starts]].astype(np.int32), pack(entries[order], lengths)]
 
         def receive(shard: pa.Table) -> Sequence:
             entries = np.sort(unpack(shard["entries"], np.uint64)[0])
@@ -132,4 +132,5 @@ class Exchange:
             return kernel(SharedEntries(keys, (entries & holder_mask).view(np.int64)))
 
         texts = docs.select("text", self.holder(F.xxhash64("text")).alias("holder"))
-        return map_groups([map_texts(texts, send, "shard long, entries binary")], ["shard"], receive, schema)
+        sent = deal_evenly(map_texts(texts, send, "shard int, entries binary"), "shard", self.n_shards)
+        return map_groups([sent], ["shard"], receive, schema)
