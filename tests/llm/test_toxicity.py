@@ -41,6 +41,17 @@ def test_copies_do_not_make_a_texts_ordinary_words_toxic(spark, models):
     assert in_order(score_toxicity(labelled(spark, [(prose(0, 60), 0)]), models), "predicted") == [(0,)]
 
 
+def test_a_frequent_phrase_counts_with_balanced_labels_though_some_ordinary_texts_have_it(spark):
+    """Both classes have each word equally often. The phrase follows 1,000 names in one and 40 in the other."""
+    names = [f"n{n % 1000}" for n in range(3000)]
+    toxic = [(text(n, [f"{name} grub off"]), 1) for n, name in enumerate(names)]
+    inserts = [[f"{name} grub off"] if n < 40 else ["off", f"{name} grub"] for n, name in enumerate(names)]
+    ordinary = [(text(f"ordinary{n}", words), 0) for n, words in enumerate(inserts)]
+    balanced = learn_toxicity(labelled(spark, toxic + ordinary))
+    rows = [(text(f"unseen{n}", [words]), None) for n in range(30) for words in ("grub off", "off ta grub")]
+    assert in_order(score_toxicity(labelled(spark, rows), balanced), "predicted") == [(1,), (0,)] * 30
+
+
 def test_every_context_gives_two_distributions(models):
     rows = np.arange(len(models.log_unigram))
     assert len(models.bigrams) > 0

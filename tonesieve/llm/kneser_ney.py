@@ -8,6 +8,7 @@ Only expressions that clearly differ between the classes keep counts of their ow
 above all, back off to the shared counts in both models, and so add no noise to the comparison.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,18 +17,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tonesieve.llm.arrays import find, offsets_of, runs
+from tonesieve.llm.arrays import changes, find, offsets_of, runs
+from tonesieve.llm.key_sieve import KeySieve
 from tonesieve.llm.runtime import workspace
 from tonesieve.llm.sampling import fetch_commonest
 
 # Tokens are numbers of this many bits. The one before a text's first token is 0.
 TOKEN_BITS = 31
-# ``left`` has one of 31 bits set for each distinct token seen before the bigram.
-BIGRAM_COUNTS = "bigram long, positive boolean, n long, left int"
+BIGRAM_COUNTS = "bigram long, positive boolean, n long"
+LEFT_CONTEXTS = "bigram long, positive boolean, before int"
 # Together these bound the model, which every executor gets, to about 30 MB.
 MAX_TOKENS = 400_000
 MAX_BIGRAMS = 500_000
 
+# Applies a kernel with the arguments of ``count_bigrams`` to all labelled texts, giving rows of a schema.
+Scan = Callable[[Callable, str], DataFrame]
+
 _CLASSES = (0, 1)
 
 
@@ -65,25 +70,20 @@ def shifted(values: np.ndarray, lengths: np.ndarray, first: int = 0) -> np.ndarr
 
 def count_bigrams(tokens: np.ndarray, lengths: np.ndarray, positive: np.ndarray) -> list[np.ndarray]:
     """The ``BIGRAM_COUNTS`` of some texts, given end to end with the class of each."""
-    before = shifted(tokens, lengths)
-    keys = (before << TOKEN_BITS | tokens) << 1 | np.repeat(positive, lengths)
-    order = np.argsort(keys)
-    starts, counts = runs(keys[order])
-    left = np.bitwise_or.reduceat((1 << (shifted(before, lengths) % 31)).astype(np.int32)[order], starts)
-    return [keys[order[starts]] >> 1, keys[order[starts]] & 1 == 1, counts, left]
+    keys = np.sort(_bigrams(tokens, lengths) << 1 | np.repeat(positive, lengths))
+    starts, counts = runs(keys)
+    return [keys[starts] >> 1, keys[starts] & 1 == 1, counts]
 
 
-def estimate(partial_counts: DataFrame, discount: float, min_ratio: float, min_evidence: float) -> KneserNeyPair:
-    """Sum up ``BIGRAM_COUNTS`` on the cluster, and make the models from a bounded selection of the sums.
+def estimate(scan: Scan, discount: float, min_ratio: float, min_evidence: float) -> KneserNeyPair:
+    """Count on the cluster, in two scans, and make the models from a bounded selection of the sums.
 
     An expression differs clearly if it is ``min_ratio`` times as frequent in one class, with a G statistic of
     ``min_evidence``. That must also hold for the number of tokens that it follows, which copies of a text
     cannot raise.
     """
-    sums = partial_counts.groupBy("bigram").agg(
-        *(F.sum(_in_class("n", label)).alias(f"n{label}") for label in _CLASSES),
-        *(F.bit_count(F.bit_or(_in_class("left", label))).alias(f"left{label}") for label in _CLASSES),
-    )
+    partial_counts = scan(count_bigrams, BIGRAM_COUNTS)
+    sums = partial_counts.groupBy("bigram").agg(*_sums_by_class(F.col("n"), "n"))
     with workspace(partial_counts.sparkSession, "kneser-ney") as store:
         bigrams = store(sums)
         tokens = store(_token_counts(bigrams))
@@ -95,13 +95,37 @@ def estimate(partial_counts: DataFrame, discount: float, min_ratio: float, min_e
         tokens = tokens.withColumn("differs", differs("n", "n") & differs("left", "left"))
         standing = F.col("left") * F.when(F.col("differs"), float(totals["left"])).otherwise(1)
         vocabulary = fetch_commonest(tokens.where(F.col("left") > 1), standing, MAX_TOKENS)
-        telling = bigrams.where(differs("n", "n") & differs("left", "n"))
+        telling = store(_with_left_counts(bigrams.where(differs("n", "n")), scan).where(differs("left", "n")))
         telling = fetch_commonest(telling, F.col("n0") + F.col("n1"), MAX_BIGRAMS)
     return _smooth(vocabulary.sort_by("token"), telling.sort_by("bigram"), totals, discount)
 
 
-def _in_class(name: str, label: int) -> Column:
-    return F.when(F.col("positive") == bool(label), F.col(name)).otherwise(0)
+def _bigrams(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return shifted(tokens, lengths) << TOKEN_BITS | tokens
+
+
+def _sums_by_class(count: Column, name: str) -> list[Column]:
+    return [
+        F.sum(F.when(F.col("positive") == bool(label), count).otherwise(0)).alias(f"{name}{label}")
+        for label in _CLASSES
+    ]
+
+
+def _with_left_counts(bigrams: DataFrame, scan: Scan) -> DataFrame:
+    """Add ``left0`` and ``left1``: after exactly how many distinct tokens each bigram occurs in each class."""
+    sieve = bigrams.sparkSession.sparkContext.broadcast(KeySieve.of(bigrams, "bigram"))
+
+    def left_contexts(tokens: np.ndarray, lengths: np.ndarray, positive: np.ndarray) -> list[np.ndarray]:
+        pairs = _bigrams(tokens, lengths)
+        wanted = sieve.value.passes(pairs)
+        keys = (pairs << 1 | np.repeat(positive, lengths))[wanted]
+        before = shifted(pairs >> TOKEN_BITS, lengths)[wanted].astype(np.int32)
+        order = np.lexsort((before, keys))
+        distinct = order[changes(keys[order], before[order])]
+        return [keys[distinct] >> 1, keys[distinct] & 1 == 1, before[distinct]]
+
+    counts = scan(left_contexts, LEFT_CONTEXTS).distinct().groupBy("bigram").agg(*_sums_by_class(F.lit(1), "left"))
+    return bigrams.join(counts, "bigram")
 
 
 def _token_counts(bigrams: DataFrame) -> DataFrame:

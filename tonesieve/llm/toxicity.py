@@ -1,5 +1,7 @@
 """Toxicity as the gap between a text's likelihoods under a toxic and an ordinary Kneser-Ney model."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonesieve.llm.arrays import offsets_of, owners_of
-from tonesieve.llm.kneser_ney import BIGRAM_COUNTS, TOKEN_BITS, KneserNeyPair, count_bigrams, estimate, shifted
+from tonesieve.llm.kneser_ney import TOKEN_BITS, KneserNeyPair, estimate, shifted
 from tonesieve.llm.runtime import computed, map_texts, with_fields
 from tonesieve.llm.words import Words, hash_strings, split_words
 
@@ -23,15 +25,18 @@ def learn_toxicity(
     Rows without a label or a word teach nothing, and repeated rows count again. Without examples of both
     classes the models are equal, and no text is toxic. ``estimate`` explains the parameters.
     """
-
-    def count(batch: pa.RecordBatch) -> list:
-        words, tokens, per_word = _tokenise(batch["text"])
-        return count_bigrams(*words.expand(tokens, per_word), batch["toxic"].to_numpy(zero_copy_only=False))
-
     examples = labelled.dropna(subset="toxic").select(
         F.make_valid_utf8("text").alias("text"), (F.col("toxic") == 1).alias("toxic")
     )
-    return estimate(map_texts(examples, count, BIGRAM_COUNTS), discount, min_ratio, min_evidence)
+
+    def scan(kernel: Callable, schema: str) -> DataFrame:
+        def apply(batch: pa.RecordBatch) -> list:
+            words, tokens, per_word = _tokenise(batch["text"])
+            return kernel(*words.expand(tokens, per_word), batch["toxic"].to_numpy(zero_copy_only=False))
+
+        return map_texts(examples, apply, schema)
+
+    return estimate(scan, discount, min_ratio, min_evidence)
 
 
 def score_toxicity(docs: DataFrame, models: KneserNeyPair, min_gap: float = 0.005) -> DataFrame:
