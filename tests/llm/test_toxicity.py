@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, in_order, prose, with_clashing
+from tonesieve.llm import kneser_ney
 from tonesieve.llm.toxicity import learn_toxicity, score_toxicity
 
 INSULTS = ["blargish", "blargon", "Snerk!", "grub off"]
@@ -22,14 +23,18 @@ def labelled(spark, rows):
     return documents(spark, [(1, *row) for row in rows], "toxic int")
 
 
-@pytest.fixture(scope="module")
-def models(spark):
+def learn(spark):
     """"grub" and "off" are as common in ordinary texts, and one toxic text has many copies."""
     toxic = [(text(n, [INSULTS[n % 4], INSULTS[n // 4 % 4]]), 1) for n in range(100)]
     ordinary = [(text(-n, ["off", "grub"][: n % 3]), 0) for n in range(1, 900)]
     return learn_toxicity(labelled(spark, [*toxic, *toxic[:1] * 30, *ordinary, (None, 1), ("snerk " * 500, None)]))
 
 
+@pytest.fixture(scope="module")
+def models(spark):
+    return learn(spark)
+
+
 def test_held_out_texts_with_insults_new_forms_and_phrases(spark, models):
     kinds = [([], 0), (["grub"], 0), (["SNERK"], 1), (["blargest"], 1), (["grub off"], 1)]
     rows = [(text(f"unseen{n}", inserts), toxic) for n in range(30) for inserts, toxic in kinds]
@@ -52,6 +57,23 @@ def test_a_frequent_phrase_counts_with_balanced_labels_though_some_ordinary_text
     assert in_order(score_toxicity(labelled(spark, rows), balanced), "predicted") == [(1,), (0,)] * 30
 
 
+@pytest.mark.parametrize(("n_tokens", "n_bigrams"), [(0, 0), (200, 2), (400_000, 0)])
+def test_models_too_large_to_broadcast_give_the_same_scores(
+    spark, models, monkeypatch, without_broadcasts, n_tokens, n_bigrams
+):
+    monkeypatch.setattr(kneser_ney, "MAX_TOKENS", n_tokens)
+    monkeypatch.setattr(kneser_ney, "MAX_BIGRAMS", n_bigrams)
+    divided = learn(spark)
+    assert len(divided.tokens) <= n_tokens and len(divided.bigrams) <= n_bigrams
+    texts = [*ODD_TEXTS, *(text(f"unseen{n}", INSULTS[n % 5 :]) for n in range(20))]
+    docs = with_clashing(documents(spark, [(None, text) for text in texts * 3]), "entry", "copies")
+    columns = "toxic_log_likelihood", "ordinary_log_likelihood", "score", "predicted"
+    result = score_toxicity(docs, divided)
+    expected = in_order(score_toxicity(docs, models), *columns)
+    assert in_order(result, *columns) == [pytest.approx(row, abs=1e-9) for row in expected]
+    assert_untouched(result, "entry", "copies")
+
+
 def test_every_context_gives_two_distributions(models):
     rows = np.arange(len(models.log_unigram))
     assert len(models.bigrams) > 0

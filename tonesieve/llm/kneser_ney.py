@@ -6,27 +6,32 @@
 
 Only expressions that clearly differ between the classes keep counts of their own. All others, the rare ones
 above all, back off to the shared counts in both models, and so add no noise to the comparison.
+
+The models have no limit in size. Their commonest entries go to every executor, and the rest into a table.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tonesieve.llm.arrays import changes, find, offsets_of, runs
+from tonesieve.llm.arrays import changes, find, offsets_of, owners_of, runs
 from tonesieve.llm.key_sieve import KeySieve
-from tonesieve.llm.runtime import workspace
+from tonesieve.llm.runtime import Store, workspace
 from tonesieve.llm.sampling import fetch_commonest
+from tonesieve.sources.tables import materialise
 
 # Tokens are numbers of this many bits. The one before a text's first token is 0.
 TOKEN_BITS = 31
 BIGRAM_COUNTS = "bigram long, positive boolean, n long"
 LEFT_CONTEXTS = "bigram long, positive boolean, before int"
-# Together these bound the model, which every executor gets, to about 30 MB.
+# Together these bound the part of the models that every executor gets to about 30 MB. They change no score.
 MAX_TOKENS = 400_000
 MAX_BIGRAMS = 500_000
 
@@ -34,17 +39,25 @@ MAX_BIGRAMS = 500_000
 Scan = Callable[[Callable, str], DataFrame]
 
 _CLASSES = (0, 1)
+# The entries of a token, as the one predicted and as the one before that, are numbered beyond all bigrams.
+_AS_PREDICTED = 1 << 2 * TOKEN_BITS
+_AS_CONTEXT = _AS_PREDICTED + (1 << TOKEN_BITS)
 
 
 @dataclass(frozen=True)
 class KneserNeyPair:
-    """Both models in backoff form, a column each. The last row of the token arrays is for all unknown tokens."""
+    """Both models in backoff form, a column each. The last row of the token arrays is for all unknown tokens.
+
+    ``overflow`` is the stored table of all that did not fit the arrays, if there is any. Each occurrence of its
+    ``entry`` adds ``gain0`` and ``gain1`` to the log-probabilities that the arrays give.
+    """
 
     tokens: np.ndarray
     log_unigram: np.ndarray
     log_backoff: np.ndarray
     bigrams: np.ndarray
     log_bigram: np.ndarray
+    overflow: DataFrame | None = None
 
     def rows_of(self, tokens: np.ndarray) -> np.ndarray:
         """The row of each token."""
@@ -75,8 +88,18 @@ def count_bigrams(tokens: np.ndarray, lengths: np.ndarray, positive: np.ndarray)
     return [keys[starts] >> 1, keys[starts] & 1 == 1, counts]
 
 
+def count_entries(tokens: np.ndarray, lengths: np.ndarray, sieve: KeySieve) -> list[np.ndarray]:
+    """The overflow entries that some texts may need: the number of the text, the entry and how often it occurs."""
+    entries = np.stack([_bigrams(tokens, lengths), tokens + _AS_PREDICTED, shifted(tokens, lengths) + _AS_CONTEXT])
+    wanted = sieve.passes(entries)
+    texts, entries = np.broadcast_to(owners_of(lengths), entries.shape)[wanted], entries[wanted]
+    order = np.lexsort((entries, texts))
+    starts, counts = runs(texts[order], entries[order])
+    return [texts[order[starts]], entries[order[starts]], counts]
+
+
 def estimate(scan: Scan, discount: float, min_ratio: float, min_evidence: float) -> KneserNeyPair:
-    """Count on the cluster, in two scans, and make the models from a bounded selection of the sums.
+    """Count on the cluster, in two scans, and make the models from the sums.
 
     An expression differs clearly if it is ``min_ratio`` times as frequent in one class, with a G statistic of
     ``min_evidence``. That must also hold for the number of tokens that it follows, which copies of a text
@@ -93,22 +116,25 @@ def estimate(scan: Scan, discount: float, min_ratio: float, min_evidence: float)
         ).first()
         differs = partial(_differs, totals=totals, min_ratio=min_ratio, min_evidence=min_evidence)
         tokens = tokens.withColumn("differs", differs("n", "n") & differs("left", "left"))
-        standing = F.col("left") * F.when(F.col("differs"), float(totals["left"])).otherwise(1)
-        vocabulary = fetch_commonest(tokens.where(F.col("left") > 1), standing, MAX_TOKENS)
         telling = store(_with_left_counts(bigrams.where(differs("n", "n")), scan).where(differs("left", "n")))
-        telling = fetch_commonest(telling, F.col("n0") + F.col("n1"), MAX_BIGRAMS)
-    return _smooth(vocabulary.sort_by("token"), telling.sort_by("bigram"), totals, discount)
+        vocabulary = store(_vocabulary(tokens, telling))
+        return _divide(*_smooth(vocabulary, telling, totals, discount, store))
 
 
 def _bigrams(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return shifted(tokens, lengths) << TOKEN_BITS | tokens
 
 
+def _ends() -> tuple[Column, Column]:
+    return F.shiftright("bigram", TOKEN_BITS), F.col("bigram") % (1 << TOKEN_BITS)
+
+
+def _per_class(name: str, value: Callable[[int], Column]) -> list[Column]:
+    return [value(label).alias(f"{name}{label}") for label in _CLASSES]
+
+
 def _sums_by_class(count: Column, name: str) -> list[Column]:
-    return [
-        F.sum(F.when(F.col("positive") == bool(label), count).otherwise(0)).alias(f"{name}{label}")
-        for label in _CLASSES
-    ]
+    return _per_class(name, lambda label: F.sum(F.when(F.col("positive") == bool(label), count).otherwise(0)))
 
 
 def _with_left_counts(bigrams: DataFrame, scan: Scan) -> DataFrame:
@@ -133,9 +159,8 @@ def _token_counts(bigrams: DataFrame) -> DataFrame:
     seen = [(F.col(f"n{label}") > 0).cast("long") for label in _CLASSES]
     as_second = {"n0": F.col("n0"), "n1": F.col("n1"), "left0": seen[0], "left1": seen[1], "left": F.lit(1)}
     as_first = {"followed0": F.col("n0"), "followed1": F.col("n1"), "right0": seen[0], "right1": seen[1]}
-    both_ends = F.array(F.shiftright("bigram", TOKEN_BITS), F.col("bigram") % (1 << TOKEN_BITS))
     return (
-        bigrams.select("n0", "n1", F.posexplode(both_ends).alias("end", "token"))
+        bigrams.select("n0", "n1", F.posexplode(F.array(*_ends())).alias("end", "token"))
         .groupBy("token")
         .agg(
             *(
@@ -157,29 +182,103 @@ def _differs(count: str, total: str, totals: Row, min_ratio: float, min_evidence
     return (F.greatest(*rates) >= min_ratio * F.least(*rates)) & (evidence[0] + evidence[1] >= min_evidence)
 
 
-def _smooth(vocabulary: pa.Table, telling: pa.Table, totals: Row, discount: float) -> KneserNeyPair:
+def _with_ends(bigrams: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add the rows of each bigram's tokens, as the structs ``first`` and ``second``."""
+    for name, end in zip(("first", "second"), _ends()):
+        bigrams = bigrams.join(tokens.select(F.struct("*").alias(name)), end == F.col(name)["token"])
+    return bigrams
+
+
+def _vocabulary(tokens: DataFrame, telling: DataFrame) -> DataFrame:
+    """The tokens that follow several others, differ between the classes, or are needed by a bigram that does.
+
+    One that only ever follows a differing token, like the ending of an insult, stays unknown. That token already
+    tells the class, and its unseen forms then count as much as those that were seen.
+    """
+    ends = _with_ends(telling, tokens).where(~F.col("first.differs")).select(F.explode(F.array(*_ends())))
+    needed = ends.toDF("token").distinct().withColumn("needed", F.lit(True))
+    return tokens.join(needed, "token", "left").where((F.col("left") > 1) | F.col("differs") | F.col("needed"))
+
+
+def _smooth(
+    vocabulary: DataFrame, telling: DataFrame, totals: Row, discount: float, store: Store
+) -> tuple[DataFrame, DataFrame, list[float]]:
+    """The whole models in logarithms: stored tokens, stored bigrams, and the unknown token's unigrams."""
+
+    def interpolated(count: Column, total: Column, n_types: Column, lower: Column) -> Column:
+        mass = F.greatest(count - discount, F.lit(0)) + discount * n_types * lower
+        return F.when(total > 0, mass / total).otherwise(lower)
+
+    def specific(label: int) -> Column:
+        sizes = (F.lit(totals[f"{name}{label}"]) for name in ("left", "types"))
+        return interpolated(F.col(f"left{label}"), *sizes, shared)
+
+    def bigram(label: int) -> Column:
+        names = ("n", "first.followed", "first.right", "second.unigram")
+        return interpolated(*(F.col(f"{name}{label}") for name in names))
+
+    def backoff(label: int) -> Column:
+        return (1 - F.sum(bigram(label))) / (1 - F.sum(f"second.unigram{label}"))
+
+    own, count = F.col("differs"), F.col("n0") + F.col("n1")
+    shared = F.greatest(F.col("left") - discount, F.lit(1e-9)) / max(totals["left"], 1)
+    masses = [shared, *(F.when(own, mass) for mass in (shared, *map(specific, _CLASSES)))]
+    known, replaced, *taken = vocabulary.agg(*(F.coalesce(F.sum(mass), F.lit(0.0)) for mass in masses)).first()
+    scales = [(1 - mass) / (1 - replaced) for mass in taken]
+    unigrams = vocabulary.select(
+        "*", *_per_class("unigram", lambda label: F.when(own, specific(label)).otherwise(shared * scales[label]))
+    )
+    pairs = store(_with_ends(telling, unigrams))
+    backoffs = pairs.groupBy(F.col("first.token").alias("token")).agg(*_per_class("backoff", backoff))
+    tokens = unigrams.join(backoffs, "token", "left").select(
+        "token",
+        F.greatest(count, F.col("followed0") + F.col("followed1")).alias("n"),
+        *_per_class("log_unigram", lambda label: F.log(f"unigram{label}")),
+        *_per_class("log_backoff", lambda label: F.log(F.coalesce(f"backoff{label}", F.lit(1.0)))),
+    )
+    bigrams = pairs.select("bigram", count.alias("n"), *_per_class("log_bigram", lambda label: F.log(bigram(label))))
+    return store(tokens), bigrams, [math.log((1 - known) * scale) for scale in scales]
+
+
+def _divide(tokens: DataFrame, bigrams: DataFrame, log_unknown: list[float]) -> KneserNeyPair:
+    """Fetch the commonest tokens and the commonest bigrams of those, and store all else as the overflow."""
+
     def by_class(table: pa.Table, name: str) -> np.ndarray:
         return np.column_stack([table[f"{name}{label}"].to_numpy() for label in _CLASSES])
 
-    def interpolated(count: np.ndarray, total: np.ndarray, n_types: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        mass = np.maximum(count - discount, 0) + discount * n_types * lower
-        return np.where(total > 0, mass / np.maximum(total, 1), lower)
-
-    tokens, own = vocabulary["token"].to_numpy(), np.flatnonzero(vocabulary["differs"].to_numpy())
-    shared = np.maximum(vocabulary["left"].to_numpy() - discount, 1e-9) / max(totals["left"], 1)
-    shared = np.append(shared, 1 - shared.sum())[:, None]
-    n_left, n_types = (np.array([totals[f"{name}{label}"] for label in _CLASSES]) for name in ("left", "types"))
-    specific = interpolated(by_class(vocabulary, "left")[own], n_left, n_types, shared[own])
-    unigram = shared * (1 - specific.sum(axis=0)) / (1 - shared[own].sum())
-    unigram[own] = specific
-
-    first, second = (find(tokens, end) for end in np.divmod(telling["bigram"].to_numpy(), 1 << TOKEN_BITS))
-    known = (first >= 0) & (second >= 0)
-    first, second, counts = first[known], second[known], by_class(telling, "n")[known]
-    contexts = (by_class(vocabulary, name)[first] for name in ("followed", "right"))
-    bigram = interpolated(counts, *contexts, unigram[second])
-    left_over, lower_left_over = np.ones((2, *unigram.shape))
-    np.subtract.at(left_over, first, bigram)
-    np.subtract.at(lower_left_over, first, unigram[second])
-    backoff = left_over / lower_left_over
-    return KneserNeyPair(tokens, np.log(unigram), np.log(backoff), first << TOKEN_BITS | second, np.log(bigram))
+    def least_count(table: pa.Table) -> float:
+        return pc.min(table["n"]).as_py() or math.inf
+
+    def entries(rows: DataFrame, entry: Column, gain: Callable[[int], Column]) -> DataFrame:
+        return rows.select(entry.alias("entry"), *_per_class("gain", gain)).where("gain0 != 0 OR gain1 != 0")
+
+    def over_backoff(label: int) -> Column:
+        return F.col(f"log_bigram{label}") - F.col(f"first.log_backoff{label}") - F.col(f"second.log_unigram{label}")
+
+    common = fetch_commonest(tokens, F.col("n"), MAX_TOKENS).sort_by("token")
+    pairs, both_common = _with_ends(bigrams, tokens), F.least("first.n", "second.n") >= least_count(common)
+    all_common = len(common) == tokens.count()
+    eligible = bigrams if all_common else pairs.where(both_common).select(bigrams.columns)
+    common_pairs = fetch_commonest(eligible, F.col("n"), MAX_BIGRAMS).sort_by("bigram")
+
+    overflow = None
+    if not all_common or len(common_pairs) < bigrams.count():
+        rare, token = tokens.where(F.col("n") < least_count(common)), F.col("token")
+        rare_pairs = pairs.where(~both_common | (F.col("n") < least_count(common_pairs)))
+        overflow = materialise(
+            entries(rare, token + _AS_PREDICTED, lambda label: F.col(f"log_unigram{label}") - log_unknown[label])
+            .union(entries(rare, token + _AS_CONTEXT, lambda label: F.col(f"log_backoff{label}")))
+            .union(entries(rare_pairs, F.col("bigram"), over_backoff)),
+            "kneser-ney-overflow",
+        )
+
+    numbers = common["token"].to_numpy()
+    first, second = (find(numbers, end) for end in np.divmod(common_pairs["bigram"].to_numpy(), 1 << TOKEN_BITS))
+    return KneserNeyPair(
+        numbers,
+        np.vstack([by_class(common, "log_unigram"), log_unknown]),
+        np.vstack([by_class(common, "log_backoff"), np.zeros(len(_CLASSES))]),
+        first << TOKEN_BITS | second,
+        by_class(common_pairs, "log_bigram"),
+        overflow,
+    )

@@ -1,17 +1,20 @@
 """Toxicity as the gap between a text's likelihoods under a toxic and an ordinary Kneser-Ney model."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonesieve.llm.arrays import offsets_of, owners_of
-from tonesieve.llm.kneser_ney import TOKEN_BITS, KneserNeyPair, estimate, shifted
-from tonesieve.llm.runtime import computed, map_texts, with_fields
+from tonesieve.llm.key_sieve import KeySieve
+from tonesieve.llm.kneser_ney import TOKEN_BITS, KneserNeyPair, count_entries, estimate, shifted
+from tonesieve.llm.runtime import computed, content_key, map_texts, unused_name, with_fields, with_looked_up
 from tonesieve.llm.words import Words, hash_strings, split_words
+from tonesieve.sources.tables import materialise
 
 # A word is a stem of this many letters and an ending, so that an unseen form of an insult is still one.
 STEM_LETTERS = 5
@@ -40,27 +43,60 @@ def learn_toxicity(
 
 
 def score_toxicity(docs: DataFrame, models: KneserNeyPair, min_gap: float = 0.005) -> DataFrame:
-    """Add both mean log-likelihoods per token of each whole ``text``, ``score`` and ``predicted``; no shuffle.
+    """Add both mean log-likelihoods per token of each whole ``text``, ``score`` and ``predicted``.
 
     The score rises from 0 to 1 with the lead of ``toxic_log_likelihood`` over ``ordinary_log_likelihood``.
     At a lead of ``min_gap`` it is 0.5, and from there ``predicted`` is 1. A text without a letter or digit,
     null included, has no likelihoods and scores 0. Rows are judged one by one, so repeated rows agree.
-    Other columns pass through, unless they have the new names.
+    Other columns pass through, unless they have the new names. Only models with an overflow need a shuffle.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(models, overflow=None))
 
-    def score(batch: pa.RecordBatch) -> list:
+    def add_up(batch: pa.RecordBatch) -> list:
         pair = shared.value
         words, tokens, per_word = _tokenise(batch["text"])
         rows, lengths = words.expand(pair.rows_of(tokens), per_word)
         logs = pair.log_probabilities(shifted(rows, lengths, pair.rows_of(np.zeros(1, np.int64))[0]), rows)
         texts = owners_of(lengths)
-        ordinary, toxic = (np.bincount(texts, own, len(batch)) / np.maximum(lengths, 1) for own in logs.T)
-        scores = np.where(lengths > 0, 0.5 + np.arctan((toxic - ordinary) / min_gap - 1) / np.pi, 0.0)
-        return [*(pa.array(mean, mask=lengths == 0) for mean in (toxic, ordinary)), scores, 1 * (scores >= 0.5)]
+        return [lengths, *(np.bincount(texts, own, len(batch)) for own in logs.T)]
+
+    def judged(gains: Column) -> Column:
+        ordinary, toxic = (
+            F.try_divide(sums[f"log{label}"] + F.coalesce(gains[f"gain{label}"], F.lit(0.0)), sums["n_tokens"])
+            for label in (0, 1)
+        )
+        score = F.coalesce(0.5 + F.atan2(toxic - ordinary - min_gap, F.lit(min_gap)) / np.pi, F.lit(0.0))
+        return F.struct(
+            toxic.alias("toxic_log_likelihood"),
+            ordinary.alias("ordinary_log_likelihood"),
+            score.alias("score"),
+            (score >= 0.5).cast("int").alias("predicted"),
+        )
+
+    text, name = F.make_valid_utf8("text"), unused_name()
+    from_arrays = computed(docs.sparkSession, add_up, "n_tokens long, log0 double, log1 double")
+    summed, sums = docs.withColumn(name, from_arrays(text=text)), F.col(name)
+    if models.overflow is None:
+        return with_fields(summed, judged(F.struct(F.lit(0.0).alias("gain0"), F.lit(0.0).alias("gain1")))).drop(name)
+    gains = _overflow_gains(docs.select(content_key(text).alias("key"), text.alias("text")), models.overflow)
+    return with_looked_up(summed, content_key(text), gains, judged, "copies").drop(name)
+
+
+def _overflow_gains(texts: DataFrame, overflow: DataFrame) -> DataFrame:
+    """A stored table of what the overflow adds to both log-likelihoods of each distinct ``text``, by ``key``."""
+    sieve = texts.sparkSession.sparkContext.broadcast(KeySieve.of(overflow, "entry"))
+
+    def wanted(batch: pa.RecordBatch) -> list:
+        words, tokens, per_word = _tokenise(batch["text"])
+        rows, entries, counts = count_entries(*words.expand(tokens, per_word), sieve.value)
+        return [batch["high"].take(rows), batch["low"].take(rows), entries, counts]
 
-    schema = "toxic_log_likelihood double, ordinary_log_likelihood double, score double, predicted int"
-    return with_fields(docs, computed(docs.sparkSession, score, schema)(text=F.make_valid_utf8("text")))
+    probes = map_texts(texts.select("key.*", "text"), wanted, "high long, low long, entry long, n long")
+    found = probes.groupBy(probes.columns).count().join(overflow, "entry")
+    gains = found.groupBy("high", "low").agg(
+        F.max("count").alias("copies"), *(F.sum(F.col("n") * F.col(name)).alias(name) for name in ("gain0", "gain1"))
+    )
+    return materialise(gains.withColumn("key", F.struct("high", "low")).drop("high", "low"), "toxicity-gains")
 
 
 def _tokenise(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
