@@ -66,6 +66,21 @@ def test_the_longest_rule_wins_and_odd_addresses_are_judged(spark, tree):
     assert_untouched(judged, "shape")
 
 
+def test_the_tree_grows_as_deep_as_labels_can_be_told_apart(spark):
+    top, endless = "/a/b/c/d/e/f/g/h", "/x" * 5_000
+    kinds = [("casino", True, 300), ("news", False, 1000), ("i/j/poker", True, 30), ("i/j/sport", False, 100)]
+    rows = [(f"http://a.test{top}/{kind}/{n}", bad) for kind, bad, count in kinds for n in range(count)]
+    rows += [(f"http://a.test{top}", False), ("http://b.test/about", False)]
+    rows += [(f"http://pure.test{endless}/page-{n}", True) for n in range(20)]
+    inseparable = [(f"http://mixed.test{endless}/{n}", n % 2 == 0) for n in range(20)]
+    deep = learn_template_tree(pages(spark, rows + inseparable))
+    found = in_order(filter_urls(pages(spark, rows), [], deep), "verdict", "template")
+    assert [verdict for verdict, _ in found] == ["block" if bad else "allow" for _, bad in rows]
+    blocked = {template for verdict, template in found if verdict == "block"}
+    assert blocked == {f"{top}/casino/**", f"{top}/i/j/poker/**", "/x" * 8 + "/**"}
+    assert deep.depth == 11
+
+
 def test_empty_tables(spark):
     nothing = learn_template_tree(pages(spark, []))
     assert filter_urls(pages(spark, []), URL_RULES, nothing).collect() == []

@@ -3,6 +3,7 @@
 The trees of all hosts grow together, a level at a time. Under each node, segments that look like
 identifiers or are rare become the wildcard, and siblings whose labels are statistically alike become one
 branch, so that their subtrees merge as well. A template is rejected if its labelled URLs are bad enough.
+Below the first levels, a tree grows on only where there are good and bad paths left to tell apart.
 """
 
 from collections.abc import Iterable
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from tonesieve.functions.numbers import ratio_or_zero
 from tonesieve.llm.runtime import Store, with_looked_up, workspace
 from tonesieve.llm.url_rules import ALLOW, BLOCK, UrlRule, host_of, longest_rule, path_of
-from tonesieve.sources.tables import materialise
+from tonesieve.sources.tables import materialise, small_table
 
 WILDCARD = "*"
-# Stands for all that lies below the deepest level of the tree.
+# Stands for all that lies below a node at which the tree stops.
 ANY_TAIL = "**"
+# Down to this level every node branches out. Further down only the open ones do, to any depth.
+FULL_DEPTH = 8
 # Numbers, also with an extension, and anything with a long number or a long hexadecimal string in it.
 IDENTIFIER = r"^\d+(\.\w+)?$|\d{4}|[0-9a-fA-F]{16}"
 # Siblings are compared with the best-attested one whose share of bad labels lies in the same band.
@@ -28,6 +31,7 @@ PURITY_BANDS = 4
 SIGNIFICANT_Z = 1.96
 
 _NODE = ["host", "template"]
+_OPEN_NODES = "host string, template string, depth int"
 _COUNTS = ("n_urls", "n_labelled", "n_bad")
 
 
@@ -37,20 +41,23 @@ class TemplateTree:
 
     ``branches`` leads from a ``host`` and ``template`` at a ``depth``, by a literal ``segment``, to a
     ``branch``; every other segment takes the wildcard. ``templates`` counts the URLs that end in each node.
-    ``bad_share`` is that of all labelled URLs.
+    ``open_nodes`` lists the nodes that branch out at a ``depth`` of ``FULL_DEPTH`` or more. ``bad_share`` is
+    that of all labelled URLs.
     """
 
     branches: DataFrame
     templates: DataFrame
+    open_nodes: DataFrame
     depth: int
     bad_share: float
 
 
-def learn_template_tree(labelled: DataFrame, min_support: int = 3, max_depth: int = 8) -> TemplateTree:
+def learn_template_tree(labelled: DataFrame, min_support: int = 3, max_depth: int | None = None) -> TemplateTree:
     """Build the trees from ``url`` and the boolean ``bad``, which is null where it is not known.
 
     A segment needs ``min_support`` distinct paths below it to stay literal. A path counts once per label,
     however often it occurs. All counts are partial aggregates, so a huge host is spread like any other.
+    The trees grow until no node is open, unless the caller sets a ``max_depth``.
     """
     url = F.col("url")
     paths = labelled.select(host_of(url).alias("host"), path_of(url).alias("path"), "bad").distinct()
@@ -61,14 +68,24 @@ def learn_template_tree(labelled: DataFrame, min_support: int = 3, max_depth: in
         shapes = store(shapes)
         overall = ratio_or_zero(F.sum("n_bad"), F.sum("n_labelled"))
         deepest, bad_share = shapes.agg(F.max(F.size("shape")), overall).first()
-        depth, levels = min(deepest or 1, max_depth), []
-        for level in range(depth):
-            levels.append(store(_branch_out(shapes, level, min_support, store)))
-            shapes = store(_descend(shapes, levels[-1], level))
-        ended = shapes.withColumn("template", _final_template(depth))
+        limit = (deepest or 1) if max_depth is None else min(deepest or 1, max_depth)
+        depth, levels, opened, ended = 0, [], [], []
+        while depth < limit:
+            if depth >= FULL_DEPTH:
+                nodes = store(_open_nodes(shapes, depth, min_support))
+                if nodes.isEmpty():
+                    break
+                shapes, closed = _split_off_closed(shapes, nodes, depth, store)
+                opened.append(nodes)
+                ended.append(closed)
+            levels.append(store(_branch_out(shapes, depth, min_support, store)))
+            shapes = store(_descend(shapes, levels[-1], depth))
+            depth += 1
+        ended.append(shapes.withColumn("template", _final_template(depth)))
         return TemplateTree(
-            materialise(reduce(DataFrame.unionByName, levels), "url-branches"),
-            materialise(_summed(ended, _NODE), "url-templates"),
+            materialise(_united(levels), "url-branches"),
+            materialise(_summed(_united(ended), _NODE), "url-templates"),
+            materialise(_united(opened), "url-open") if opened else small_table(labelled.sparkSession, [], _OPEN_NODES),
             depth,
             bad_share,
         )
@@ -93,13 +110,13 @@ def filter_urls(
     key = F.struct(host.alias("host"), _shape(path).alias("shape"))
     counted = pages.groupBy(key.alias("key")).agg(F.count("*").alias("n_pages"))
     shapes = counted.select("key", "n_pages", "key.*", F.lit("").alias("template"))
-    for level in range(tree.depth):
-        shapes = _descend(shapes, tree.branches, level)
-    placed = shapes.withColumn("template", _final_template(tree.depth)).join(tree.templates, _NODE, "left")
     n_bad, n_labelled = (F.coalesce(name, F.lit(0)) for name in ("n_bad", "n_labelled"))
     share = F.try_divide(n_bad + tree.bad_share * prior_weight, n_labelled + prior_weight)
     by_template = F.when((share > max_bad_share) & (n_bad > 0), BLOCK).otherwise(ALLOW).alias("verdict")
-    judged = placed.select("key", "n_pages", "template", share.alias("bad_share"), by_template)
+    with workspace(pages.sparkSession, "url-descent") as store:
+        placed = _place(shapes, tree, store).join(tree.templates, _NODE, "left")
+        judged = placed.select("key", "n_pages", "template", share.alias("bad_share"), by_template)
+        judged = materialise(judged, "url-shapes")
     rule = longest_rule(host, path, rules)
 
     def verdict(found: Column) -> Column:
@@ -112,7 +129,7 @@ def filter_urls(
             F.coalesce(rule["verdict"], found["verdict"]).alias("verdict"),
         )
 
-    return with_looked_up(pages, key, materialise(judged, "url-shapes"), verdict, "n_pages")
+    return with_looked_up(pages, key, judged, verdict, "n_pages")
 
 
 def _shape(path: Column) -> Column:
@@ -158,6 +175,40 @@ def _descend(shapes: DataFrame, branches: DataFrame, level: int) -> DataFrame:
     )
 
 
+def _open_nodes(shapes: DataFrame, level: int, min_support: int) -> DataFrame:
+    """The nodes of one level below which lie enough paths, with both labels and not all of one shape."""
+    tail = F.slice("shape", level + 1, F.size("shape") - level)
+    mixed = F.sum("n_bad").between(1, F.sum("n_labelled") - 1)
+    is_open = mixed & (F.sum("n_urls") >= min_support) & (F.min(tail) != F.max(tail))
+    nodes = shapes.where(F.size("shape") > level).groupBy(*_NODE).agg(is_open.alias("is_open"))
+    return nodes.where("is_open").select(*_NODE, F.lit(level).alias("depth"))
+
+
+def _split_off_closed(
+    shapes: DataFrame, open_nodes: DataFrame, level: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """The shapes that go on below an open node of this level, and all others with their final template."""
+    marked = store(shapes.join(open_nodes.where(F.col("depth") == level), _NODE, "left"))
+    goes_on = F.col("depth").isNotNull() & (F.size("shape") > level)
+    closed = marked.where(~goes_on).withColumn("template", _final_template(level))
+    return marked.where(goes_on).drop("depth"), closed.drop("depth")
+
+
+def _place(shapes: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
+    """Lead each shape down the tree to its final ``template``."""
+    ended = []
+    for level in range(tree.depth):
+        if level >= FULL_DEPTH:
+            shapes, closed = _split_off_closed(shapes, tree.open_nodes, level, store)
+            ended.append(closed)
+        shapes = _descend(shapes, tree.branches, level)
+    return _united([*ended, shapes.withColumn("template", _final_template(tree.depth))])
+
+
+def _united(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
 def _final_template(depth: int) -> Column:
     template = F.concat_ws("/", "template", F.when(F.size("shape") > depth, ANY_TAIL))
     return F.when(template == "", "/").otherwise(template)
