@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tonesieve.llm import bpe
 from tonesieve.llm.inputs import SOURCE_WEIGHTS, read, vocabulary_path
 from tonesieve.llm.jaccard_join import find_similar_texts, keep_one_per_group
-from tonesieve.llm.language_id import has_letter, identify_languages, learn_languages
+from tonesieve.llm.language_id import fits_language, has_letter, identify_languages, learn_languages
 from tonesieve.llm.line_dedup import build_line_index, drop_common_lines
 from tonesieve.llm.mixing import mixed_documents, plan_mix
 from tonesieve.llm.runtime import set_aside
@@ -30,12 +30,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents whose language cannot be told, and fill in a missing ``lang``.
 
     Texts without a letter, null ones included, go. If no document has a language to learn from, only they do.
+    Otherwise so do near ties, and texts far from even the closest language, such as those in another script.
     """
     rows, restore = set_aside(docs, "text", "lang")
     languages = learn_languages(rows)
     if not languages:
         return docs.where(has_letter(F.col("text")))
-    known = identify_languages(rows, languages).where(F.col("score") > MIN_LANGUAGE_SCORE)
+    known = identify_languages(rows, languages).where((F.col("score") > MIN_LANGUAGE_SCORE) & fits_language(languages))
     return restore(known.withColumn("lang", F.coalesce("lang", "lang_pred")))
 
 

@@ -46,6 +46,17 @@ def test_every_decision_takes_effect(spark):
     assert all(len(row.token_ids) == 4 * row.n_tokens > 0 for row in encoded)
 
 
+def test_texts_unlike_every_learned_language_go(spark):
+    rows = [(n, prose(n, 80, lang), lang) for lang, count in [("aa", 100), ("bb", 3)] for n in range(count)]
+    rows += [(None, prose(f"unseen{n}", n, lang), None) for lang in ("aa", "bb") for n in (3, 500)]
+    # Made-up texts: two in scripts that no labelled document has, and one of jumbled letters.
+    foreign = [prose(0, 200, "cc"), "漢字仮名 " * 100, "xqj vyx qqj jxv " * 50]
+    docs = documents(spark, rows + [(None, text, None) for text in foreign], "lang string")
+    kept = in_order(corpus_pipeline.keep_known_languages(spark, docs, ""), "text", "lang")
+    assert [text for text, _ in kept] == [text for _, text, _ in rows]
+    assert [lang for _, lang in kept[-4:]] == ["aa", "aa", "bb", "bb"]
+
+
 @pytest.mark.parametrize(("position", "n_rows"), list(enumerate([0, 8, 8, 0, 8])))
 def test_a_stage_takes_an_empty_table_and_one_without_words(spark, position, n_rows):
     _, stage = corpus_pipeline.STAGES[position]

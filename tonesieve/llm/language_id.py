@@ -30,17 +30,26 @@ _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") fo
 
 @dataclass(frozen=True)
 class Language:
-    """A language's name, and the automaton of ``n_bytes`` of its text."""
+    """A language's name, and the automaton of ``n_bytes`` of its text.
+
+    ``phrases_per_byte`` is what its own unseen text takes: one half of the sample, parsed against the other.
+    """
 
     name: str
     n_bytes: int
     automaton: SuffixAutomaton
+    phrases_per_byte: float
 
     @property
     def bits_per_phrase(self) -> float:
         """The cost of a phrase's place and length. It makes samples of unequal size comparable."""
         return float(np.log2(self.n_bytes * SEGMENT_BYTES))
 
+    @property
+    def max_bits_per_byte(self) -> float:
+        """Halfway from the cost of its own text to that of a text of which no two bytes in a row are known."""
+        return self.bits_per_phrase * (self.phrases_per_byte + 1) / 2
+
 
 def has_letter(text: Column) -> Column:
     """Whether a text holds a letter of any script. False for null."""
@@ -57,10 +66,11 @@ def learn_languages(labelled: DataFrame, sample_chars: int = 1 << 16, seed: int
     passages = labelled.select(F.col("lang").cast("string"), passage.alias("text"))
     usable = passages.where(has_letter(F.col("text")) & (F.col("lang") != UNDETERMINED))
     sample = distinct_sample(usable, F.col("lang"), F.col("text"), max(sample_chars // PASSAGE_CHARS, 1), seed)
-    built = map_groups([sample], ["stratum"], _build_automaton, "name string, n_bytes long, edges binary")
+    schema = "name string, n_bytes long, edges binary, phrases_per_byte double"
+    built = map_groups([sample], ["stratum"], _build_automaton, schema)
     return [
-        Language(name, n_bytes, SuffixAutomaton(*np.frombuffer(edges, np.int32).reshape(3, -1)))
-        for name, n_bytes, edges in sorted(built.collect())
+        Language(name, n_bytes, SuffixAutomaton(*np.frombuffer(edges, np.int32).reshape(3, -1)), phrases_per_byte)
+        for name, n_bytes, edges, phrases_per_byte in sorted(built.collect())
     ]
 
 
@@ -78,6 +88,12 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     return with_fields(docs, identify(text=F.when(has_letter(F.col("text")), F.make_valid_utf8("text"))))
 
 
+def fits_language(languages: list[Language]) -> Column:
+    """Whether an identified text is like the language that won. Its ``score`` only says that none is closer."""
+    limits = [F.when(F.col("lang_pred") == language.name, language.max_bits_per_byte) for language in languages]
+    return F.coalesce(F.col("bits_per_byte") < F.coalesce(*limits, F.lit(0.0)), F.lit(False))
+
+
 def _normalise(text: str | None) -> bytes:
     """Lower-case a text and end each word with one space, in place of ASCII digits and punctuation."""
     return b" ".join(text.lower().encode().translate(_LETTERS_ONLY).split()) + b" " if text else b""
@@ -85,7 +101,14 @@ def _normalise(text: str | None) -> bytes:
 
 def _build_automaton(sample: pa.Table) -> list:
     text = b" " + b"".join(map(_normalise, sample.sort_by("rank")["item"].to_pylist()))
-    return [sample["stratum"][:1], [len(text)], [np.stack(SuffixAutomaton.of(text)).tobytes()]]
+    known, unseen = text[: len(text) // 2], text[len(text) // 2 :]
+    padding = -len(unseen) % SEGMENT_BYTES
+    phrases = SuffixAutomaton.of(known).count_phrases(_lanes(unseen + bytes(padding))).sum() - padding
+    return [sample["stratum"][:1], [len(text)], [np.stack(SuffixAutomaton.of(text)).tobytes()], [phrases / len(unseen)]]
+
+
+def _lanes(padded: bytes) -> np.ndarray:
+    return np.frombuffer(padded, np.uint8).reshape(-1, SEGMENT_BYTES).T.copy()
 
 
 def _identify(batch: pa.RecordBatch, languages: list[Language]) -> list:
@@ -95,7 +118,7 @@ def _identify(batch: pa.RecordBatch, languages: list[Language]) -> list:
     lengths = np.array([len(text) for text in texts])
     padding = -lengths % SEGMENT_BYTES
     padded = b"".join(text + bytes(missing) for text, missing in zip(texts, padding.tolist()))
-    lanes = np.frombuffer(padded, np.uint8).reshape(-1, SEGMENT_BYTES).T.copy()
+    lanes = _lanes(padded)
     text_of_lane = owners_of((lengths + padding) // SEGMENT_BYTES)
 
     bits = np.empty((len(languages), len(texts)))
