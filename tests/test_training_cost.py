@@ -2,8 +2,16 @@
 
 import threading
 
+from pyspark.sql import functions as F
+
+from tests import awkward, learnable
+from tests.support import read_rows, tuples
 from tonesieve.models import concurrency, tuning
+from tonesieve.models import examples as example_tables
 from tonesieve.models.fitting import Classifier
+from tonesieve.operators.sampling import random_fold
+from tonesieve.plans import training
+from tonesieve.plans.inputs import labelled_archive
 from tonesieve.specs import DEFAULT_WIDTH, LR_TARGET, RF_TARGET
 
 
@@ -21,3 +29,23 @@ def test_light_fits_run_side_by_side_where_the_widest_forest_runs_alone(spark, m
     assert concurrency.fits_at_once(spark, n_rows * 2 // 3) == 1
     searches = tuning.cross_validate(spark, {LR_TARGET: rows, RF_TARGET: rows})
     assert [search.class_sizes.total() for search in searches] == [n_rows] * 2
+
+
+def test_retraining_keeps_each_fold_in_files_of_its_own(spark, make_tables, small_tables, monkeypatch):
+    entries = [row for row in read_rows(small_tables, "stored_models") if row["model"] == "rf_target"]
+    data = {"raw_comments": learnable.archive(), "comment_files": awkward.delivered_files()}
+    found = set()
+
+    def note_files(spec, setting, examples, class_sizes, seed, **options):
+        found.update(tuples(examples.select(F.input_file_name(), random_fold(seed))))
+        return Classifier(spec, setting, class_sizes, ("0",))
+
+    monkeypatch.setattr(tuning, "fit", note_files)
+    training.retrain_and_promote(spark, make_tables(stored_models=entries, **data))
+    assert {fold for _, fold in found} == {0, 1, 2} and len(dict(found)) == len(found)
+
+
+def test_stored_folds_serve_only_their_own_seed(spark, learnable_tables):
+    with example_tables.stored_folds(labelled_archive(spark, learnable_tables), [], seed=-5) as stored:
+        for seed in (-5, 6):
+            assert stored.where(example_tables.fold_of(stored, seed) == random_fold(seed)).count() == stored.count()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tonesieve.functions.draws import DEFAULT_SEED
 from tonesieve.models.concurrency import concurrently, fits_at_once
-from tonesieve.models.examples import stored_examples
+from tonesieve.models.examples import stored_examples, stored_folds
 from tonesieve.models.fitting import Classifier, fit
 from tonesieve.models.tuning import holdout_cells, tune
 from tonesieve.operators import sampling
@@ -21,7 +21,7 @@ from tonesieve.operators.sampling import TEST, TRAIN, UNUSED
 from tonesieve.schema import TARGET
 from tonesieve.sources.storage import output_folder
 from tonesieve.sources.tables import small_table
-from tonesieve.specs import DEFAULT_WIDTH, LR_TARGET, MODELS, WIDTHS, ModelSpec
+from tonesieve.specs import DEFAULT_WIDTH, LR_TARGET, MODELS, ModelSpec
 
 _OUTCOME_SCHEMA = (
     "model string, title string, train_rows bigint, test_rows bigint, num_features int, reg_param double, "
@@ -51,7 +51,7 @@ def evaluate_labelled(
     spark = labelled.sparkSession
     output = output_folder(spark, output, "report")
     training_set = sampling.shuffle(sampling.balance(labelled, seed), seed)
-    with stored_examples(training_set, stop_words, WIDTHS) as examples:
+    with stored_folds(training_set, stop_words, seed) as examples:
 
         def test(classifier: Classifier) -> tuple:
             return _outcome(classifier, holdout_cells(classifier, examples, seed).collect())
@@ -78,7 +78,7 @@ def tune_and_predict(
     """
     subset = F.when(sampling.is_kept(seed), sampling.random_subset(spec.name, seed)).otherwise(UNUSED)
     split = labelled.withColumn("subset", subset)
-    with stored_examples(split.where(F.col("subset") == TRAIN), stop_words, WIDTHS) as examples:
+    with stored_folds(split.where(F.col("subset") == TRAIN), stop_words, seed) as examples:
         [classifier] = tune([spec], examples, seed)
     is_test, setting = F.col("subset") == TEST, classifier.setting
     # Blanking the other texts lets a single scan list all rows while only test rows are tokenised.
