@@ -2,19 +2,41 @@
 
 import threading
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward, learnable
 from tests.support import read_rows, tuples
-from tonesieve.models import concurrency, tuning
+from tonesieve.models import concurrency, dealing, tuning
 from tonesieve.models import examples as example_tables
 from tonesieve.models.fitting import Classifier
+from tonesieve.operators.features import with_vectors
 from tonesieve.operators.sampling import random_fold
 from tonesieve.plans import training
 from tonesieve.plans.inputs import labelled_archive
 from tonesieve.specs import DEFAULT_WIDTH, LR_TARGET, RF_TARGET
 
 
+def made_up_vectors(spark, n_rows: int):
+    """Vectors of invented comments, each thirty numbers long."""
+    words = F.transform(F.sequence(F.lit(1), F.lit(30)), lambda place: F.xxhash64("id", place).cast("string"))
+    return with_vectors(spark.range(0, n_rows, 1, 2).select(F.array_join(words, " ").alias("comment_text")), [], [1000])
+
+
+def shuffled_bytes(spark, action) -> int:
+    """The bytes that the jobs of an action write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def test_light_fits_run_side_by_side_where_the_widest_forest_runs_alone(spark, monkeypatch):
     n_rows = 200_000 * spark.sparkContext.defaultParallelism
     rows = spark.range(n_rows).selectExpr("id", "id % 2 AS target", *(f"0 AS features_{n}" for n in (10, 100, 1000)))
@@ -49,3 +71,26 @@ def test_stored_folds_serve_only_their_own_seed(spark, learnable_tables):
     with example_tables.stored_folds(labelled_archive(spark, learnable_tables), [], seed=-5) as stored:
         for seed in (-5, 6):
             assert stored.where(example_tables.fold_of(stored, seed) == random_fold(seed)).count() == stored.count()
+
+
+def test_a_forests_rows_are_shuffled_once_and_compactly(spark):
+    rows = made_up_vectors(spark, 40_000)
+
+    def deal_out():
+        example_tables.in_fixed_tasks(rows, 40_000).write.format("noop").mode("append").save()
+
+    assert 30 < shuffled_bytes(spark, deal_out) / 40_000 < 100
+
+
+@pytest.mark.parametrize("max_hashes", [0, 1000], ids=["all rows grouped", "common rows grouped"])
+def test_packed_rows_arrive_where_a_plain_shuffle_puts_them(examples, monkeypatch, max_hashes):
+    monkeypatch.setattr(example_tables, "MAX_BROADCAST_HASHES", max_hashes)
+    monkeypatch.setattr(dealing, "GATHERED_BYTES", 1000)
+    copies = F.explode(F.sequence(F.lit(0), F.pmod(F.hash("id"), F.lit(40))))
+    rows = examples.select("target", "features_100", copies).drop("col")
+    place = F.xxhash64(*rows.columns, "first")
+    bundles = rows.groupBy(rows.columns).count().selectExpr("*", "explode(sequence(0, count - 1, 16)) AS first")
+    in_order = bundles.repartition(5, place).sortWithinPartitions(place)
+    plain = in_order.selectExpr("*", "explode(sequence(1, least(count - first, 16)))").select(rows.columns)
+    packed = example_tables.in_fixed_tasks(rows, 5 * example_tables.FOREST_ROWS_PER_TASK)
+    assert packed.select("*", F.spark_partition_id()).collect() == plain.select("*", F.spark_partition_id()).collect()
