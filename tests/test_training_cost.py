@@ -14,7 +14,7 @@ from tonesieve.operators.features import with_vectors
 from tonesieve.operators.sampling import random_fold
 from tonesieve.plans import training
 from tonesieve.plans.inputs import labelled_archive
-from tonesieve.specs import DEFAULT_WIDTH, LR_TARGET, RF_TARGET
+from tonesieve.specs import DEFAULT_WIDTH, LR_TARGET, LR_TOPIC, RF_TARGET
 
 
 def made_up_vectors(spark, n_rows: int):
@@ -94,3 +94,16 @@ def test_packed_rows_arrive_where_a_plain_shuffle_puts_them(examples, monkeypatc
     plain = in_order.selectExpr("*", "explode(sequence(1, least(count - first, 16)))").select(rows.columns)
     packed = example_tables.in_fixed_tasks(rows, 5 * example_tables.FOREST_ROWS_PER_TASK)
     assert packed.select("*", F.spark_partition_id()).collect() == plain.select("*", F.spark_partition_id()).collect()
+
+
+def test_regressions_overlap_even_if_one_fills_the_cache(spark, examples, monkeypatch):
+    pair = threading.Barrier(2, timeout=30)
+
+    def fit_in_company(spec, setting, examples, class_sizes, seed, **options):
+        pair.wait()
+        return Classifier(spec, setting, class_sizes, ("white",))
+
+    monkeypatch.setattr(concurrency, "CACHED_BYTES_PER_CORE", 1)
+    monkeypatch.setattr(tuning, "fit", fit_in_company)
+    [search] = tuning.cross_validate(spark, {LR_TOPIC: examples})
+    assert all(search.mean_f1(setting) > 0 for setting in LR_TOPIC.grid)

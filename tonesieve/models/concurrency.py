@@ -11,6 +11,10 @@ from tonesieve.specs import DEFAULT_WIDTH, FOREST
 
 MAX_FITS_AT_ONCE = 8
 
+# A regression has few, long tasks and waits for the last of them in every pass, so a second one always has
+# cores to use. Its cache is made of large plain arrays, which are cheap to read back from disk.
+MIN_REGRESSIONS_AT_ONCE = 2
+
 # Every running fit caches its own copy of its rows. What does not fit in memory goes to disk.
 CACHED_BYTES_PER_CORE = 570_000_000
 
@@ -23,13 +27,13 @@ Result = TypeVar("Result")
 
 
 def fits_at_once(spark: SparkSession, n_rows: int, family: str = FOREST, width: int = DEFAULT_WIDTH) -> int:
-    """How many fits on ``n_rows`` each to run together: several small ones, or a single large one.
+    """How many fits on ``n_rows`` each to run together: many small ones, or few large ones.
 
     A forest caches four bytes for every bucket of a row, while a regression keeps only the occupied ones.
     """
     row_bytes = SPARSE_ROW_BYTES + (FOREST_ROW_BYTES + 4 * width if family == FOREST else 0)
     room = CACHED_BYTES_PER_CORE * spark.sparkContext.defaultParallelism // max(n_rows * row_bytes, 1)
-    return min(max(room, 1), MAX_FITS_AT_ONCE)
+    return min(max(room, 1 if family == FOREST else MIN_REGRESSIONS_AT_ONCE), MAX_FITS_AT_ONCE)
 
 
 def concurrently(
