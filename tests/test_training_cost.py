@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from tests import awkward, learnable
 from tests.support import read_rows, tuples
-from tonesieve.models import concurrency, dealing, tuning
+from tonesieve.models import concurrency, dealing, fitting, tuning
 from tonesieve.models import examples as example_tables
 from tonesieve.models.fitting import Classifier
+from tonesieve.operators.classes import count_classes
 from tonesieve.operators.features import with_vectors
 from tonesieve.operators.sampling import random_fold
 from tonesieve.plans import training
 from tonesieve.plans.inputs import labelled_archive
-from tonesieve.specs import DEFAULT_WIDTH, LR_TARGET, LR_TOPIC, RF_TARGET
+from tonesieve.specs import DEFAULT_WIDTH, LR_TARGET, LR_TOPIC, RF_TARGET, RF_TYPE, Setting
 
 
 def made_up_vectors(spark, n_rows: int):
@@ -107,3 +108,21 @@ def test_regressions_overlap_even_if_one_fills_the_cache(spark, examples, monkey
     monkeypatch.setattr(tuning, "fit", fit_in_company)
     [search] = tuning.cross_validate(spark, {LR_TOPIC: examples})
     assert all(search.mean_f1(setting) > 0 for setting in LR_TOPIC.grid)
+
+
+def test_a_forests_rows_are_put_in_order_only_once(spark, examples, monkeypatch):
+    n_made, made = spark.sparkContext.accumulator(0), []
+
+    def count_rows(batches):
+        for batch in batches:
+            n_made.add(batch.num_rows)
+            yield batch
+
+    def counted_input(*arguments):
+        rows = example_tables.solver_input(*arguments)
+        made.append(rows.mapInArrow(count_rows, rows.schema))
+        return made[-1]
+
+    monkeypatch.setattr(fitting, "solver_input", counted_input)
+    forest = fitting.fit(RF_TYPE, Setting(10), examples, count_classes(examples, RF_TYPE.kind))
+    assert n_made.value == forest.n_rows and not made[0].storageLevel.useMemory
