@@ -95,7 +95,7 @@ def read_rows(tables_dir: str, name: str) -> list[dict]:
 def run_sql(statement: str, tables_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with every table of a folder as a view."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in (*SCHEMAS, "documents"):
             path = Path(table_path(tables_dir, name))
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)

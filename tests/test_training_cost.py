@@ -126,3 +126,21 @@ def test_a_forests_rows_are_put_in_order_only_once(spark, examples, monkeypatch)
     monkeypatch.setattr(fitting, "solver_input", counted_input)
     forest = fitting.fit(RF_TYPE, Setting(10), examples, count_classes(examples, RF_TYPE.kind))
     assert n_made.value == forest.n_rows and not made[0].storageLevel.useMemory
+
+
+def test_a_search_counts_copies_once_per_width_and_scores_the_same(spark, examples, monkeypatch):
+    rows = examples.withColumn("copy", F.explode(F.sequence(F.lit(0), F.pmod(F.hash("id"), F.lit(20)))))
+    monkeypatch.setattr(example_tables, "FOREST_ROWS_PER_TASK", 5000)
+    [counted_by_each_fit] = tuning.cross_validate(spark, {RF_TARGET: rows})
+
+    counted, common_hashes = [], example_tables.common_hashes
+
+    def note_count(table, column):
+        counted.append(column)
+        return common_hashes(table, column)
+
+    monkeypatch.setattr(tuning, "FOREST_ROWS_PER_TASK", 5000)
+    for module in (tuning, example_tables):
+        monkeypatch.setattr(module, "common_hashes", note_count)
+    assert tuning.cross_validate(spark, {RF_TARGET: rows}) == [counted_by_each_fit]
+    assert sorted(counted) == ["features_10", "features_100", "features_1000"]
